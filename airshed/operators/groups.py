@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from airshed.storage.scratch import materialise
 
+# A group with more rows than this is never handed to a single task.
+MAX_ROWS_PER_TASK = 250_000
+
 # For medians, each group is cut into value bands about 3% wide.
 _BANDS_PER_LOG_UNIT = 32
 
@@ -36,6 +39,16 @@ def fingerprint(*columns: str) -> Column:
     return F.expr("xxhash64({})".format(", ".join(f"{name}, {name} IS NULL" for name in columns)))
 
 
+def split_outsized(
+    rows: DataFrame, keys: Sequence[str], max_rows: int = MAX_ROWS_PER_TASK
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups that one task can hold, and those of larger groups, or None if there are none."""
+    outsized = materialise(rows.groupBy(*keys).count().where(F.col("count") > max_rows).drop("count"))
+    if outsized.isEmpty():
+        return rows, None
+    return join_groups(rows, outsized, keys, "left_anti"), join_groups(rows, outsized, keys, "left_semi")
+
+
 def exact_median(counted: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Each group's exact median, from rows that hold a ``value`` and its number of ``copies``.
 

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.levels import is_finite, observation_date
-from airshed.operators.groups import exact_median, join_groups
+from airshed.operators.groups import MAX_ROWS_PER_TASK, exact_median, join_groups, split_outsized
 from airshed.operators.readings import hourly_levels
 from airshed.operators.runs import runs_of_equal_values
 from airshed.schemas import CITY, LEVEL_COLUMNS, OBSERVATION, SERIES
@@ -54,19 +54,34 @@ def stuck_runs(readings: DataFrame, min_points: int = 6, max_gap_hours: int = 1)
     )
 
 
-def spike_outliers(readings: DataFrame, limit: float = 5.0) -> DataFrame:
+def spike_outliers(readings: DataFrame, limit: float = 5.0, max_rows_per_task: int = MAX_ROWS_PER_TASK) -> DataFrame:
     """Readings more than ``limit`` robust standard deviations from the median of their series.
 
     The median and the median absolute deviation are exact, and unlike a mean they are not dragged along by
-    the spikes themselves. A series whose deviation is 0 has no scale and gives no rows.
+    the spikes themselves. A series whose deviation is 0 has no scale and gives no rows. Ordinary series need
+    one shuffle; an outsized one takes more passes, but is never gathered in one task.
     """
-    levels = materialise(readings.where(is_finite("pollutant_avg")).select(*LEVEL_COLUMNS))
-    counted = levels.withColumn("copies", F.lit(1))
+    levels = readings.where(is_finite("pollutant_avg")).select(*LEVEL_COLUMNS)
+    ordinary, outsized = split_outsized(levels, SERIES, max_rows_per_task)
+    series = Window.partitionBy(*SERIES)
+    scaled = ordinary.withColumn("series_median", F.median("pollutant_avg").over(series)).withColumn(
+        "series_mad", F.median(F.abs(_deviation())).over(series)
+    )
+    if outsized is not None:
+        scaled = scaled.unionByName(join_groups(outsized, _scales_by_bands(outsized), SERIES))
+    score = F.try_divide(_deviation(), MAD_TO_SIGMA * F.col("series_mad"))
+    return scaled.withColumn("score", score).where(F.abs("score") > limit)
+
+
+def _scales_by_bands(levels: DataFrame) -> DataFrame:
+    counted = materialise(levels.groupBy(*SERIES, "pollutant_avg").agg(F.count("*").alias("copies")))
     medians = materialise(exact_median(counted, SERIES, "pollutant_avg", "series_median"))
-    deviations = join_groups(counted, medians, SERIES).withColumn("deviation", F.expr("abs(pollutant_avg - series_median)"))
-    scales = exact_median(deviations, [*SERIES, "series_median"], "deviation", "series_mad").where("series_mad > 0")
-    score = F.try_divide(F.expr("pollutant_avg - series_median"), MAD_TO_SIGMA * F.col("series_mad"))
-    return join_groups(levels, materialise(scales), SERIES).withColumn("score", score).where(F.abs("score") > limit)
+    deviations = join_groups(counted, medians, SERIES).withColumn("deviation", F.abs(_deviation()))
+    return materialise(exact_median(deviations, [*SERIES, "series_median"], "deviation", "series_mad"))
+
+
+def _deviation() -> Column:
+    return F.expr("pollutant_avg - series_median")
 
 
 def peer_bias(readings: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from airshed.operators import readings
 from airshed.schemas import LEVEL_COLUMNS
 from airshed.session import configure
-from airshed.sources.tables import read_table
+from airshed.sources.tables import read_spread, read_table
 from airshed.storage.files import write_files
 from airshed.storage.scratch import scratch_folder
 
@@ -31,6 +31,14 @@ class Dataset:
         """One of the input tables, whole or as a stream."""
         return read_table(self.spark, self.folder, name, streaming)
 
+    def documents(self, streaming: bool = False) -> DataFrame:
+        """The ingested live documents, ready to be flattened on all cores."""
+        return read_spread(self.spark, self.folder, "live_envelopes", streaming)
+
+    def archive_rows(self, streaming: bool = False) -> DataFrame:
+        """The ingested wide archive rows, ready to be typed on all cores."""
+        return read_spread(self.spark, self.folder, "archive_rows", streaming)
+
     def unpack(self, bundle: str, only: Column | None = None) -> str:
         """Restore a table of raw files as a folder in the store, and return that folder."""
         files = self.table(bundle)
@@ -39,11 +47,11 @@ class Dataset:
 
     def live_readings(self, columns: Sequence[str] = LEVEL_COLUMNS, streaming: bool = False) -> DataFrame:
         """Some columns of the live readings. Only the raw fields behind them are read."""
-        return readings.live_readings(self.table("live_envelopes", streaming), columns)
+        return readings.live_readings(self.documents(streaming), columns)
 
     def archive_readings(self, short_labels: bool = False) -> DataFrame:
         """The archive readings, with pollutants named by their headers or as in the live feed."""
-        return readings.archive_readings(self.table("archive_rows"), self.table("station_registry"), short_labels)
+        return readings.archive_readings(self.archive_rows(), self.table("station_registry"), short_labels)
 
     def all_readings(self, columns: Sequence[str] = LEVEL_COLUMNS, origin: bool = False) -> DataFrame:
         """Live and archive readings together, each side with its own pollutant names."""

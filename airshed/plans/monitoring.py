@@ -66,7 +66,7 @@ def stream_particulate_pairs(spark: SparkSession, data_dir: str, store: str | No
 def stream_station_outages(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Keep track of stations that fell silent, both past gaps and outages still going on."""
     data = Dataset(spark, data_dir, store)
-    return events.station_outages(data.table("live_envelopes", streaming=True), data.path("station_outages"))
+    return events.station_outages(data.documents(streaming=True), data.path("station_outages"))
 
 
 def stream_baseline_anomalies(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

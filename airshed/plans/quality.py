@@ -21,13 +21,13 @@ from airshed.streaming.sinks import AppendTable
 def quality_rule_report(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Keep daily pass and fail counts for each quality rule on the live stream."""
     data = Dataset(spark, data_dir, store)
-    return daily_rule_counts(data.table("live_envelopes", streaming=True), data.path("rule_counts"))
+    return daily_rule_counts(data.documents(streaming=True), data.path("rule_counts"))
 
 
 def rejected_records_quarantine(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Send each new live record to silver or to quarantine, and list the quarantined ones with their reasons."""
     data = Dataset(spark, data_dir, store)
-    documents, silver = data.table("live_envelopes", streaming=True), AppendTable(spark, data.path("live_readings"))
+    documents, silver = data.documents(streaming=True), AppendTable(spark, data.path("live_readings"))
     _, rejects = run_together(
         spark, lambda: clean_live(documents, silver), lambda: quarantine(documents, data.path("quarantine"))
     )
@@ -46,7 +46,7 @@ def late_registration_replay(
     data = Dataset(spark, data_dir, store)
     registry = data.table("station_registry")
     holding = HoldingArea(VersionedTable(spark, data.path("registered_readings")), data.path("on_hold"))
-    holding.admit(data.table("archive_rows"), registry.where(F.col("listed_at") < first_run_at), Batch("archive_rows"))
+    holding.admit(data.archive_rows(), registry.where(F.col("listed_at") < first_run_at), Batch("archive_rows"))
     holding.replay(registry)
     return holding.silver.read().where("recovered").select("file_name", *ARCHIVE_COLUMNS, "listed_at")
 

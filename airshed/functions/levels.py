@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 
 from airshed.functions.text import quoted
 
-SUM_PARTS = ("sum_units", "sum_billionths", "value_count")
+# The parts of an exact sum, each with the share that one finite or null level has in it.
+SUM_PARTS = {
+    "sum_units": "rint({finite})",
+    "sum_billionths": "rint(({finite} - rint({finite})) * 1e9)",
+    "value_count": "if({finite} IS NULL, 0L, 1L)",
+}
 
 
 def is_finite(column: str) -> Column:
@@ -32,14 +37,10 @@ def is_plausible(column: str) -> Column:
     return F.expr(f"{quoted(column)} >= 0 AND {quoted(column)} < double('Infinity')")
 
 
-def sum_parts(column: str = "pollutant_avg") -> list[Column]:
-    """One value's share of an exact sum, as the columns ``SUM_PARTS``. Only finite values count."""
-    return [part.alias(name) for part, name in zip(_split(column), SUM_PARTS)]
-
-
 def exact_sum(column: str = "pollutant_avg") -> list[Column]:
-    """Aggregates that give the ``SUM_PARTS`` of a group of values."""
-    return [F.sum(part).alias(name) for part, name in zip(_split(column), SUM_PARTS)]
+    """Aggregates that give the ``SUM_PARTS`` of a group of values. Only finite values count."""
+    value = f"if(abs({quoted(column)}) < double('Infinity'), {quoted(column)}, NULL)"
+    return [F.expr(f"sum({share.format(finite=value)}) AS {name}") for name, share in SUM_PARTS.items()]
 
 
 def merged_sums() -> list[Column]:
@@ -58,12 +59,6 @@ def exact_mean() -> Column:
     )
 
 
-def _split(column: str) -> list[Column]:
-    value = finite(column)
-    units = F.rint(value)
-    return [units, F.rint((value - units) * 1e9), value.isNotNull().cast("long")]
-
-
 def rounded(level: Column | str) -> Column:
     """Round the decimal form of a level to two places, halves away from zero. NaN stays NaN."""
     return F.round(level, 2)
@@ -89,6 +84,16 @@ def observation_year() -> Column:
     return F.year("observation_time").alias("year")
 
 
+def hour_of_day() -> Column:
+    """A reading's hour from 0 to 23, named ``hour_of_day``."""
+    return F.hour("observation_time").alias("hour_of_day")
+
+
+def at_weekend() -> Column:
+    """Whether a reading is from a Saturday or Sunday, named ``at_weekend``."""
+    return (F.weekday("observation_time") >= 5).alias("at_weekend")
+
+
 def hour_number(time: str) -> Column:
     """Whole hours since 1970, for measuring gaps and framing windows by time."""
     return F.floor(F.unix_seconds(time) / 3600)

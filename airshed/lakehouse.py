@@ -18,9 +18,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.functions.levels import finite
+from airshed.functions.levels import finite, observation_date
 from airshed.operators import summaries
 from airshed.operators.readings import archive_rows_of, unify
+from airshed.operators.totals import as_totals
 from airshed.schemas import ARCHIVE_HEADERS
 from airshed.session import configure, run_together
 from airshed.sources.documents import select_fields
@@ -117,7 +118,8 @@ class Lakehouse:
 
         def facts_then_heatmap() -> None:
             self.tables["unified_telemetry"].replace(unify(live.read(), archive.read()))
-            self.tables["daily_station_heatmap"].replace(summaries.daily_station_heatmap(self.read("unified_telemetry")))
+            daily_totals = as_totals(self.read("unified_telemetry"), observation_date())
+            self.tables["daily_station_heatmap"].replace(summaries.daily_station_heatmap(daily_totals))
 
         run_together(
             self.spark,

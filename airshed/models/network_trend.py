@@ -16,18 +16,18 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.levels import observation_month
+from airshed.operators.totals import mean_level
 from airshed.schemas import SERIES
 
 _SHARES = "pollutant_id string, month int, other_month int, overlap double, stations double, total double, offsets double"
 _LEVELS = "pollutant_id string, month int, station_count long, raw_avg double, adjusted_avg double"
 
 
-def adjusted_trend(readings: DataFrame) -> DataFrame:
+def adjusted_trend(monthly_totals: DataFrame) -> DataFrame:
     """Per pollutant and month: the plain mean over stations, and the level net of which stations reported."""
     stations = (
-        readings.groupBy(*SERIES, F.unix_date(observation_month()).alias("month"))
-        .agg(F.avg("pollutant_avg").alias("mean"))
+        monthly_totals.groupBy(*SERIES, F.unix_date("month_start").alias("month"))
+        .agg(mean_level().alias("mean"))
         .groupBy(*SERIES)
         .agg(F.collect_list(F.struct("month", "mean")).alias("record"))
         .selectExpr("pollutant_id", "record.month AS months", "record.mean AS means")

@@ -19,7 +19,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.operators.time_series import station_hours
 from airshed.schemas import ARCHIVE_POLLUTANTS, STATION
 from airshed.storage.scratch import materialise
 
@@ -44,9 +43,9 @@ class SourceModel(NamedTuple):
     profiles: np.ndarray
 
 
-def complete_hours(readings: DataFrame) -> DataFrame:
-    """The station hours that have all five pollutants, with extreme levels capped. Needs short labels."""
-    hours = materialise(station_hours(readings).dropna(subset=_COLUMNS))
+def complete_hours(station_hours: DataFrame) -> DataFrame:
+    """The station hours that have all five pollutants, with extreme levels capped."""
+    hours = materialise(station_hours.dropna(subset=_COLUMNS))
     caps = hours.approxQuantile(_COLUMNS, [_CAP_QUANTILE], 0.001)
     return hours.withColumns({name: F.least(name, F.lit(cap[0])) for name, cap in zip(_COLUMNS, caps) if cap})
 

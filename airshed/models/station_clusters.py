@@ -11,6 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airshed.operators.totals import mean_level
 from airshed.schemas import STATION
 from airshed.storage.scratch import materialise
 
@@ -20,11 +21,11 @@ _MAX_STEPS = 100
 Centre = Sequence[float]
 
 
-def daily_profiles(readings: DataFrame) -> DataFrame:
-    """Each station's 24 means by hour of day divided by their ``mean_level``, if it covers all 24 hours."""
+def daily_profiles(totals: DataFrame) -> DataFrame:
+    """Each station's 24 means by ``hour_of_day`` divided by their ``mean_level``, if it covers all 24 hours."""
     return (
-        readings.groupBy(*STATION, F.hour("observation_time").alias("hour"))
-        .agg(F.avg("pollutant_avg").alias("level"))
+        totals.groupBy(*STATION, F.col("hour_of_day").alias("hour"))
+        .agg(mean_level().alias("level"))
         .groupBy(*STATION)
         .agg(F.avg("level").alias("mean_level"), F.array_sort(F.collect_list(F.struct("hour", "level"))).alias("day"))
         .where("size(day) = 24 AND mean_level > 0")
@@ -33,12 +34,13 @@ def daily_profiles(readings: DataFrame) -> DataFrame:
     )
 
 
-def cluster_stations(readings: DataFrame, clusters: int = 4, seed: int = 1) -> DataFrame:
+def cluster_stations(totals: DataFrame, clusters: int = 4, seed: int = 1) -> DataFrame:
     """Group stations by k-means on their daily profiles, and give each one's ``distance`` to its centre.
 
-    There are fewer groups than asked for only if there are fewer distinct profiles.
+    ``totals`` are one pollutant's, by ``hour_of_day``. There are fewer groups than asked for only if there
+    are fewer distinct profiles.
     """
-    profiles = materialise(daily_profiles(readings))
+    profiles = materialise(daily_profiles(totals))
     centres = [[1.0] * len(_HOURS)]
     if not profiles.isEmpty():
         vectors = profiles.select(array_to_vector("profile").alias("features"))

@@ -1,4 +1,4 @@
-"""Long-term patterns: cycles, trends, norms and spells of bad air. All expect usable readings."""
+"""Long-term patterns: cycles, trends, norms and spells of bad air, from usable readings or their totals."""
 
 from __future__ import annotations
 
@@ -7,36 +7,34 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.functions.levels import exact_mean, exact_sum, observation_date, observation_month
-from airshed.operators.time_series import station_hours
+from airshed.functions.levels import exact_mean, merged_sums, observation_date
+from airshed.operators.totals import mean_level, merged
 from airshed.schemas import ARCHIVE_POLLUTANTS, CITY, HAZARD_THRESHOLD, LEVEL_COLUMNS, SERIES
 
 _STATE_POLLUTANT = ("state", "pollutant_id")
 _CITY_POLLUTANT = (*CITY, "pollutant_id")
 
 
-def _state_months(readings: DataFrame) -> DataFrame:
-    return readings.groupBy(*_STATE_POLLUTANT, observation_month()).agg(
-        F.sum("pollutant_avg").alias("level_sum"), F.count("*").alias("readings")
-    )
+def _state_months(monthly_totals: DataFrame) -> DataFrame:
+    return monthly_totals.groupBy(*_STATE_POLLUTANT, "month_start").agg(*merged("level_sum", "value_count"))
 
 
-def seasonal_profile(readings: DataFrame) -> DataFrame:
+def seasonal_profile(monthly_totals: DataFrame) -> DataFrame:
     """Each state's mean level per pollutant and month of the year, and its ratio to the average month."""
     average_month = F.avg("avg_level").over(Window.partitionBy(*_STATE_POLLUTANT))
     return (
-        _state_months(readings)
+        _state_months(monthly_totals)
         .groupBy(*_STATE_POLLUTANT, F.month("month_start").alias("month_of_year"))
         .agg(
-            (F.sum("level_sum") / F.sum("readings")).alias("avg_level"),
-            F.sum("readings").alias("reading_count"),
+            mean_level().alias("avg_level"),
+            F.sum("value_count").alias("reading_count"),
             F.count("*").cast("int").alias("year_count"),
         )
         .withColumn("seasonal_index", F.try_divide("avg_level", average_month))
     )
 
 
-def trend_lines(readings: DataFrame) -> DataFrame:
+def trend_lines(monthly_totals: DataFrame) -> DataFrame:
     """Each state's change per year in each pollutant, fitted to its monthly means.
 
     Every month of the year has its own intercept, so Januaries are compared with Januaries and a record that
@@ -44,8 +42,8 @@ def trend_lines(readings: DataFrame) -> DataFrame:
     of year and level over the pooled variance of the year.
     """
     same_month = (
-        _state_months(readings)
-        .withColumns({"level": F.expr("level_sum / readings"), "year": F.year("month_start")})
+        _state_months(monthly_totals)
+        .withColumns({"level": F.expr("level_sum / value_count"), "year": F.year("month_start")})
         .groupBy(*_STATE_POLLUTANT, F.month("month_start"))
         .agg(
             F.count("*").alias("months"),
@@ -65,28 +63,26 @@ def trend_lines(readings: DataFrame) -> DataFrame:
     )
 
 
-def diurnal_profile(readings: DataFrame) -> DataFrame:
-    """Each city's mean level per pollutant and hour of the day, on weekdays and at weekends."""
-    at_weekend = F.weekday("observation_time") >= 5
-    weekday, weekend = F.when(~at_weekend, F.col("pollutant_avg")), F.when(at_weekend, F.col("pollutant_avg"))
+def diurnal_profile(totals: DataFrame) -> DataFrame:
+    """Each city's mean level per pollutant and hour of the day, from totals by ``hour_of_day`` and ``at_weekend``."""
+    figures = []
+    for days, condition in {"weekday": "NOT at_weekend", "weekend": "at_weekend"}.items():
+        count = f"sum(if({condition}, value_count, 0))"
+        figures.append(F.expr(f"try_divide(sum(if({condition}, level_sum, 0)), {count}) AS {days}_avg"))
+        figures.append(F.expr(f"{count} AS {days}_count"))
     return (
-        readings.groupBy(*_CITY_POLLUTANT, F.hour("observation_time").alias("hour_of_day"))
-        .agg(
-            F.avg(weekday).alias("weekday_avg"),
-            F.count(weekday).alias("weekday_count"),
-            F.avg(weekend).alias("weekend_avg"),
-            F.count(weekend).alias("weekend_count"),
-        )
+        totals.groupBy(*_CITY_POLLUTANT, "hour_of_day")
+        .agg(*figures)
         .withColumn("weekend_ratio", F.try_divide("weekend_avg", "weekday_avg"))
     )
 
 
-def year_over_year(readings: DataFrame) -> DataFrame:
-    """Each city's annual level per pollutant against the year before. Every observed day weighs the same."""
+def year_over_year(daily_totals: DataFrame) -> DataFrame:
+    """Each city's annual level per pollutant against the year before. Every observed ``date`` weighs the same."""
     year_before = Window.partitionBy(*_CITY_POLLUTANT).orderBy("year").rangeBetween(-1, -1)
     return (
-        readings.groupBy(*_CITY_POLLUTANT, observation_date())
-        .agg(F.avg("pollutant_avg").alias("level"))
+        daily_totals.groupBy(*_CITY_POLLUTANT, "date")
+        .agg(mean_level().alias("level"))
         .groupBy(*_CITY_POLLUTANT, F.year("date").alias("year"))
         .agg(F.avg("level").alias("annual_avg"), F.count("*").cast("int").alias("day_count"))
         .withColumn("previous_avg", F.max("annual_avg").over(year_before))
@@ -94,10 +90,10 @@ def year_over_year(readings: DataFrame) -> DataFrame:
     )
 
 
-def against_monthly_norm(live: DataFrame, archive: DataFrame) -> DataFrame:
-    """Each city's live daily level against the mean of its archive readings in that month of any year."""
-    norms = archive.groupBy(*_CITY_POLLUTANT, F.month("observation_time").alias("month")).agg(
-        F.avg("pollutant_avg").alias("baseline_avg"), F.count("*").alias("baseline_count")
+def against_monthly_norm(live: DataFrame, monthly_totals: DataFrame) -> DataFrame:
+    """Each city's daily level in the ``live`` readings against its mean in that month of any archive year."""
+    norms = monthly_totals.groupBy(*_CITY_POLLUTANT, F.month("month_start").alias("month")).agg(
+        mean_level().alias("baseline_avg"), F.sum("value_count").alias("baseline_count")
     )
     return (
         live.groupBy(*_CITY_POLLUTANT, observation_date())
@@ -139,14 +135,14 @@ def baseline_anomalies(readings: DataFrame, baselines: DataFrame, limit: float =
     )
 
 
-def exceedance_days(readings: DataFrame, threshold: float = HAZARD_THRESHOLD) -> DataFrame:
+def exceedance_days(daily_totals: DataFrame, threshold: float = HAZARD_THRESHOLD) -> DataFrame:
     """Per city, pollutant and year: the days whose mean was above the threshold, and their longest spell."""
     city_year = (*_CITY_POLLUTANT, "year")
     in_order = Window.partitionBy(*city_year).orderBy(F.unix_date("date"))
     above_day_before = F.count_if("above").over(in_order.rangeBetween(-1, -1)) > 0
     days = (
-        readings.groupBy(*_CITY_POLLUTANT, observation_date())
-        .agg(*exact_sum())
+        daily_totals.groupBy(*_CITY_POLLUTANT, "date")
+        .agg(*merged_sums())
         .select(*_CITY_POLLUTANT, "date", F.year("date").alias("year"), (exact_mean() > threshold).alias("above"))
         .withColumn("opens_spell", F.col("above") & ~above_day_before)
         .withColumn("since", F.when(F.col("above"), F.max(F.expr("if(opens_spell, date, NULL)")).over(in_order)))
@@ -160,11 +156,10 @@ def exceedance_days(readings: DataFrame, threshold: float = HAZARD_THRESHOLD) ->
     )
 
 
-def pollutant_correlation(readings: DataFrame) -> DataFrame:
+def pollutant_correlation(station_hours: DataFrame) -> DataFrame:
     """Per state, the Pearson correlation of each two archive pollutants over the station hours with both.
 
-    The readings must carry short labels; the result names the pollutants by their headers. An hour's five
-    levels sit in one row, so its ten pairs need no join.
+    An hour's five levels sit in one row of the input, so its ten pairs need no join.
     """
     pairs = [
         F.struct(
@@ -176,8 +171,7 @@ def pollutant_correlation(readings: DataFrame) -> DataFrame:
         for first, second in combinations(sorted(ARCHIVE_POLLUTANTS, key=lambda each: each.header), 2)
     ]
     return (
-        station_hours(readings)
-        .select("state", F.inline(F.array(*pairs)))
+        station_hours.select("state", F.inline(F.array(*pairs)))
         .dropna(subset=["a", "b"])
         .groupBy("state", "pollutant_a", "pollutant_b")
         .agg(F.count("*").alias("pair_count"), (F.covar_pop("a", "b") / _spread("a") / _spread("b")).alias("correlation"))

@@ -5,38 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.functions.levels import (
-    exact_mean,
-    exact_sum,
-    finite,
-    is_finite,
-    observation_date,
-    observation_hour,
-    observation_month,
-    rounded,
-)
+from airshed.functions.levels import exact_mean, exact_sum, merged_sums, observation_date, observation_hour, rounded
 from airshed.operators.groups import top_per_group
 from airshed.operators.summaries import state_averages
+from airshed.operators.totals import mean_level, merged
 from airshed.schemas import CITY, DOCUMENT_SCHEMA, HAZARD_THRESHOLD, SERIES, STATION
 
 
 def latest_payloads(documents: DataFrame, count: int = 5) -> DataFrame:
-    """The most recently ingested documents. Those of one load share a time, so the file name breaks ties."""
+    """The most recently ingested documents. Those of one load share a time, so the file name breaks ties.
+
+    The cut-off comes from the time column alone, which lets the scan skip the records of older loads.
+    """
     newest_first = [F.desc("bronze_ingested_at"), F.desc("source_file")]
+    cut_off = documents.select("bronze_ingested_at").orderBy(newest_first[0]).limit(count).agg(F.min("bronze_ingested_at"))
     recency = F.row_number().over(Window.orderBy(*newest_first)).alias("recency")
     return (
-        documents.orderBy(*newest_first)
+        documents.where(F.col("bronze_ingested_at") >= cut_off.scalar())
+        .orderBy(*newest_first)
         .limit(count)
         .select("source_file", recency, "bronze_ingested_at", *DOCUMENT_SCHEMA.names)
     )
 
 
-def pollutant_mix(readings: DataFrame) -> DataFrame:
+def pollutant_mix(totals: DataFrame) -> DataFrame:
     """Each pollutant's mean level and its share of the sum of all finite levels. Units are not converted."""
-    totals = readings.groupBy("pollutant_id").agg(F.sum(finite("pollutant_avg")).alias("level_sum"), *exact_sum())
+    pollutants = totals.groupBy("pollutant_id").agg(*merged("level_sum"), *merged_sums())
     # Negative levels can cancel the others; only the exact sum tells a true zero from rounding noise.
     overall = F.expr("sum(sum_units) OVER () + sum(sum_billionths) OVER () / 1e9")
-    return totals.select(
+    return pollutants.select(
         "pollutant_id",
         F.col("value_count").alias("reading_count"),
         F.try_divide("level_sum", "value_count").alias("avg_level"),
@@ -44,20 +41,21 @@ def pollutant_mix(readings: DataFrame) -> DataFrame:
     )
 
 
-def top_states(readings: DataFrame, count: int = 10) -> DataFrame:
+def top_states(totals: DataFrame, count: int = 10) -> DataFrame:
     """The named states with the highest mean level, all pollutants together. Ties go by name."""
-    averages = state_averages(readings.where("state IS NOT NULL")).where("reading_count > 0")
+    averages = state_averages(totals.where("state IS NOT NULL")).where("reading_count > 0")
     return top_per_group(averages, [], [F.desc("avg_level"), "state"], count).select(
         "state", "ranking", "avg_level", "reading_count"
     )
 
 
-def monthly_trend(readings: DataFrame) -> DataFrame:
-    """Each pollutant's monthly mean, taken from the readings themselves rather than from daily means."""
+def monthly_trend(monthly_totals: DataFrame) -> DataFrame:
+    """Each pollutant's mean per ``month_start``, in which every reading weighs the same, not every day."""
     return (
-        readings.where(F.col("observation_time").isNotNull() & is_finite("pollutant_avg"))
-        .groupBy(observation_month(), "pollutant_id")
-        .agg(F.avg("pollutant_avg").alias("avg_level"), F.count("*").alias("reading_count"))
+        monthly_totals.where("value_count > 0")
+        .groupBy("month_start", "pollutant_id")
+        .agg(mean_level().alias("avg_level"), F.sum("value_count").alias("reading_count"))
+        .where("month_start IS NOT NULL")
     )
 
 

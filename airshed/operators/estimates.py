@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.levels import observation_month, observation_year
+from airshed.functions.levels import observation_year
 from airshed.operators.groups import fingerprint, join_groups, top_per_group
 from airshed.schemas import LEVEL_COLUMNS, STATION
 
@@ -27,11 +27,11 @@ def level_percentiles(readings: DataFrame, rank_error: float = 0.002) -> DataFra
     )
 
 
-def monthly_station_sketches(readings: DataFrame) -> DataFrame:
+def monthly_station_sketches(monthly_totals: DataFrame) -> DataFrame:
     """Per pollutant and month, the number of readings and a sketch of the stations that sent them."""
     return (
-        readings.groupBy("pollutant_id", observation_month(), fingerprint(*STATION).alias("station"))
-        .count()
+        monthly_totals.groupBy("pollutant_id", "month_start", fingerprint(*STATION).alias("station"))
+        .agg(F.sum("value_count").alias("count"))
         .groupBy("pollutant_id", "month_start")
         .agg(F.sum("count").alias("reading_count"), distinct_sketch("station").alias("stations"))
     )

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.geo import has_coordinates, has_valid_position
-from airshed.functions.levels import exact_mean, exact_sum, is_finite, merged_sums, observation_date, rounded
+from airshed.functions.levels import exact_mean, merged_sums, rounded
 from airshed.operators.groups import top_per_group
 from airshed.operators.runs import runs_of_equal_values
+from airshed.operators.totals import merged
 from airshed.schemas import POSITION, SERIES, STATION
 
 # The columns of a live reading that say where a station was and when.
@@ -43,26 +44,26 @@ def backfill_coordinates(rows: DataFrame, geography: DataFrame) -> DataFrame:
     )
 
 
-def backfilled_heatmap(readings: DataFrame, geography: DataFrame) -> DataFrame:
-    """Daily mean and peak level per map pin and pollutant, after coordinates have been backfilled.
+def backfilled_heatmap(daily_totals: DataFrame, geography: DataFrame) -> DataFrame:
+    """Mean and peak level per map pin, pollutant and ``date``, after coordinates have been backfilled.
 
-    Readings are totalled per station day first, so the join sees days rather than readings.
+    Totals are merged per station day first, so the join sees days rather than readings.
     """
     station_days = (
-        readings.where(F.col("observation_time").isNotNull() & is_finite("pollutant_avg"))
-        .groupBy(*SERIES, *POSITION, observation_date())
-        .agg(*exact_sum(), F.max("pollutant_avg").alias("peak"))
+        daily_totals.where("date IS NOT NULL AND value_count > 0")
+        .groupBy(*SERIES, *POSITION, "date")
+        .agg(*merged_sums(), *merged("finite_peak"))
     )
     pin_day = (*POSITION, "pollutant_id", "date")
     return (
         backfill_coordinates(station_days, geography)
         .where(has_coordinates())
         .groupBy(*pin_day)
-        .agg(*merged_sums(), F.max("peak").alias("peak"), F.expr("sum(if(backfilled, value_count, 0)) AS backfilled_count"))
+        .agg(*merged_sums(), *merged("finite_peak"), F.expr("sum(if(backfilled, value_count, 0)) AS backfilled_count"))
         .select(
             *pin_day,
             rounded(exact_mean()).alias("daily_avg"),
-            rounded("peak").alias("daily_max"),
+            rounded("finite_peak").alias("daily_max"),
             F.col("value_count").alias("reading_count"),
             "backfilled_count",
         )

@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.levels import is_plausible, observation_hour
 from airshed.functions.parsing import to_archive_time, to_feed_time, to_number
 from airshed.functions.text import ascii_upper, file_stem, quoted
 from airshed.operators.quality import accepted
-from airshed.schemas import ARCHIVE_HEADERS, ARCHIVE_POLLUTANTS, LINEAGE, OBSERVATION, SERIES, STATION
+from airshed.schemas import ARCHIVE_HEADERS, ARCHIVE_POLLUTANTS, CITY, LINEAGE, OBSERVATION, SERIES, STATION, Pollutant
 
 LIVE_COLUMNS = (
     "country",
@@ -39,6 +39,11 @@ _TYPED_COLUMNS = {
 }
 
 
+def _parsed_once(*columns: Column) -> Column:
+    """Select columns through a generator, which keeps a later filter from parsing their text a second time."""
+    return F.inline(F.array(F.struct(*columns)))
+
+
 def live_records(documents: DataFrame, columns: Sequence[str] = LIVE_COLUMNS) -> DataFrame:
     """One row per element of ``records``, before any quality rule.
 
@@ -55,8 +60,7 @@ def live_records(documents: DataFrame, columns: Sequence[str] = LIVE_COLUMNS) ->
         *carried, "position + 1 AS record_number", "record.*"
     )
     if typed:
-        # Filters are not pushed through a generator, so a later filter does not parse the text a second time.
-        values = F.inline(F.array(F.struct(*(parse(field).alias(name) for name, (field, parse) in typed.items()))))
+        values = _parsed_once(*(parse(field).alias(name) for name, (field, parse) in typed.items()))
         records = records.select(*carried, "record_number", *raw, values)
     return records.selectExpr(*columns)
 
@@ -72,6 +76,32 @@ def archive_rows_of(lines: DataFrame) -> DataFrame:
     return lines.selectExpr("file_name", *(f"{quoted(header)} AS {name}" for name, header in ARCHIVE_HEADERS.items()))
 
 
+def typed_archive_rows(
+    rows: DataFrame, pollutants: Sequence[Pollutant] = ARCHIVE_POLLUTANTS, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Archive rows, still wide, with their file's ``stem``, an ``observation_time`` and numbers for text."""
+    return rows.select(
+        file_stem("file_name").alias("stem"),
+        to_archive_time("from_date").alias("observation_time"),
+        *(to_number(each.column).alias(each.column) for each in pollutants),
+        *carry,
+    )
+
+
+def without_unusable_cells(typed_rows: DataFrame, pollutants: Sequence[Pollutant] = ARCHIVE_POLLUTANTS) -> DataFrame:
+    """Typed wide rows with null in each cell whose reading ``usable`` would leave out."""
+    return typed_rows.withColumns({each.column: F.when(_is_usable(each.column), F.col(each.column)) for each in pollutants})
+
+
+def registered_stations(registry: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The registry as the ``stem`` of a file and the station that it belongs to. Repeats stay.
+
+    The registry grows with the network, so joins give it no broadcast hint: Spark broadcasts it while its
+    files are small, and beyond that shuffles and splits the partition of any outsized file.
+    """
+    return registry.selectExpr("file_name AS stem", *CITY, "station_location AS station", *carry)
+
+
 def archive_readings(
     rows: DataFrame, registry: DataFrame, short_labels: bool = False, carry: Sequence[str] = ()
 ) -> DataFrame:
@@ -79,28 +109,16 @@ def archive_readings(
 
     Rows of unregistered files are dropped and repeated entries multiply rows. ``pollutant_id`` is the CSV
     header, or with ``short_labels`` the live feed's name. ``carry`` names further columns of either input.
-
     Rows are typed before the join and melted after it, so the join sees a fifth as many, narrower rows.
-    The registry grows with the network and gets no broadcast hint: Spark broadcasts it while its files are
-    small, and beyond that shuffles and splits the partition of any outsized file.
     """
     names = {each.column: each.label if short_labels else each.header for each in ARCHIVE_POLLUTANTS}
-    typed = rows.select(
-        file_stem("file_name").alias("stem"),
-        to_archive_time("from_date").alias("observation_time"),
-        *(to_number(column).alias(name) for column, name in names.items()),
-        *(name for name in carry if name in rows.columns),
-    )
-    stations = registry.selectExpr(
-        "file_name AS stem",
-        "state",
-        "city",
-        "station_location AS station",
-        *(name for name in carry if name not in rows.columns),
-    )
+    typed = typed_archive_rows(rows, carry=[name for name in carry if name in rows.columns])
+    stations = registered_stations(registry, [name for name in carry if name not in rows.columns])
+    ids = [*STATION, "observation_time", *carry]
     return (
-        typed.join(stations, "stem")
-        .unpivot([*STATION, "observation_time", *carry], [*map(quoted, names.values())], "pollutant_id", "pollutant_avg")
+        typed.withColumnsRenamed(names)
+        .join(stations, "stem")
+        .unpivot(ids, [quoted(name) for name in names.values()], "pollutant_id", "pollutant_avg")
         .where("pollutant_avg IS NOT NULL")
         .selectExpr(*ARCHIVE_COLUMNS, *carry)
     )
@@ -129,7 +147,11 @@ def unify(live: DataFrame, archive: DataFrame, origin: bool = False) -> DataFram
 
 def usable(readings: DataFrame) -> DataFrame:
     """The readings fit for analysis: those with a time and a finite level of at least 0."""
-    return readings.where("observation_time IS NOT NULL").where(is_plausible("pollutant_avg"))
+    return readings.where(_is_usable("pollutant_avg"))
+
+
+def _is_usable(level: str) -> Column:
+    return F.col("observation_time").isNotNull() & is_plausible(level)
 
 
 def hourly_levels(readings: DataFrame) -> DataFrame:

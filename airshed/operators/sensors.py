@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.functions.levels import is_finite, observation_date
+from airshed.functions.levels import is_finite
 from airshed.operators.groups import MAX_ROWS_PER_TASK, exact_median, join_groups, split_outsized
 from airshed.operators.readings import hourly_levels
 from airshed.operators.runs import runs_of_equal_values
+from airshed.operators.totals import merged
 from airshed.schemas import CITY, LEVEL_COLUMNS, OBSERVATION, SERIES
 from airshed.storage.scratch import materialise
 
@@ -16,15 +17,15 @@ from airshed.storage.scratch import materialise
 MAD_TO_SIGMA = 1.4826
 
 
-def station_completeness(readings: DataFrame) -> DataFrame:
+def station_completeness(daily_totals: DataFrame) -> DataFrame:
     """How many hours and days of each year a series covered, and its longest gap between covered hours.
 
-    A day's covered hours are the bits of one number, so only one row per series and day is shuffled.
+    The hours covered on a ``date`` are the bits of one number, so only one row per series and day is shuffled.
     """
     days = (
-        readings.groupBy(*SERIES, observation_date())
-        .agg(F.expr("bit_or(shiftleft(1, 23 - hour(observation_time))) AS covered"))
-        .withColumns({"year": F.year("date"), "hours": F.lpad(F.bin("covered"), 24, "0")})
+        daily_totals.groupBy(*SERIES, "date")
+        .agg(*merged("hour_bits"))
+        .withColumns({"year": F.year("date"), "hours": F.lpad(F.bin("hour_bits"), 24, "0")})
     )
     midnight = 24 * F.unix_date("date")
     first_hour, last_hour = midnight + F.instr("hours", "1"), midnight + F.length(F.rtrim("hours", F.lit("0")))
@@ -35,9 +36,9 @@ def station_completeness(readings: DataFrame) -> DataFrame:
         days.withColumn("gap", F.greatest(gap_before, gap_within))
         .groupBy(*SERIES, "year")
         .agg(
-            F.sum(F.bit_count("covered")).cast("int").alias("hours_covered"),
+            F.sum(F.bit_count("hour_bits")).cast("int").alias("hours_covered"),
             F.count("*").cast("int").alias("days_covered"),
-            (100 * F.sum(F.bit_count("covered")) / hours_in_year).alias("coverage_pct"),
+            (100 * F.sum(F.bit_count("hour_bits")) / hours_in_year).alias("coverage_pct"),
             F.max("gap").alias("longest_gap_hours"),
         )
     )

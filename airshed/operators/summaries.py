@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.functions.levels import exact_mean, exact_sum, finite, observation_date, observation_year, rounded
+from airshed.functions.levels import exact_mean, exact_sum, finite, merged_sums, observation_date, rounded
+from airshed.operators.totals import as_totals, mean_level, merged
 from airshed.schemas import CITY, HAZARD_THRESHOLD, OBSERVATION, POSITION, SERIES, STATION
 
 
@@ -55,11 +56,11 @@ def daily_city_summary(readings: DataFrame) -> DataFrame:
     return city_day_totals(readings).select(*CITY, "date", *city_day_figures())
 
 
-def state_averages(readings: DataFrame) -> DataFrame:
+def state_averages(totals: DataFrame) -> DataFrame:
     """Each state's rounded ``avg_level`` and the ``reading_count`` of finite values behind it."""
     return (
-        readings.groupBy("state")
-        .agg(*exact_sum())
+        totals.groupBy("state")
+        .agg(*merged_sums())
         .select("state", rounded(exact_mean()).alias("avg_level"), F.col("value_count").alias("reading_count"))
     )
 
@@ -67,21 +68,21 @@ def state_averages(readings: DataFrame) -> DataFrame:
 def state_ranking(readings: DataFrame) -> DataFrame:
     """All states from most to least polluted, over all pollutants and times. Ties go by name."""
     worst_first = Window.orderBy(F.desc_nulls_last("avg_level"), "state")
-    return state_averages(readings).select(
+    return state_averages(as_totals(readings)).select(
         "state", F.col("avg_level").alias("state_overall_avg"), F.row_number().over(worst_first).alias("ranking")
     )
 
 
-def daily_station_heatmap(readings: DataFrame) -> DataFrame:
-    """Daily mean and peak level per station, position and pollutant.
+def daily_station_heatmap(daily_totals: DataFrame) -> DataFrame:
+    """Daily mean and peak level per station, position and pollutant, from totals by ``date``.
 
     The position is part of the key, so a station's day splits where its coordinates change or are missing.
     """
-    keys = (*STATION, *POSITION, "pollutant_id")
+    keys = (*STATION, *POSITION, "pollutant_id", "date")
     return (
-        readings.groupBy(*keys, observation_date())
-        .agg(*exact_sum(), F.max("pollutant_avg").alias("peak"))
-        .select(*keys, "date", rounded(exact_mean()).alias("daily_avg"), rounded("peak").alias("daily_max"))
+        daily_totals.groupBy(*keys)
+        .agg(*merged_sums(), *merged("peak"))
+        .select(*keys, rounded(exact_mean()).alias("daily_avg"), rounded("peak").alias("daily_max"))
     )
 
 
@@ -107,18 +108,13 @@ def city_pollutant_daily_stats(readings: DataFrame) -> DataFrame:
     )
 
 
-def place_rollup(readings: DataFrame, threshold: float = HAZARD_THRESHOLD) -> DataFrame:
-    """Yearly levels per pollutant for every station, city and state and for the whole network.
+def place_rollup(yearly_totals: DataFrame) -> DataFrame:
+    """Levels per pollutant for every station, city and state and for the whole network, from totals by ``year``.
 
-    The coarser grains are rolled up from the station totals, so the readings are not expanded fourfold.
+    The coarser grains are rolled up from the station totals, so the input is not expanded fourfold.
     ``grain`` tells a rolled-up place column from a name that is null in the data.
     """
-    stations = readings.groupBy(*SERIES, observation_year()).agg(
-        F.count("*").alias("readings"),
-        F.sum("pollutant_avg").alias("level_sum"),
-        F.max("pollutant_avg").alias("peak"),
-        F.count_if(F.col("pollutant_avg") > threshold).alias("above"),
-    )
+    stations = yearly_totals.groupBy(*SERIES, "year").agg(*merged("value_count", "level_sum", "peak", "above_count"))
     grains = [[*STATION[:depth], "pollutant_id", "year"] for depth in range(len(STATION) + 1)]
     grain = (
         F.when(F.grouping("station") == 0, "station")
@@ -130,10 +126,10 @@ def place_rollup(readings: DataFrame, threshold: float = HAZARD_THRESHOLD) -> Da
         stations.groupingSets(grains, *SERIES, "year")
         .agg(
             grain.alias("grain"),
-            F.sum("readings").alias("reading_count"),
-            (F.sum("level_sum") / F.sum("readings")).alias("avg_level"),
+            F.sum("value_count").alias("reading_count"),
+            mean_level().alias("avg_level"),
             F.max("peak").alias("max_level"),
-            F.sum("above").alias("above_count"),
+            *merged("above_count"),
         )
         .select("grain", *SERIES, "year", "reading_count", "avg_level", "max_level", "above_count")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.levels import hour_number, hours, observation_hour
-from airshed.operators.readings import hourly_levels
+from airshed.operators.readings import hourly_levels, registered_stations, typed_archive_rows, without_unusable_cells
 from airshed.schemas import ARCHIVE_POLLUTANTS, SERIES, STATION
 
 ARCHIVE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -50,23 +50,27 @@ def rolling_levels(readings: DataFrame, window_hours: int = 24) -> DataFrame:
     )
 
 
-def station_hours(readings: DataFrame) -> DataFrame:
-    """One row per station and ``hour_start`` with the mean of each archive pollutant in a column of its own.
-
-    The readings must carry short labels; other pollutants are left out.
-    """
+def side_by_side(readings: DataFrame) -> DataFrame:
+    """Readings with short labels in the archive's wide layout. Pollutants that it lacks are left out."""
     pollutant = F.col("pollutant_id")
-    means = [F.avg(F.when(pollutant == each.label, F.col("pollutant_avg"))).alias(each.column) for each in ARCHIVE_POLLUTANTS]
-    return (
-        readings.where(pollutant.isin([each.label for each in ARCHIVE_POLLUTANTS]))
-        .groupBy(*STATION, observation_hour())
-        .agg(*means)
-    )
+    cells = [F.when(pollutant == each.label, F.col("pollutant_avg")).alias(each.column) for each in ARCHIVE_POLLUTANTS]
+    known = readings.where(pollutant.isin([each.label for each in ARCHIVE_POLLUTANTS]))
+    return known.select(*STATION, "observation_time", *cells)
+
+
+def archive_side_by_side(rows: DataFrame, registry: DataFrame) -> DataFrame:
+    """The usable archive readings in the layout of ``side_by_side``, without melting them first."""
+    return without_unusable_cells(typed_archive_rows(rows)).join(registered_stations(registry), "stem").drop("stem")
+
+
+def station_hours(wide: DataFrame) -> DataFrame:
+    """One row per station and ``hour_start`` with each pollutant's mean, from readings that stand side by side."""
+    return wide.groupBy(*STATION, observation_hour()).agg(*(F.avg(each.column).alias(each.column) for each in ARCHIVE_POLLUTANTS))
 
 
 def as_archive_rows(readings: DataFrame) -> DataFrame:
     """Live readings in the archive's wide hourly layout, with the station's names in place of a file."""
-    return station_hours(readings).select(
+    return station_hours(side_by_side(readings)).select(
         *STATION,
         F.date_format("hour_start", ARCHIVE_TIME_FORMAT).alias("from_date"),
         F.date_format(F.col("hour_start") + hours(1), ARCHIVE_TIME_FORMAT).alias("to_date"),

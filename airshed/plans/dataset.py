@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from airshed.operators import readings
-from airshed.schemas import LEVEL_COLUMNS
+from airshed.operators.totals import archive_totals, as_totals
+from airshed.schemas import ARCHIVE_POLLUTANTS, LEVEL_COLUMNS, Pollutant
 from airshed.session import configure
 from airshed.sources.tables import read_spread, read_table
 from airshed.storage.files import write_files
@@ -60,3 +61,20 @@ class Dataset:
     def usable_readings(self, origin: bool = False) -> DataFrame:
         """The usable live and archive readings together, with the live feed's pollutant names."""
         return readings.usable(readings.unify(self.live_readings(), self.archive_readings(short_labels=True), origin))
+
+    def all_totals(self, *periods: Column, columns: Sequence[str] = LEVEL_COLUMNS) -> DataFrame:
+        """The totals of ``all_readings`` per period. ``columns`` names the live columns that are needed."""
+        archive = archive_totals(self.archive_rows(), self.table("station_registry"), *periods)
+        return readings.unify(as_totals(self.live_readings(columns), *periods), archive)
+
+    def usable_totals(self, *periods: Column) -> DataFrame:
+        """The totals of ``usable_readings`` per period."""
+        live = as_totals(readings.usable(self.live_readings()), *periods)
+        return readings.unify(live, self.usable_archive_totals(*periods, short_labels=True))
+
+    def usable_archive_totals(
+        self, *periods: Column, short_labels: bool = False, pollutants: Sequence[Pollutant] = ARCHIVE_POLLUTANTS
+    ) -> DataFrame:
+        """The totals of the usable archive readings per period."""
+        rows, registry = self.archive_rows(), self.table("station_registry")
+        return archive_totals(rows, registry, *periods, usable_only=True, short_labels=short_labels, pollutants=pollutants)

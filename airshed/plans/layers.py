@@ -6,6 +6,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airshed.functions.levels import observation_date, observation_year
 from airshed.lakehouse import Lakehouse
 from airshed.operators import summaries
 from airshed.operators.readings import LIVE_COLUMNS, harmonise, stamped
@@ -73,7 +74,7 @@ def unified_telemetry(spark: SparkSession, data_dir: str, store: str | None = No
 def daily_station_heatmap(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Refresh the daily mean and peak per station, position and pollutant that heat maps are drawn from."""
     data = Dataset(spark, data_dir, store)
-    heatmap = summaries.daily_station_heatmap(data.all_readings(LOCATED_COLUMNS))
+    heatmap = summaries.daily_station_heatmap(data.all_totals(observation_date(), columns=LOCATED_COLUMNS))
     return refresh_table(heatmap, data.path("daily_station_heatmap"))
 
 
@@ -86,7 +87,7 @@ def harmonised_readings(spark: SparkSession, data_dir: str, store: str | None =
 def place_rollup(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Refresh the yearly levels for drilling down from the network to states, cities and stations."""
     data = Dataset(spark, data_dir, store)
-    return refresh_table(summaries.place_rollup(data.usable_readings()), data.path("place_rollup"))
+    return refresh_table(summaries.place_rollup(data.usable_totals(observation_year())), data.path("place_rollup"))
 
 
 def all_layers_build(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

@@ -6,11 +6,12 @@ import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from airshed.functions.levels import hour_of_day, observation_month
 from airshed.models import alert_risk, forecast, imputation, network_trend, source_factors, station_clusters
 from airshed.operators.climatology import trend_lines
 from airshed.operators.readings import usable
+from airshed.operators.time_series import archive_side_by_side, side_by_side, station_hours
 from airshed.plans.dataset import Dataset
 from airshed.schemas import FINE_PARTICLES
 from airshed.storage.tables import refresh_table
@@ -23,12 +24,12 @@ DEFAULT_TEST_DAY = datetime(2024, 3, 2, tzinfo=UTC)
 
 def network_adjusted_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly trend corrected for stations joining and leaving the network."""
-    return network_trend.adjusted_trend(usable(Dataset(spark, data_dir).archive_readings()))
+    return network_trend.adjusted_trend(Dataset(spark, data_dir).usable_archive_totals(observation_month()))
 
 
 def long_term_trend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's long-term trend line per pollutant, with the seasonal cycle taken out."""
-    return trend_lines(usable(Dataset(spark, data_dir).archive_readings()))
+    return trend_lines(Dataset(spark, data_dir).usable_archive_totals(observation_month()))
 
 
 def next_day_forecast(
@@ -49,8 +50,8 @@ def alert_risk_model(spark: SparkSession, data_dir: str, day: datetime = DEFAULT
 
 def station_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive stations grouped by the shape of their daily fine-particle cycle."""
-    readings = usable(Dataset(spark, data_dir).archive_readings())
-    return station_clusters.cluster_stations(readings.where(F.col("pollutant_id") == FINE_PARTICLES.header))
+    totals = Dataset(spark, data_dir).usable_archive_totals(hour_of_day(), pollutants=[FINE_PARTICLES])
+    return station_clusters.cluster_stations(totals)
 
 
 def pm25_imputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,5 +61,7 @@ def pm25_imputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pollution_source_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's pollutant mix split into learned traffic, dust and photochemical contributions."""
-    hours = source_factors.complete_hours(Dataset(spark, data_dir).usable_readings())
+    data = Dataset(spark, data_dir)
+    archive = archive_side_by_side(data.archive_rows(), data.table("station_registry"))
+    hours = source_factors.complete_hours(station_hours(side_by_side(usable(data.live_readings())).unionByName(archive)))
     return source_factors.apportion(hours, source_factors.fit_sources(hours))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airshed.functions.levels import observation_date
 from airshed.operators import geography, maps, neighbours, station_names
 from airshed.operators.geography import SIGHTING_COLUMNS
 from airshed.operators.readings import usable
@@ -29,7 +30,8 @@ def coordinate_backfill(spark: SparkSession, data_dir: str, store: str | None =
 def backfilled_heatmap(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Refresh daily levels per map pin and pollutant, with the archive placed by backfilled coordinates."""
     data = Dataset(spark, data_dir, store)
-    pins = geography.backfilled_heatmap(data.all_readings(LOCATED_COLUMNS), geography_dimension(spark, data_dir, store))
+    totals = data.all_totals(observation_date(), columns=LOCATED_COLUMNS)
+    pins = geography.backfilled_heatmap(totals, geography_dimension(spark, data_dir, store))
     return refresh_table(pins, data.path("backfilled_heatmap"))
 
 

@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.functions.levels import observation_date
 from airshed.operators import audits, sensors
 from airshed.operators.polls import poll_outcomes
 from airshed.operators.readings import ARCHIVE_COLUMNS, usable
@@ -80,7 +81,7 @@ def ingest_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each year every archive station covered for each pollutant, and its longest gap."""
-    return sensors.station_completeness(usable(Dataset(spark, data_dir).archive_readings()))
+    return sensors.station_completeness(Dataset(spark, data_dir).usable_archive_totals(observation_date()))
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airshed.functions.levels import at_weekend, hour_of_day, observation_date, observation_month
 from airshed.operators import climatology, dashboards, estimates, summaries, time_series
 from airshed.operators.readings import usable
 from airshed.plans.dataset import Dataset
@@ -13,18 +14,18 @@ from airshed.storage.tables import refresh_table
 
 def pollutant_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pollutant's contribution to all measured pollution, live and historical."""
-    return dashboards.pollutant_mix(Dataset(spark, data_dir).all_readings(["pollutant_id", "pollutant_avg"]))
+    return dashboards.pollutant_mix(Dataset(spark, data_dir).all_totals(columns=["pollutant_id", "pollutant_avg"]))
 
 
 def top_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten states with the highest mean level over live and archive data."""
-    return dashboards.top_states(Dataset(spark, data_dir).all_readings(["state", "pollutant_avg"]))
+    return dashboards.top_states(Dataset(spark, data_dir).all_totals(columns=["state", "pollutant_avg"]))
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pollutant's monthly mean level over the whole history."""
-    readings = Dataset(spark, data_dir).all_readings(["pollutant_id", "observation_time", "pollutant_avg"])
-    return dashboards.monthly_trend(readings)
+    columns = ["pollutant_id", "observation_time", "pollutant_avg"]
+    return dashboards.monthly_trend(Dataset(spark, data_dir).all_totals(observation_month(), columns=columns))
 
 
 def city_pollutant_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,33 +62,36 @@ def rolling_24h_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long-term seasonal cycle of each pollutant in each state."""
-    return climatology.seasonal_profile(usable(Dataset(spark, data_dir).archive_readings()))
+    return climatology.seasonal_profile(Dataset(spark, data_dir).usable_archive_totals(observation_month()))
 
 
 def diurnal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's daily rhythm on weekdays and weekends, which tells traffic from other sources."""
-    return climatology.diurnal_profile(Dataset(spark, data_dir).usable_readings())
+    return climatology.diurnal_profile(Dataset(spark, data_dir).usable_totals(hour_of_day(), at_weekend()))
 
 
 def year_over_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's annual levels against the year before."""
-    return climatology.year_over_year(usable(Dataset(spark, data_dir).archive_readings()))
+    return climatology.year_over_year(Dataset(spark, data_dir).usable_archive_totals(observation_date()))
 
 
 def live_vs_archive_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's current daily levels against its historical norm for that month."""
     data = Dataset(spark, data_dir)
-    return climatology.against_monthly_norm(usable(data.live_readings()), usable(data.archive_readings(short_labels=True)))
+    history = data.usable_archive_totals(observation_month(), short_labels=True)
+    return climatology.against_monthly_norm(usable(data.live_readings()), history)
 
 
 def city_exceedance_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's days above the hazard threshold per year, and its longest unbroken spell."""
-    return climatology.exceedance_days(Dataset(spark, data_dir).usable_readings())
+    return climatology.exceedance_days(Dataset(spark, data_dir).usable_totals(observation_date()))
 
 
 def pollutant_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pollutants rise and fall together in each state, as a sign of shared sources."""
-    return climatology.pollutant_correlation(usable(Dataset(spark, data_dir).archive_readings(short_labels=True)))
+    data = Dataset(spark, data_dir)
+    wide = time_series.archive_side_by_side(data.archive_rows(), data.table("station_registry"))
+    return climatology.pollutant_correlation(time_series.station_hours(wide))
 
 
 def approx_level_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +102,7 @@ def approx_level_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_stations(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Store monthly station sketches, and estimate from them the stations per month, year and overall."""
     data = Dataset(spark, data_dir, store)
-    sketches = estimates.monthly_station_sketches(data.usable_readings())
+    sketches = estimates.monthly_station_sketches(data.usable_totals(observation_month()))
     return estimates.stations_per_period(refresh_table(sketches, data.path("monthly_station_sketches")))
 
 

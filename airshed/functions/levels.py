@@ -14,17 +14,27 @@ from pyspark.sql import functions as F
 
 from airshed.functions.text import quoted
 
-# The parts of an exact sum, each with the share that one finite or null level has in it.
+_IS_FINITE = "abs({level}) < double('Infinity')"
+_AS_DECIMALS = "try_cast({level} AS decimal(25,9)) - try_cast(rint({level}) AS decimal(16,0))"
+
+# SQL for a level if it is finite, else null.
+FINITE_LEVEL = f"if({_IS_FINITE}, {{level}}, NULL)"
+
+# The parts of an exact sum, each as SQL for one level's share in it. From a million on, a double is too
+# coarse to give up its billionths by subtraction, so those rare levels do take the decimal route.
 SUM_PARTS = {
-    "sum_units": "rint({finite})",
-    "sum_billionths": "rint(({finite} - rint({finite})) * 1e9)",
-    "value_count": "if({finite} IS NULL, 0L, 1L)",
+    "sum_units": f"rint({FINITE_LEVEL})",
+    "sum_billionths": (
+        "rint(1e9 * CASE WHEN abs({level}) < 1e6 THEN {level} - rint({level}) "
+        f"WHEN {_IS_FINITE} THEN coalesce({_AS_DECIMALS}, 0) END)"
+    ),
+    "value_count": f"if({_IS_FINITE}, 1L, 0L)",
 }
 
 
 def is_finite(column: str) -> Column:
     """False for NaN and the infinities; null for null."""
-    return F.expr(f"abs({quoted(column)}) < double('Infinity')")
+    return F.expr(_IS_FINITE.format(level=quoted(column)))
 
 
 def finite(column: str) -> Column:
@@ -39,8 +49,7 @@ def is_plausible(column: str) -> Column:
 
 def exact_sum(column: str = "pollutant_avg") -> list[Column]:
     """Aggregates that give the ``SUM_PARTS`` of a group of values. Only finite values count."""
-    value = f"if(abs({quoted(column)}) < double('Infinity'), {quoted(column)}, NULL)"
-    return [F.expr(f"sum({share.format(finite=value)}) AS {name}") for name, share in SUM_PARTS.items()]
+    return [F.expr(f"sum({share.format(level=quoted(column))}) AS {name}") for name, share in SUM_PARTS.items()]
 
 
 def merged_sums() -> list[Column]:

@@ -44,7 +44,8 @@ def cluster_stations(totals: DataFrame, clusters: int = 4, seed: int = 1) -> Dat
     centres = [[1.0] * len(_HOURS)]
     if not profiles.isEmpty():
         vectors = profiles.select(array_to_vector("profile").alias("features"))
-        model = KMeans(k=clusters, maxIter=_MAX_STEPS, tol=1e-5, seed=seed).fit(vectors)
+        # The default solver fails if there are fewer distinct profiles than clusters.
+        model = KMeans(k=clusters, maxIter=_MAX_STEPS, tol=1e-5, seed=seed, solver="row").fit(vectors)
         centres = [centre.tolist() for centre in model.clusterCenters()]
     assigned, centres = _settle(profiles, centres, clusters)
     own_centre = _as_arrays(centres)[F.col("cluster")]

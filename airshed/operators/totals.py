@@ -12,18 +12,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.levels import SUM_PARTS
+from airshed.functions.levels import FINITE_LEVEL, SUM_PARTS
 from airshed.operators.readings import registered_stations, typed_archive_rows, without_unusable_cells
 from airshed.schemas import ARCHIVE_POLLUTANTS, HAZARD_THRESHOLD, STATION, Pollutant
 
-_FINITE = "if(abs({level}) < double('Infinity'), {level}, NULL)"
-
 # For each total: one level's share of it, and the aggregate that combines shares.
 TOTALS = {
-    **{name: (share.format(finite=_FINITE), "sum") for name, share in SUM_PARTS.items()},
-    "level_sum": (_FINITE, "sum"),
+    **{name: (share, "sum") for name, share in SUM_PARTS.items()},
+    "level_sum": (FINITE_LEVEL, "sum"),
     "peak": ("{level}", "max"),
-    "finite_peak": (_FINITE, "max"),
+    "finite_peak": (FINITE_LEVEL, "max"),
     "above_count": ("if({level} > {threshold}, 1L, 0L)", "sum"),
     "hour_bits": ("if({level} IS NULL, 0, shiftleft(1, 23 - hour(observation_time)))", "bit_or"),
 }

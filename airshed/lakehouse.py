@@ -18,8 +18,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.functions.levels import finite, observation_date
+from airshed.functions.levels import finite, observation_date, observation_month
 from airshed.operators import summaries
+from airshed.operators.dashboards import DASHBOARDS, dashboard_totals
 from airshed.operators.readings import archive_rows_of, unify
 from airshed.operators.totals import as_totals
 from airshed.schemas import ARCHIVE_HEADERS
@@ -71,6 +72,7 @@ class Lakehouse:
             name: (AppendTable if info.streamed else VersionedTable)(spark, f"{self.locations[info.layer]}/{name}")
             for name, info in TABLES.items()
         }
+        self._dashboard_totals = VersionedTable(spark, f"{self.locations['gold']}/dashboard_totals")
 
     def run(self, landing_folder: str, archive_folder: str, schema_prefix: str = "airshed") -> Counter[str]:
         """Take in new files, update every table and publish them. Returns the quality rules' counts."""
@@ -106,30 +108,49 @@ class Lakehouse:
         run_together(self.spark, *(partial(self.tables[name].append, rows, batch) for name, rows in imports.items()))
 
     def refine(self) -> Counter[str]:
-        """Clean and alert on new bronze rows, then refresh the reports. Returns the quality rules' counts."""
+        """Clean and alert on new bronze rows, then refresh the reports. Returns the quality rules' counts.
+
+        A report remembers the state of bronze that it reflects, and is rewritten only once bronze has moved on.
+        """
+        documents, lines = self.tables["live_documents"], self.tables["archive_lines"]
         live, archive = self.tables["live_readings"], self.tables["archive_readings"]
-        documents = select_fields(appended_rows(self.tables["live_documents"]))
-        archive_rows = archive_rows_of(appended_rows(self.tables["archive_lines"]))
+        live_state = Batch("bronze", documents.version())
+        whole_state = Batch("bronze", documents.version() + lines.version())
         rule_counts, _ = run_together(
             self.spark,
-            lambda: clean_live(documents, live),
-            lambda: clean_archive(archive_rows, self.read("registry_lines"), archive),
+            lambda: clean_live(select_fields(appended_rows(documents)), live),
+            lambda: clean_archive(archive_rows_of(appended_rows(lines)), self.read("registry_lines"), archive),
         )
 
         def facts_then_heatmap() -> None:
-            self.tables["unified_telemetry"].replace(unify(live.read(), archive.read()))
+            self.tables["unified_telemetry"].replace(unify(live.read(), archive.read()), whole_state)
             daily_totals = as_totals(self.read("unified_telemetry"), observation_date())
-            self.tables["daily_station_heatmap"].replace(summaries.daily_station_heatmap(daily_totals))
+            self.tables["daily_station_heatmap"].replace(summaries.daily_station_heatmap(daily_totals), whole_state)
 
         run_together(
             self.spark,
             lambda: self.tables["critical_alerts_stream"].write(summaries.critical_alerts(live.read(streaming=True))),
-            lambda: self.tables["daily_city_summary"].replace(summaries.daily_city_summary(live.read())),
-            lambda: self.tables["state_ranking"].replace(summaries.state_ranking(live.read())),
+            lambda: self.tables["daily_city_summary"].replace(summaries.daily_city_summary(live.read()), live_state),
+            lambda: self.tables["state_ranking"].replace(summaries.state_ranking(live.read()), live_state),
             facts_then_heatmap,
         )
         return rule_counts
 
+    def refresh_dashboards(self) -> None:
+        """Bring the small table of totals behind ``dashboard`` up to date with the fact table."""
+        facts = self.tables["unified_telemetry"]
+        totals = dashboard_totals(as_totals(facts.read(), observation_month()))
+        self._dashboard_totals.replace(totals, Batch("facts", facts.version()))
+
+    def dashboard(self, name: str) -> DataFrame:
+        """The figures of one of the ``DASHBOARDS``, without touching any reading."""
+        return DASHBOARDS[name](self._dashboard_totals.read())
+
+    def superseded(self) -> list[str]:
+        """The folders of old gold versions. They may be removed once no query is still reading them."""
+        tables = [*self.tables.values(), self._dashboard_totals]
+        return [folder for table in tables if isinstance(table, VersionedTable) for folder in table.superseded()]
+
     def publish(self, schema_prefix: str = "airshed") -> None:
         """Register the tables in the catalog, in one schema per layer such as ``airshed_gold``."""
         for layer, location in self.locations.items():
@@ -146,13 +167,14 @@ class Lakehouse:
 
     def contents(self) -> DataFrame:
         """A snapshot of each table's layer, row count and sum of finite levels, as control totals."""
-        totals = [
-            self.read(name).agg(
-                F.lit(name).alias("table_name"),
-                F.lit(info.layer).alias("layer"),
-                F.count("*").alias("row_count"),
-                F.sum(finite(info.level_column) if info.level_column else F.lit(None).cast("double")).alias("level_sum"),
-            )
-            for name, info in TABLES.items()
-        ]
-        return reduce(DataFrame.unionByName, totals)
+        return reduce(DataFrame.unionByName, map(self._control_totals, TABLES))
+
+    def _control_totals(self, name: str) -> DataFrame:
+        info = TABLES[name]
+        level = finite(info.level_column) if info.level_column else F.lit(None).cast("double")
+        return self.read(name).agg(
+            F.lit(name).alias("table_name"),
+            F.lit(info.layer).alias("layer"),
+            F.count("*").alias("row_count"),
+            F.sum(level).alias("level_sum"),
+        )

@@ -28,6 +28,14 @@ def latest_payloads(documents: DataFrame, count: int = 5) -> DataFrame:
     )
 
 
+def dashboard_totals(monthly_totals: DataFrame) -> DataFrame:
+    """Totals per state, pollutant and month, from which each of the ``DASHBOARDS`` follows exactly.
+
+    The table does not grow with the number of stations or readings, so dashboards stay quick at any scale.
+    """
+    return monthly_totals.groupBy("state", "pollutant_id", "month_start").agg(*merged_sums(), *merged("level_sum"))
+
+
 def pollutant_mix(totals: DataFrame) -> DataFrame:
     """Each pollutant's mean level and its share of the sum of all finite levels. Units are not converted."""
     pollutants = totals.groupBy("pollutant_id").agg(*merged("level_sum"), *merged_sums())
@@ -59,6 +67,9 @@ def monthly_trend(monthly_totals: DataFrame) -> DataFrame:
     )
 
 
+DASHBOARDS = {"pollutant_mix": pollutant_mix, "top_states": top_states, "monthly_trend": monthly_trend}
+
+
 def state_ranking_by_day(readings: DataFrame) -> DataFrame:
     """The states' ranking per day and pollutant, ties sharing a place, and the change since the day before."""
     worst_first = Window.partitionBy("date", "pollutant_id").orderBy(F.desc("avg_level"))

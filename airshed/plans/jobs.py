@@ -19,6 +19,6 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
-def takes_store(name: str) -> bool:
-    """Whether a job writes tables or files, and so accepts a ``store`` folder."""
-    return "store" in inspect.signature(JOBS[name]).parameters
+def purpose(name: str) -> str:
+    """What a job is for, in one line."""
+    return inspect.getdoc(JOBS[name]).splitlines()[0].replace("``", "")

@@ -59,6 +59,10 @@ class VersionedTable:
         """Whether any write has completed."""
         return self._folder.last_name("version=*") is not None
 
+    def version(self) -> int:
+        """The number of writes that have completed."""
+        return self._latest().number
+
     def schema(self) -> StructType:
         """The columns of the latest write; none before the first."""
         return StructType.fromJson(self._latest().schema)

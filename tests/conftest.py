@@ -2,14 +2,46 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager
+from inspect import signature
 
 import pytest
 from pyspark.sql import SparkSession
 
 from airshed.session import build_session
+from airshed.storage.folders import Folder
 from tests import awkward_data
 from tests.support import write_dataset
 
+# Thousands of tiny jobs never repay the JVM's optimising compiler.
+JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+    "-XX:+UseParallelGC -XX:+UseTransparentHugePages"
+)
+
+_OUTCOME = pytest.StashKey[Future]()
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Run all selected cases of a ``concurrent`` test when the first is due, then report each in its turn.
+
+    A job on a few rows spends its time in planning and leaves the cores idle. Such a test may only use
+    fixtures that last for the session.
+    """
+    if not pyfuncitem.get_closest_marker("concurrent"):
+        return None
+    if _OUTCOME not in pyfuncitem.stash:
+        test = pyfuncitem.function
+        fixtures = {name: pyfuncitem.funcargs[name] for name in signature(test).parameters}
+        with ThreadPoolExecutor(6) as pool:
+            for case in pyfuncitem.session.items:
+                if case.function is test:
+                    case.stash[_OUTCOME] = pool.submit(test, **{**fixtures, **case.callspec.params})
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -17,6 +49,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -44,6 +77,25 @@ def set_conf(spark) -> Iterator[Callable[[str, str], None]]:
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def failing_write(monkeypatch) -> Callable[[str], AbstractContextManager]:
+    """A block that must die just before it completes a write to the named table."""
+    rename = Folder.rename
+
+    @contextmanager
+    def block(table: str) -> Iterator[None]:
+        def rename_or_fail(folder: Folder, name: str, new_name: str) -> None:
+            if str(folder).endswith(f"/{table}"):
+                raise OSError("made-up storage failure")
+            rename(folder, name, new_name)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up storage failure"):
+            patch.setattr(Folder, "rename", rename_or_fail)
+            yield
+
+    return block
+
+
 @pytest.fixture(scope="session")
 def network_dir() -> str:
     """A realistic network of about fifty stations."""

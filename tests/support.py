@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import json
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
@@ -79,6 +81,30 @@ def write_dataset(folder: Path, **tables: Sequence[Mapping]) -> str:
     return str(folder)
 
 
+def write_texts(folder: Path, texts: Mapping[str, str]) -> str:
+    """Write UTF-8 files at paths below a folder, and return the folder."""
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
+def json_object(text: str | None) -> dict | None:
+    """The text's value if it is one well-formed JSON object."""
+    try:
+        value = json.loads(text or "")
+    except ValueError:
+        return None
+    return value if isinstance(value, dict) else None
+
+
+def csv_rows(text: str) -> list[dict]:
+    """The non-blank lines of a CSV file after the first, each as its non-empty cells by header."""
+    header, *lines = text.removeprefix("\ufeff").splitlines() or [""]
+    rows = csv.DictReader([header, *filter(str.strip, lines)])
+    return [{name: cell for name, cell in row.items() if name and cell} for row in rows]
+
+
 def table_rows(data_dir: str, table: str) -> list[dict]:
     """An input table's rows."""
     return _plain_rows(pq.read_table(f"{data_dir}/{table}.parquet"))

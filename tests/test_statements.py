@@ -6,10 +6,17 @@ from airshed.plans import sql
 from airshed.plans.jobs import JOBS
 from tests.support import assert_matches_statement
 
+pytestmark = pytest.mark.concurrent
+
+
+@pytest.mark.parametrize("name", sql.names())
+def test_job_matches_its_statement_on_awkward_data(spark, awkward_dir, name):
+    assert_matches_statement(JOBS[name](spark, awkward_dir), name, awkward_dir)
+
 
 @pytest.mark.parametrize("name", sql.names())
-def test_job_returns_what_its_statement_says(spark, data_dir, name):
-    assert_matches_statement(JOBS[name](spark, data_dir), name, data_dir)
+def test_job_matches_its_statement_on_a_realistic_network(spark, network_dir, name):
+    assert_matches_statement(JOBS[name](spark, network_dir), name, network_dir)
 
 
 @pytest.mark.parametrize("name", JOBS)

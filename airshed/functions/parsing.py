@@ -18,12 +18,12 @@ def to_number(column: str, strict: bool = False) -> Column:
     """Read a decimal number, ``NaN`` or ``Infinity``, ignoring white space around it.
 
     Spark's cast alone would also accept Java literals such as ``12d`` and ``0x1p3``, and words such as
-    ``inf``. Text that starts with a digit and has none of those letters skips the slower pattern.
+    ``inf``. Text that starts and ends with a digit and is not hexadecimal skips the slower pattern.
     With ``strict``, unreadable text fails the job instead of giving null.
     """
     text = quoted(column)
-    no_java_letters = " AND ".join(f"NOT contains({text}, '{letter}')" for letter in "dDfFxX")
-    plain = f"{text} >= '0' AND {text} < ':' AND {no_java_letters}"
+    # A colon sorts just after the digits, and before the x of a hexadecimal number.
+    plain = f"{text} >= '0' AND {text} < if({text} < '1', '0:', ':') AND contains('0123456789', substr({text}, -1))"
     number = F.expr(f"CASE WHEN {plain} OR {text} RLIKE r'{_NUMBER}' THEN try_cast({text} AS double) END")
     if not strict:
         return number

@@ -45,7 +45,7 @@ class SourceModel(NamedTuple):
 
 def complete_hours(station_hours: DataFrame) -> DataFrame:
     """The station hours that have all five pollutants, with extreme levels capped."""
-    hours = materialise(station_hours.dropna(subset=_COLUMNS))
+    hours = materialise(station_hours.where("extra_id IS NULL").select(*STATION, *_COLUMNS).dropna(subset=_COLUMNS))
     caps = hours.approxQuantile(_COLUMNS, [_CAP_QUANTILE], 0.001)
     return hours.withColumns({name: F.least(name, F.lit(cap[0])) for name, cap in zip(_COLUMNS, caps) if cap})
 

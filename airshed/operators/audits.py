@@ -129,3 +129,27 @@ def ingest_lag(readings: DataFrame, late_after_minutes: float = 180) -> DataFram
     return join_groups(totals, exact_median(lags, state_day, "minutes", "median_lag_minutes"), state_day).select(
         *state_day, "observation_count", "median_lag_minutes", "max_lag_minutes", "late_count", "early_count"
     )
+
+
+def revisions(readings: DataFrame, threshold: float = HAZARD_THRESHOLD) -> DataFrame:
+    """Per state, pollutant and day: the observations whose last delivered level differs from their first.
+
+    ``false_alerts`` were revised from above the threshold to below it, and ``late_alerts`` the other way.
+    Where one load holds several levels for an observation, the greatest counts, as that is the one that alerts.
+    """
+    observations = (
+        readings.groupBy(*OBSERVATION)
+        .agg(
+            F.min_by("pollutant_avg", F.struct("bronze_ingested_at", -F.col("pollutant_avg"))).alias("first"),
+            F.max_by("pollutant_avg", F.struct("bronze_ingested_at", "pollutant_avg")).alias("last"),
+        )
+        .withColumn("change", F.expr("nullif(abs(last - first), 0)"))
+    )
+    first_alerts, last_alerts = F.col("first") > threshold, F.col("last") > threshold
+    return observations.groupBy("state", "pollutant_id", observation_date()).agg(
+        F.count("*").alias("observation_count"),
+        F.count("change").alias("revised_count"),
+        F.avg("change").alias("avg_change"),
+        F.count_if(first_alerts & ~last_alerts).alias("false_alerts"),
+        F.count_if(last_alerts & ~first_alerts).alias("late_alerts"),
+    )

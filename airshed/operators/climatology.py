@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +15,10 @@ from airshed.schemas import ARCHIVE_POLLUTANTS, CITY, HAZARD_THRESHOLD, LEVEL_CO
 _STATE_POLLUTANT = ("state", "pollutant_id")
 _CITY_POLLUTANT = (*CITY, "pollutant_id")
 
+# Where each class of weather ends: wind in m/s by the Beaufort scale, relative humidity in percent.
+WIND_CLASSES = {"calm": 0.2, "light air": 1.5, "light breeze": 3.3, "windy": 120}
+HUMIDITY_CLASSES = {"dry": 40, "moderate": 70, "humid": 100}
+
 
 def _state_months(monthly_totals: DataFrame) -> DataFrame:
     return monthly_totals.groupBy(*_STATE_POLLUTANT, "month_start").agg(*merged("level_sum", "value_count"))
@@ -77,6 +82,36 @@ def diurnal_profile(totals: DataFrame) -> DataFrame:
     )
 
 
+def weather_classes() -> list[Column]:
+    """An archive row's ``wind_class`` and ``humidity_class``; null if the measure is missing or impossible."""
+
+    def classify(column: str, classes: Mapping[str, float]) -> Column:
+        measure = F.col(column)
+        return F.when(measure >= 0, F.coalesce(*(F.when(measure <= top, name) for name, top in classes.items())))
+
+    return [
+        classify("wind_speed", WIND_CLASSES).alias("wind_class"),
+        classify("humidity", HUMIDITY_CLASSES).alias("humidity_class"),
+    ]
+
+
+def weather_profile(totals: DataFrame) -> DataFrame:
+    """Each state's mean level per pollutant in each of the ``weather_classes``, and its ratio to all weathers."""
+    state = Window.partitionBy(*_STATE_POLLUTANT)
+    level, overall = F.expr("level_sum / value_count"), F.sum("level_sum").over(state) / F.sum("value_count").over(state)
+    keys = (*_STATE_POLLUTANT, "wind_class", "humidity_class")
+    return (
+        totals.groupBy(*keys)
+        .agg(*merged("level_sum", "value_count"))
+        .select(
+            *keys,
+            F.col("value_count").alias("reading_count"),
+            level.alias("avg_level"),
+            F.try_divide(level, overall).alias("weather_ratio"),
+        )
+    )
+
+
 def year_over_year(daily_totals: DataFrame) -> DataFrame:
     """Each city's annual level per pollutant against the year before. Every observed ``date`` weighs the same."""
     year_before = Window.partitionBy(*_CITY_POLLUTANT).orderBy("year").rangeBetween(-1, -1)

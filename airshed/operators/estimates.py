@@ -1,4 +1,4 @@
-"""Sketches and samples: answers of bounded size and known error, however many readings there are."""
+"""Sketches: answers of bounded size and known error, however many readings there are."""
 
 from __future__ import annotations
 
@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.levels import observation_year
-from airshed.operators.groups import fingerprint, join_groups, top_per_group
-from airshed.schemas import LEVEL_COLUMNS, STATION
+from airshed.operators.groups import fingerprint
+from airshed.schemas import STATION
 
 # A distinct-count sketch of 2**15 buckets takes about 16 KB and has a standard error of 0.6%.
 SKETCH_BITS = 15
@@ -48,38 +48,3 @@ def stations_per_period(sketches: DataFrame) -> DataFrame:
             F.hll_sketch_estimate(F.hll_union_agg("stations")).alias("station_estimate"),
         )
     )
-
-
-def stratified_sample(readings: DataFrame, size: int = 100, seed: int = 0) -> DataFrame:
-    """Up to ``size`` readings per state and pollutant, drawn with equal chance and weighted back to the whole.
-
-    Every reading gets a random ticket and the lowest tickets win. Tickets come from a hash of the reading,
-    so the sample does not depend on row order or on retries. Identical readings still need tickets of their
-    own: only the lowest ``size`` of those can win, and Rényi's representation of exponential order statistics
-    gives them directly, so a reading with a billion copies costs no more than one with a hundred.
-    """
-    stratum = ["state", "pollutant_id"]
-    distinct = readings.groupBy(*LEVEL_COLUMNS).agg(F.count("*").alias("copies"))
-
-    def spacing(step: Column) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64("reading", step, F.lit(seed)), 11)
-        return -F.log((bits + 1) / 2**53) / (F.col("copies") - step + 1)
-
-    ticket = F.aggregate(F.sequence(F.lit(1), "copy"), F.lit(0.0), lambda total, step: total + spacing(step))
-    tickets = (
-        distinct.withColumn("reading", fingerprint(*LEVEL_COLUMNS))
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(size)))))
-        .withColumn("ticket", ticket)
-    )
-    drawn = top_per_group(tickets, stratum, ["ticket", "reading"], size, "draw")
-    sizes = readings.groupBy(*stratum).agg(F.count("*").alias("stratum_size"))
-    return join_groups(drawn, sizes, stratum).select(
-        *stratum,
-        "draw",
-        "city",
-        "station",
-        "observation_time",
-        "pollutant_avg",
-        "stratum_size",
-        (F.col("stratum_size") / F.least("stratum_size", F.lit(size))).alias("weight"),
-    )

@@ -10,7 +10,7 @@ from airshed.functions.levels import exact_mean, merged_sums, rounded
 from airshed.operators.groups import top_per_group
 from airshed.operators.runs import runs_of_equal_values
 from airshed.operators.totals import merged
-from airshed.schemas import POSITION, SERIES, STATION
+from airshed.schemas import CITY, POSITION, SERIES, STATION
 
 # The columns of a live reading that say where a station was and when.
 SIGHTING_COLUMNS = (*STATION, *POSITION, "observation_time")
@@ -29,6 +29,17 @@ def latest_positions(readings: DataFrame) -> DataFrame:
     return top_per_group(positions, STATION, latest_first, 1).drop("ranking")
 
 
+def matched_positions(matches: DataFrame, geography: DataFrame) -> DataFrame:
+    """A geography table under the registry's spellings, from their ``matches`` with live station names.
+
+    Backfilling with it also places the archive stations that the live feed spells otherwise.
+    """
+    known = geography.selectExpr(*CITY, "station AS live_station", *POSITION)
+    return matches.join(known, [*CITY, "live_station"]).selectExpr(
+        *CITY, "station_location AS station", *POSITION, "live_station", "edit_distance"
+    )
+
+
 def backfill_coordinates(rows: DataFrame, geography: DataFrame) -> DataFrame:
     """Give rows that lack both coordinates their station's position, and mark them ``backfilled``.
 
@@ -77,11 +88,12 @@ def position_history(readings: DataFrame) -> DataFrame:
     """
     sightings = readings.where(F.col("observation_time").isNotNull() & has_valid_position()).select(*SIGHTING_COLUMNS)
     points = top_per_group(sightings, [*STATION, "observation_time"], [F.desc(name) for name in POSITION], 1)
+    runs = runs_of_equal_values(points.withColumn("position", F.struct(*POSITION)), STATION, ["position"])
     in_order = Window.partitionBy(*STATION).orderBy("run_start")
-    return runs_of_equal_values(points, STATION, POSITION).select(
+    return runs.select(
         *STATION,
         F.row_number().over(in_order).alias("version"),
-        *POSITION,
+        "value.*",
         F.col("run_start").alias("valid_from"),
         F.lead("run_start").over(in_order).alias("valid_to"),
     )

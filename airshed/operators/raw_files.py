@@ -111,6 +111,7 @@ def all_measures(files: DataFrame) -> DataFrame:
         ),
     )
     layouts = file_headers(files).select(
+        "file_path",
         "file_text",
         file_stem("file_path").alias("stem"),
         measures.alias("measures"),

@@ -111,7 +111,7 @@ def archive_readings(
     header, or with ``short_labels`` the live feed's name. ``carry`` names further columns of either input.
     Rows are typed before the join and melted after it, so the join sees a fifth as many, narrower rows.
     """
-    names = {each.column: each.label if short_labels else each.header for each in ARCHIVE_POLLUTANTS}
+    names = {each.column: each.name(short_labels) for each in ARCHIVE_POLLUTANTS}
     typed = typed_archive_rows(rows, carry=[name for name in carry if name in rows.columns])
     stations = registered_stations(registry, [name for name in carry if name not in rows.columns])
     ids = [*STATION, "observation_time", *carry]

@@ -4,68 +4,85 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.levels import hours, observation_hour
+from airshed.operators.wide import per_cell
 
 
 def runs_of_equal_values(
     points: DataFrame,
     keys: Sequence[str],
-    values: Sequence[str],
+    cells: Sequence[str],
     max_gap_hours: int | None = None,
     min_points: int = 1,
 ) -> DataFrame:
-    """The longest runs of successive points with equal ``values``: ``run_start``, ``run_end``, ``point_count``.
+    """The longest runs of one ``value`` in each ``cell``, with ``run_start``, ``run_end`` and ``point_count``.
 
-    ``points`` has one row per key and ``observation_time``. A site may log every second for years, so runs
-    are first found month by month. Only a month's first and last run can go on into another month, and
-    only those two meet the rest of the key's rows to be stitched together.
+    ``points`` has one row per key and ``observation_time``; a null cell is no point. A site may log every
+    second for years, so runs are first found month by month. Only a month's first and last run can go on into
+    another month, and only those two meet the rest of the key's rows to be stitched together.
     """
+    pieces = _runs_within_months(points, keys, cells, max_gap_hours, min_points)
+    across_months = Window.partitionBy(*keys, "cell", "inner_month").orderBy("run_start")
+    continues = (
+        (F.col("month") != F.lag("month").over(across_months))
+        & (F.col("value") == F.lag("value").over(across_months))
+        & _within(F.lag("run_end").over(across_months), F.col("run_start"), max_gap_hours)
+    )
+    return (
+        pieces.withColumn("inner_month", F.when(~F.col("at_edge"), F.col("month")))
+        .withColumn("run", F.count_if(~continues).over(across_months))
+        .groupBy(*keys, "cell", "inner_month", "run", "value")
+        .agg(
+            F.min("run_start").alias("run_start"),
+            F.max("run_end").alias("run_end"),
+            F.sum("point_count").alias("point_count"),
+        )
+        .where(F.col("point_count") >= min_points)
+        .drop("inner_month", "run")
+    )
 
-    def run_number(order: WindowSpec, start: str, end: str, may_continue: Column) -> Column:
-        continues = may_continue
-        for name in values:
-            continues &= F.col(name) == F.lag(name).over(order)
-        if max_gap_hours is not None:
-            continues &= F.col(start) <= F.lag(end).over(order) + hours(max_gap_hours)
-        return F.count_if(~continues).over(order.rowsBetween(Window.unboundedPreceding, 0))
 
-    time = "observation_time"
+def _runs_within_months(
+    points: DataFrame, keys: Sequence[str], cells: Sequence[str], max_gap_hours: int | None, min_points: int
+) -> DataFrame:
+    """The runs of each ``month`` that are long enough, or are ``at_edge`` and may yet become so."""
+    time = F.col("observation_time")
     in_month = Window.partitionBy(*keys, "month").orderBy(time)
-    pieces = (
+    earlier, so_far, whole_month = (
+        in_month.rowsBetween(Window.unboundedPreceding, end) for end in (-1, 0, Window.unboundedFollowing)
+    )
+    neighbours, starts = {}, {}
+    for cell in cells:
+        point_time = F.expr(f"nvl2({cell}, observation_time, NULL)")
+        neighbours[f"{cell}_previous"] = F.last(cell, ignorenulls=True).over(earlier)
+        neighbours[f"{cell}_previous_time"] = F.max(point_time).over(earlier)
+        neighbours[f"{cell}_final_time"] = F.max(point_time).over(whole_month)
+        continues = F.expr(f"{cell} <=> {cell}_previous") & _within(F.col(f"{cell}_previous_time"), time, max_gap_hours)
+        starts[f"{cell}_start"] = F.max(F.when(~continues, point_time)).over(so_far)
+
+    at_edge = "({0}_previous_time IS NULL OR observation_time = {0}_final_time)"
+    return (
         points.withColumn("month", F.trunc(time, "month"))
-        .withColumns(
-            {
-                "piece": run_number(in_month, time, time, F.lit(True)),
-                "at_edge": F.lag(time).over(in_month).isNull() | F.lead(time).over(in_month).isNull(),
-            }
-        )
-        .groupBy(*keys, "month", "piece", *values)
+        .withColumns(neighbours)
+        .withColumns(starts)
+        .select(*keys, "month", time, per_cell(cells, value="{0}", run_start="{0}_start", at_edge=at_edge))
+        # Most points start a run that goes no further. A longer run is known from its later points alone.
+        .where(F.col("value").isNotNull() & (F.col("at_edge") | (time > F.col("run_start")) | F.lit(min_points < 2)))
+        .groupBy(*keys, "month", "cell", "value", "run_start")
         .agg(
-            F.min(time).alias("run_start"),
             F.max(time).alias("run_end"),
-            F.count("*").alias("point_count"),
+            (1 + F.count_if(time > F.col("run_start"))).alias("point_count"),
             F.bool_or("at_edge").alias("at_edge"),
         )
         .where(F.col("at_edge") | (F.col("point_count") >= min_points))
-        .withColumn("inner_month", F.when(~F.col("at_edge"), F.col("month")))
     )
 
-    across_months = Window.partitionBy(*keys, "inner_month").orderBy("run_start")
-    opens_month = F.col("month") != F.lag("month").over(across_months)
-    return (
-        pieces.withColumn("run", run_number(across_months, "run_start", "run_end", opens_month))
-        .groupBy(*keys, "inner_month", "run", *values)
-        .agg(
-            F.min("run_start").alias("run_start"),
-            F.max("run_end").alias("run_end"),
-            F.sum("point_count").alias("point_count"),
-        )
-        .where(F.col("point_count") >= min_points)
-        .drop("inner_month", "run")
-    )
+
+def _within(earlier: Column, later: Column, max_gap_hours: int | None) -> Column:
+    return F.lit(True) if max_gap_hours is None else later <= earlier + hours(max_gap_hours)
 
 
 def hourly_spells(points: DataFrame, keys: Sequence[str], totals: Sequence[Column] = ()) -> DataFrame:

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.functions.levels import is_finite
+from airshed.functions.levels import finite
 from airshed.operators.groups import MAX_ROWS_PER_TASK, exact_median, join_groups, split_outsized
 from airshed.operators.readings import hourly_levels
 from airshed.operators.runs import runs_of_equal_values
 from airshed.operators.totals import merged
-from airshed.schemas import CITY, LEVEL_COLUMNS, OBSERVATION, SERIES
+from airshed.operators.wide import CELLS, WIDE_KEYS, cell_pollutant, melt, per_cell
+from airshed.schemas import CITY, SERIES, STATION
 from airshed.storage.scratch import materialise
 
 # Scales a median absolute deviation to the standard deviation of normally distributed values.
@@ -44,32 +45,39 @@ def station_completeness(daily_totals: DataFrame) -> DataFrame:
     )
 
 
-def stuck_runs(readings: DataFrame, min_points: int = 6, max_gap_hours: int = 1) -> DataFrame:
+def stuck_runs(wide: DataFrame, min_points: int = 6, max_gap_hours: int = 1) -> DataFrame:
     """Stretches in which a series reported one value at ``min_points`` or more successive times.
 
     A time counts once, with its greatest value, so polling a reading again never lengthens a run.
     """
-    points = readings.groupBy(*OBSERVATION).agg(F.max("pollutant_avg").alias("stuck_value"))
-    return runs_of_equal_values(points, SERIES, ["stuck_value"], max_gap_hours, min_points).select(
-        *SERIES, "run_start", "run_end", "point_count", "stuck_value"
+    points = wide.groupBy(*WIDE_KEYS, "observation_time").agg(*(F.max(cell).alias(cell) for cell in CELLS))
+    return runs_of_equal_values(points, WIDE_KEYS, CELLS, max_gap_hours, min_points).select(
+        *STATION, cell_pollutant(), "run_start", "run_end", "point_count", F.col("value").alias("stuck_value")
     )
 
 
-def spike_outliers(readings: DataFrame, limit: float = 5.0, max_rows_per_task: int = MAX_ROWS_PER_TASK) -> DataFrame:
+def spike_outliers(
+    wide: DataFrame, limit: float = 5.0, short_labels: bool = False, max_rows_per_task: int = MAX_ROWS_PER_TASK
+) -> DataFrame:
     """Readings more than ``limit`` robust standard deviations from the median of their series.
 
     The median and the median absolute deviation are exact, and unlike a mean they are not dragged along by
-    the spikes themselves. A series whose deviation is 0 has no scale and gives no rows. Ordinary series need
+    the spikes themselves. A series whose deviation is 0 has no scale and gives no rows. Ordinary stations need
     one shuffle; an outsized one takes more passes, but is never gathered in one task.
     """
-    levels = readings.where(is_finite("pollutant_avg")).select(*LEVEL_COLUMNS)
-    ordinary, outsized = split_outsized(levels, SERIES, max_rows_per_task)
-    series = Window.partitionBy(*SERIES)
-    scaled = ordinary.withColumn("series_median", F.median("pollutant_avg").over(series)).withColumn(
-        "series_mad", F.median(F.abs(_deviation())).over(series)
+    levels = wide.withColumns({cell: finite(cell) for cell in CELLS})
+    ordinary, outsized = split_outsized(levels, WIDE_KEYS, max_rows_per_task)
+    station = Window.partitionBy(*WIDE_KEYS)
+    figures = dict(pollutant_avg="{0}", series_median="{0}_median", series_mad="{0}_mad")
+    scaled = (
+        ordinary.withColumns({f"{cell}_median": F.median(cell).over(station) for cell in CELLS})
+        .withColumns({f"{cell}_mad": F.median(F.expr(f"abs({cell} - {cell}_median)")).over(station) for cell in CELLS})
+        .select(*WIDE_KEYS, "observation_time", per_cell(**figures))
+        .select(*STATION, cell_pollutant(short_labels), "observation_time", *figures)
     )
     if outsized is not None:
-        scaled = scaled.unionByName(join_groups(outsized, _scales_by_bands(outsized), SERIES))
+        readings = melt(outsized, short_labels)
+        scaled = scaled.unionByName(join_groups(readings, _scales_by_bands(readings), SERIES))
     score = F.try_divide(_deviation(), MAD_TO_SIGMA * F.col("series_mad"))
     return scaled.withColumn("score", score).where(F.abs("score") > limit)
 

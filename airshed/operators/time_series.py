@@ -1,76 +1,65 @@
-"""Hourly series for charts, models and export."""
+"""Hourly series for charts, models and export, from usable readings that stand side by side."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.functions.levels import hour_number, hours, observation_hour
-from airshed.operators.readings import hourly_levels, registered_stations, typed_archive_rows, without_unusable_cells
-from airshed.schemas import ARCHIVE_POLLUTANTS, SERIES, STATION
+from airshed.functions.levels import hour_number, hours
+from airshed.operators.wide import CELLS, WIDE_KEYS, cell_pollutant, per_cell, station_hours
+from airshed.schemas import ARCHIVE_POLLUTANTS, STATION
 
 ARCHIVE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
-def fill_short_gaps(readings: DataFrame, max_missing_hours: int = 3) -> DataFrame:
+def fill_short_gaps(wide: DataFrame, max_missing_hours: int = 3) -> DataFrame:
     """Each series' hourly ``level``, with short gaps bridged by a straight line and marked ``filled``.
 
     Longer gaps stay empty, as a line through them would invent more than it tells.
     """
-    in_order = Window.partitionBy(*SERIES).orderBy("hour_start")
-    hours_to_next = F.lead(hour_number("hour_start")).over(in_order) - hour_number("hour_start")
-    span = F.when(hours_to_next <= max_missing_hours + 1, hours_to_next).otherwise(1)
-    return (
-        hourly_levels(readings)
-        .withColumns({"span": span, "next_level": F.lead("level").over(in_order)})
-        .withColumn("step", F.expr("explode(sequence(0, span - 1))"))
-        .selectExpr(
-            *SERIES,
-            "timestamp_seconds(unix_seconds(hour_start) + 3600 * step) AS hour_start",
-            "if(step = 0, level, level + (next_level - level) * (step / span)) AS level",
-            "step > 0 AS filled",
-        )
+    earlier = Window.partitionBy(*WIDE_KEYS).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    last_known = {}
+    for cell in CELLS:
+        last_known[f"{cell}_level"] = F.last(cell, ignorenulls=True).over(earlier)
+        last_known[f"{cell}_hour"] = F.max(F.expr(f"nvl2({cell}, hour, NULL)")).over(earlier)
+    known = (
+        _numbered_hours(wide)
+        .withColumns(last_known)
+        .select(*WIDE_KEYS, "hour", per_cell(level="{0}", last_level="{0}_level", span="hour - {0}_hour"))
+        .where("level IS NOT NULL")
+    )
+    steps_back = F.expr(f"explode(sequence(0, if(span <= {max_missing_hours + 1}, span - 1, 0)))")
+    return known.withColumn("back", steps_back).select(
+        *STATION,
+        cell_pollutant(),
+        F.expr("timestamp_seconds(3600 * (hour - back)) AS hour_start"),
+        F.expr("if(back = 0, level, level + (last_level - level) * (back / span)) AS level"),
+        F.expr("back > 0 AS filled"),
     )
 
 
-def rolling_levels(readings: DataFrame, window_hours: int = 24) -> DataFrame:
+def rolling_levels(wide: DataFrame, window_hours: int = 24) -> DataFrame:
     """The mean and peak of each series' hourly values over a trailing window of clock hours."""
-    trailing = Window.partitionBy(*SERIES).orderBy("hour").rangeBetween(1 - window_hours, 0)
+    trailing = Window.partitionBy(*WIDE_KEYS).orderBy("hour").rangeBetween(1 - window_hours, 0)
+    aggregates = {"count": F.count, "avg": F.avg, "max": F.max}
+    windowed = {f"{cell}_{name}": of(cell).over(trailing) for cell in CELLS for name, of in aggregates.items()}
+    figures = dict(hourly_avg="{0}", hours_present="int({0}_count)", rolling_avg="{0}_avg", rolling_max="{0}_max")
     return (
-        hourly_levels(readings)
-        .withColumn("hour", hour_number("hour_start"))
-        .select(
-            *SERIES,
-            "hour_start",
-            F.col("level").alias("hourly_avg"),
-            F.count("*").over(trailing).cast("int").alias("hours_present"),
-            F.avg("level").over(trailing).alias("rolling_avg"),
-            F.max("level").over(trailing).alias("rolling_max"),
-        )
+        _numbered_hours(wide)
+        .withColumns(windowed)
+        .select(*WIDE_KEYS, "hour_start", per_cell(**figures))
+        .where("hourly_avg IS NOT NULL")
+        .select(*STATION, cell_pollutant(), "hour_start", *figures)
     )
 
 
-def side_by_side(readings: DataFrame) -> DataFrame:
-    """Readings with short labels in the archive's wide layout. Pollutants that it lacks are left out."""
-    pollutant = F.col("pollutant_id")
-    cells = [F.when(pollutant == each.label, F.col("pollutant_avg")).alias(each.column) for each in ARCHIVE_POLLUTANTS]
-    known = readings.where(pollutant.isin([each.label for each in ARCHIVE_POLLUTANTS]))
-    return known.select(*STATION, "observation_time", *cells)
-
-
-def archive_side_by_side(rows: DataFrame, registry: DataFrame) -> DataFrame:
-    """The usable archive readings in the layout of ``side_by_side``, without melting them first."""
-    return without_unusable_cells(typed_archive_rows(rows)).join(registered_stations(registry), "stem").drop("stem")
-
-
-def station_hours(wide: DataFrame) -> DataFrame:
-    """One row per station and ``hour_start`` with each pollutant's mean, from readings that stand side by side."""
-    return wide.groupBy(*STATION, observation_hour()).agg(*(F.avg(each.column).alias(each.column) for each in ARCHIVE_POLLUTANTS))
+def _numbered_hours(wide: DataFrame) -> DataFrame:
+    return station_hours(wide).withColumn("hour", hour_number("hour_start"))
 
 
-def as_archive_rows(readings: DataFrame) -> DataFrame:
-    """Live readings in the archive's wide hourly layout, with the station's names in place of a file."""
-    return station_hours(side_by_side(readings)).select(
+def as_archive_rows(wide: DataFrame) -> DataFrame:
+    """Hourly rows of the archive's five pollutants, with the station's names in place of a file."""
+    return station_hours(wide.where("extra_id IS NULL")).select(
         *STATION,
         F.date_format("hour_start", ARCHIVE_TIME_FORMAT).alias("from_date"),
         F.date_format(F.col("hour_start") + hours(1), ARCHIVE_TIME_FORMAT).alias("to_date"),

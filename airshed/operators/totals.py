@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.levels import FINITE_LEVEL, SUM_PARTS
+from airshed.functions.parsing import to_number
 from airshed.operators.readings import registered_stations, typed_archive_rows, without_unusable_cells
-from airshed.schemas import ARCHIVE_POLLUTANTS, HAZARD_THRESHOLD, STATION, Pollutant
+from airshed.schemas import ARCHIVE_POLLUTANTS, HAZARD_THRESHOLD, STATION, WEATHER_COLUMNS, Pollutant
 
 # For each total: one level's share of it, and the aggregate that combines shares.
 TOTALS = {
@@ -53,12 +54,13 @@ def archive_totals(
     pollutants: Sequence[Pollutant] = ARCHIVE_POLLUTANTS,
     threshold: float = HAZARD_THRESHOLD,
 ) -> DataFrame:
-    """The totals of ``archive_readings`` per series and ``periods``, which are expressions of the time.
+    """The totals of ``archive_readings`` per series and ``periods``: expressions of the time or the weather.
 
     Wide rows are totalled per file and period where they are read. Only those totals are shuffled, joined to
     the registry and melted, so a file that holds a third of the archive is no hot key in any later step.
     """
-    typed = typed_archive_rows(rows, pollutants)
+    typed = typed_archive_rows(rows, pollutants, carry=WEATHER_COLUMNS)
+    typed = typed.withColumns({name: to_number(name) for name in WEATHER_COLUMNS})
     if usable_only:
         typed = without_unusable_cells(typed, pollutants)
     wide = typed.groupBy("stem", *periods).agg(
@@ -70,7 +72,7 @@ def archive_totals(
     )
     keys = [*STATION, *wide.columns[1 : 1 + len(periods)]]
     groups = [
-        f"({', '.join(f'{each.column}_{name}' for name in TOTALS)}) AS `{each.label if short_labels else each.header}`"
+        f"({', '.join(f'{each.column}_{name}' for name in TOTALS)}) AS `{each.name(short_labels)}`"
         for each in pollutants
     ]
     return rows.sparkSession.sql(

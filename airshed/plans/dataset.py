@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from airshed.operators import readings
+from airshed.operators import readings, wide
 from airshed.operators.totals import archive_totals, as_totals
 from airshed.schemas import ARCHIVE_POLLUTANTS, LEVEL_COLUMNS, Pollutant
 from airshed.session import configure
@@ -32,13 +32,17 @@ class Dataset:
         """One of the input tables, whole or as a stream."""
         return read_table(self.spark, self.folder, name, streaming)
 
+    def spread(self, name: str, streaming: bool = False) -> DataFrame:
+        """An input table that is about to be parsed, shared out so that every core has a part of it."""
+        return read_spread(self.spark, self.folder, name, streaming)
+
     def documents(self, streaming: bool = False) -> DataFrame:
         """The ingested live documents, ready to be flattened on all cores."""
-        return read_spread(self.spark, self.folder, "live_envelopes", streaming)
+        return self.spread("live_envelopes", streaming)
 
     def archive_rows(self, streaming: bool = False) -> DataFrame:
         """The ingested wide archive rows, ready to be typed on all cores."""
-        return read_spread(self.spark, self.folder, "archive_rows", streaming)
+        return self.spread("archive_rows", streaming)
 
     def unpack(self, bundle: str, only: Column | None = None) -> str:
         """Restore a table of raw files as a folder in the store, and return that folder."""
@@ -62,6 +66,16 @@ class Dataset:
         """The usable live and archive readings together, with the live feed's pollutant names."""
         return readings.usable(readings.unify(self.live_readings(), self.archive_readings(short_labels=True), origin))
 
+    def all_side_by_side(self) -> DataFrame:
+        """``all_readings`` that have a level, as wide rows."""
+        archive = wide.archive_side_by_side(self.archive_rows(), self.table("station_registry"), usable_only=False)
+        return wide.side_by_side(self.live_readings(), short_labels=False).unionByName(archive)
+
+    def usable_side_by_side(self) -> DataFrame:
+        """``usable_readings`` as wide rows."""
+        archive = wide.archive_side_by_side(self.archive_rows(), self.table("station_registry"))
+        return wide.side_by_side(readings.usable(self.live_readings())).unionByName(archive)
+
     def all_totals(self, *periods: Column, columns: Sequence[str] = LEVEL_COLUMNS) -> DataFrame:
         """The totals of ``all_readings`` per period. ``columns`` names the live columns that are needed."""
         archive = archive_totals(self.archive_rows(), self.table("station_registry"), *periods)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airshed.operators import dashboards, raw_files
 from airshed.operators.readings import LIVE_COLUMNS, stamped, usable
 from airshed.operators.time_series import as_archive_rows
+from airshed.operators.wide import side_by_side
 from airshed.plans.dataset import Dataset
 from airshed.sources.files import is_landed_document, is_station_file
 from airshed.sources.inventory import folder_inventory, list_files, storage_profile
@@ -39,7 +40,7 @@ def table_storage_profile(spark: SparkSession, data_dir: str, store: str | None
 
 def landing_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types of the landed documents, and when each field first appeared."""
-    return raw_files.json_field_profile(Dataset(spark, data_dir).table("landing_files").where(is_landed_document()))
+    return raw_files.json_field_profile(Dataset(spark, data_dir).spread("landing_files").where(is_landed_document()))
 
 
 def archive_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,11 +56,11 @@ def archive_all_measures_tall(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_compaction(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Pack the small landed documents into a few line-delimited files per day. Needs a new store each time."""
     data = Dataset(spark, data_dir, store)
-    return compact_documents(data.table("landing_files").where(is_landed_document()), data.path("compacted"))
+    return compact_documents(data.spread("landing_files").where(is_landed_document()), data.path("compacted"))
 
 
 def live_to_archive_export(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Export live readings as wide hourly CSV under the archive's headers. Needs a new store each time."""
     data = Dataset(spark, data_dir, store)
-    write_archive_csv(as_archive_rows(usable(data.live_readings())), data.path("archive_export"))
+    write_archive_csv(as_archive_rows(side_by_side(usable(data.live_readings()))), data.path("archive_export"))
     return read_archive_csv(spark, data.path("archive_export"))

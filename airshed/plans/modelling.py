@@ -11,7 +11,7 @@ from airshed.functions.levels import hour_of_day, observation_month
 from airshed.models import alert_risk, forecast, imputation, network_trend, source_factors, station_clusters
 from airshed.operators.climatology import trend_lines
 from airshed.operators.readings import usable
-from airshed.operators.time_series import archive_side_by_side, side_by_side, station_hours
+from airshed.operators.wide import station_hours
 from airshed.plans.dataset import Dataset
 from airshed.schemas import FINE_PARTICLES
 from airshed.storage.tables import refresh_table
@@ -61,7 +61,5 @@ def pm25_imputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pollution_source_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's pollutant mix split into learned traffic, dust and photochemical contributions."""
-    data = Dataset(spark, data_dir)
-    archive = archive_side_by_side(data.archive_rows(), data.table("station_registry"))
-    hours = source_factors.complete_hours(station_hours(side_by_side(usable(data.live_readings())).unionByName(archive)))
+    hours = source_factors.complete_hours(station_hours(Dataset(spark, data_dir).usable_side_by_side()))
     return source_factors.apportion(hours, source_factors.fit_sources(hours))

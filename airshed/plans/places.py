@@ -47,6 +47,14 @@ def station_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_names.match_station_names(data.table("station_registry"), data.live_readings(STATION))
 
 
+def registry_geography(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Refresh the coordinates of registry stations, including those that the live feed spells otherwise."""
+    data = Dataset(spark, data_dir, store)
+    known = geography_dimension(spark, data_dir, store)
+    matches = station_names.match_station_names(data.table("station_registry"), known)
+    return refresh_table(geography.matched_positions(matches, known), data.path("registry_geography"))
+
+
 def station_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Renamed, respelt and moved live stations, grouped into one identity each."""
     return station_names.resolve_identities(Dataset(spark, data_dir).live_readings([*STATION, *POSITION]))

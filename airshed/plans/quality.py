@@ -12,7 +12,7 @@ from airshed.operators import audits, sensors
 from airshed.operators.polls import poll_outcomes
 from airshed.operators.readings import ARCHIVE_COLUMNS, usable
 from airshed.plans.dataset import Dataset
-from airshed.schemas import OBSERVATION, SERIES
+from airshed.schemas import LEVEL_COLUMNS, OBSERVATION, SERIES
 from airshed.session import run_together
 from airshed.storage.tables import Batch, VersionedTable
 from airshed.streaming.cleaning import HoldingArea, clean_live, daily_rule_counts, quarantine
@@ -60,7 +60,7 @@ def poll_outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_failure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much raw text of each field tolerant typing silently turns into null."""
     data = Dataset(spark, data_dir)
-    return audits.parse_failures(data.table("live_envelopes"), data.table("archive_rows"))
+    return audits.parse_failures(data.documents(), data.archive_rows())
 
 
 def archive_registry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +79,11 @@ def ingest_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.ingest_lag(Dataset(spark, data_dir).live_readings([*OBSERVATION, "bronze_ingested_at"]))
 
 
+def revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the feed later corrects a level, and how many alerts that made false or late."""
+    return audits.revisions(usable(Dataset(spark, data_dir).live_readings([*LEVEL_COLUMNS, "bronze_ingested_at"])))
+
+
 def station_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each year every archive station covered for each pollutant, and its longest gap."""
     return sensors.station_completeness(Dataset(spark, data_dir).usable_archive_totals(observation_date()))
@@ -86,12 +91,12 @@ def station_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches in which a sensor kept reporting the same value."""
-    return sensors.stuck_runs(Dataset(spark, data_dir).usable_readings())
+    return sensors.stuck_runs(Dataset(spark, data_dir).usable_side_by_side())
 
 
 def spike_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spikes and sentinel values that lie far from the typical level of their own series."""
-    return sensors.spike_outliers(Dataset(spark, data_dir).all_readings())
+    return sensors.spike_outliers(Dataset(spark, data_dir).all_side_by_side())
 
 
 def station_peer_bias(spark: SparkSession, data_dir: str) -> DataFrame:

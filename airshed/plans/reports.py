@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.functions.levels import at_weekend, hour_of_day, observation_date, observation_month
-from airshed.operators import climatology, dashboards, estimates, summaries, time_series
+from airshed.operators import climatology, dashboards, estimates, health_index, sampling, summaries, time_series, wide
 from airshed.operators.readings import usable
 from airshed.plans.dataset import Dataset
 from airshed.schemas import LEVEL_COLUMNS
@@ -28,6 +28,27 @@ def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboards.monthly_trend(Dataset(spark, data_dir).all_totals(observation_month(), columns=columns))
 
 
+def state_monthly_levels(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Refresh the small table of totals that serves all three dashboards, and show its levels."""
+    data = Dataset(spark, data_dir, store)
+    columns = ["state", "pollutant_id", "observation_time", "pollutant_avg"]
+    totals = dashboards.dashboard_totals(data.all_totals(observation_month(), columns=columns))
+    return refresh_table(totals, data.path("dashboard_totals")).selectExpr(
+        "state",
+        "pollutant_id",
+        "month_start",
+        "value_count AS reading_count",
+        "try_divide(level_sum, value_count) AS avg_level",
+    )
+
+
+def air_quality_index(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Refresh each station's daily health index and category, with the pollutant that sets it."""
+    data = Dataset(spark, data_dir, store)
+    index = health_index.daily_index(data.usable_totals(observation_date(), health_index.shift_of_day()))
+    return refresh_table(index, data.path("air_quality_index"))
+
+
 def city_pollutant_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's daily minimum, mean, maximum and true station count, for each pollutant separately."""
     readings = Dataset(spark, data_dir).live_readings([*LEVEL_COLUMNS, "pollutant_min", "pollutant_max"])
@@ -52,12 +73,12 @@ def dominant_pollutant_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series on an hourly grid, with gaps of up to three hours bridged."""
-    return time_series.fill_short_gaps(Dataset(spark, data_dir).usable_readings())
+    return time_series.fill_short_gaps(Dataset(spark, data_dir).usable_side_by_side())
 
 
 def rolling_24h_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station's trailing 24-hour mean and peak for each pollutant."""
-    return time_series.rolling_levels(Dataset(spark, data_dir).usable_readings())
+    return time_series.rolling_levels(Dataset(spark, data_dir).usable_side_by_side())
 
 
 def seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +91,11 @@ def diurnal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return climatology.diurnal_profile(Dataset(spark, data_dir).usable_totals(hour_of_day(), at_weekend()))
 
 
+def weather_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's levels by wind and humidity, which tells trapped local pollution from wind-blown dust."""
+    return climatology.weather_profile(Dataset(spark, data_dir).usable_archive_totals(*climatology.weather_classes()))
+
+
 def year_over_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's annual levels against the year before."""
     return climatology.year_over_year(Dataset(spark, data_dir).usable_archive_totals(observation_date()))
@@ -90,8 +116,8 @@ def city_exceedance_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def pollutant_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pollutants rise and fall together in each state, as a sign of shared sources."""
     data = Dataset(spark, data_dir)
-    wide = time_series.archive_side_by_side(data.archive_rows(), data.table("station_registry"))
-    return climatology.pollutant_correlation(time_series.station_hours(wide))
+    rows = wide.archive_side_by_side(data.archive_rows(), data.table("station_registry"))
+    return climatology.pollutant_correlation(wide.station_hours(rows))
 
 
 def approx_level_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,4 +134,5 @@ def approx_distinct_stations(spark: SparkSession, data_dir: str, store: str | No
 
 def stratified_reading_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A small, repeatable, weighted sample of readings per state and pollutant, for quick exploration."""
-    return estimates.stratified_sample(Dataset(spark, data_dir).usable_readings())
+    data = Dataset(spark, data_dir)
+    return sampling.stratified_sample(data.usable_readings(), data.usable_totals(observation_date()))

@@ -30,6 +30,10 @@ class Pollutant(NamedTuple):
     header: str
     column: str
 
+    def name(self, short_labels: bool) -> str:
+        """Its ``pollutant_id``: the live feed's label, or else the archive's header."""
+        return self.label if short_labels else self.header
+
 
 # The archive's pollutants: label in the live feed, header in the CSV files, column in archive rows.
 ARCHIVE_POLLUTANTS = (
@@ -50,6 +54,7 @@ ARCHIVE_HEADERS = {
     "humidity": "RH (%)",
     "wind_speed": "WS (m/s)",
 }
+WEATHER_COLUMNS = ("humidity", "wind_speed")
 
 # The subfolder of the archive that holds the station registry, and the headers of its files.
 REGISTRY_FOLDER = "station_info"

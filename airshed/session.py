@@ -21,6 +21,8 @@ REQUIRED_SETTINGS = {
 TUNING_DEFAULTS = {
     # One site can hold a third of all rows: split its join partition even if that adds a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, which makes a fused stage several times slower than an unfused one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Landed documents are tiny, and Spark's 4 MB estimate would give each task only a handful.
     "spark.sql.files.openCostInBytes": "256k",
     # Sketches are small and come in thousands of groups; Spark would start sorting after 128.

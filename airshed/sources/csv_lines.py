@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 _CELL_AFTER_COMMA = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*)'
 _BYTE_ORDER_MARK = "\ufeff"
+_LINES_PER_BLOCK = 2000
 
 
 def split_cells(line: Column) -> Column:
@@ -41,10 +42,19 @@ def file_headers(files: DataFrame) -> DataFrame:
 
 
 def data_lines(files: DataFrame) -> DataFrame:
-    """One row of ``cells`` per non-blank line of ``file_text`` after the first, with the file's other columns."""
-    lines = files.select("*", F.posexplode(F.split("file_text", r"\r\n|\r|\n")).alias("line_number", "line"))
+    """One row of ``cells`` per non-blank line of ``file_text`` after the first, with the file's other columns.
+
+    Files are dealt out in blocks of lines, so that many tasks share in parsing a very large one.
+    """
+    starts = F.sequence(F.lit(2), F.greatest(F.size("lines"), F.lit(2)), F.lit(_LINES_PER_BLOCK))
+    blocks = F.transform(starts, lambda start: F.slice("lines", start, _LINES_PER_BLOCK))
     return (
-        lines.where((F.col("line_number") > 0) & ~is_blank("line"))
+        files.withColumn("lines", F.split("file_text", r"\r\n|\r|\n"))
+        .select("*", F.posexplode_outer(blocks).alias("block_number", "block"))
+        .drop("file_text", "lines")
+        .repartition("file_path", "block_number")
+        .withColumn("line", F.explode("block"))
+        .where(~is_blank("line"))
         .withColumn("cells", split_cells(F.col("line")))
-        .drop("file_text", "line_number", "line")
+        .drop("block_number", "block", "line")
     )

@@ -26,8 +26,9 @@ TABLE_SCHEMAS: dict[str, StructType | str] = {
     ),
 }
 
-# Keys that share a table out evenly, yet keep together the rows that are usually aggregated together.
-_SPREAD_KEYS = {"live_envelopes": ["source_file"], "archive_rows": ["file_name", "left(from_date, 10)"]}
+# Neighbouring archive rows are usually aggregated together, so they are dealt out in blocks. In the other
+# tables a single row is a whole document.
+_ROWS_PER_BLOCK = {"archive_rows": 512}
 _MAX_FOOTERS_TO_READ = 16
 
 
@@ -41,7 +42,7 @@ def read_table(spark: SparkSession, folder: str, name: str, streaming: bool = Fa
 
 
 def read_spread(spark: SparkSession, folder: str, name: str, streaming: bool = False) -> DataFrame:
-    """Read a table of readings so that all cores share in typing it.
+    """Read a table so that all cores share in parsing it.
 
     Telemetry compresses to a few bytes a reading, so one Parquet row group can hold millions of them, and
     Spark cannot split a row group. Only a table with too few row groups to occupy the cores is shuffled.
@@ -51,7 +52,7 @@ def read_spread(spark: SparkSession, folder: str, name: str, streaming: bool = F
     files = (read_table(spark, folder, name) if streaming else table).inputFiles()
     if len(files) > _MAX_FOOTERS_TO_READ or 2 * sum(map(_row_groups, files)) > cores:
         return table
-    return table.repartition(cores, *map(F.expr, _SPREAD_KEYS[name]))
+    return table.repartition(cores, F.expr(f"_metadata.row_index DIV {_ROWS_PER_BLOCK.get(name, 1)}"))
 
 
 def _row_groups(uri: str) -> float:

@@ -15,7 +15,7 @@ from airshed.operators.summaries import city_day_figures, city_day_totals
 from airshed.schemas import CITY, HAZARD_THRESHOLD, OBSERVATION, SERIES
 from airshed.storage.scratch import materialise
 from airshed.storage.tables import Batch, VersionedTable
-from airshed.streaming.sinks import merge_batch, merge_stream, update_from_stream
+from airshed.streaming.sinks import merge_batch, merge_changes, merge_stream, update_from_stream
 
 
 def hourly_city_levels(readings: DataFrame, path: str, threshold: float = HAZARD_THRESHOLD) -> DataFrame:
@@ -123,12 +123,13 @@ def apply_daily_loads(readings: DataFrame, table: VersionedTable) -> DataFrame:
     observation dates that it has readings for, late ones included, and a load applied before is skipped.
     The readings are scanned once, however many loads they hold.
     """
-    totals = materialise(city_day_totals(readings, ingest_date().alias("last_load_date")).withColumn("load_count", F.lit(1)))
+    totals = city_day_totals(readings, ingest_date().alias("last_load_date"))
+    totals = materialise(totals.withColumn("load_count", F.lit(1)))
     load_dates: list[date] = totals.agg(F.array_sort(F.collect_set("last_load_date"))).first()[0]
     for load_date in load_dates:
         batch = Batch(f"load of {load_date}")
         if not table.has_applied(batch):
-            merge_batch(table, totals.where(F.col("last_load_date") == load_date), _add_loads, batch)
+            merge_changes(table, totals.where(F.col("last_load_date") == load_date), _add_loads, batch)
     if not table.exists():
         table.replace(_add_loads(totals))
     return table.read().select(*CITY, "date", *city_day_figures(), "load_count", "last_load_date")

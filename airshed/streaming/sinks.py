@@ -16,6 +16,9 @@ from airshed.sources.files import file_reader
 from airshed.storage.scratch import cached
 from airshed.storage.tables import Batch, VersionedTable, empty_frame
 
+# Turns any number of summary rows per key into one, whatever their order.
+Combine = Callable[[DataFrame], DataFrame]
+
 _PROGRESS_POLL_SECONDS = 5
 
 
@@ -83,24 +86,25 @@ def update_from_stream(stream: DataFrame, table: VersionedTable, update: Callabl
         update(empty_frame(table.spark, stream.schema), Batch("no input yet"))
 
 
-def merge_batch(
-    table: VersionedTable, summaries: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: Batch
-) -> None:
-    """Fold a batch's summary rows into a table, rewriting only the partitions that they fall in.
+def merge_changes(table: VersionedTable, changes: DataFrame, combine: Combine, batch: Batch) -> None:
+    """Fold summary rows into a table, rewriting only the partitions that they fall in. They are read twice."""
+    touched = None
+    if table.exists():
+        touched = table.partitions_of(changes) if table.partition_by else None
+        changes = table.read(touched).unionByName(changes)
+    table.replace(combine(changes), batch, touched)
 
-    ``combine`` turns any number of summary rows per key into one, whatever their order.
-    """
+
+def merge_batch(table: VersionedTable, summaries: DataFrame, combine: Combine, batch: Batch) -> None:
+    """``merge_changes`` for rows that are costly to compute: they are combined first and computed only once."""
     if not table.exists():
         table.replace(combine(summaries), batch)
         return
     with cached(combine(summaries)) as changes:
-        touched = table.partitions_of(changes) if table.partition_by else None
-        table.replace(combine(table.read(touched).unionByName(changes)), batch, touched)
+        merge_changes(table, changes, combine, batch)
 
 
-def merge_stream(
-    summaries: DataFrame, path: str, combine: Callable[[DataFrame], DataFrame], partition_by: str | None = None
-) -> DataFrame:
+def merge_stream(summaries: DataFrame, path: str, combine: Combine, partition_by: str | None = None) -> DataFrame:
     """Keep the table at ``path`` equal to ``combine`` of everything in the stream so far, and return it."""
     table = VersionedTable(summaries.sparkSession, path, partition_by)
     update_from_stream(summaries, table, lambda rows, batch: merge_batch(table, rows, combine, batch))

@@ -127,6 +127,7 @@ def _archive_rows(chance: random.Random) -> list[dict]:
                 row = {pollutant.column: _level(chance) for pollutant in ARCHIVE_POLLUTANTS}
                 if index == 2 or 40 <= step < 55:
                     row["co"] = "0.1"
+                row["wind_speed"], row["humidity"] = ODD_NUMBERS[step % len(ODD_NUMBERS)], str(5 * (step % 23 - 1))
                 from_date = chance.choice(ODD_TIMES) if chance.random() < 0.02 else str(time)
                 rows += [{**row, "file_name": file_name, "from_date": from_date}] * chance.choice([0, 2, 3] + [1] * 30)
     chance.shuffle(rows)

@@ -43,7 +43,7 @@ def strict_time(text: str | None, form: str) -> datetime | None:
 
 
 @in_bulk
-@example(texts=ODD_NUMBERS)
+@example(texts=[*ODD_NUMBERS, "0X1P3", "00x1p3", "0e1", "12d ", "12\x01", "\x0112"])
 @given(texts=st.lists(st.text("0123456789+-.eEdfx, \t", max_size=6), min_size=150, max_size=200))
 def test_numbers_are_decimal_and_nothing_else(spark, texts):
     expected = [float(text) if NUMBER.fullmatch((text or "").strip()) else None for text in texts]

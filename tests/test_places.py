@@ -57,6 +57,15 @@ def test_no_match_is_missed_whatever_the_length_of_a_name_or_the_place_of_its_ed
     assert_names_match_like_brute_force(spark, data_dir)
 
 
+def test_registry_stations_are_placed_under_their_own_spelling(spark, tmp_path):
+    live = [record(station="Mill Road - NEB"), record(station="Quay", latitude="13"), record(station="Pond", latitude=None)]
+    names = ["MILL ROAD", "Key", "Quai", "Pond"]
+    registry = [{"state": "North", "city": "Alder", "station_location": name} for name in names]
+    data_dir = write_dataset(tmp_path, station_registry=registry, live_envelopes=[{"records": live}])
+    placed = tuples_of(places.registry_geography(spark, data_dir), "station", "latitude", "edit_distance")
+    assert placed == [("MILL ROAD", 28.5, 0), ("Quai", 13.0, 1)]
+
+
 def test_nearest_stations_are_exact_in_crowds_and_in_empty_country(spark):
     def distance(first: tuple[float, float], second: tuple[float, float]) -> float:
         north, east = (math.sin(math.radians(b - a) / 2) for a, b in zip(first, second))

@@ -74,5 +74,6 @@ def _fit(training: DataFrame) -> Column:
             log_odds = 4 * F.col("now")
         else:
             model = GeneralizedLinearRegression(family="binomial", regParam=1e-4, tol=1e-2).fit(labelled)
-            log_odds = sum((float(slope) * F.col(name) for slope, name in zip(model.coefficients, _FEATURES)), model.intercept)
+            terms = [float(slope) * F.col(name) for slope, name in zip(model.coefficients, _FEATURES)]
+            log_odds = sum(terms, model.intercept)
     return 1 / (1 + F.exp(-log_odds))

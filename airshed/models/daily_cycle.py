@@ -27,10 +27,11 @@ def fit_daily_cycle(hourly: DataFrame, before: datetime) -> DataFrame:
     series = Window.partitionBy(*SERIES)
     log_level = F.when(F.col("hour_start") < before, F.log1p("level"))
     weight = 2 / (F.count("swing").over(series) + _DAMPING_HOURS)
+    amplitudes = {name: weight * F.expr(f"sum(swing * {_wave(name, 'hour_of_day')})").over(series) for name in _WAVES}
     return (
         hourly.withColumn("mean_log", F.avg(log_level).over(series))
         .withColumns({"swing": clipped(log_level - F.col("mean_log"), 1), "hour_of_day": F.hour("hour_start")})
-        .withColumns({name: weight * F.sum(F.expr(f"swing * {_wave(name, 'hour_of_day')}")).over(series) for name in _WAVES})
+        .withColumns(amplitudes)
     )
 
 

@@ -64,7 +64,8 @@ def _fit(training: DataFrame, penalty: float) -> DataFrame:
     )
 
     def determinant(solving_for: str | None) -> str:
-        return _determinant([[product(a, _TARGET if b == solving_for else b) for b in _PREDICTORS] for a in _PREDICTORS])
+        columns = [_TARGET if name == solving_for else name for name in _PREDICTORS]
+        return _determinant([[product(a, b) for b in columns] for a in _PREDICTORS])
 
     slopes = [f"try_divide({determinant(name)}, {determinant(None)}) AS slope_{name}" for name in _PREDICTORS]
     return sums.selectExpr("*", *slopes).drop(*products)

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from airshed.operators.totals import mean_level
 from airshed.schemas import SERIES
 
-_SHARES = "pollutant_id string, month int, other_month int, overlap double, stations double, total double, offsets double"
+_SUMS = ("overlap", "stations", "total", "offsets")
+_SHARES = "pollutant_id string, month int, other_month int, " + ", ".join(f"{name} double" for name in _SUMS)
 _LEVELS = "pollutant_id string, month int, station_count long, raw_avg double, adjusted_avg double"
 
 
@@ -35,12 +36,13 @@ def adjusted_trend(monthly_totals: DataFrame) -> DataFrame:
     system = (
         stations.mapInPandas(_shares_of_system, _SHARES)
         .groupBy("pollutant_id", "month", "other_month")
-        .agg(*(F.sum(name).alias(name) for name in ("overlap", "stations", "total", "offsets")))
+        .agg(*(F.sum(name).alias(name) for name in _SUMS))
     )
     return (
         system.groupBy("pollutant_id")
         .applyInPandas(_solve, _LEVELS)
-        .selectExpr("pollutant_id", "date_from_unix_date(month) AS month_start", "station_count", "raw_avg", "adjusted_avg")
+        .withColumn("month", F.date_from_unix_date("month"))
+        .withColumnRenamed("month", "month_start")
     )
 
 

@@ -72,7 +72,8 @@ def apportion(hours: DataFrame, model: SourceModel) -> DataFrame:
     Shares weigh each pollutant by its spread, as units differ. ``misfit`` is the relative part of the
     station's mean levels that no mix of the sources explains.
     """
-    stations = hours.groupBy(*STATION).agg(F.count("*").alias("hour_count"), *(F.avg(name).alias(name) for name in _COLUMNS))
+    means = [F.avg(name).alias(name) for name in _COLUMNS]
+    stations = hours.groupBy(*STATION).agg(F.count("*").alias("hour_count"), *means)
     figures = ", ".join(f"{name} double" for name in ["share", *_COLUMNS, "misfit"])
     schema = f"state string, city string, station string, source string, hour_count long, {figures}"
     return stations.mapInPandas(partial(_split_stations, model.scale, model.profiles), schema)
@@ -84,7 +85,8 @@ def _split_stations(scale: np.ndarray, profiles: np.ndarray, batches: Iterator[p
         strengths = non_negative_mix(levels, profiles)
         amounts = strengths * profiles.sum(axis=1)
         shares = amounts / np.maximum(amounts.sum(axis=1, keepdims=True), 1e-300)
-        misfit = np.linalg.norm(levels - strengths @ profiles, axis=1) / np.maximum(np.linalg.norm(levels, axis=1), 1e-300)
+        unexplained = np.linalg.norm(levels - strengths @ profiles, axis=1)
+        misfit = unexplained / np.maximum(np.linalg.norm(levels, axis=1), 1e-300)
         for index, source in enumerate(SOURCE_MARKERS):
             due = np.outer(strengths[:, index], profiles[index] * scale)
             yield stations.assign(source=source, share=shares[:, index], misfit=misfit, **dict(zip(_COLUMNS, due.T)))

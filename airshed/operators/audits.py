@@ -16,6 +16,7 @@ from airshed.operators.readings import live_records
 from airshed.schemas import ARCHIVE_POLLUTANTS, CITY, HAZARD_THRESHOLD, OBSERVATION, POSITION
 from airshed.storage.scratch import materialise
 
+_VERDICTS = ("null", "readable", "unreadable")
 _LIVE_PARSERS = {
     **dict.fromkeys([*POSITION, "min_value", "max_value", "avg_value"], to_number),
     "last_update": to_feed_time,
@@ -35,7 +36,7 @@ def parse_failures(documents: DataFrame, archive_rows: DataFrame) -> DataFrame:
         _count_verdicts(archive_rows, "archive", _ARCHIVE_PARSERS)
     )
     return verdicts.groupBy("origin", "field").agg(
-        *(F.expr(f"sum(if(verdict = '{kind}', count, 0)) AS {kind}_count") for kind in ("null", "readable", "unreadable")),
+        *(F.expr(f"sum(if(verdict = '{kind}', count, 0)) AS {kind}_count") for kind in _VERDICTS),
         F.expr("min_by(text, struct(-count, text)) FILTER (WHERE text IS NOT NULL) AS top_unreadable"),
     )
 

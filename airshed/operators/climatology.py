@@ -98,7 +98,8 @@ def weather_classes() -> list[Column]:
 def weather_profile(totals: DataFrame) -> DataFrame:
     """Each state's mean level per pollutant in each of the ``weather_classes``, and its ratio to all weathers."""
     state = Window.partitionBy(*_STATE_POLLUTANT)
-    level, overall = F.expr("level_sum / value_count"), F.sum("level_sum").over(state) / F.sum("value_count").over(state)
+    level = F.expr("level_sum / value_count")
+    overall = F.sum("level_sum").over(state) / F.sum("value_count").over(state)
     keys = (*_STATE_POLLUTANT, "wind_class", "humidity_class")
     return (
         totals.groupBy(*keys)
@@ -205,11 +206,12 @@ def pollutant_correlation(station_hours: DataFrame) -> DataFrame:
         )
         for first, second in combinations(sorted(ARCHIVE_POLLUTANTS, key=lambda each: each.header), 2)
     ]
+    correlation = F.covar_pop("a", "b") / _spread("a") / _spread("b")
     return (
         station_hours.select("state", F.inline(F.array(*pairs)))
         .dropna(subset=["a", "b"])
         .groupBy("state", "pollutant_a", "pollutant_b")
-        .agg(F.count("*").alias("pair_count"), (F.covar_pop("a", "b") / _spread("a") / _spread("b")).alias("correlation"))
+        .agg(F.count("*").alias("pair_count"), correlation.alias("correlation"))
     )
 
 

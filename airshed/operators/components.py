@@ -35,7 +35,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in ("node", "other")]
+    ranked = [F.expr(f"struct(xxhash64({seed}, {end}) AS hash, {end} AS node)") for end in ("node", "other")]
     return (
         links.select(F.least(*ranked).alias("lowest"), F.explode(F.array("node", "other")).alias("end"))
         .groupBy(F.col("end").alias("node"))

@@ -18,7 +18,8 @@ def latest_payloads(documents: DataFrame, count: int = 5) -> DataFrame:
     The cut-off comes from the time column alone, which lets the scan skip the records of older loads.
     """
     newest_first = [F.desc("bronze_ingested_at"), F.desc("source_file")]
-    cut_off = documents.select("bronze_ingested_at").orderBy(newest_first[0]).limit(count).agg(F.min("bronze_ingested_at"))
+    newest_times = documents.select("bronze_ingested_at").orderBy(newest_first[0]).limit(count)
+    cut_off = newest_times.agg(F.min("bronze_ingested_at"))
     recency = F.row_number().over(Window.orderBy(*newest_first)).alias("recency")
     return (
         documents.where(F.col("bronze_ingested_at") >= cut_off.scalar())

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.levels import observation_year
 from airshed.operators.groups import fingerprint
+from airshed.operators.wide import CELLS, cell_pollutant, per_cell
 from airshed.schemas import STATION
 
 # A distinct-count sketch of 2**15 buckets takes about 16 KB and has a standard error of 0.6%.
@@ -18,12 +19,19 @@ def distinct_sketch(hashed: Column | str) -> Column:
     return F.hll_sketch_agg(hashed, SKETCH_BITS)
 
 
-def level_percentiles(readings: DataFrame, rank_error: float = 0.002) -> DataFrame:
+def level_percentiles(wide: DataFrame, rank_error: float = 0.002) -> DataFrame:
     """Yearly median, 90th and 98th percentile per state and pollutant, each within ``rank_error`` in rank."""
-    percentiles = F.percentile_approx("pollutant_avg", [0.5, 0.9, 0.98], round(1 / rank_error))
-    return readings.groupBy("state", "pollutant_id", observation_year()).agg(
-        F.count("*").alias("reading_count"),
-        *(percentiles[index].alias(name) for index, name in enumerate(["p50", "p90", "p98"])),
+    shares = {"p50": 0.5, "p90": 0.9, "p98": 0.98}
+    estimates = {name: f"{{0}}[{index}]" for index, name in enumerate(shares)}
+    return (
+        wide.groupBy("state", "extra_id", observation_year())
+        .agg(
+            *(F.count(cell).alias(f"{cell}_count") for cell in CELLS),
+            *(F.percentile_approx(cell, list(shares.values()), round(1 / rank_error)).alias(cell) for cell in CELLS),
+        )
+        .select("state", "extra_id", "year", per_cell(reading_count="{0}_count", **estimates))
+        .where("reading_count > 0")
+        .select("state", cell_pollutant(), "year", "reading_count", *shares)
     )
 
 

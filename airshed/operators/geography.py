@@ -23,7 +23,9 @@ def latest_positions(readings: DataFrame) -> DataFrame:
     join. Readings without a time count as oldest; ties go to the greater latitude, then longitude.
     """
     positions = (
-        readings.where(has_coordinates()).groupBy(*STATION, *POSITION).agg(F.max("observation_time").alias("observed_at"))
+        readings.where(has_coordinates())
+        .groupBy(*STATION, *POSITION)
+        .agg(F.max("observation_time").alias("observed_at"))
     )
     latest_first = [F.desc(name) for name in ("observed_at", *POSITION)]
     return top_per_group(positions, STATION, latest_first, 1).drop("ranking")

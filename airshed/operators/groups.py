@@ -12,8 +12,9 @@ from airshed.storage.scratch import materialise
 # A group with more rows than this is never handed to a single task.
 MAX_ROWS_PER_TASK = 250_000
 
-# For medians, each group is cut into value bands about 3% wide.
+# For medians, each group is cut into value bands about 3% wide, and a crowded band into equal parts.
 _BANDS_PER_LOG_UNIT = 32
+_BANDS_PER_CUT = 1024
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -49,33 +50,44 @@ def split_outsized(
     return join_groups(rows, outsized, keys, "left_anti"), join_groups(rows, outsized, keys, "left_semi")
 
 
-def exact_median(counted: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+def exact_median(
+    counted: DataFrame, keys: Sequence[str], value: str, name: str, max_rows: int = MAX_ROWS_PER_TASK
+) -> DataFrame:
     """Each group's exact median, from rows that hold a ``value`` and its number of ``copies``.
 
-    Spark's ``median`` gathers all of a group's values in one task's memory. Here a first pass counts them
-    in narrow bands, and only the one or two bands at the middle are sorted. ``counted`` is read twice.
+    Spark's ``median`` gathers all of a group's values in one task's memory. Here a first pass counts them in
+    narrow bands and keeps the one or two at the middle. Those are cut up again for as long as any has more
+    than ``max_rows`` rows, and only then sorted. ``counted`` is read once per pass.
     """
-    band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT)
-    banded = counted.select(*keys, value, "copies", band.alias("band"))
-    holds_middle = "2 * up_to >= total AND 2 * (up_to - copies) <= total"
-
-    by_band = Window.partitionBy(*keys).orderBy("band")
-    whole_group = by_band.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    middle_bands = (
-        banded.groupBy(*keys, "band")
-        .agg(F.sum("copies").alias("copies"))
-        .withColumns({"up_to": F.sum("copies").over(by_band), "total": F.sum("copies").over(whole_group)})
-        .where(holds_middle)
-        .selectExpr(*keys, "band", "up_to - copies AS below", "total")
-    )
-
-    by_value = Window.partitionBy(*keys, "band").orderBy(value)
+    level = F.col(value)
+    candidates = counted.selectExpr(*keys, value, "copies", "0L AS below", "bigint(NULL) AS total")
+    band = F.floor(F.signum(level) * F.log1p(F.abs(level)) * _BANDS_PER_LOG_UNIT)
+    crowded = True
+    while crowded:
+        banded = candidates.select(*keys, value, "copies", "below", "total", band.alias("band"))
+        middle = materialise(_middle_bands(banded, keys, value))
+        candidates = join_groups(banded.drop("total"), middle, [*keys, "below", "band"])
+        candidates = candidates.withColumn("below", F.col("below_band"))
+        crowded = not middle.where((F.col("rows") > max_rows) & F.expr("low < high")).isEmpty()
+        band = F.floor(F.try_divide(level - F.col("low"), F.expr("high - low")) * _BANDS_PER_CUT)
+    middle_values = _middle_bands(candidates.withColumn("band", level), keys, value)
+    return middle_values.groupBy(*keys).agg((F.min("low") / 2 + F.max("high") / 2).alias(name))
+
+
+def _middle_bands(banded: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The bands that hold a group's middle. ``below`` counts the copies under the range being cut up."""
+    in_order = Window.partitionBy(*keys, "below").orderBy("band")
+    whole_range = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        join_groups(banded, materialise(middle_bands), [*keys, "band"])
-        .groupBy(*keys, "band", "below", "total", value)
-        .agg(F.sum("copies").alias("copies"))
-        .withColumn("up_to", F.col("below") + F.sum("copies").over(by_value))
-        .where(holds_middle)
-        .groupBy(*keys)
-        .agg((F.min(value) / 2 + F.max(value) / 2).alias(name))
+        banded.groupBy(*keys, "below", "total", "band")
+        .agg(
+            F.sum("copies").alias("copies"),
+            F.count("*").alias("rows"),
+            F.min(value).alias("low"),
+            F.max(value).alias("high"),
+        )
+        .withColumn("below_band", F.expr("below - copies") + F.sum("copies").over(in_order))
+        .withColumn("total", F.coalesce("total", F.sum("copies").over(whole_range)))
+        .where("2 * below_band <= total AND total <= 2 * (below_band + copies)")
+        .drop("copies")
     )

@@ -50,6 +50,7 @@ def daily_index(shift_totals: DataFrame, min_hours: int = 16, min_pollutants: in
         shift_totals.where(pollutant.isin(*BREAKPOINTS))
         .groupBy(*SERIES, "date", "shift")
         .agg(*merged_sums(), *merged("hour_bits"))
+        .repartition(*STATION, "date")
         .groupBy(*SERIES, "date")
         .agg(*merged_sums(), *merged("hour_bits"), F.max(exact_mean()).alias("worst_shift"))
         .where(F.bit_count("hour_bits") >= min_hours)

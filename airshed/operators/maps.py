@@ -23,7 +23,11 @@ def grid_tiles(readings: DataFrame, cells_per_degree: Sequence[int] = (1, 4, 16)
     sites = (
         readings.where(has_valid_position())
         .groupBy(*SERIES, *POSITION, observation_date())
-        .agg(F.count("*").alias("readings"), F.sum("pollutant_avg").alias("level_sum"), F.max("pollutant_avg").alias("peak"))
+        .agg(
+            F.count("*").alias("readings"),
+            F.sum("pollutant_avg").alias("level_sum"),
+            F.max("pollutant_avg").alias("peak"),
+        )
     )
     return (
         sites.select("*", F.posexplode(F.lit(list(cells_per_degree))).alias("zoom", "scale"))
@@ -98,7 +102,10 @@ def hotspot_regions(readings: DataFrame, cells_per_degree: int = 8, threshold: f
     )
 
     cells_above = cells.selectExpr(
-        *_LAYER, "cell_row + 1 AS cell_row", "explode(sequence(cell_col - 1, cell_col + 1)) AS cell_col", "node AS other"
+        *_LAYER,
+        "cell_row + 1 AS cell_row",
+        "explode(sequence(cell_col - 1, cell_col + 1)) AS cell_col",
+        "node AS other",
     )
     links = cells.join(cells_above, [*_LAYER, *_CELL]).select("node", "other").distinct()
     labelled = materialise(
@@ -106,7 +113,9 @@ def hotspot_regions(readings: DataFrame, cells_per_degree: int = 8, threshold: f
             *_LAYER, *_CELL, "peak_level", "coalesce(component, node) AS component"
         )
     )
-    regions = labelled.groupBy("component").agg(F.min(F.struct(*_CELL)).alias("first"), F.count("*").alias("region_cells"))
+    regions = labelled.groupBy("component").agg(
+        F.min(F.struct(*_CELL)).alias("first"), F.count("*").alias("region_cells")
+    )
     return labelled.join(materialise(regions), "component").selectExpr(
         *_LAYER, *_CELL, "peak_level", "first.cell_row AS region_row", "first.cell_col AS region_col", "region_cells"
     )

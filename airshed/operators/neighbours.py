@@ -37,7 +37,8 @@ def nearest_stations(readings: DataFrame, count: int = 3, radius_km: float = 50.
         .agg(F.collect_list(F.struct(*STATION)).alias("names"))
         .withColumns(cartesian_km())
     )
-    candidates = close_pairs(positions, count, radius_km).select(*POSITION, "distance_km", F.inline("names").alias(*_NEIGHBOUR))
+    pairs = close_pairs(positions, count, radius_km)
+    candidates = pairs.select(*POSITION, "distance_km", F.inline("names").alias(*_NEIGHBOUR))
     nearest = materialise(top_per_group(candidates, POSITION, ["distance_km", *_NEIGHBOUR], count))
     return stations.join(nearest, list(POSITION)).select(*STATION, "ranking", *_NEIGHBOUR, "distance_km")
 

@@ -30,7 +30,8 @@ def judge_polls(polls: DataFrame) -> DataFrame:
     # Exploding a one-element array keeps a filter on the outcome from parsing the body once more.
     return (
         polls.withColumn("document", F.explode(F.array(parse_document("body"))))
-        .withColumns({"title": F.try_variant_get(document, "$.title", "string"), "record_count": record_count(document)})
+        .withColumn("title", F.try_variant_get(document, "$.title", "string"))
+        .withColumn("record_count", record_count(document))
         .withColumn("outcome", outcome)
         .drop("document")
     )

@@ -15,6 +15,7 @@ from airshed.schemas import ARCHIVE_HEADERS
 from airshed.sources.csv_lines import cell_at, data_lines, file_headers
 from airshed.storage.scratch import materialise
 
+_FILE = ("file_path", "modified_at")
 _MEASURE_HEADER = r"(?s)\A(.*) \((.*)\)\z"
 _LEVELS_PER_PASS = 2
 
@@ -24,19 +25,18 @@ def json_field_profile(files: DataFrame) -> DataFrame:
 
     Documents are opened a few levels at a time, and only what is nested deeper goes into another pass.
     """
-    nested = files.select(
-        "file_path", "modified_at", F.lit("").alias("path"), parse_document("file_text").alias("value")
-    )
+    nested = files.select(*_FILE, F.lit("").alias("path"), parse_document("file_text").alias("value"))
     found = []
     while not found or not nested.isEmpty():
         for _ in range(_LEVELS_PER_PASS):
             nested = _open_one_level(nested)
         kinds = materialise(_kinds_per_file(nested))
         found.append(kinds.where("kind != 'nested'"))
-        nested = kinds.select("file_path", "modified_at", "path", F.explode("unopened").alias("value"))
+        nested = kinds.select(*_FILE, "path", F.explode("unopened").alias("value"))
 
     kinds = F.array_sort(F.collect_set("kind"))
-    inferred = F.when(F.size(kinds) == 1, kinds[0]).when(kinds == F.lit(["bigint", "double"]), "double").otherwise("string")
+    all_numbers = kinds == F.lit(["bigint", "double"])
+    inferred = F.when(F.size(kinds) == 1, kinds[0]).when(all_numbers, "double").otherwise("string")
     return (
         reduce(DataFrame.unionByName, found)
         .groupBy(F.substr("path", F.lit(2)).alias("field_path"))
@@ -52,9 +52,9 @@ def _open_one_level(nodes: DataFrame) -> DataFrame:
     """Replace objects by their members and then arrays by their elements. Other values pass through."""
     return (
         nodes.selectExpr("*", "explode_outer(try_cast(value AS map<string, variant>)) AS (name, member)")
-        .selectExpr("file_path", "modified_at", "concat_ws('.', path, name) AS path", "nvl2(name, member, value) AS value")
+        .selectExpr(*_FILE, "concat_ws('.', path, name) AS path", "nvl2(name, member, value) AS value")
         .selectExpr("*", "posexplode_outer(try_cast(value AS array<variant>)) AS (index, element)")
-        .selectExpr("file_path", "modified_at", "nvl2(index, path || '[]', path) AS path", "nvl2(index, element, value) AS value")
+        .selectExpr(*_FILE, "nvl2(index, path || '[]', path) AS path", "nvl2(index, element, value) AS value")
     )
 
 
@@ -68,7 +68,7 @@ def _kinds_per_file(nodes: DataFrame) -> DataFrame:
     return (
         nodes.withColumn("shape", F.schema_of_variant("value"))
         .withColumn("kind", kind)
-        .groupBy("file_path", "modified_at", "path", "kind")
+        .groupBy(*_FILE, "path", "kind")
         .agg(F.expr("collect_list(value) FILTER (WHERE kind = 'nested') AS unopened"))
     )
 
@@ -95,7 +95,8 @@ def csv_column_profile(files: DataFrame) -> DataFrame:
     )
     filled = F.col("filled_cells")
     inferred = F.when(F.col("number_cells") == filled, "double").when(F.col("time_cells") == filled, "timestamp")
-    return columns.join(cells, "column_name", "left").withColumn("inferred_type", inferred.otherwise("string")).fillna(0)
+    profile = columns.join(cells, "column_name", "left")
+    return profile.withColumn("inferred_type", inferred.otherwise("string")).fillna(0)
 
 
 def all_measures(files: DataFrame) -> DataFrame:

@@ -90,7 +90,8 @@ def typed_archive_rows(
 
 def without_unusable_cells(typed_rows: DataFrame, pollutants: Sequence[Pollutant] = ARCHIVE_POLLUTANTS) -> DataFrame:
     """Typed wide rows with null in each cell whose reading ``usable`` would leave out."""
-    return typed_rows.withColumns({each.column: F.when(_is_usable(each.column), F.col(each.column)) for each in pollutants})
+    cells = [each.column for each in pollutants]
+    return typed_rows.withColumns({cell: F.when(_is_usable(cell), F.col(cell)) for cell in cells})
 
 
 def registered_stations(registry: DataFrame, carry: Sequence[str] = ()) -> DataFrame:

@@ -97,7 +97,9 @@ def hourly_spells(points: DataFrame, keys: Sequence[str], totals: Sequence[Colum
     )
 
 
-def merge_spells(spells: DataFrame, keys: Sequence[str], max_gap_hours: int, totals: Sequence[Column] = ()) -> DataFrame:
+def merge_spells(
+    spells: DataFrame, keys: Sequence[str], max_gap_hours: int, totals: Sequence[Column] = ()
+) -> DataFrame:
     """Join each key's spells that overlap or lie at most ``max_gap_hours`` apart, aggregating ``totals``."""
     in_order = Window.partitionBy(*keys).orderBy("first_time")
     reached = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

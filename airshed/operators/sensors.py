@@ -105,7 +105,11 @@ def peer_bias(readings: DataFrame) -> DataFrame:
     )
     totals = (
         hourly.groupBy(*city_hour)
-        .agg(F.sum("ordinary").alias("ordinary_sum"), F.sum("absurd").alias("absurd_sum"), F.count("*").alias("stations"))
+        .agg(
+            F.sum("ordinary").alias("ordinary_sum"),
+            F.sum("absurd").alias("absurd_sum"),
+            F.count("*").alias("stations"),
+        )
         .where("stations > 1")
     )
     return (

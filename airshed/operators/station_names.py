@@ -25,9 +25,8 @@ def match_station_names(registry: DataFrame, readings: DataFrame) -> DataFrame:
 
     Ties go to the identical name, then to the smallest. Without a match, ``live_station`` is null.
     """
-    listed = (
-        registry.select(*CITY, "station_location").dropna().distinct().withColumn("plain", plain_name("station_location"))
-    )
+    listed = registry.select(*CITY, "station_location").dropna().distinct()
+    listed = listed.withColumn("plain", plain_name("station_location"))
     live = materialise(readings.select(*STATION).dropna().distinct().withColumn("plain", plain_name("station")))
     form = [*CITY, "plain"]
     live_forms = live.groupBy(*form).agg(F.min("station").alias("station"))
@@ -111,5 +110,7 @@ def resolve_identities(readings: DataFrame) -> DataFrame:
         .selectExpr(*STATION, "coalesce(component, node) AS component")
         .distinct()
     )
-    identities = names.groupBy("component").agg(F.min("station").alias("canonical_station"), F.count("*").alias("name_count"))
+    identities = names.groupBy("component").agg(
+        F.min("station").alias("canonical_station"), F.count("*").alias("name_count")
+    )
     return names.join(materialise(identities), "component").drop("component")

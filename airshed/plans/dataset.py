@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -28,6 +29,10 @@ class Dataset:
         self._store = self._store or scratch_folder(self.spark)
         return f"{self._store}/{name}"
 
+    def new_path(self, name: str) -> str:
+        """A new folder below ``path(name)``, named after the present time, for an export that replaces nothing."""
+        return f"{self.path(name)}/{datetime.now(UTC):%Y%m%d_%H%M%S_%f}"
+
     def table(self, name: str, streaming: bool = False) -> DataFrame:
         """One of the input tables, whole or as a stream."""
         return read_table(self.spark, self.folder, name, streaming)
@@ -91,4 +96,6 @@ class Dataset:
     ) -> DataFrame:
         """The totals of the usable archive readings per period."""
         rows, registry = self.archive_rows(), self.table("station_registry")
-        return archive_totals(rows, registry, *periods, usable_only=True, short_labels=short_labels, pollutants=pollutants)
+        return archive_totals(
+            rows, registry, *periods, usable_only=True, short_labels=short_labels, pollutants=pollutants
+        )

@@ -54,13 +54,14 @@ def archive_all_measures_tall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_compaction(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Pack the small landed documents into a few line-delimited files per day. Needs a new store each time."""
+    """Pack the small landed documents into a few line-delimited files per day."""
     data = Dataset(spark, data_dir, store)
-    return compact_documents(data.spread("landing_files").where(is_landed_document()), data.path("compacted"))
+    return compact_documents(data.spread("landing_files").where(is_landed_document()), data.new_path("compacted"))
 
 
 def live_to_archive_export(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Export live readings as wide hourly CSV under the archive's headers. Needs a new store each time."""
+    """Export live readings as wide hourly CSV under the archive's headers, to extend the archive."""
     data = Dataset(spark, data_dir, store)
-    write_archive_csv(as_archive_rows(side_by_side(usable(data.live_readings()))), data.path("archive_export"))
-    return read_archive_csv(spark, data.path("archive_export"))
+    export = data.new_path("archive_export")
+    write_archive_csv(as_archive_rows(side_by_side(usable(data.live_readings()))), export)
+    return read_archive_csv(spark, export)

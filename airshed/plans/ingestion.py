@@ -44,7 +44,8 @@ def archive_bronze_ingest(spark: SparkSession, data_dir: str, store: str | None
     """Stream the stations' CSV files into bronze by header, and list each line's time and pollutant cells."""
     data = Dataset(spark, data_dir, store)
     bronze = ingest_archive(spark, data.unpack("archive_files"), data.path("archive_lines"))
-    return archive_rows_of(bronze.read()).select("file_name", "from_date", *(each.column for each in ARCHIVE_POLLUTANTS))
+    cells = [each.column for each in ARCHIVE_POLLUTANTS]
+    return archive_rows_of(bronze.read()).select("file_name", "from_date", *cells)
 
 
 def registry_bronze_ingest(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -76,8 +77,8 @@ def bronze_schema_evolution(
     data = Dataset(spark, data_dir, store)
     for run_number, arrived in enumerate(_periods("modified_at", restarts), start=1):
         bronze = ingest_documents(spark, data.unpack("landing_files", arrived), data.path("live_documents"), run_number)
-    gained = StructType.fromDDL("revision bigint, review struct<provisional boolean>, records array<struct<unit string>>")
-    return select_fields(bronze.read(), gained).selectExpr(
+    gained = "revision bigint, review struct<provisional boolean>, records array<struct<unit string>>"
+    return select_fields(bronze.read(), StructType.fromDDL(gained)).selectExpr(
         "source_file",
         "run_number",
         "revision",

@@ -72,8 +72,9 @@ def stream_station_outages(spark: SparkSession, data_dir: str, store: str | None
 def stream_baseline_anomalies(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Flag new live readings that are unusually high for their own station's archive history."""
     data = Dataset(spark, data_dir, store)
-    baselines = refresh_table(series_baselines(usable(data.archive_readings(short_labels=True))), data.path("baselines"))
-    return append_stream(baseline_anomalies(usable(data.live_readings(streaming=True)), baselines), data.path("anomalies"))
+    history, live = usable(data.archive_readings(short_labels=True)), usable(data.live_readings(streaming=True))
+    baselines = refresh_table(series_baselines(history), data.path("baselines"))
+    return append_stream(baseline_anomalies(live, baselines), data.path("anomalies"))
 
 
 def approx_repeat_rate(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

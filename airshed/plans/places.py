@@ -38,7 +38,8 @@ def backfilled_heatmap(spark: SparkSession, data_dir: str, store: str | None = N
 def station_position_history(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Refresh the versioned history of each station's coordinates."""
     data = Dataset(spark, data_dir, store)
-    return refresh_table(geography.position_history(data.live_readings(SIGHTING_COLUMNS)), data.path("position_history"))
+    history = geography.position_history(data.live_readings(SIGHTING_COLUMNS))
+    return refresh_table(history, data.path("position_history"))
 
 
 def station_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,4 +83,5 @@ def hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _levels_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usable(Dataset(spark, data_dir).live_readings([*POSITION, "pollutant_id", "observation_time", "pollutant_avg"]))
+    columns = [*POSITION, "pollutant_id", "observation_time", "pollutant_avg"]
+    return usable(Dataset(spark, data_dir).live_readings(columns))

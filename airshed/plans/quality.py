@@ -14,7 +14,7 @@ from airshed.operators.readings import ARCHIVE_COLUMNS, usable
 from airshed.plans.dataset import Dataset
 from airshed.schemas import LEVEL_COLUMNS, OBSERVATION, SERIES
 from airshed.session import run_together
-from airshed.storage.tables import Batch, VersionedTable
+from airshed.storage.tables import VersionedTable
 from airshed.streaming.cleaning import HoldingArea, clean_live, daily_rule_counts, quarantine
 from airshed.streaming.sinks import AppendTable
 
@@ -47,7 +47,7 @@ def late_registration_replay(
     data = Dataset(spark, data_dir, store)
     registry = data.table("station_registry")
     holding = HoldingArea(VersionedTable(spark, data.path("registered_readings")), data.path("on_hold"))
-    holding.admit(data.archive_rows(), registry.where(F.col("listed_at") < first_run_at), Batch("archive_rows"))
+    holding.admit(data.archive_rows(streaming=True), registry.where(F.col("listed_at") < first_run_at))
     holding.replay(registry)
     return holding.silver.read().where("recovered").select("file_name", *ARCHIVE_COLUMNS, "listed_at")
 

@@ -122,7 +122,7 @@ def pollutant_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_level_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated yearly median and high percentiles of each pollutant per state."""
-    return estimates.level_percentiles(Dataset(spark, data_dir).usable_readings())
+    return estimates.level_percentiles(Dataset(spark, data_dir).usable_side_by_side())
 
 
 def approx_distinct_stations(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

@@ -49,20 +49,24 @@ def sustained_exposure(
 ) -> DataFrame:
     """Keep each series' totals in windows that start every hour; return those whose mean is hazardous.
 
-    Harmless windows are stored too, since a late reading can move a mean either way. Readings are totalled
-    per hour before they are spread over their windows.
+    Harmless windows are stored too, since a late reading can move a mean either way. Only hourly totals
+    are shuffled; they are spread over their windows after that.
     """
     table = VersionedTable(readings.sparkSession, path, "date")
 
     def combine(rows: DataFrame) -> DataFrame:
-        totals = rows.groupBy("date", *SERIES, "window_start").agg(*merged_sums(), F.max("max_level").alias("max_level"))
-        return totals.withColumn("avg_level", exact_mean())
+        return (
+            rows.groupBy("date", *SERIES, "window_start")
+            .agg(*merged_sums(), F.max("max_level").alias("max_level"))
+            .withColumn("avg_level", exact_mean())
+        )
 
     def update(rows: DataFrame, batch: Batch) -> None:
         starts = F.array(*(F.col("hour_start") - hours(back) for back in range(window_hours)))
         windows = (
             rows.groupBy(*SERIES, observation_hour())
             .agg(*exact_sum(), F.max("pollutant_avg").alias("max_level"))
+            .repartition(*SERIES)
             .withColumn("window_start", F.explode(starts))
             .withColumn("date", F.to_date("window_start"))
         )

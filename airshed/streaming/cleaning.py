@@ -66,10 +66,14 @@ class HoldingArea:
         self.held = VersionedTable(silver.spark, f"{path}/rows")
         self._replay_registry = VersionedTable(silver.spark, f"{path}/registry")
 
-    def admit(self, rows: DataFrame, registry: DataFrame, batch: Batch) -> None:
-        """Append the readings of registered rows to silver and put the other rows on hold."""
-        self.silver.append(self._readings(rows, registry, recovered=False), batch)
-        self.held.append(unregistered_rows(rows, registry), batch)
+    def admit(self, stream: DataFrame, registry: DataFrame) -> None:
+        """Append the readings of new registered rows to silver and put the other new rows on hold."""
+
+        def sort_out(rows: DataFrame, batch: Batch) -> None:
+            self.silver.append(self._readings(rows, registry, recovered=False), batch)
+            self.held.append(unregistered_rows(rows, registry), batch)
+
+        update_from_stream(stream, self.held, sort_out)
 
     def replay(self, registry: DataFrame) -> None:
         """Retry the held rows: recover those that are registered by now and keep the rest on hold."""

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.levels import hours, observation_date
-from airshed.operators.groups import join_groups
 from airshed.operators.readings import live_readings, usable
 from airshed.operators.runs import hourly_spells, merge_spells
 from airshed.schemas import (
@@ -19,6 +18,7 @@ from airshed.schemas import (
     OBSERVATION,
     SERIES,
     STATION,
+    Pollutant,
 )
 from airshed.storage.scratch import cached
 from airshed.storage.tables import Batch, VersionedTable
@@ -156,6 +156,10 @@ def particulate_pairs(readings: DataFrame, folder: str) -> DataFrame:
 
 def _pair(fine_from: DataFrame, coarse_from: DataFrame) -> DataFrame:
     moment = [*STATION, "observation_time"]
-    fine = fine_from.where(F.col("pollutant_id") == FINE_PARTICLES.label).selectExpr(*moment, "pollutant_avg AS pm25")
-    coarse = coarse_from.where(F.col("pollutant_id") == COARSE_PARTICLES.label).selectExpr(*moment, "pollutant_avg AS pm10")
-    return fine.join(coarse, moment).selectExpr("*", "try_divide(pm25, pm10) AS fine_ratio", "pm25 > pm10 AS implausible")
+
+    def levels(readings: DataFrame, pollutant: Pollutant) -> DataFrame:
+        level = F.col("pollutant_avg").alias(pollutant.column)
+        return readings.where(F.col("pollutant_id") == pollutant.label).select(*moment, level)
+
+    pairs = levels(fine_from, FINE_PARTICLES).join(levels(coarse_from, COARSE_PARTICLES), moment)
+    return pairs.selectExpr("*", "try_divide(pm25, pm10) AS fine_ratio", "pm25 > pm10 AS implausible")

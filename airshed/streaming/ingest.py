@@ -25,7 +25,9 @@ from airshed.streaming.sinks import update_from_stream
 MAX_CSV_COLUMNS = 500
 
 
-def ingest_documents(spark: SparkSession, landing_folder: str, path: str, run_number: int | None = None) -> VersionedTable:
+def ingest_documents(
+    spark: SparkSession, landing_folder: str, path: str, run_number: int | None = None
+) -> VersionedTable:
     """Append new landed documents to the bronze table at ``path``, widening it as needed, and return it.
 
     Besides the documents' own fields, a row has ``source_file``, ``bronze_ingested_at``, ``corrupt``, any
@@ -56,7 +58,9 @@ def ingest_registry(spark: SparkSession, archive_folder: str, path: str) -> Vers
     return table
 
 
-def _ingest_csv(table: VersionedTable, folder: str, suffix: str, expected: Iterable[str], file_column: str) -> VersionedTable:
+def _ingest_csv(
+    table: VersionedTable, folder: str, suffix: str, expected: Iterable[str], file_column: str
+) -> VersionedTable:
     """Stream a folder's CSV lines into a table that has a text column for every header seen so far."""
     bookkeeping = [file_column, "raw_text"]
 

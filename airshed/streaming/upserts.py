@@ -52,7 +52,9 @@ def upsert_registry(entries: DataFrame, path: str) -> DataFrame:
             F.sum("entry_count").alias("entry_count"),
         )
 
-    listings = entries.where("file_name IS NOT NULL").selectExpr("*", "listed_at AS first_listed_at", "1 AS entry_count")
+    listings = entries.where("file_name IS NOT NULL").selectExpr(
+        "*", "listed_at AS first_listed_at", "1 AS entry_count"
+    )
     return merge_stream(listings, path, combine).select(
         "file_name", *CITY, "agency", "station_location", "start_year", "listed_at", "first_listed_at", "entry_count"
     )

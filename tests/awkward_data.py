@@ -50,7 +50,11 @@ ODD_DOCUMENTS = [
     *("{}", '{"records": null}', '{"records": []}', '{"records": [null]}', '{"title": 5, "records": [{}]}'),
     *('{"Records": [{}], "source_file": "x"}', ' {"total": "many", "records": [{"Station": "A"}]}\n'),
 ]
-MISSHAPEN_DOCUMENTS = ['{"records": "[1]"}', '{"records": {"station": "A"}}', '{"records": [1, {"unit": "x"}], "review": 3}']
+MISSHAPEN_DOCUMENTS = [
+    '{"records": "[1]"}',
+    '{"records": {"station": "A"}}',
+    '{"records": [1, {"unit": "x"}], "review": 3}',
+]
 
 
 def tables(seed: int = 7) -> dict[str, list[dict]]:
@@ -78,7 +82,8 @@ def _records(chance: random.Random, hour: int) -> list[dict | None]:
         if (hour // 5 + index) % 7 == 0 or (state == "Ice" and hour > 3):
             continue
         for pollutant in POLLUTANTS:
-            observed = START + timedelta(hours=hour - chance.choice([0] * 8 + [1, 30]), minutes=chance.choice([0] * 9 + [20]))
+            delay = chance.choice([0] * 8 + [1, 30])
+            observed = START + timedelta(hours=hour - delay, minutes=chance.choice([0] * 9 + [20]))
             time = observed.strftime(chance.choice(["%d-%m-%Y %H:%M:%S", "%Y-%m-%d %H:%M:%S"]))
             position = map(str, positions[hour // 25 % len(positions)])
             latitude, longitude = chance.choice(ODD_POSITIONS) if chance.random() < 0.1 else position
@@ -103,10 +108,11 @@ def _envelopes(chance: random.Random) -> list[dict]:
     envelopes = []
     for hour in range(80):
         records = {5: None, 6: [], 79: []}.get(hour, _records(chance, hour))
+        delay = 40 if hour % 39 == 1 else 0
         envelopes.append(
             {
                 "source_file": f"poll_{chance.random():.6f}.json",
-                "bronze_ingested_at": START + timedelta(hours=hour // 2 * 2 + (40 if hour % 39 == 1 else 0), seconds=1.5),
+                "bronze_ingested_at": START + timedelta(hours=hour // 2 * 2 + delay, seconds=1.5),
                 "title": chance.choice(["Readings", None]),
                 "total": chance.choice([100, None]),
                 "count": chance.choice([len(records or []), 3, None]),
@@ -182,17 +188,20 @@ def _polls(chance: random.Random) -> list[dict]:
     responses = [(day, 200, text) for day, text in texts]
     responses += [(1, status, texts[0][1]) for status in (None, 304, 399, 400, 599, 600)] + [(1, 200, None)]
     return [
-        {"poll_id": index, "fetched_at": datetime(2024, 3, 6 + day, 11 + index % 2), "http_status": status, "body": body}
+        dict(poll_id=index, fetched_at=datetime(2024, 3, 6 + day, 11 + index % 2), http_status=status, body=body)
         for index, (day, status, body) in enumerate(responses)
     ]
 
 
 def _landing_files(chance: random.Random) -> list[dict]:
     texts = _texts_by_day(chance)
-    files = [(f"year=2024/month=03/day=0{3 + day}/poll {index}+é%20.json", day, text) for index, (day, text) in enumerate(texts)]
+    files = [
+        (f"year=2024/month=03/day=0{3 + day}/poll {index}+é%20.json", day, text)
+        for index, (day, text) in enumerate(texts)
+    ]
     strays = ["top.json", "resent/a.json", "a/b/c/d/deep.json", "a/b/c/x.json.tmp", "a/b/c/x.JSON", "a/b/c/[odd].json"]
     files += [(path, 0, texts[0][1]) for path in strays] + [("a/b/broken/only.json", 0, "{")]
-    return [{"file_path": path, "modified_at": datetime(2024, 3, 3 + day), "file_text": text} for path, day, text in files]
+    return [dict(file_path=path, modified_at=datetime(2024, 3, 3 + day), file_text=text) for path, day, text in files]
 
 
 def _archive_files(chance: random.Random) -> list[dict]:

@@ -63,7 +63,8 @@ def record(**fields: str | None) -> dict:
 
 def readings_frame(spark: SparkSession, changes: Iterable[Mapping]) -> DataFrame:
     """Typed readings that differ from a good one in the given columns."""
-    return spark.createDataFrame(pa.Table.from_pylist([{**_READING_DEFAULTS, **row} for row in changes], _READING_SCHEMA))
+    rows = [{**_READING_DEFAULTS, **row} for row in changes]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, _READING_SCHEMA))
 
 
 def add_rows(folder: Path, table: str, rows: Sequence[Mapping]) -> None:

@@ -58,7 +58,8 @@ def test_no_match_is_missed_whatever_the_length_of_a_name_or_the_place_of_its_ed
 
 
 def test_registry_stations_are_placed_under_their_own_spelling(spark, tmp_path):
-    live = [record(station="Mill Road - NEB"), record(station="Quay", latitude="13"), record(station="Pond", latitude=None)]
+    latitudes = {"Mill Road - NEB": "28.5", "Quay": "13", "Pond": None}
+    live = [record(station=name, latitude=latitude) for name, latitude in latitudes.items()]
     names = ["MILL ROAD", "Key", "Quai", "Pond"]
     registry = [{"state": "North", "city": "Alder", "station_location": name} for name in names]
     data_dir = write_dataset(tmp_path, station_registry=registry, live_envelopes=[{"records": live}])

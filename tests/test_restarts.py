@@ -19,6 +19,7 @@ GROWING_TABLE = {
     "archive_bronze_ingest": "archive_files",
     "registry_bronze_ingest": "archive_files",
     "archive_silver_stream": "archive_rows",
+    "late_registration_replay": "archive_rows",
     "registry_upsert": "station_registry",
     "live_silver_stream": "live_envelopes",
     "critical_alerts_stream": "live_envelopes",
@@ -79,7 +80,14 @@ def test_a_stop_between_two_tables_of_one_batch_is_repaired(spark, tmp_path, fai
 @pytest.mark.concurrent
 @pytest.mark.parametrize(
     "name",
-    ["polls_to_alerts_resumable", "bronze_schema_evolution", "late_registration_replay", "daily_city_summary"],
+    [
+        "polls_to_alerts_resumable",
+        "bronze_schema_evolution",
+        "late_registration_replay",
+        "daily_city_summary",
+        "landing_compaction",
+        "live_to_archive_export",
+    ],
 )
 def test_running_a_job_twice_in_one_store_adds_nothing(spark, awkward_dir, tmp_path_factory, name):
     store = str(tmp_path_factory.mktemp(name))

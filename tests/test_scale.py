@@ -16,15 +16,7 @@ from airshed.operators.groups import exact_median
 from airshed.operators.wide import side_by_side
 from airshed.plans.dataset import Dataset
 from airshed.plans.jobs import JOBS
-from tests.support import (
-    assert_matches_statement,
-    assert_same_rows,
-    readings_frame,
-    record,
-    rows_of,
-    tuples_of,
-    write_dataset,
-)
+from tests.support import assert_matches_statement, readings_frame, record, tuples_of, write_dataset
 
 
 def plan_of(frame: DataFrame, capsys) -> str:
@@ -89,15 +81,18 @@ def test_outsized_stations_get_the_same_spikes_without_being_gathered(spark, awk
     assert_matches_statement(spikes, "spike_outliers", awkward_dir)
 
 
-def test_medians_by_bands_are_exact(spark):
+@pytest.mark.parametrize("max_rows", [1000, 3])
+def test_medians_by_bands_are_exact(spark, max_rows):
     chance = random.Random(0)
     groups = {
         key: [round(chance.gauss(0, 10 ** chance.randint(-1, 6)), 1) for _ in range(chance.randint(1, 40))]
         for key in [None, *map(str, range(60))]
     }
+    groups["steady"] = [chance.gauss(60, 1e-6) for _ in range(200)] + [60.1, 59.9]
     rows = [(key, value, copies) for key, values in groups.items() for value, copies in Counter(values).items()]
-    medians = exact_median(spark.createDataFrame(rows, "key string, value double, copies long"), ["key"], "value", "m")
-    assert_same_rows(rows_of(medians), [(key, statistics.median(values)) for key, values in groups.items()])
+    counted = spark.createDataFrame(rows, "key string, value double, copies long")
+    medians = dict(tuples_of(exact_median(counted, ["key"], "value", "median", max_rows)))
+    assert medians == {key: statistics.median(values) for key, values in groups.items()}
 
 
 def test_runs_found_month_by_month_are_stitched_together_exactly(spark):

@@ -97,7 +97,8 @@ def test_compacted_documents_read_back_as_they_were_landed(spark, data_dir, tmp_
 
     folders = rows_of(housekeeping.landing_compaction(spark, data_dir, str(tmp_path)))
     assert all(folder["output_files"] == min(folder["packed_documents"], 1) for folder in folders)
-    assert contents(rows_of(read_compacted(spark, f"{tmp_path}/compacted"))) == contents(landed_files(data_dir))
+    (packed,) = (tmp_path / "compacted").iterdir()
+    assert contents(rows_of(read_compacted(spark, str(packed)))) == contents(landed_files(data_dir))
 
 
 def test_a_busy_day_is_packed_into_several_files(spark, set_conf, tmp_path):

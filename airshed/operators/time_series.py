@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airshed.functions.levels import hour_number, hours
@@ -11,20 +11,22 @@ from airshed.schemas import ARCHIVE_POLLUTANTS, STATION
 
 ARCHIVE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
+# Windows run over blocks of this many hours, so that many tasks share a station with a long record.
+_BLOCK_HOURS = 2048
+
 
 def fill_short_gaps(wide: DataFrame, max_missing_hours: int = 3) -> DataFrame:
     """Each series' hourly ``level``, with short gaps bridged by a straight line and marked ``filled``.
 
     Longer gaps stay empty, as a line through them would invent more than it tells.
     """
-    earlier = Window.partitionBy(*WIDE_KEYS).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = _in_block().rowsBetween(Window.unboundedPreceding, -1)
     last_known = {}
     for cell in CELLS:
         last_known[f"{cell}_level"] = F.last(cell, ignorenulls=True).over(earlier)
         last_known[f"{cell}_hour"] = F.max(F.expr(f"nvl2({cell}, hour, NULL)")).over(earlier)
     known = (
-        _numbered_hours(wide)
-        .withColumns(last_known)
+        _hours_with(wide, last_known, hours_back=max_missing_hours + 1)
         .select(*WIDE_KEYS, "hour", per_cell(level="{0}", last_level="{0}_level", span="hour - {0}_hour"))
         .where("level IS NOT NULL")
     )
@@ -40,21 +42,32 @@ def fill_short_gaps(wide: DataFrame, max_missing_hours: int = 3) -> DataFrame:
 
 def rolling_levels(wide: DataFrame, window_hours: int = 24) -> DataFrame:
     """The mean and peak of each series' hourly values over a trailing window of clock hours."""
-    trailing = Window.partitionBy(*WIDE_KEYS).orderBy("hour").rangeBetween(1 - window_hours, 0)
+    trailing = _in_block().rangeBetween(1 - window_hours, 0)
     aggregates = {"count": F.count, "avg": F.avg, "max": F.max}
     windowed = {f"{cell}_{name}": of(cell).over(trailing) for cell in CELLS for name, of in aggregates.items()}
     figures = dict(hourly_avg="{0}", hours_present="int({0}_count)", rolling_avg="{0}_avg", rolling_max="{0}_max")
     return (
-        _numbered_hours(wide)
-        .withColumns(windowed)
+        _hours_with(wide, windowed, hours_back=window_hours - 1)
         .select(*WIDE_KEYS, "hour_start", per_cell(**figures))
         .where("hourly_avg IS NOT NULL")
         .select(*STATION, cell_pollutant(), "hour_start", *figures)
     )
 
 
-def _numbered_hours(wide: DataFrame) -> DataFrame:
-    return station_hours(wide).withColumn("hour", hour_number("hour_start"))
+def _in_block() -> WindowSpec:
+    return Window.partitionBy(*WIDE_KEYS, "block").orderBy("hour")
+
+
+def _hours_with(wide: DataFrame, windowed: dict[str, Column], hours_back: int) -> DataFrame:
+    """Station hours with columns computed ``_in_block``. A block borrows the hours that it looks back to."""
+    own_block = F.floor(F.col("hour") / _BLOCK_HOURS)
+    return (
+        station_hours(wide)
+        .withColumn("hour", hour_number("hour_start"))
+        .withColumn("block", F.explode(F.sequence(own_block, F.floor((F.col("hour") + hours_back) / _BLOCK_HOURS))))
+        .withColumns(windowed)
+        .where(F.col("block") == own_block)
+    )
 
 
 def as_archive_rows(wide: DataFrame) -> DataFrame:

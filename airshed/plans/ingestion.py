@@ -17,18 +17,16 @@ from airshed.schemas import ARCHIVE_POLLUTANTS, POSITION, REGISTRY_HEADERS, STAT
 from airshed.sources.documents import parse_documents, select_fields
 from airshed.sources.files import landed_documents
 from airshed.storage.files import write_files
-from airshed.storage.scratch import materialise
 from airshed.streaming.cleaning import clean_live
-from airshed.streaming.ingest import ingest_archive, ingest_documents, ingest_registry
+from airshed.streaming.ingest import ingest_archive, ingest_documents, ingest_registry, land_polls
 from airshed.streaming.sinks import AppendTable, appended_rows
 
 
 def land_poll_responses(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Write each good feed response as a JSON file in its UTC date folder, and list the polls landed."""
+    """Write each new, good feed response as a JSON file in its UTC date folder, and list the polls landed."""
     data = Dataset(spark, data_dir, store)
-    files = materialise(landing_files(data.table("api_polls")))
-    write_files(files, data.path("landing"))
-    return files.drop("file_path", "file_text")
+    polls = data.table("api_polls", streaming=True)
+    return land_polls(polls, data.path("landing"), data.path("landed_polls")).drop("file_path")
 
 
 def live_bronze_ingest(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from airshed.plans.dataset import Dataset
 from airshed.schemas import CITY, LOCATED_COLUMNS
 from airshed.session import run_together
 from airshed.storage.scratch import materialise
-from airshed.storage.tables import VersionedTable, refresh_table
+from airshed.storage.tables import refresh_table
 from airshed.streaming.aggregates import apply_daily_loads
 from airshed.streaming.cleaning import clean_archive, clean_live
 from airshed.streaming.sinks import AppendTable, append_stream
@@ -54,8 +54,8 @@ def daily_city_summary(spark: SparkSession, data_dir: str, store: str | None = N
 def incremental_daily_refresh(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Update the daily city summary load by load, rewriting only the days that each load touches."""
     data = Dataset(spark, data_dir, store)
-    summary = VersionedTable(spark, data.path("city_day_totals"), "date")
-    return apply_daily_loads(data.live_readings([*_CITY_SUMMARY_COLUMNS, "bronze_ingested_at"]), summary)
+    readings = data.live_readings([*_CITY_SUMMARY_COLUMNS, "bronze_ingested_at"], streaming=True)
+    return apply_daily_loads(readings, data.path("city_day_totals"))
 
 
 def state_ranking(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -120,30 +118,31 @@ def repeat_rate(readings: DataFrame, path: str) -> DataFrame:
     )
 
 
-def apply_daily_loads(readings: DataFrame, table: VersionedTable) -> DataFrame:
-    """Bring the daily city summary up to date one load at a time, and return it.
+def apply_daily_loads(readings: DataFrame, path: str) -> DataFrame:
+    """Keep the daily city summary up to date one load at a time, in date order.
 
-    A load is all the readings ingested on one day, so pass only days that are over. It rewrites just the
-    observation dates that it has readings for, late ones included, and a load applied before is skipped.
-    The readings are scanned once, however many loads they hold.
+    A load is the readings ingested on one day, and may itself arrive in parts. It rewrites just the
+    observation dates that it has readings for, late ones included. New readings are scanned once, however
+    many loads they hold.
     """
-    totals = city_day_totals(readings, ingest_date().alias("last_load_date"))
-    totals = materialise(totals.withColumn("load_count", F.lit(1)))
-    load_dates: list[date] = totals.agg(F.array_sort(F.collect_set("last_load_date"))).first()[0]
-    for load_date in load_dates:
-        batch = Batch(f"load of {load_date}")
-        if not table.has_applied(batch):
-            merge_changes(table, totals.where(F.col("last_load_date") == load_date), _add_loads, batch)
-    if not table.exists():
-        table.replace(_add_loads(totals))
-    return table.read().select(*CITY, "date", *city_day_figures(), "load_count", "last_load_date")
-
-
-def _add_loads(totals: DataFrame) -> DataFrame:
-    return totals.groupBy(*CITY, "date").agg(
-        *merged_sums(),
-        F.max("peak").alias("peak"),
-        F.sum("reading_count").alias("reading_count"),
-        F.sum("load_count").cast("int").alias("load_count"),
-        F.max("last_load_date").alias("last_load_date"),
-    )
+    table = VersionedTable(readings.sparkSession, path, "date")
+
+    def combine(totals: DataFrame) -> DataFrame:
+        return totals.groupBy(*CITY, "date").agg(
+            *merged_sums(),
+            F.max("peak").alias("peak"),
+            F.sum("reading_count").alias("reading_count"),
+            F.array_distinct(F.flatten(F.collect_list("load_dates"))).alias("load_dates"),
+        )
+
+    def update(rows: DataFrame, batch: Batch) -> None:
+        totals = materialise(city_day_totals(rows, ingest_date()).withColumn("load_dates", F.array("ingest_date")))
+        for load_date in sorted(totals.agg(F.collect_set("ingest_date")).first()[0]):
+            load = totals.where(F.col("ingest_date") == load_date).drop("ingest_date")
+            merge_changes(table, load, combine, Batch(f"load of {load_date}", batch.number))
+        if not table.exists():
+            table.replace(combine(totals))
+
+    update_from_stream(readings, table, update)
+    loads = [F.size("load_dates").alias("load_count"), F.array_max("load_dates").alias("last_load_date")]
+    return table.read().select(*CITY, "date", *city_day_figures(), *loads)

@@ -11,11 +11,13 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.operators.polls import landing_files
 from airshed.operators.readings import stamped
 from airshed.schemas import ARCHIVE_HEADERS, REGISTRY_FOLDER, REGISTRY_HEADERS, text_schema
 from airshed.sources.csv_lines import cell_at, is_blank, split_cells
 from airshed.sources.documents import parse_documents
 from airshed.sources.files import landed_documents, text_lines
+from airshed.storage.files import write_files
 from airshed.storage.folders import Folder
 from airshed.storage.scratch import cached
 from airshed.storage.tables import Batch, VersionedTable, empty_frame
@@ -25,6 +27,19 @@ from airshed.streaming.sinks import update_from_stream
 MAX_CSV_COLUMNS = 500
 
 
+def land_polls(polls: DataFrame, landing_folder: str, path: str) -> DataFrame:
+    """Land each good poll of a stream as a file, and return the table at ``path`` that lists those landed."""
+    landed = VersionedTable(polls.sparkSession, path)
+
+    def land(new_polls: DataFrame, batch: Batch) -> None:
+        with cached(landing_files(new_polls)) as files:
+            write_files(files, landing_folder)
+            landed.append(files.drop("file_text"), batch)
+
+    update_from_stream(polls, landed, land)
+    return landed.read()
+
+
 def ingest_documents(
     spark: SparkSession, landing_folder: str, path: str, run_number: int | None = None
 ) -> VersionedTable:

@@ -23,6 +23,7 @@ GROWING_TABLE = {
     "registry_upsert": "station_registry",
     "live_silver_stream": "live_envelopes",
     "critical_alerts_stream": "live_envelopes",
+    "incremental_daily_refresh": "live_envelopes",
     "quality_rule_report": "live_envelopes",
     "rejected_records_quarantine": "live_envelopes",
     "live_readings_upsert": "live_envelopes",

@@ -108,6 +108,17 @@ def test_runs_found_month_by_month_are_stitched_together_exactly(spark):
     assert tuples_of(found.drop("state", "city", "station")) == sorted(expected)
 
 
+@pytest.mark.parametrize("name", ["hourly_gap_fill", "rolling_24h_average"])
+def test_windows_reach_across_the_blocks_of_a_long_record(spark, tmp_path, name):
+    chance = random.Random(0)
+    rows = [
+        {"file_name": "A.csv", "from_date": str(datetime(1969, 6, 1) + timedelta(hours=hour)), "co": str(hour % 97)}
+        for hour in chance.sample(range(12_000), 5_000)
+    ]
+    data_dir = write_dataset(tmp_path, archive_rows=rows, station_registry=[{"file_name": "A"}])
+    assert_matches_statement(JOBS[name](spark, data_dir), name, data_dir)
+
+
 def test_a_large_csv_text_loses_no_line_between_its_blocks(spark, tmp_path):
     text = "CO (mg/m3)\n" + "\n".join(map(str, range(4001)))
     data_dir = write_dataset(tmp_path, archive_files=[{"file_path": "big.csv", "file_text": text}])

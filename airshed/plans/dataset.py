@@ -11,7 +11,7 @@ from airshed.operators import readings, wide
 from airshed.operators.totals import archive_totals, as_totals
 from airshed.schemas import ARCHIVE_POLLUTANTS, LEVEL_COLUMNS, Pollutant
 from airshed.session import configure
-from airshed.sources.tables import read_spread, read_table
+from airshed.sources.tables import read_table
 from airshed.storage.files import write_files
 from airshed.storage.scratch import scratch_folder
 
@@ -37,17 +37,17 @@ class Dataset:
         """One of the input tables, whole or as a stream."""
         return read_table(self.spark, self.folder, name, streaming)
 
-    def spread(self, name: str, streaming: bool = False) -> DataFrame:
-        """An input table that is about to be parsed, shared out so that every core has a part of it."""
-        return read_spread(self.spark, self.folder, name, streaming)
-
     def documents(self, streaming: bool = False) -> DataFrame:
-        """The ingested live documents, ready to be flattened on all cores."""
-        return self.spread("live_envelopes", streaming)
+        """The ingested live documents."""
+        return self.table("live_envelopes", streaming)
 
     def archive_rows(self, streaming: bool = False) -> DataFrame:
-        """The ingested wide archive rows, ready to be typed on all cores."""
-        return self.spread("archive_rows", streaming)
+        """The ingested wide archive rows."""
+        return self.table("archive_rows", streaming)
+
+    def registry(self, streaming: bool = False) -> DataFrame:
+        """The ingested registry entries."""
+        return self.table("station_registry", streaming)
 
     def unpack(self, bundle: str, only: Column | None = None) -> str:
         """Restore a table of raw files as a folder in the store, and return that folder."""
@@ -61,7 +61,7 @@ class Dataset:
 
     def archive_readings(self, short_labels: bool = False) -> DataFrame:
         """The archive readings, with pollutants named by their headers or as in the live feed."""
-        return readings.archive_readings(self.archive_rows(), self.table("station_registry"), short_labels)
+        return readings.archive_readings(self.archive_rows(), self.registry(), short_labels)
 
     def all_readings(self, columns: Sequence[str] = LEVEL_COLUMNS, origin: bool = False) -> DataFrame:
         """Live and archive readings together, each side with its own pollutant names."""
@@ -73,17 +73,17 @@ class Dataset:
 
     def all_side_by_side(self) -> DataFrame:
         """``all_readings`` that have a level, as wide rows."""
-        archive = wide.archive_side_by_side(self.archive_rows(), self.table("station_registry"), usable_only=False)
+        archive = wide.archive_side_by_side(self.archive_rows(), self.registry(), usable_only=False)
         return wide.side_by_side(self.live_readings(), short_labels=False).unionByName(archive)
 
     def usable_side_by_side(self) -> DataFrame:
         """``usable_readings`` as wide rows."""
-        archive = wide.archive_side_by_side(self.archive_rows(), self.table("station_registry"))
+        archive = wide.archive_side_by_side(self.archive_rows(), self.registry())
         return wide.side_by_side(readings.usable(self.live_readings())).unionByName(archive)
 
     def all_totals(self, *periods: Column, columns: Sequence[str] = LEVEL_COLUMNS) -> DataFrame:
         """The totals of ``all_readings`` per period. ``columns`` names the live columns that are needed."""
-        archive = archive_totals(self.archive_rows(), self.table("station_registry"), *periods)
+        archive = archive_totals(self.archive_rows(), self.registry(), *periods)
         return readings.unify(as_totals(self.live_readings(columns), *periods), archive)
 
     def usable_totals(self, *periods: Column) -> DataFrame:
@@ -95,7 +95,7 @@ class Dataset:
         self, *periods: Column, short_labels: bool = False, pollutants: Sequence[Pollutant] = ARCHIVE_POLLUTANTS
     ) -> DataFrame:
         """The totals of the usable archive readings per period."""
-        rows, registry = self.archive_rows(), self.table("station_registry")
+        rows, registry = self.archive_rows(), self.registry()
         return archive_totals(
             rows, registry, *periods, usable_only=True, short_labels=short_labels, pollutants=pollutants
         )

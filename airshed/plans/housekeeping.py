@@ -18,7 +18,7 @@ from airshed.storage.tables import refresh_table
 
 def latest_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most recently ingested documents, as a check that the feed is alive."""
-    return dashboards.latest_payloads(Dataset(spark, data_dir).table("live_envelopes"))
+    return dashboards.latest_payloads(Dataset(spark, data_dir).documents())
 
 
 def landing_inventory(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -40,7 +40,7 @@ def table_storage_profile(spark: SparkSession, data_dir: str, store: str | None
 
 def landing_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types of the landed documents, and when each field first appeared."""
-    return raw_files.json_field_profile(Dataset(spark, data_dir).spread("landing_files").where(is_landed_document()))
+    return raw_files.json_field_profile(Dataset(spark, data_dir).table("landing_files").where(is_landed_document()))
 
 
 def archive_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def archive_all_measures_tall(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_compaction(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Pack the small landed documents into a few line-delimited files per day."""
     data = Dataset(spark, data_dir, store)
-    return compact_documents(data.spread("landing_files").where(is_landed_document()), data.new_path("compacted"))
+    return compact_documents(data.table("landing_files").where(is_landed_document()), data.new_path("compacted"))
 
 
 def live_to_archive_export(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

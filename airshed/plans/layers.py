@@ -34,7 +34,7 @@ def archive_silver_stream(spark: SparkSession, data_dir: str, store: str | None
     """Give new wide archive rows their station and melt them into the silver table of archive readings."""
     data = Dataset(spark, data_dir, store)
     silver = AppendTable(spark, data.path("archive_readings"))
-    clean_archive(data.archive_rows(streaming=True), data.table("station_registry"), silver)
+    clean_archive(data.archive_rows(streaming=True), data.registry(), silver)
     return silver.read()
 
 
@@ -102,7 +102,7 @@ def all_layers_incremental_update(spark: SparkSession, data_dir: str, store: str
     """Build the layers from the ingested tables, restart with the raw files, and compare the row counts."""
     data = Dataset(spark, data_dir, store)
     lakehouse = Lakehouse(spark, data.path("lakehouse"))
-    lakehouse.import_bronze(data.documents(), data.archive_rows(), data.table("station_registry"))
+    lakehouse.import_bronze(data.documents(), data.archive_rows(), data.registry())
     lakehouse.refine()
     before = materialise(lakehouse.contents().selectExpr("table_name", "row_count AS rows_before"))
     _run_on_raw_files(lakehouse, data)

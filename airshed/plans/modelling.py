@@ -56,7 +56,7 @@ def station_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pm25_imputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing fine-particle levels in the archive, estimated from each station's other pollutants."""
-    return imputation.impute_pm25(Dataset(spark, data_dir).table("archive_rows"))
+    return imputation.impute_pm25(Dataset(spark, data_dir).archive_rows())
 
 
 def pollution_source_factors(spark: SparkSession, data_dir: str) -> DataFrame:

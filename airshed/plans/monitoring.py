@@ -23,7 +23,7 @@ def live_readings_upsert(spark: SparkSession, data_dir: str, store: str | None =
 def registry_upsert(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Merge registry entries into a table with one current entry per file stem."""
     data = Dataset(spark, data_dir, store)
-    return upserts.upsert_registry(data.table("station_registry", streaming=True), data.path("current_registry"))
+    return upserts.upsert_registry(data.registry(streaming=True), data.path("current_registry"))
 
 
 def stream_alerts_once(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

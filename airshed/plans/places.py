@@ -45,14 +45,14 @@ def station_position_history(spark: SparkSession, data_dir: str, store: str | No
 def station_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registry station names matched to differently spelt live ones, so that more can be backfilled."""
     data = Dataset(spark, data_dir)
-    return station_names.match_station_names(data.table("station_registry"), data.live_readings(STATION))
+    return station_names.match_station_names(data.registry(), data.live_readings(STATION))
 
 
 def registry_geography(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Refresh the coordinates of registry stations, including those that the live feed spells otherwise."""
     data = Dataset(spark, data_dir, store)
     known = geography_dimension(spark, data_dir, store)
-    matches = station_names.match_station_names(data.table("station_registry"), known)
+    matches = station_names.match_station_names(data.registry(), known)
     return refresh_table(geography.matched_positions(matches, known), data.path("registry_geography"))
 
 

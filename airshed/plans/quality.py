@@ -45,7 +45,7 @@ def late_registration_replay(
 ) -> DataFrame:
     """Clean the archive with the registry as of ``first_run_at``, then list what later entries recover."""
     data = Dataset(spark, data_dir, store)
-    registry = data.table("station_registry")
+    registry = data.registry()
     holding = HoldingArea(VersionedTable(spark, data.path("registered_readings")), data.path("on_hold"))
     holding.admit(data.archive_rows(streaming=True), registry.where(F.col("listed_at") < first_run_at))
     holding.replay(registry)
@@ -66,12 +66,12 @@ def parse_failure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_registry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive files that the registry match would drop or multiply, and entries that have no data."""
     data = Dataset(spark, data_dir)
-    return audits.registry_audit(data.table("archive_rows"), data.table("station_registry"))
+    return audits.registry_audit(data.archive_rows(), data.registry())
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents, records, readings and alerts per ingestion day, to show that nothing vanished in between."""
-    return audits.reconcile_layers(Dataset(spark, data_dir).table("live_envelopes"))
+    return audits.reconcile_layers(Dataset(spark, data_dir).documents())
 
 
 def ingest_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:

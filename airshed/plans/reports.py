@@ -116,7 +116,7 @@ def city_exceedance_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def pollutant_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pollutants rise and fall together in each state, as a sign of shared sources."""
     data = Dataset(spark, data_dir)
-    rows = wide.archive_side_by_side(data.archive_rows(), data.table("station_registry"))
+    rows = wide.archive_side_by_side(data.archive_rows(), data.registry())
     return climatology.pollutant_correlation(wide.station_hours(rows))
 
 

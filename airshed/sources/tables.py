@@ -2,11 +2,7 @@
 
 from __future__ import annotations
 
-import math
-
-from pyarrow import fs, parquet
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airshed.schemas import ARCHIVE_HEADERS, DOCUMENT_SCHEMA, LINEAGE_SCHEMA, text_schema
@@ -26,11 +22,6 @@ TABLE_SCHEMAS: dict[str, StructType | str] = {
     ),
 }
 
-# Neighbouring archive rows are usually aggregated together, so they are dealt out in blocks. In the other
-# tables a single row is a whole document.
-_ROWS_PER_BLOCK = {"archive_rows": 512}
-_MAX_FOOTERS_TO_READ = 16
-
 
 def read_table(spark: SparkSession, folder: str, name: str, streaming: bool = False) -> DataFrame:
     """Read ``NAME.parquet`` in a folder, whole or as a stream of the files that are added to it."""
@@ -39,26 +30,3 @@ def read_table(spark: SparkSession, folder: str, name: str, streaming: bool = Fa
         return spark.read.schema(schema).parquet(f"{folder}/{name}.parquet")
     # A stream cannot start from a plain file, but it can from a glob that matches only that file.
     return file_reader(spark, streaming).schema(schema).parquet(f"{folder}/{{{name}}}.parquet")
-
-
-def read_spread(spark: SparkSession, folder: str, name: str, streaming: bool = False) -> DataFrame:
-    """Read a table so that all cores share in parsing it.
-
-    Telemetry compresses to a few bytes a reading, so one Parquet row group can hold millions of them, and
-    Spark cannot split a row group. Only a table with too few row groups to occupy the cores is shuffled.
-    """
-    table = read_table(spark, folder, name, streaming)
-    cores = spark.sparkContext.defaultParallelism
-    files = (read_table(spark, folder, name) if streaming else table).inputFiles()
-    if len(files) > _MAX_FOOTERS_TO_READ or 2 * sum(map(_row_groups, files)) > cores:
-        return table
-    return table.repartition(cores, F.expr(f"_metadata.row_index DIV {_ROWS_PER_BLOCK.get(name, 1)}"))
-
-
-def _row_groups(uri: str) -> float:
-    """The row groups of a Parquet file. One that only Hadoop can reach is assumed to have plenty."""
-    try:
-        system, path = fs.FileSystem.from_uri(uri)
-        return parquet.read_metadata(path, filesystem=system).num_row_groups
-    except (OSError, ValueError):
-        return math.inf

@@ -51,9 +51,9 @@ def _parser() -> argparse.ArgumentParser:
 
     commands.add_parser("jobs", help="list the jobs and what they are for").set_defaults(command=_jobs)
 
-    run = commands.add_parser("run", parents=[result], help="run one job on a folder of telemetry tables")
+    run = commands.add_parser("run", parents=[result], help="run one job")
     run.add_argument("job", choices=JOBS, metavar="job")
-    run.add_argument("data_dir", help="folder of the six input tables")
+    run.add_argument("data_dir", help="a storage root kept by update, or a folder of telemetry tables")
     run.add_argument("--store", help="where the job keeps its tables and progress from one run to the next")
     run.add_argument("--day", type=_utc_midnight, help="the day that a predictive model is for, as YYYY-MM-DD")
     run.set_defaults(command=_run)

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from airshed.functions.levels import finite, observation_date, observation_month
 from airshed.operators import summaries
 from airshed.operators.dashboards import DASHBOARDS, dashboard_totals
-from airshed.operators.readings import archive_rows_of, unify
+from airshed.operators.readings import archive_rows_of, registry_entries_of, unify
 from airshed.operators.totals import as_totals
-from airshed.schemas import ARCHIVE_HEADERS
+from airshed.schemas import ARCHIVE_HEADERS, REGISTRY_HEADERS
 from airshed.session import configure, run_together
 from airshed.sources.documents import select_fields
 from airshed.storage.catalog import register_schema, register_table
@@ -97,10 +97,11 @@ class Lakehouse:
     def import_bronze(self, documents: DataFrame, archive_rows: DataFrame, registry: DataFrame) -> None:
         """Start bronze from rows that were ingested elsewhere. Call it before ``ingest``; it acts only once."""
         no_raw_text = F.lit(None).cast("string").alias("raw_text")
+        as_text = [F.col(name).cast("string") for name in REGISTRY_HEADERS]
         imports = {
             "live_documents": documents.select("*", F.lit(False).alias("corrupt"), no_raw_text),
             "archive_lines": archive_rows.withColumnsRenamed(ARCHIVE_HEADERS),
-            "registry_lines": registry.select([F.col(name).cast("string") for name in registry.columns]),
+            "registry_lines": registry.select(*as_text, F.col("listed_at").alias("bronze_ingested_at")),
         }
         batch = Batch("import")
         if any(self.tables[name].exists() and not self.tables[name].has_applied(batch) for name in imports):
@@ -112,14 +113,13 @@ class Lakehouse:
 
         A report remembers the state of bronze that it reflects, and is rewritten only once bronze has moved on.
         """
-        documents, lines = self.tables["live_documents"], self.tables["archive_lines"]
         live, archive = self.tables["live_readings"], self.tables["archive_readings"]
-        live_state = Batch("bronze", documents.version())
-        whole_state = Batch("bronze", documents.version() + lines.version())
+        live_state = Batch("bronze", self.tables["live_documents"].version())
+        whole_state = Batch("bronze", live_state.number + self.tables["archive_lines"].version())
         rule_counts, _ = run_together(
             self.spark,
-            lambda: clean_live(select_fields(appended_rows(documents)), live),
-            lambda: clean_archive(archive_rows_of(appended_rows(lines)), self.read("registry_lines"), archive),
+            lambda: clean_live(self.documents(streaming=True), live),
+            lambda: clean_archive(self.archive_rows(streaming=True), self.registry(), archive),
         )
 
         def facts_then_heatmap() -> None:
@@ -165,10 +165,25 @@ class Lakehouse:
         """A snapshot of one of the ten tables."""
         return self.tables[name].read()
 
+    def documents(self, streaming: bool = False) -> DataFrame:
+        """Bronze's live documents with the fields that the clean layers use, whole or as a stream."""
+        return select_fields(self._bronze("live_documents", streaming))
+
+    def archive_rows(self, streaming: bool = False) -> DataFrame:
+        """Bronze's archive lines as wide archive rows, whole or as a stream."""
+        return archive_rows_of(self._bronze("archive_lines", streaming))
+
+    def registry(self, streaming: bool = False) -> DataFrame:
+        """Bronze's registry entries, whole or as a stream."""
+        return registry_entries_of(self._bronze("registry_lines", streaming))
+
     def contents(self) -> DataFrame:
         """A snapshot of each table's layer, row count and sum of finite levels, as control totals."""
         return reduce(DataFrame.unionByName, map(self._control_totals, TABLES))
 
+    def _bronze(self, name: str, streaming: bool) -> DataFrame:
+        return appended_rows(self.tables[name]) if streaming else self.read(name)
+
     def _control_totals(self, name: str) -> DataFrame:
         info = TABLES[name]
         level = finite(info.level_column) if info.level_column else F.lit(None).cast("double")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.levels import is_plausible
 from airshed.functions.parsing import to_number
+from airshed.operators.joins import look_up
 from airshed.storage.scratch import materialise
 
 _TARGET = "pm25"
@@ -35,15 +36,12 @@ def impute_pm25(rows: DataFrame, penalty: float = 0.1, min_training_rows: int =
     )
     models = materialise(_fit(logs.where(f"{_TARGET} IS NOT NULL"), penalty))
     fitted = " + ".join([f"mean_{_TARGET}", *(f"slope_{name} * ({name} - mean_{name})" for name in _PREDICTORS)])
-    return (
-        logs.where(f"{_TARGET} IS NULL")
-        .join(models, "file_name", "left")
-        .select(
-            "file_name",
-            "from_date",
-            F.coalesce("training_rows", F.lit(0)).alias("training_rows"),
-            F.when(F.col("training_rows") >= min_training_rows, F.expm1(F.expr(fitted))).alias("pm25_estimate"),
-        )
+    incomplete = logs.where(f"{_TARGET} IS NULL")
+    return look_up(incomplete, models, ["file_name"], spread_by="from_date", how="left").select(
+        "file_name",
+        "from_date",
+        F.coalesce("training_rows", F.lit(0)).alias("training_rows"),
+        F.when(F.col("training_rows") >= min_training_rows, F.expm1(F.expr(fitted))).alias("pm25_estimate"),
     )
 
 

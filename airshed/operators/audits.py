@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from airshed.functions.levels import observation_date
 from airshed.functions.parsing import to_archive_time, to_feed_time, to_number
 from airshed.functions.text import file_stem
-from airshed.operators.groups import exact_median, join_groups
+from airshed.operators.groups import exact_median
+from airshed.operators.joins import join_groups
 from airshed.operators.quality import is_rejected
 from airshed.operators.readings import live_records
 from airshed.schemas import ARCHIVE_POLLUTANTS, CITY, HAZARD_THRESHOLD, OBSERVATION, POSITION

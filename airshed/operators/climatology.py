@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.levels import exact_mean, merged_sums, observation_date
+from airshed.operators.joins import look_up
 from airshed.operators.totals import mean_level, merged
 from airshed.schemas import ARCHIVE_POLLUTANTS, CITY, HAZARD_THRESHOLD, LEVEL_COLUMNS, SERIES
 
@@ -164,8 +165,7 @@ def series_baselines(readings: DataFrame, min_readings: int = 30) -> DataFrame:
 def baseline_anomalies(readings: DataFrame, baselines: DataFrame, limit: float = 3.0) -> DataFrame:
     """Readings more than ``limit`` standard deviations above the baseline of their series."""
     return (
-        readings.select(*LEVEL_COLUMNS)
-        .join(baselines, list(SERIES))
+        look_up(readings.select(*LEVEL_COLUMNS), baselines, SERIES, spread_by="pollutant_avg")
         .withColumn("z_score", F.expr("try_divide(pollutant_avg - baseline_avg, baseline_stddev)"))
         .where(F.col("z_score") > limit)
     )

@@ -7,6 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.operators.joins import look_up
 from airshed.storage.scratch import materialise
 
 
@@ -44,9 +45,9 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
+    one_end = look_up(links, leaders.selectExpr("node", "component AS first"), ["node"], spread_by="other")
     return (
-        links.join(leaders.selectExpr("node", "component AS first"), "node")
-        .join(leaders.selectExpr("node AS other", "component AS second"), "other")
+        look_up(one_end, leaders.selectExpr("node AS other", "component AS second"), ["other"], spread_by="node")
         .where("first != second")
         .selectExpr("least(first, second) AS node", "greatest(first, second) AS other")
         .distinct()

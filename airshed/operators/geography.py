@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from airshed.functions.geo import has_coordinates, has_valid_position
 from airshed.functions.levels import exact_mean, merged_sums, rounded
 from airshed.operators.groups import top_per_group
+from airshed.operators.joins import look_up
+from airshed.operators.readings import archive_readings
 from airshed.operators.runs import runs_of_equal_values
 from airshed.operators.totals import merged
 from airshed.schemas import CITY, POSITION, SERIES, STATION
+from airshed.storage.scratch import materialise
 
 # The columns of a live reading that say where a station was and when.
 SIGHTING_COLUMNS = (*STATION, *POSITION, "observation_time")
@@ -42,21 +45,32 @@ def matched_positions(matches: DataFrame, geography: DataFrame) -> DataFrame:
     )
 
 
-def backfill_coordinates(rows: DataFrame, geography: DataFrame) -> DataFrame:
+def backfill_coordinates(rows: DataFrame, geography: DataFrame, spread_by: str = "observation_time") -> DataFrame:
     """Give rows that lack both coordinates their station's position, and mark them ``backfilled``.
 
     Half a pair is left as it is, and no row is added or lost. Pass ``geography`` as a stored table, so
-    that Spark can choose between a broadcast and a skew-aware shuffle by its real size.
+    that its real size decides between a broadcast and a shuffle salted with the ``spread_by`` column.
     """
     known = geography.selectExpr(*STATION, "latitude AS known_latitude", "longitude AS known_longitude")
     return (
-        rows.join(known, list(STATION), "left")
+        look_up(rows, known, STATION, spread_by, "left")
         .withColumn("backfilled", F.expr("latitude IS NULL AND longitude IS NULL AND known_latitude IS NOT NULL"))
         .withColumns({name: F.expr(f"if(backfilled, known_{name}, {name})") for name in POSITION})
         .select(*rows.columns, "backfilled")
     )
 
 
+def located_archive_readings(rows: DataFrame, registry: DataFrame, geography: DataFrame) -> DataFrame:
+    """The archive readings with backfilled coordinates.
+
+    It is the registry that is backfilled, so the readings get their position in the join that names their station.
+    """
+    entries = registry.withColumn("station", F.col("station_location"))
+    unplaced = entries.withColumns({name: F.lit(None).cast("double") for name in POSITION})
+    placed = materialise(backfill_coordinates(unplaced, geography, spread_by="file_name"))
+    return archive_readings(rows, placed, carry=[*POSITION, "backfilled"])
+
+
 def backfilled_heatmap(daily_totals: DataFrame, geography: DataFrame) -> DataFrame:
     """Mean and peak level per map pin, pollutant and ``date``, after coordinates have been backfilled.
 
@@ -69,7 +83,7 @@ def backfilled_heatmap(daily_totals: DataFrame, geography: DataFrame) -> DataFra
     )
     pin_day = (*POSITION, "pollutant_id", "date")
     return (
-        backfill_coordinates(station_days, geography)
+        backfill_coordinates(station_days, geography, spread_by="date")
         .where(has_coordinates())
         .groupBy(*pin_day)
         .agg(*merged_sums(), *merged("finite_peak"), F.expr("sum(if(backfilled, value_count, 0)) AS backfilled_count"))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airshed.operators.joins import look_up
 from airshed.storage.scratch import materialise
 
 # A group with more rows than this is never handed to a single task.
@@ -17,13 +18,6 @@ _BANDS_PER_LOG_UNIT = 32
 _BANDS_PER_CUT = 1024
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to figures about their group. As in grouping, a null key equals a null key."""
-    renamed = {key: f"group_{key}" for key in keys}
-    same_group = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
-    return rows.join(groups.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
-
-
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str = "ranking"
 ) -> DataFrame:
@@ -41,13 +35,16 @@ def fingerprint(*columns: str) -> Column:
 
 
 def split_outsized(
-    rows: DataFrame, keys: Sequence[str], max_rows: int = MAX_ROWS_PER_TASK
+    rows: DataFrame, keys: Sequence[str], spread_by: str, max_rows: int = MAX_ROWS_PER_TASK
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups that one task can hold, and those of larger groups, or None if there are none."""
     outsized = materialise(rows.groupBy(*keys).count().where(F.col("count") > max_rows).drop("count"))
     if outsized.isEmpty():
         return rows, None
-    return join_groups(rows, outsized, keys, "left_anti"), join_groups(rows, outsized, keys, "left_semi")
+    return (
+        look_up(rows, outsized, keys, spread_by, "left_anti", nulls_match=True),
+        look_up(rows, outsized, keys, spread_by, "left_semi", nulls_match=True),
+    )
 
 
 def exact_median(
@@ -66,7 +63,7 @@ def exact_median(
     while crowded:
         banded = candidates.select(*keys, value, "copies", "below", "total", band.alias("band"))
         middle = materialise(_middle_bands(banded, keys, value))
-        candidates = join_groups(banded.drop("total"), middle, [*keys, "below", "band"])
+        candidates = look_up(banded.drop("total"), middle, [*keys, "below", "band"], spread_by=value, nulls_match=True)
         candidates = candidates.withColumn("below", F.col("below_band"))
         crowded = not middle.where((F.col("rows") > max_rows) & F.expr("low < high")).isEmpty()
         band = F.floor(F.try_divide(level - F.col("low"), F.expr("high - low")) * _BANDS_PER_CUT)

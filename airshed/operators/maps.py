@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from airshed.functions.geo import EARTH_RADIUS_KM, distance_km, grid_cell, has_valid_position
 from airshed.functions.levels import observation_date
 from airshed.operators.components import connected_components
+from airshed.operators.joins import look_up
 from airshed.schemas import HAZARD_THRESHOLD, POSITION, SERIES, STATION
 from airshed.storage.scratch import materialise
 
@@ -116,6 +117,6 @@ def hotspot_regions(readings: DataFrame, cells_per_degree: int = 8, threshold: f
     regions = labelled.groupBy("component").agg(
         F.min(F.struct(*_CELL)).alias("first"), F.count("*").alias("region_cells")
     )
-    return labelled.join(materialise(regions), "component").selectExpr(
+    return look_up(labelled, materialise(regions), ["component"], spread_by="cell_col").selectExpr(
         *_LAYER, *_CELL, "peak_level", "first.cell_row AS region_row", "first.cell_col AS region_col", "region_cells"
     )

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from airshed.functions.geo import cartesian_km, distance_km, has_valid_position
 from airshed.operators.geography import latest_positions
 from airshed.operators.groups import top_per_group
+from airshed.operators.joins import look_up
 from airshed.schemas import CITY, POSITION, STATION
 from airshed.storage.scratch import materialise
 
@@ -40,7 +41,8 @@ def nearest_stations(readings: DataFrame, count: int = 3, radius_km: float = 50.
     pairs = close_pairs(positions, count, radius_km)
     candidates = pairs.select(*POSITION, "distance_km", F.inline("names").alias(*_NEIGHBOUR))
     nearest = materialise(top_per_group(candidates, POSITION, ["distance_km", *_NEIGHBOUR], count))
-    return stations.join(nearest, list(POSITION)).select(*STATION, "ranking", *_NEIGHBOUR, "distance_km")
+    found = look_up(stations, nearest, POSITION, spread_by="station")
+    return found.select(*STATION, "ranking", *_NEIGHBOUR, "distance_km")
 
 
 def close_pairs(positions: DataFrame, count: int, radius_km: float) -> DataFrame:

@@ -11,8 +11,19 @@ from pyspark.sql import functions as F
 from airshed.functions.levels import is_plausible, observation_hour
 from airshed.functions.parsing import to_archive_time, to_feed_time, to_number
 from airshed.functions.text import ascii_upper, file_stem, quoted
+from airshed.operators.joins import look_up
 from airshed.operators.quality import accepted
-from airshed.schemas import ARCHIVE_HEADERS, ARCHIVE_POLLUTANTS, CITY, LINEAGE, OBSERVATION, SERIES, STATION, Pollutant
+from airshed.schemas import (
+    ARCHIVE_HEADERS,
+    ARCHIVE_POLLUTANTS,
+    CITY,
+    LINEAGE,
+    OBSERVATION,
+    REGISTRY_HEADERS,
+    SERIES,
+    STATION,
+    Pollutant,
+)
 
 LIVE_COLUMNS = (
     "country",
@@ -76,6 +87,12 @@ def archive_rows_of(lines: DataFrame) -> DataFrame:
     return lines.selectExpr("file_name", *(f"{quoted(header)} AS {name}" for name, header in ARCHIVE_HEADERS.items()))
 
 
+def registry_entries_of(lines: DataFrame) -> DataFrame:
+    """Registry entries from stored lines. An entry counts as listed when its line was ingested."""
+    entries = lines.selectExpr(*REGISTRY_HEADERS, "bronze_ingested_at AS listed_at")
+    return entries.withColumn("start_year", F.col("start_year").try_cast("int"))
+
+
 def typed_archive_rows(
     rows: DataFrame, pollutants: Sequence[Pollutant] = ARCHIVE_POLLUTANTS, carry: Sequence[str] = ()
 ) -> DataFrame:
@@ -95,11 +112,7 @@ def without_unusable_cells(typed_rows: DataFrame, pollutants: Sequence[Pollutant
 
 
 def registered_stations(registry: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """The registry as the ``stem`` of a file and the station that it belongs to. Repeats stay.
-
-    The registry grows with the network, so joins give it no broadcast hint: Spark broadcasts it while its
-    files are small, and beyond that shuffles and splits the partition of any outsized file.
-    """
+    """The registry as the ``stem`` of a file and the station that it belongs to. Repeats stay."""
     return registry.selectExpr("file_name AS stem", *CITY, "station_location AS station", *carry)
 
 
@@ -117,8 +130,8 @@ def archive_readings(
     stations = registered_stations(registry, [name for name in carry if name not in rows.columns])
     ids = [*STATION, "observation_time", *carry]
     return (
-        typed.withColumnsRenamed(names)
-        .join(stations, "stem")
+        look_up(typed, stations, ["stem"], spread_by="observation_time")
+        .withColumnsRenamed(names)
         .unpivot(ids, [quoted(name) for name in names.values()], "pollutant_id", "pollutant_avg")
         .where("pollutant_avg IS NOT NULL")
         .selectExpr(*ARCHIVE_COLUMNS, *carry)
@@ -127,8 +140,8 @@ def archive_readings(
 
 def unregistered_rows(rows: DataFrame, registry: DataFrame) -> DataFrame:
     """The archive rows that ``archive_readings`` drops because no registry entry names their file."""
-    stems = registry.selectExpr("file_name AS stem")
-    return rows.join(stems, file_stem("file_name") == F.col("stem"), "left_anti")
+    keyed, stems = rows.withColumn("stem", file_stem("file_name")), registry.selectExpr("file_name AS stem")
+    return look_up(keyed, stems, ["stem"], spread_by="from_date", how="left_anti").drop("stem")
 
 
 def stamped(rows: DataFrame, column: str = "silver_processed_at", now: datetime | None = None) -> DataFrame:

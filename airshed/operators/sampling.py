@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.levels import observation_date
-from airshed.operators.groups import fingerprint, join_groups, top_per_group
+from airshed.operators.groups import fingerprint, top_per_group
+from airshed.operators.joins import join_groups, look_up
 from airshed.schemas import SERIES
 from airshed.storage.scratch import materialise
 
@@ -69,8 +70,9 @@ def _pick(readings: DataFrame, winners: DataFrame) -> DataFrame:
     """Line up each winning day's readings, and take ``wins`` of them at even steps from a random start."""
     positions = "transform(sequence(0, wins - 1), step -> (pmod(luck, readings) + step * readings) DIV wins)"
     in_line = Window.partitionBy(*_DAY).orderBy(*_POINT)
+    dated = readings.select(*SERIES, *_POINT, observation_date())
     return (
-        join_groups(readings.select(*SERIES, *_POINT, observation_date()), winners, _DAY)
+        look_up(dated, winners, _DAY, spread_by="observation_time", nulls_match=True)
         .groupBy(*winners.columns, *_POINT)
         .agg(F.count("*").alias("copies"))
         .withColumn("up_to", F.sum("copies").over(in_line))

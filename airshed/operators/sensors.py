@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.levels import finite
-from airshed.operators.groups import MAX_ROWS_PER_TASK, exact_median, join_groups, split_outsized
+from airshed.operators.groups import MAX_ROWS_PER_TASK, exact_median, split_outsized
+from airshed.operators.joins import look_up
 from airshed.operators.readings import hourly_levels
 from airshed.operators.runs import runs_of_equal_values
 from airshed.operators.totals import merged
@@ -66,7 +67,7 @@ def spike_outliers(
     one shuffle; an outsized one takes more passes, but is never gathered in one task.
     """
     levels = wide.withColumns({cell: finite(cell) for cell in CELLS})
-    ordinary, outsized = split_outsized(levels, WIDE_KEYS, max_rows_per_task)
+    ordinary, outsized = split_outsized(levels, WIDE_KEYS, "observation_time", max_rows_per_task)
     station = Window.partitionBy(*WIDE_KEYS)
     figures = dict(pollutant_avg="{0}", series_median="{0}_median", series_mad="{0}_mad")
     scaled = (
@@ -76,17 +77,18 @@ def spike_outliers(
         .select(*STATION, cell_pollutant(short_labels), "observation_time", *figures)
     )
     if outsized is not None:
-        readings = melt(outsized, short_labels)
-        scaled = scaled.unionByName(join_groups(readings, _scales_by_bands(readings), SERIES))
+        scaled = scaled.unionByName(_scaled_by_bands(melt(outsized, short_labels)))
     score = F.try_divide(_deviation(), MAD_TO_SIGMA * F.col("series_mad"))
     return scaled.withColumn("score", score).where(F.abs("score") > limit)
 
 
-def _scales_by_bands(levels: DataFrame) -> DataFrame:
-    counted = materialise(levels.groupBy(*SERIES, "pollutant_avg").agg(F.count("*").alias("copies")))
+def _scaled_by_bands(readings: DataFrame) -> DataFrame:
+    counted = materialise(readings.groupBy(*SERIES, "pollutant_avg").agg(F.count("*").alias("copies")))
     medians = materialise(exact_median(counted, SERIES, "pollutant_avg", "series_median"))
-    deviations = join_groups(counted, medians, SERIES).withColumn("deviation", F.abs(_deviation()))
-    return materialise(exact_median(deviations, [*SERIES, "series_median"], "deviation", "series_mad"))
+    centred = look_up(counted, medians, SERIES, spread_by="pollutant_avg", nulls_match=True)
+    deviations = centred.withColumn("deviation", F.abs(_deviation()))
+    scales = materialise(exact_median(deviations, [*SERIES, "series_median"], "deviation", "series_mad"))
+    return look_up(readings, scales, SERIES, spread_by="observation_time", nulls_match=True)
 
 
 def _deviation() -> Column:
@@ -113,7 +115,7 @@ def peer_bias(readings: DataFrame) -> DataFrame:
         .where("stations > 1")
     )
     return (
-        hourly.join(materialise(totals), city_hour)
+        look_up(hourly, materialise(totals), city_hour, spread_by="station")
         .groupBy(*SERIES)
         .agg(
             F.count("*").alias("hours_compared"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airshed.functions.geo import has_valid_position
 from airshed.functions.text import ascii_lower
 from airshed.operators.components import connected_components
+from airshed.operators.joins import look_up
 from airshed.schemas import CITY, POSITION, STATION
 from airshed.storage.scratch import materialise
 
@@ -103,7 +104,7 @@ def resolve_identities(readings: DataFrame) -> DataFrame:
         .agg(F.min("node").alias("other"), F.max("node").alias("greatest"))
         .where("other != greatest")
     )
-    links = sightings.join(materialise(shared_sites), site).where("node != other")
+    links = look_up(sightings, materialise(shared_sites), site, spread_by="station").where("node != other")
 
     names = materialise(
         sightings.join(connected_components(links), "node", "left")
@@ -113,4 +114,4 @@ def resolve_identities(readings: DataFrame) -> DataFrame:
     identities = names.groupBy("component").agg(
         F.min("station").alias("canonical_station"), F.count("*").alias("name_count")
     )
-    return names.join(materialise(identities), "component").drop("component")
+    return look_up(names, materialise(identities), ["component"], spread_by="station").drop("component")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.levels import observation_hour
+from airshed.operators.joins import look_up
 from airshed.operators.readings import registered_stations, typed_archive_rows, without_unusable_cells
 from airshed.schemas import ARCHIVE_POLLUTANTS, STATION
 
@@ -39,7 +40,7 @@ def archive_side_by_side(rows: DataFrame, registry: DataFrame, usable_only: bool
     typed = typed_archive_rows(rows)
     if usable_only:
         typed = without_unusable_cells(typed)
-    matched = typed.join(registered_stations(registry), "stem").drop("stem")
+    matched = look_up(typed, registered_stations(registry), ["stem"], spread_by="observation_time").drop("stem")
     return matched.selectExpr("*", "string(NULL) AS extra_id", "double(NULL) AS extra")
 
 

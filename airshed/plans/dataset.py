@@ -7,22 +7,35 @@ from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from airshed.lakehouse import Lakehouse
 from airshed.operators import readings, wide
 from airshed.operators.totals import archive_totals, as_totals
 from airshed.schemas import ARCHIVE_POLLUTANTS, LEVEL_COLUMNS, Pollutant
 from airshed.session import configure
 from airshed.sources.tables import read_table
 from airshed.storage.files import write_files
+from airshed.storage.folders import Folder
 from airshed.storage.scratch import scratch_folder
 
+_FROM_BRONZE = {
+    "live_envelopes": Lakehouse.documents,
+    "archive_rows": Lakehouse.archive_rows,
+    "station_registry": Lakehouse.registry,
+}
+
 
 class Dataset:
-    """A folder of telemetry tables, and the ``store`` folder where a job keeps what it makes of them."""
+    """A job's input folder, and the ``store`` folder where it keeps what it makes of that.
+
+    The input is a folder of telemetry tables, or the root of a ``Lakehouse``, whose bronze layer then stands
+    in for the three ingested tables.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, store: str | None = None) -> None:
         self.spark = configure(spark)
         self.folder = folder
         self._store = store
+        self._lakehouse = Lakehouse(spark, folder) if Folder(spark, folder).exists("bronze") else None
 
     def path(self, name: str) -> str:
         """Where the job keeps the table or folder of that name."""
@@ -35,6 +48,8 @@ class Dataset:
 
     def table(self, name: str, streaming: bool = False) -> DataFrame:
         """One of the input tables, whole or as a stream."""
+        if self._lakehouse and name in _FROM_BRONZE:
+            return _FROM_BRONZE[name](self._lakehouse, streaming)
         return read_table(self.spark, self.folder, name, streaming)
 
     def documents(self, streaming: bool = False) -> DataFrame:
@@ -63,9 +78,9 @@ class Dataset:
         """The archive readings, with pollutants named by their headers or as in the live feed."""
         return readings.archive_readings(self.archive_rows(), self.registry(), short_labels)
 
-    def all_readings(self, columns: Sequence[str] = LEVEL_COLUMNS, origin: bool = False) -> DataFrame:
+    def all_readings(self, columns: Sequence[str] = LEVEL_COLUMNS) -> DataFrame:
         """Live and archive readings together, each side with its own pollutant names."""
-        return readings.unify(self.live_readings(columns), self.archive_readings(), origin)
+        return readings.unify(self.live_readings(columns), self.archive_readings())
 
     def usable_readings(self, origin: bool = False) -> DataFrame:
         """The usable live and archive readings together, with the live feed's pollutant names."""

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airshed.operators.polls import landing_date, landing_files
-from airshed.operators.readings import archive_rows_of, live_records, stamped
+from airshed.operators.readings import archive_rows_of, live_records, registry_entries_of, stamped
 from airshed.operators.summaries import critical_alerts
 from airshed.plans.dataset import Dataset
-from airshed.schemas import ARCHIVE_POLLUTANTS, POSITION, REGISTRY_HEADERS, STATION
+from airshed.schemas import ARCHIVE_POLLUTANTS, POSITION, STATION
 from airshed.sources.documents import parse_documents, select_fields
 from airshed.sources.files import landed_documents
 from airshed.storage.files import write_files
@@ -50,7 +50,7 @@ def registry_bronze_ingest(spark: SparkSession, data_dir: str, store: str | None
     """Stream the registry's CSV files into bronze, and list every entry, repeats included."""
     data = Dataset(spark, data_dir, store)
     bronze = ingest_registry(spark, data.unpack("archive_files"), data.path("registry_lines"))
-    return bronze.read().select(*REGISTRY_HEADERS).withColumn("start_year", F.col("start_year").try_cast("int"))
+    return registry_entries_of(bronze.read()).drop("listed_at")
 
 
 def landing_batch_flatten(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airshed.functions.levels import observation_date
 from airshed.operators import geography, maps, neighbours, station_names
 from airshed.operators.geography import SIGHTING_COLUMNS
-from airshed.operators.readings import usable
+from airshed.operators.readings import unify, usable
 from airshed.plans.dataset import Dataset
 from airshed.schemas import LOCATED_COLUMNS, POSITION, STATION
 from airshed.storage.tables import refresh_table
@@ -22,8 +22,10 @@ def geography_dimension(spark: SparkSession, data_dir: str, store: str | None =
 def coordinate_backfill(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Refresh a fact table in which readings without coordinates have those their station reports live."""
     data = Dataset(spark, data_dir, store)
-    readings = data.all_readings(LOCATED_COLUMNS, origin=True)
-    facts = geography.backfill_coordinates(readings, geography_dimension(spark, data_dir, store))
+    known = geography_dimension(spark, data_dir, store)
+    live = geography.backfill_coordinates(data.live_readings(LOCATED_COLUMNS), known)
+    archive = geography.located_archive_readings(data.archive_rows(), data.registry(), known)
+    facts = unify(live, archive, origin=True).select(*LOCATED_COLUMNS, "origin", "backfilled")
     return refresh_table(facts, data.path("backfilled_readings"))
 
 

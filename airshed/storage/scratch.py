@@ -33,9 +33,8 @@ def _shared_root(spark: SparkSession) -> str:
 def materialise(frame: DataFrame) -> DataFrame:
     """Compute a frame once into a scratch table and return that table.
 
-    Besides cutting the lineage, this tells Spark the frame's real size. In a later join it is broadcast
-    only if it is below ``spark.sql.autoBroadcastJoinThreshold``. Otherwise it is shuffled straight from
-    a scan, which is the shape of plan in which adaptive execution can split a hot key.
+    Besides cutting the lineage, this tells Spark the frame's real size, on which a later join can base its
+    choice between a broadcast and a shuffle.
     """
     spark = frame.sparkSession
     path = f"{scratch_folder(spark)}/rows"

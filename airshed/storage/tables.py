@@ -89,11 +89,12 @@ class VersionedTable:
         return set(frame.agg(F.collect_set(value)).first()[0])
 
     def superseded(self) -> list[str]:
-        """Version folders that no longer hold any row of the table."""
+        """The folders of failed writes, and of versions that no longer hold any row of the table."""
         latest = self._latest()
         in_use = {folder.partition("/")[0] for folder in latest.folders}
         older = [name for name in self._folder.names("version=*") if name < _version_name(latest.number)]
-        return [f"{self.path}/{name}" for name in older if name not in in_use]
+        failed = [name for name in self._folder.names("_staging-*") if int(name.split("-")[1]) <= latest.number]
+        return [f"{self.path}/{name}" for name in older + failed if name not in in_use]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """A snapshot of the table, or of some partitions, that later writes do not disturb."""
@@ -127,13 +128,14 @@ class VersionedTable:
     def _write(self, frame: DataFrame, latest: _Version, kept: list[str], batch: Batch | None) -> None:
         if batch and latest.has_applied(batch):
             return
-        staging, name = f"_staging-{uuid.uuid4().hex}", _version_name(latest.number + 1)
+        number = latest.number + 1
+        staging, name = f"_staging-{number}-{uuid.uuid4().hex}", _version_name(number)
         frame.write.parquet(f"{self.path}/{staging}", partitionBy=self.partition_by)
         added = [name]
         if self.partition_by:
             added = [f"{name}/{child}" for child in self._folder.names(f"{staging}/{self.partition_by}=*")]
         progress = {**latest.progress, batch.source: batch.number} if batch else latest.progress
-        version = _Version(latest.number + 1, frame.schema.jsonValue(), kept + added, progress)
+        version = _Version(number, frame.schema.jsonValue(), kept + added, progress)
         self._folder.write_text(f"{staging}/{_NOTE}", json.dumps(asdict(version)))
         self._folder.rename(staging, name)
 

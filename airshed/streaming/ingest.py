@@ -69,7 +69,8 @@ def ingest_registry(spark: SparkSession, archive_folder: str, path: str) -> Vers
     if Folder(spark, folder).exists():
         return _ingest_csv(table, folder, "", REGISTRY_HEADERS, "source_file")
     if not table.exists():
-        table.replace(empty_frame(spark, text_schema([*REGISTRY_HEADERS, "source_file", "raw_text"])))
+        no_lines = empty_frame(spark, text_schema([*REGISTRY_HEADERS, "source_file", "raw_text"]))
+        table.replace(stamped(no_lines, "bronze_ingested_at"))
     return table
 
 
@@ -77,14 +78,14 @@ def _ingest_csv(
     table: VersionedTable, folder: str, suffix: str, expected: Iterable[str], file_column: str
 ) -> VersionedTable:
     """Stream a folder's CSV lines into a table that has a text column for every header seen so far."""
-    bookkeeping = [file_column, "raw_text"]
+    bookkeeping = [file_column, "raw_text", "bronze_ingested_at"]
 
     def store(lines: DataFrame, batch: Batch) -> None:
         # A micro-batch has fixed splits, so both passes over it, and any retry, give a line the same id.
         lines = lines.withColumn("line_id", F.monotonically_increasing_id())
         with cached(_headers(lines)) as headers:
             columns = _column_names([*bookkeeping, *expected, *table.schema().names], headers)[len(bookkeeping) :]
-            table.append(_rows_by_header(lines, headers, columns, file_column), batch)
+            table.append(stamped(_rows_by_header(lines, headers, columns, file_column), "bronze_ingested_at"), batch)
 
     update_from_stream(text_lines(table.spark, folder, suffix, streaming=True), table, store)
     return table

@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from airshed.operators.groups import join_groups
+from airshed.operators.joins import join_groups
 from airshed.sources.files import file_reader
 from airshed.storage.scratch import cached
 from airshed.storage.tables import Batch, VersionedTable, empty_frame

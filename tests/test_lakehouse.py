@@ -119,6 +119,15 @@ def test_dashboards_are_served_from_stored_totals(spark, root, tmp_path):
     assert (date(2015, 1, 1), "PM2.5 (ug/m3)", 75.0, 2) in tuples_of(trend)
 
 
+def test_jobs_run_on_a_lakehouse_as_on_a_folder_of_tables(spark, root):
+    backfilled = JOBS["coordinate_backfill"](spark, root).where("backfilled")
+    assert tuples_of(backfilled, "station", "latitude", "longitude") == [("A1", 28.5, 77.25)] * 6
+    alerts = JOBS["stream_alerts_once"](spark, root)
+    assert tuples_of(alerts, "station", "pollutant_avg") == [("A1", 120.0), ("A2", 80.004)]
+    entries = JOBS["registry_upsert"](spark, root).where("listed_at IS NOT NULL")
+    assert tuples_of(entries, "file_name", "station_location") == [("N001", "A1"), ("S001", "B9")]
+
+
 def test_silver_and_gold_can_be_rebuilt_from_bronze_alone(spark, root, tmp_path):
     rebuilt = Lakehouse(spark, str(tmp_path), bronze_root=root)
     assert rebuilt.refine() == {"records": 10, "valid_station": 1, "valid_pollutant": 1, "valid_coordinates": 1}

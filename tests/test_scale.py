@@ -9,7 +9,7 @@ from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from airshed.operators import readings, sensors, summaries
 from airshed.operators.groups import exact_median
@@ -54,6 +54,35 @@ def test_a_hot_file_is_split_when_the_stations_are_too_many_to_broadcast(spark,
     assert sum(rows_per_task) >= 60_000 and max(rows_per_task) < 6_000
 
 
+@pytest.fixture(scope="session")
+def no_broadcasts(spark) -> SparkSession:
+    """A session in which every table counts as too large to broadcast, as it would on a vast network."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+@pytest.mark.concurrent
+@pytest.mark.parametrize(
+    "name",
+    [
+        "backfilled_heatmap",
+        "coordinate_backfill",
+        "hotspot_regions",
+        "ingest_lag_report",
+        "late_registration_replay",
+        "nearest_stations",
+        "spike_outliers",
+        "station_identity_resolution",
+        "station_peer_bias",
+        "stratified_reading_sample",
+        "stream_baseline_anomalies",
+    ],
+)
+def test_salted_joins_give_the_same_rows(no_broadcasts, awkward_dir, name):
+    assert_matches_statement(JOBS[name](no_broadcasts, awkward_dir), name, awkward_dir)
+
+
 def test_cleaning_and_alerting_need_no_shuffle(spark, network_dir, capsys):
     alerts = summaries.critical_alerts(readings.live_readings(Dataset(spark, network_dir).table("live_envelopes")))
     assert "Exchange" not in plan_of(alerts, capsys)

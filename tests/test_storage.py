@@ -39,6 +39,8 @@ def test_a_refresh_disturbs_no_reader_and_a_failed_one_changes_nothing(spark, tm
         table.replace(spark.range(8).where(F.assert_true(F.col("id") < 7).isNull()))
     assert (tuples_of(snapshot), tuples_of(table.read())) == ([(0,), (1,)], [(5,)])
     assert [Path(folder).name for folder in table.superseded()] == ["version=000000001"]
+    table.replace(spark.range(1))
+    assert [Path(folder).name[:10] for folder in table.superseded()] == ["version=00", "version=00", "_staging-3"]
 
 
 def test_replacing_partitions_can_empty_one_and_leaves_the_others(spark, tmp_path):

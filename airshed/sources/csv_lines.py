@@ -49,7 +49,7 @@ def data_lines(files: DataFrame) -> DataFrame:
     starts = F.sequence(F.lit(2), F.greatest(F.size("lines"), F.lit(2)), F.lit(_LINES_PER_BLOCK))
     blocks = F.transform(starts, lambda start: F.slice("lines", start, _LINES_PER_BLOCK))
     return (
-        files.withColumn("lines", F.split("file_text", r"\r\n|\r|\n"))
+        files.withColumn("lines", F.split(F.replace("file_text", F.lit("\r"), F.lit("\n")), "\n"))
         .select("*", F.posexplode_outer(blocks).alias("block_number", "block"))
         .drop("file_text", "lines")
         .repartition("file_path", "block_number")

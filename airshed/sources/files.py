@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -11,6 +12,8 @@ from pyspark.sql.streaming import DataStreamReader
 from airshed.functions.text import is_at_depth
 from airshed.storage.folders import Folder
 
+log = logging.getLogger(__name__)
+
 # A backlog is worked off in micro-batches of at most this many files.
 FILES_PER_BATCH = 10_000
 
@@ -35,26 +38,38 @@ def file_reader(spark: SparkSession, streaming: bool) -> DataFrameReader | DataS
 
 def landed_documents(spark: SparkSession, root: str, streaming: bool = False) -> DataFrame:
     """``file_path`` and whole ``file_text`` of every document in a landing folder."""
-    files = file_reader(spark, streaming).text(root, wholetext=True, pathGlobFilter="*.json")
-    return files.select(_relative_path(spark, root), F.col("value").alias("file_text")).where(is_landed_document())
+    files = _text_files(spark, root, ".json", streaming, whole=True)
+    absolute = unescaped(F.regexp_replace("_metadata.file_path", r"\A[^/]*:(//[^/]*)?", ""))
+    relative = F.substr(absolute, F.lit(len(_absolute_path(spark, root)) + 2))
+    return files.select(relative.alias("file_path"), F.col("value").alias("file_text")).where(is_landed_document())
 
 
 def text_lines(spark: SparkSession, folder: str, suffix: str = "", streaming: bool = False) -> DataFrame:
     """Every ``line`` of the files directly in a folder. Large files are split over many tasks.
 
-    ``in_first_split`` marks the lines of the split that starts the file, where its header is.
+    ``in_first_split`` marks the lines of the split that starts the file, where its header is. The file's
+    ``escaped_name`` is left as Spark gives it, since decoding it costs more than reading a line.
     """
-    lines = file_reader(spark, streaming).text(folder, pathGlobFilter=f"*{suffix}")
-    return lines.select(
-        _relative_path(spark, folder),
+    address = F.replace("_metadata.file_path", F.lit("//"))
+    depth = F.octet_length(address) - F.octet_length(F.replace(address, F.lit("/")))
+    lines = _text_files(spark, folder, suffix, streaming, whole=False)
+    return lines.where(depth == _absolute_path(spark, folder).count("/") + 1).select(
+        F.col("_metadata.file_name").alias("escaped_name"),
         (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
         F.col("value").alias("line"),
-    ).where(is_at_depth("file_path", 0))
+    )
+
+
+def unescaped(path: Column) -> Column:
+    """A file's path or name without URL escapes. Unlike in a query string, a plus sign stands for itself."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
+def _text_files(spark: SparkSession, folder: str, suffix: str, streaming: bool, whole: bool) -> DataFrame:
+    if Folder(spark, folder).uri.startswith("file:") and spark._jvm.System.getProperty("sun.jnu.encoding") != "UTF-8":
+        log.warning("without a UTF-8 locale, Java does not see the files with non-ASCII paths in %s", folder)
+    return file_reader(spark, streaming).text(folder, wholetext=whole, pathGlobFilter=f"*{suffix}")
 
 
-def _relative_path(spark: SparkSession, root: str) -> Column:
-    root_path = unquote(urlsplit(Folder(spark, root).uri).path).rstrip("/")
-    escaped = F.regexp_replace("_metadata.file_path", r"\A[^/]*:(//[^/]*)?", "")
-    # In a path, unlike in a query string, a plus sign stands for itself.
-    path = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-    return F.substr(path, F.lit(len(root_path) + 2)).alias("file_path")
+def _absolute_path(spark: SparkSession, folder: str) -> str:
+    return unquote(urlsplit(Folder(spark, folder).uri).path).rstrip("/")

@@ -16,7 +16,7 @@ from airshed.operators.readings import stamped
 from airshed.schemas import ARCHIVE_HEADERS, REGISTRY_FOLDER, REGISTRY_HEADERS, text_schema
 from airshed.sources.csv_lines import cell_at, is_blank, split_cells
 from airshed.sources.documents import parse_documents
-from airshed.sources.files import landed_documents, text_lines
+from airshed.sources.files import landed_documents, text_lines, unescaped
 from airshed.storage.files import write_files
 from airshed.storage.folders import Folder
 from airshed.storage.scratch import cached
@@ -94,9 +94,10 @@ def _ingest_csv(
 def _headers(lines: DataFrame) -> DataFrame:
     return (
         lines.where("in_first_split")
-        .groupBy("file_path")
+        .groupBy("escaped_name")
         .agg(F.min("line_id").alias("header_id"), F.min_by("line", "line_id").alias("line"))
-        .select("file_path", "header_id", split_cells(F.col("line")).alias("header"))
+        .withColumns({"name": unescaped(F.col("escaped_name")), "header": split_cells(F.col("line"))})
+        .drop("line")
     )
 
 
@@ -117,12 +118,12 @@ def _rows_by_header(lines: DataFrame, headers: DataFrame, columns: list[str], fi
     layouts = headers.withColumn("positions", positions).withColumn("first_homeless", first_homeless).drop("header")
     # One short row per file, and a micro-batch holds at most FILES_PER_BATCH files.
     return (
-        lines.join(F.broadcast(layouts), "file_path")
+        lines.join(F.broadcast(layouts), "escaped_name")
         .where((F.col("line_id") != F.col("header_id")) & ~is_blank("line"))
         .withColumn("cells", split_cells(F.col("line")))
         .select(
             *(cell_at(F.col("positions")[index]).alias(name) for index, name in enumerate(columns)),
-            F.col("file_path").alias(file_column),
+            F.col("name").alias(file_column),
             F.expr("if(size(cells) >= first_homeless, line, NULL) AS raw_text"),
         )
     )

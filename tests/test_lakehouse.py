@@ -135,7 +135,8 @@ def test_silver_and_gold_can_be_rebuilt_from_bronze_alone(spark, root, tmp_path)
 
 
 def test_a_rerun_writes_nothing_and_an_interrupted_update_is_completed(spark, tmp_path, failing_write, capsys):
-    folders, root = write_raw_files(tmp_path), f"{tmp_path}/root"
+    raw, root = tmp_path / "raw files é+", f"{tmp_path}/root"
+    folders = write_raw_files(raw)
     lakehouse = Lakehouse(spark, root)
     for _ in range(2):
         lakehouse.run(*folders, schema_prefix="growing")
@@ -147,7 +148,7 @@ def test_a_rerun_writes_nothing_and_an_interrupted_update_is_completed(spark, tm
         "archive/W001.csv": REORDERED_FILE,
         "archive/station_info/more.csv": REGISTRY_HEADER + "W001,West,Cedar,C1\nZ999,West,Cedar,C2\n",
     }
-    write_texts(tmp_path, new_files)
+    write_texts(raw, new_files)
     with failing_write("daily_station_heatmap"):
         lakehouse.run(*folders, schema_prefix="growing")
     Lakehouse(spark, root).run(*folders, schema_prefix="growing")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -34,7 +36,8 @@ def read_archive_csv(spark: SparkSession, path: str) -> DataFrame:
     for pollutant in ARCHIVE_POLLUTANTS:
         schema.add(pollutant.header, DoubleType())
     # Unless some other text stands for null, Spark reads a quoted empty name as null too.
-    rows = spark.read.options(**_CSV_DIALECT).csv(path, schema, multiLine=True, enforceSchema=False, nullValue="\uffff")
+    reader = spark.read.options(**_CSV_DIALECT, nullValue=uuid.uuid4().hex)
+    rows = reader.csv(path, schema, multiLine=True, enforceSchema=False)
     return rows.withColumnsRenamed({header: column for column, header in ARCHIVE_HEADERS.items()})
 
 

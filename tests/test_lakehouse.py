@@ -165,7 +165,8 @@ def bronze_rows(data_dir: str) -> dict[str, list[dict]]:
     bronze = {"live_envelopes": [], "archive_rows": [], "station_registry": []}
     for file in table_rows(data_dir, "landing_files"):
         if file["file_path"].count("/") == 3 and file["file_path"].endswith(".json") and file["file_text"].strip():
-            found = (json_object(file["file_text"]) or {}).get("records") or []
+            found = (json_object(file["file_text"]) or {}).get("records")
+            found = [each for each in found if isinstance(each, dict)] if isinstance(found, list) else []
             records = [{key: str(each[key]) for key in RECORD_FIELDS if each.get(key) is not None} for each in found]
             bronze["live_envelopes"].append({"source_file": file["file_path"], "records": records})
     for file in table_rows(data_dir, "archive_files"):
@@ -191,22 +192,22 @@ def control_totals(data_dir: str) -> list[tuple]:
     return totals
 
 
-def test_a_whole_build_agrees_with_plain_parsers_and_sql(spark, network_dir, tmp_path):
-    expected = control_totals(write_dataset(tmp_path, **bronze_rows(network_dir)))
-    assert_same_rows(tuples_of(layers.all_layers_build(spark, network_dir)), expected)
+def test_a_whole_build_agrees_with_plain_parsers_and_sql(spark, data_dir, tmp_path):
+    expected = control_totals(write_dataset(tmp_path, **bronze_rows(data_dir)))
+    assert_same_rows(tuples_of(layers.all_layers_build(spark, data_dir)), expected)
 
 
-def test_an_update_adds_the_raw_files_to_the_ingested_tables(spark, network_dir, tmp_path):
-    new = bronze_rows(network_dir)
-    old = {name: table_rows(network_dir, name) for name in new}
+def test_an_update_adds_the_raw_files_to_the_ingested_tables(spark, data_dir, tmp_path):
+    new = bronze_rows(data_dir)
+    old = {name: table_rows(data_dir, name) for name in new}
     # Lines that found no entry in the first run are not matched again, so they get a name that has none.
     stems = {entry["file_name"] for entry in old["station_registry"]}
     for row in old["archive_rows"]:
         if row["file_name"].replace(".csv", "") not in stems:
             row["file_name"] = "never registered"
     after = control_totals(write_dataset(tmp_path, **{name: old[name] + new[name] for name in new}))
-    expected = [(first[0], first[2], second[2]) for first, second in zip(control_totals(network_dir), after)]
-    assert_same_rows(tuples_of(layers.all_layers_incremental_update(spark, network_dir)), expected)
+    expected = [(first[0], first[2], second[2]) for first, second in zip(control_totals(data_dir), after)]
+    assert_same_rows(tuples_of(layers.all_layers_incremental_update(spark, data_dir)), expected)
 
 
 def test_the_command_line_lists_and_runs_jobs(spark, awkward_dir, tmp_path, capsys):

@@ -21,12 +21,14 @@ def edit_distance(first: str, second: str) -> int:
     return costs[-1]
 
 
-def assert_names_match_like_brute_force(spark, data_dir: str) -> None:
+def closest_names(data_dir: str, candidates: str = "live_readings") -> list[tuple]:
+    """Each registry station with its best match and their distance, found by trying every name in its city."""
+
     def plain(name: str) -> str:
         return name.split(" - ")[0].translate(str.maketrans(ascii_uppercase, ascii_lowercase, " ,"))
 
     live, expected = defaultdict(list), []
-    for row in query_rows(data_dir, "SELECT DISTINCT state, city, station FROM live_readings"):
+    for row in query_rows(data_dir, f"SELECT DISTINCT state, city, station FROM {candidates}"):
         live[row["state"], row["city"]].append(row["station"])
     for row in query_rows(data_dir, "SELECT DISTINCT state, city, station_location FROM station_registry"):
         state, city, name = row.values()
@@ -34,11 +36,11 @@ def assert_names_match_like_brute_force(spark, data_dir: str) -> None:
             ranked = [(edit_distance(plain(name), plain(other)), other != name, other) for other in live[state, city]]
             distance, _, best = min((each for each in ranked if each[0] <= 2), default=(None, None, None))
             expected.append((state, city, name, best, distance))
-    assert_same_rows(rows_of(places.station_name_matching(spark, data_dir)), expected)
+    return expected
 
 
 def test_registry_names_get_the_closest_live_name(spark, data_dir):
-    assert_names_match_like_brute_force(spark, data_dir)
+    assert_same_rows(rows_of(places.station_name_matching(spark, data_dir)), closest_names(data_dir))
 
 
 def test_no_match_is_missed_whatever_the_length_of_a_name_or_the_place_of_its_edits(spark, tmp_path):
@@ -54,7 +56,7 @@ def test_no_match_is_missed_whatever_the_length_of_a_name_or_the_place_of_its_ed
     registry = [{"state": "North", "city": "Alder", "station_location": misspelt(name)} for name in names * 8]
     documents = [{"records": [record(station=name) for name in names]}]
     data_dir = write_dataset(tmp_path, station_registry=registry, live_envelopes=documents)
-    assert_names_match_like_brute_force(spark, data_dir)
+    assert_same_rows(rows_of(places.station_name_matching(spark, data_dir)), closest_names(data_dir))
 
 
 def test_registry_stations_are_placed_under_their_own_spelling(spark, tmp_path):
@@ -67,6 +69,16 @@ def test_registry_stations_are_placed_under_their_own_spelling(spark, tmp_path):
     assert placed == [("MILL ROAD", 28.5, 0), ("Quai", 13.0, 1)]
 
 
+def test_registry_stations_take_the_position_of_their_closest_placed_name(spark, data_dir):
+    known = {tuple(row.values())[:3]: row for row in query_rows(data_dir, "SELECT * FROM known_positions")}
+    expected = [
+        (state, city, name, known[state, city, live]["latitude"], known[state, city, live]["longitude"], live, distance)
+        for state, city, name, live, distance in closest_names(data_dir, "known_positions")
+        if live is not None
+    ]
+    assert_same_rows(rows_of(places.registry_geography(spark, data_dir)), expected)
+
+
 def test_nearest_stations_are_exact_in_crowds_and_in_empty_country(spark):
     def distance(first: tuple[float, float], second: tuple[float, float]) -> float:
         north, east = (math.sin(math.radians(b - a) / 2) for a, b in zip(first, second))

@@ -14,7 +14,16 @@ from airshed.storage.files import write_files
 from airshed.storage.scratch import materialise
 from airshed.storage.tables import Batch, VersionedTable
 from airshed.streaming.ingest import ingest_archive, ingest_documents
-from tests.support import assert_same_rows, json_object, rows_of, table_rows, tuples_of, write_texts
+from tests.support import (
+    assert_same_rows,
+    json_object,
+    record,
+    rows_of,
+    table_rows,
+    tuples_of,
+    write_dataset,
+    write_texts,
+)
 
 
 def landed_files(data_dir: str) -> list[dict]:
@@ -110,6 +119,14 @@ def test_a_busy_day_is_packed_into_several_files(spark, set_conf, tmp_path):
     assert folder["packed_records"] == 500 and 2 < folder["output_files"] <= 8
 
 
+def test_exported_names_read_back_unchanged(spark, tmp_path):
+    names = ["", " padded ", '"', 'a "b", c', "back\\", "#1", "NULL", "公园", "two\nlines", "cr\r\nlf", "cr\r", "\uffff"]
+    records = [record(state=name, city=None, station=name) for name in names]
+    data_dir = write_dataset(tmp_path, live_envelopes=[{"records": records}])
+    exported = housekeeping.live_to_archive_export(spark, data_dir)
+    assert tuples_of(exported, "state", "city", "station") == sorted((name, None, name) for name in names)
+
+
 def test_inferred_fields_agree_with_a_walk_through_every_document(spark, data_dir):
     kinds, arrivals = defaultdict(set), defaultdict(dict)
 

@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 SALTS = 32
 
 
+def salt_of(column: str) -> Column:
+    """A row's part of its key. It is a hash and not a random draw, so a retried task deals rows out the same way."""
+    return F.pmod(F.xxhash64(column), F.lit(SALTS))
+
+
 def look_up(
     rows: DataFrame,
     table: DataFrame,
@@ -22,13 +27,12 @@ def look_up(
     """Join many rows to a stored table about their keys, by an inner join or any kind of left join.
 
     The table is broadcast if it is within ``spark.sql.autoBroadcastJoinThreshold``. Otherwise it is copied
-    once per salt, and each key's rows are dealt out over the copies by their ``spread_by`` column. That is
-    a hash and not a random draw, so a retried task sends every row the same way again.
+    once per salt, and each key's rows are dealt out over the copies by their ``spread_by`` column.
     """
     if _fits_in_broadcast(table):
         table = F.broadcast(table)
     else:
-        rows = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+        rows = rows.withColumn("salt", salt_of(spread_by))
         table = table.withColumn("salt", F.expr(f"explode(sequence(0L, {SALTS - 1}))"))
         keys = [*keys, "salt"]
     joined = join_groups(rows, table, keys, how) if nulls_match else rows.join(table, list(keys), how)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.levels import hours, observation_date
+from airshed.operators.joins import salt_of
 from airshed.operators.readings import live_readings, usable
 from airshed.operators.runs import hourly_spells, merge_spells
 from airshed.schemas import (
@@ -155,11 +156,17 @@ def particulate_pairs(readings: DataFrame, folder: str) -> DataFrame:
 
 
 def _pair(fine_from: DataFrame, coarse_from: DataFrame) -> DataFrame:
+    """Pair the levels of each station and time. One with very many revisions is shared by many tasks.
+
+    Fine levels are salted, and a coarse level is copied only to the salts that occur: nearly always one.
+    """
     moment = [*STATION, "observation_time"]
 
     def levels(readings: DataFrame, pollutant: Pollutant) -> DataFrame:
         level = F.col("pollutant_avg").alias(pollutant.column)
         return readings.where(F.col("pollutant_id") == pollutant.label).select(*moment, level)
 
-    pairs = levels(fine_from, FINE_PARTICLES).join(levels(coarse_from, COARSE_PARTICLES), moment)
+    fine = levels(fine_from, FINE_PARTICLES).withColumn("salt", salt_of("pm25"))
+    coarse = levels(coarse_from, COARSE_PARTICLES).join(fine.select(*moment, "salt").distinct(), moment)
+    pairs = fine.join(coarse, [*moment, "salt"]).drop("salt")
     return pairs.selectExpr("*", "try_divide(pm25, pm10) AS fine_ratio", "pm25 > pm10 AS implausible")

@@ -165,7 +165,7 @@ def series_baselines(readings: DataFrame, min_readings: int = 30) -> DataFrame:
 def baseline_anomalies(readings: DataFrame, baselines: DataFrame, limit: float = 3.0) -> DataFrame:
     """Readings more than ``limit`` standard deviations above the baseline of their series."""
     return (
-        look_up(readings.select(*LEVEL_COLUMNS), baselines, SERIES, spread_by="pollutant_avg")
+        look_up(readings.select(*LEVEL_COLUMNS), baselines, SERIES, spread_by=["observation_time", "pollutant_avg"])
         .withColumn("z_score", F.expr("try_divide(pollutant_avg - baseline_avg, baseline_stddev)"))
         .where(F.col("z_score") > limit)
     )

@@ -36,7 +36,11 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    ranked = [F.expr(f"struct(xxhash64({seed}, {end}) AS hash, {end} AS node)") for end in ("node", "other")]
+    # The first pass goes by the nodes' own order, which settles a star around its smallest node at once.
+    ranked = [
+        F.struct((F.xxhash64(F.lit(seed), end) if seed else F.lit(0)).alias("hash"), F.col(end).alias("node"))
+        for end in ("node", "other")
+    ]
     return (
         links.select(F.least(*ranked).alias("lowest"), F.explode(F.array("node", "other")).alias("end"))
         .groupBy(F.col("end").alias("node"))
@@ -45,9 +49,9 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
-    one_end = look_up(links, leaders.selectExpr("node", "component AS first"), ["node"], spread_by="other")
+    one_end = look_up(links, leaders.selectExpr("node", "component AS first"), ["node"], spread_by=["other"])
     return (
-        look_up(one_end, leaders.selectExpr("node AS other", "component AS second"), ["other"], spread_by="node")
+        look_up(one_end, leaders.selectExpr("node AS other", "component AS second"), ["other"], spread_by=["node"])
         .where("first != second")
         .selectExpr("least(first, second) AS node", "greatest(first, second) AS other")
         .distinct()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,11 +47,13 @@ def matched_positions(matches: DataFrame, geography: DataFrame) -> DataFrame:
     )
 
 
-def backfill_coordinates(rows: DataFrame, geography: DataFrame, spread_by: str = "observation_time") -> DataFrame:
+def backfill_coordinates(
+    rows: DataFrame, geography: DataFrame, spread_by: Sequence[str] = ("observation_time", "pollutant_avg")
+) -> DataFrame:
     """Give rows that lack both coordinates their station's position, and mark them ``backfilled``.
 
     Half a pair is left as it is, and no row is added or lost. Pass ``geography`` as a stored table, so
-    that its real size decides between a broadcast and a shuffle salted with the ``spread_by`` column.
+    that its real size decides between a broadcast and a shuffle salted with the ``spread_by`` columns.
     """
     known = geography.selectExpr(*STATION, "latitude AS known_latitude", "longitude AS known_longitude")
     return (
@@ -67,7 +71,7 @@ def located_archive_readings(rows: DataFrame, registry: DataFrame, geography: Da
     """
     entries = registry.withColumn("station", F.col("station_location"))
     unplaced = entries.withColumns({name: F.lit(None).cast("double") for name in POSITION})
-    placed = materialise(backfill_coordinates(unplaced, geography, spread_by="file_name"))
+    placed = materialise(backfill_coordinates(unplaced, geography, spread_by=["file_name"]))
     return archive_readings(rows, placed, carry=[*POSITION, "backfilled"])
 
 
@@ -83,7 +87,7 @@ def backfilled_heatmap(daily_totals: DataFrame, geography: DataFrame) -> DataFra
     )
     pin_day = (*POSITION, "pollutant_id", "date")
     return (
-        backfill_coordinates(station_days, geography, spread_by="date")
+        backfill_coordinates(station_days, geography, spread_by=["date"])
         .where(has_coordinates())
         .groupBy(*pin_day)
         .agg(*merged_sums(), *merged("finite_peak"), F.expr("sum(if(backfilled, value_count, 0)) AS backfilled_count"))

@@ -35,7 +35,7 @@ def fingerprint(*columns: str) -> Column:
 
 
 def split_outsized(
-    rows: DataFrame, keys: Sequence[str], spread_by: str, max_rows: int = MAX_ROWS_PER_TASK
+    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], max_rows: int = MAX_ROWS_PER_TASK
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups that one task can hold, and those of larger groups, or None if there are none."""
     outsized = materialise(rows.groupBy(*keys).count().where(F.col("count") > max_rows).drop("count"))
@@ -63,7 +63,7 @@ def exact_median(
     while crowded:
         banded = candidates.select(*keys, value, "copies", "below", "total", band.alias("band"))
         middle = materialise(_middle_bands(banded, keys, value))
-        candidates = look_up(banded.drop("total"), middle, [*keys, "below", "band"], spread_by=value, nulls_match=True)
+        candidates = look_up(banded.drop("total"), middle, [*keys, "below", "band"], spread_by=[value], nulls_match=True)
         candidates = candidates.withColumn("below", F.col("below_band"))
         crowded = not middle.where((F.col("rows") > max_rows) & F.expr("low < high")).isEmpty()
         band = F.floor(F.try_divide(level - F.col("low"), F.expr("high - low")) * _BANDS_PER_CUT)

@@ -1,42 +1,50 @@
-"""Joins that hold up when the smaller side grows with the network and one key has a third of all rows."""
+"""Joins that hold up when the smaller side grows with the data and one key has a third of all rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A shuffled key is cut into this many parts. Adaptive execution splits any part that is still too large.
-SALTS = 32
+from airshed.storage.scratch import materialise
 
+# A stream cannot be counted beforehand, so each of its keys is cut into this many parts.
+STREAM_SALTS = 32
+# No key is cut into parts smaller than this.
+MIN_ROWS_PER_SALT = 500
 
-def salt_of(column: str) -> Column:
+
+def salt_of(*columns: str, salts: Column | int = STREAM_SALTS) -> Column:
     """A row's part of its key. It is a hash and not a random draw, so a retried task deals rows out the same way."""
-    return F.pmod(F.xxhash64(column), F.lit(SALTS))
+    return F.pmod(F.xxhash64(*columns), F.lit(salts))
 
 
 def look_up(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
-    spread_by: str,
+    spread_by: Sequence[str],
     how: str = "inner",
     nulls_match: bool = False,
 ) -> DataFrame:
     """Join many rows to a stored table about their keys, by an inner join or any kind of left join.
 
-    The table is broadcast if it is within ``spark.sql.autoBroadcastJoinThreshold``. Otherwise it is copied
-    once per salt, and each key's rows are dealt out over the copies by their ``spread_by`` column.
+    The table is broadcast if it is within ``spark.sql.autoBroadcastJoinThreshold``. Otherwise the keys are
+    counted. Only a key with more rows than one task's share is salted: its table rows are copied once per
+    share, and its own rows are dealt out over the copies by their ``spread_by`` columns.
     """
     if _fits_in_broadcast(table):
-        table = F.broadcast(table)
+        return _join(rows, F.broadcast(table), keys, how, nulls_match)
+    if rows.isStreaming:
+        rows, table = (side.withColumn("salts", F.lit(STREAM_SALTS)) for side in (rows, table))
+    elif (hot := _hot_keys(rows, keys)) is not None:
+        rows, table = (join_groups(side, F.broadcast(hot), keys, "left").fillna({"salts": 1}) for side in (rows, table))
     else:
-        rows = rows.withColumn("salt", salt_of(spread_by))
-        table = table.withColumn("salt", F.expr(f"explode(sequence(0L, {SALTS - 1}))"))
-        keys = [*keys, "salt"]
-    joined = join_groups(rows, table, keys, how) if nulls_match else rows.join(table, list(keys), how)
-    return joined.drop("salt")
+        return _join(rows, table, keys, how, nulls_match)
+    rows = rows.withColumn("salt", salt_of(*spread_by, salts=F.col("salts"))).drop("salts")
+    table = table.withColumn("salt", F.expr("explode(sequence(0L, salts - 1))")).drop("salts")
+    return _join(rows, table, [*keys, "salt"], how, nulls_match).drop("salt")
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -46,6 +54,22 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: st
     return rows.join(groups.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
+def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
+    return join_groups(rows, table, keys, how) if nulls_match else rows.join(table, list(keys), how)
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys that exceed a task's share, if any, with their ``salts``. There are fewer of them than tasks."""
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("key_rows"))
+    total, most = counts.agg(F.sum("key_rows"), F.max("key_rows")).first()
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = max(MIN_ROWS_PER_SALT, (total or 0) / tasks)
+    if (most or 0) <= share:
+        return None
+    hot = counts.where(F.col("key_rows") > share)
+    return materialise(hot.select(*keys, F.ceil(F.col("key_rows") / share).alias("salts")))
+
+
 def _fits_in_broadcast(table: DataFrame) -> bool:
     """Judge by the size that Spark knows without running anything, which for a stored table is that of its files."""
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -117,6 +117,6 @@ def hotspot_regions(readings: DataFrame, cells_per_degree: int = 8, threshold: f
     regions = labelled.groupBy("component").agg(
         F.min(F.struct(*_CELL)).alias("first"), F.count("*").alias("region_cells")
     )
-    return look_up(labelled, materialise(regions), ["component"], spread_by="cell_col").selectExpr(
+    return look_up(labelled, materialise(regions), ["component"], spread_by=["cell_col"]).selectExpr(
         *_LAYER, *_CELL, "peak_level", "first.cell_row AS region_row", "first.cell_col AS region_col", "region_cells"
     )

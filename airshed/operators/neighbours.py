@@ -41,7 +41,7 @@ def nearest_stations(readings: DataFrame, count: int = 3, radius_km: float = 50.
     pairs = close_pairs(positions, count, radius_km)
     candidates = pairs.select(*POSITION, "distance_km", F.inline("names").alias(*_NEIGHBOUR))
     nearest = materialise(top_per_group(candidates, POSITION, ["distance_km", *_NEIGHBOUR], count))
-    found = look_up(stations, nearest, POSITION, spread_by="station")
+    found = look_up(stations, nearest, POSITION, spread_by=["station"])
     return found.select(*STATION, "ranking", *_NEIGHBOUR, "distance_km")
 
 

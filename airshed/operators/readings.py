@@ -130,7 +130,7 @@ def archive_readings(
     stations = registered_stations(registry, [name for name in carry if name not in rows.columns])
     ids = [*STATION, "observation_time", *carry]
     return (
-        look_up(typed, stations, ["stem"], spread_by="observation_time")
+        look_up(typed, stations, ["stem"], spread_by=["observation_time", *names])
         .withColumnsRenamed(names)
         .unpivot(ids, [quoted(name) for name in names.values()], "pollutant_id", "pollutant_avg")
         .where("pollutant_avg IS NOT NULL")
@@ -141,7 +141,7 @@ def archive_readings(
 def unregistered_rows(rows: DataFrame, registry: DataFrame) -> DataFrame:
     """The archive rows that ``archive_readings`` drops because no registry entry names their file."""
     keyed, stems = rows.withColumn("stem", file_stem("file_name")), registry.selectExpr("file_name AS stem")
-    return look_up(keyed, stems, ["stem"], spread_by="from_date", how="left_anti").drop("stem")
+    return look_up(keyed, stems, ["stem"], spread_by=list(ARCHIVE_HEADERS), how="left_anti").drop("stem")
 
 
 def stamped(rows: DataFrame, column: str = "silver_processed_at", now: datetime | None = None) -> DataFrame:

@@ -72,7 +72,7 @@ def _pick(readings: DataFrame, winners: DataFrame) -> DataFrame:
     in_line = Window.partitionBy(*_DAY).orderBy(*_POINT)
     dated = readings.select(*SERIES, *_POINT, observation_date())
     return (
-        look_up(dated, winners, _DAY, spread_by="observation_time", nulls_match=True)
+        look_up(dated, winners, _DAY, spread_by=["observation_time"], nulls_match=True)
         .groupBy(*winners.columns, *_POINT)
         .agg(F.count("*").alias("copies"))
         .withColumn("up_to", F.sum("copies").over(in_line))

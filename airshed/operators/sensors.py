@@ -67,7 +67,7 @@ def spike_outliers(
     one shuffle; an outsized one takes more passes, but is never gathered in one task.
     """
     levels = wide.withColumns({cell: finite(cell) for cell in CELLS})
-    ordinary, outsized = split_outsized(levels, WIDE_KEYS, "observation_time", max_rows_per_task)
+    ordinary, outsized = split_outsized(levels, WIDE_KEYS, levels.columns, max_rows_per_task)
     station = Window.partitionBy(*WIDE_KEYS)
     figures = dict(pollutant_avg="{0}", series_median="{0}_median", series_mad="{0}_mad")
     scaled = (
@@ -85,10 +85,10 @@ def spike_outliers(
 def _scaled_by_bands(readings: DataFrame) -> DataFrame:
     counted = materialise(readings.groupBy(*SERIES, "pollutant_avg").agg(F.count("*").alias("copies")))
     medians = materialise(exact_median(counted, SERIES, "pollutant_avg", "series_median"))
-    centred = look_up(counted, medians, SERIES, spread_by="pollutant_avg", nulls_match=True)
+    centred = look_up(counted, medians, SERIES, spread_by=["pollutant_avg"], nulls_match=True)
     deviations = centred.withColumn("deviation", F.abs(_deviation()))
     scales = materialise(exact_median(deviations, [*SERIES, "series_median"], "deviation", "series_mad"))
-    return look_up(readings, scales, SERIES, spread_by="observation_time", nulls_match=True)
+    return look_up(readings, scales, SERIES, spread_by=["observation_time"], nulls_match=True)
 
 
 def _deviation() -> Column:
@@ -115,7 +115,7 @@ def peer_bias(readings: DataFrame) -> DataFrame:
         .where("stations > 1")
     )
     return (
-        look_up(hourly, materialise(totals), city_hour, spread_by="station")
+        look_up(hourly, materialise(totals), city_hour, spread_by=["station"])
         .groupBy(*SERIES)
         .agg(
             F.count("*").alias("hours_compared"),

@@ -104,7 +104,7 @@ def resolve_identities(readings: DataFrame) -> DataFrame:
         .agg(F.min("node").alias("other"), F.max("node").alias("greatest"))
         .where("other != greatest")
     )
-    links = look_up(sightings, materialise(shared_sites), site, spread_by="station").where("node != other")
+    links = look_up(sightings, materialise(shared_sites), site, spread_by=["station"]).where("node != other")
 
     names = materialise(
         sightings.join(connected_components(links), "node", "left")
@@ -114,4 +114,4 @@ def resolve_identities(readings: DataFrame) -> DataFrame:
     identities = names.groupBy("component").agg(
         F.min("station").alias("canonical_station"), F.count("*").alias("name_count")
     )
-    return look_up(names, materialise(identities), ["component"], spread_by="station").drop("component")
+    return look_up(names, materialise(identities), ["component"], spread_by=["station"]).drop("component")

@@ -40,7 +40,7 @@ def archive_side_by_side(rows: DataFrame, registry: DataFrame, usable_only: bool
     typed = typed_archive_rows(rows)
     if usable_only:
         typed = without_unusable_cells(typed)
-    matched = look_up(typed, registered_stations(registry), ["stem"], spread_by="observation_time").drop("stem")
+    matched = look_up(typed, registered_stations(registry), ["stem"], spread_by=typed.columns).drop("stem")
     return matched.selectExpr("*", "string(NULL) AS extra_id", "double(NULL) AS extra")
 
 

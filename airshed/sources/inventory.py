@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.text import folder_of
-from airshed.storage.files import PARTIAL_SUFFIX
+from airshed.storage.files import PARTIAL_SUFFIX, task_address
 from airshed.storage.folders import Folder
 
 _ENTRY_SCHEMA = pa.schema([("file_path", pa.string()), ("bytes", pa.int64())])
@@ -24,7 +24,7 @@ def list_files(spark: SparkSession, root: str, spread_levels: int = 3) -> DataFr
     an underscore. Here the executors list: the first ``spread_levels`` levels of folders are shared out
     anew at each level, and whatever lies deeper is listed by the task that holds its ancestor.
     """
-    uri = Folder(spark, root).uri
+    uri = task_address(Folder(spark, root))
     schema = "file_path string, bytes long"
     entries = spark.range(1, numPartitions=1).selectExpr("'' AS file_path", "bigint(NULL) AS bytes")
     for _ in range(spread_levels):

@@ -17,6 +17,20 @@ from airshed.storage.folders import Folder
 # Ends the hidden name under which a file is written before it is complete.
 PARTIAL_SUFFIX = ".airshed-partial"
 
+# Hadoop's names for storage that PyArrow knows under another scheme.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3", "wasb": "abfs", "wasbs": "abfss"}
+
+
+def task_address(folder: Folder) -> str:
+    """The address under which tasks reach a folder through PyArrow. Raises at once if they could not."""
+    scheme, _, rest = folder.uri.partition(":")
+    address = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}"
+    try:
+        fs.FileSystem.from_uri(address)
+    except (pa.ArrowException, OSError) as error:
+        raise ValueError(f"PyArrow cannot reach {folder}: {error}") from error
+    return address
+
 
 def write_files(files: DataFrame, root: str) -> int:
     """Write each row's ``file_text`` as UTF-8 to its ``file_path`` below ``root``; return how many are new.
@@ -25,8 +39,9 @@ def write_files(files: DataFrame, root: str) -> int:
     only when it is complete and an existing file is left alone, which makes retries and reruns harmless.
     """
     folder = Folder(files.sparkSession, root)
+    write = partial(_write_batches, task_address(folder))
     folder.create()
-    counts = files.select("file_path", "file_text").mapInArrow(partial(_write_batches, folder.uri), "written long")
+    counts = files.select("file_path", "file_text").mapInArrow(write, "written long")
     return counts.agg(F.sum("written")).first()[0] or 0
 
 

@@ -30,7 +30,7 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def materialise(frame: DataFrame) -> DataFrame:
+def materialise(frame: DataFrame, **parquet_options: str) -> DataFrame:
     """Compute a frame once into a scratch table and return that table.
 
     Besides cutting the lineage, this tells Spark the frame's real size, on which a later join can base its
@@ -38,7 +38,7 @@ def materialise(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    frame.write.parquet(path)
+    frame.write.options(**parquet_options).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

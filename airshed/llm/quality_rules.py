@@ -6,6 +6,7 @@ Everything here is a column expression on one row, so it runs in the JVM and shu
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,6 @@ from airshed.llm.corpus import text_of
 WINDOW_WORDS = 5
 RULES = ("navigation", "boilerplate", "punctuation")
 
-_SPACE = r"\x20\x09-\x0D"
 _SYMBOLS = "#*$%&|<>"
 _LOUD_MARKS = "!?#*$%&|<>~^"
 _MENU_SEPARATORS = "|›•·→"
@@ -78,7 +78,7 @@ def _judged(documents: DataFrame, carried: Column, limits: Limits) -> DataFrame:
     """Work on single words uses whole-array functions, which Spark compiles; it only interprets lambdas."""
     text, words, lines = F.col("text"), F.col("words"), F.col("lines")
     split = documents.select(carried.alias("carried"), text_of()).withColumns(
-        {"words": F.regexp_extract_all(text, F.lit(f"[^{_SPACE}]+"), 0), "lines": _judged_lines(text, limits)}
+        {"words": F.regexp_extract_all(text, F.lit(r"\S+"), 0), "lines": _judged_lines(text, limits)}
     )
     measured = (
         split.withColumn("windows", _windows(words))
@@ -113,14 +113,14 @@ def _judged_lines(text: Column, limits: Limits) -> Column:
     label = rf"(?i)^\W*+(?:{'|'.join(NAVIGATION_LABELS)})\W*+$"
 
     def measure(line: Column) -> Column:
-        signs = _only(_MENU_SEPARATORS + _LOUD_MARKS, line)
-        return F.struct(line.alias("text"), F.length(line).cast("long").alias("chars"), signs.alias("signs"))
+        # Java matches a character class that reaches beyond Latin-1 ten times more slowly than these replacements.
+        without_separators = reduce(F.replace, map(F.lit, _MENU_SEPARATORS), line)
+        lengths = {"chars": line, "plain_chars": without_separators, "marks": _only(_LOUD_MARKS, line)}
+        return F.struct(line.alias("text"), *(F.length(own).cast("long").alias(name) for name, own in lengths.items()))
 
     def judge_line(measures: Column) -> Column:
-        line, chars = measures["text"], measures["chars"]
-        separators, marks = (
-            F.length(_only(kind, measures["signs"])).cast("long") for kind in (_MENU_SEPARATORS, _LOUD_MARKS)
-        )
+        line, chars, marks = measures["text"], measures["chars"], measures["marks"]
+        separators = chars - measures["plain_chars"]
         menu = (separators >= 2) & (chars <= limits.max_menu_entry_chars * (separators + 1))
         notice = (chars <= limits.max_notice_chars) & line.rlike(f"(?i){'|'.join(BOILERPLATE_PHRASES)}")
         loud = (marks >= limits.min_loud_marks) & (100 * marks > limits.max_loud_percent * chars)
@@ -135,7 +135,7 @@ def _judged_lines(text: Column, limits: Limits) -> Column:
 
 
 def _windows(words: Column) -> Column:
-    """Every window as text, or null if there are fewer than two. Words hold no space, so only equal windows look alike."""
+    """Every window as text, or null for fewer than two. Words hold no space, so only equal windows look alike."""
     count = F.size(words) - WINDOW_WORDS + 1
     shifted = (F.slice(words, first + 1, count) for first in range(WINDOW_WORDS))
     return F.when(count > 1, F.arrays_zip(*shifted).cast("array<string>"))
@@ -164,7 +164,7 @@ def _with_next(items: Column) -> Column:
 
 
 def _has_word(line: Column) -> Column:
-    return line.rlike(f"[^{_SPACE}]")
+    return line.rlike(r"\S")
 
 
 def _only(characters: str, text: Column) -> Column:

@@ -2,9 +2,9 @@
 
 Published means are rounded or compared with a threshold, so the last bit matters: a floating-point sum
 depends on the order of rows and can land on either side of 80 or of a half cent. Decimal sums would
-settle that, but cost about a microsecond per value. Here a level is split into whole units and
-billionths instead. Both parts are whole numbers, which doubles add exactly and in any order up to 2**53,
-and beyond that lose digits rather than overflow. The two sums can be stored and added up again later.
+settle that, but cost about a microsecond per value. Here a level is split into whole units, billionths
+and a remainder in billionths of those. The parts are whole numbers, which doubles add exactly and in any
+order up to 2**53, and beyond that lose digits rather than overflow. The sums can be stored and added up again.
 """
 
 from __future__ import annotations
@@ -15,19 +15,31 @@ from pyspark.sql import functions as F
 from airshed.functions.text import quoted
 
 _IS_FINITE = "abs({level}) < double('Infinity')"
-_AS_DECIMALS = "try_cast({level} AS decimal(25,9)) - try_cast(rint({level}) AS decimal(16,0))"
 
 # SQL for a level if it is finite, else null.
 FINITE_LEVEL = f"if({_IS_FINITE}, {{level}}, NULL)"
 
-# The parts of an exact sum, each as SQL for one level's share in it. From a million on, a double is too
-# coarse to give up its billionths by subtraction, so those rare levels do take the decimal route.
+# The column by which tables of readings are partitioned.
+MONTH = "month_start"
+
+# From a million on, a double is too coarse to give up its billionths by subtraction. Only those rare levels, and
+# the ones with more than nine decimals, take the route through their decimal form.
+_LARGE_FRACTION = "coalesce(try_cast({level} AS decimal(28,12)) - try_cast(rint({level}) AS decimal(16,0)), 0)"
+_SMALL_FRACTION = "cast(cast({level} AS decimal(34,27)) - int(rint({level})) AS decimal(27,27))"
+_BILLIONTHS = "rint(1e9 * ({level} - rint({level})))"
+_LARGE_BILLIONTHS = f"round({_LARGE_FRACTION} * 1000000000)"
+
+# The parts of an exact sum, each as SQL for one level's share in it.
 SUM_PARTS = {
     "sum_units": f"rint({FINITE_LEVEL})",
-    "sum_billionths": (
-        "rint(1e9 * CASE WHEN abs({level}) < 1e6 THEN {level} - rint({level}) "
-        f"WHEN {_IS_FINITE} THEN coalesce({_AS_DECIMALS}, 0) END)"
-    ),
+    "sum_billionths": f"""CASE
+        WHEN abs({{level}}) < 1e6 THEN {_BILLIONTHS}
+        WHEN {_IS_FINITE} THEN {_LARGE_BILLIONTHS} END""",
+    "sum_remainder": f"""CASE
+        WHEN abs({{level}}) >= 1e6 THEN ({_LARGE_FRACTION} * 1000000000 - {_LARGE_BILLIONTHS}) * 1000000000
+        WHEN (1e9 * rint({{level}}) + {_BILLIONTHS}) / 1e9 != {{level}}
+        THEN cast({_SMALL_FRACTION} * 1000000000 - int({_BILLIONTHS}) AS decimal(19,18)) * 1000000000
+        ELSE 0D END""",
     "value_count": f"if({_IS_FINITE}, 1L, 0L)",
 }
 
@@ -59,12 +71,15 @@ def merged_sums() -> list[Column]:
 
 def exact_mean() -> Column:
     """The double nearest to the decimal mean held in a row's ``SUM_PARTS``; null without values."""
-    total = "try_cast(sum_units AS decimal(17,0)) * 1000000000 + try_cast(sum_billionths AS decimal(26,0))"
-    exact = f"try_divide({total}, value_count) * 0.000000001"
+    total = "try_cast(sum_units AS decimal(17,0)) * 1000000000 + try_cast(sum_billionths AS decimal(20,0))"
+    rest = "try_cast(sum_remainder AS decimal(29,9)) * 0.000000001"
+    billionths = f"try_divide({total} + {rest}, value_count)"
+    # A product of wide decimals gives up its last places, so a mean that is small enough is narrowed first.
+    exact = f"double(try_cast({billionths} AS decimal(28,9)) * 0.000000001), double({billionths} * 0.000000001)"
     return F.expr(
-        f"""CASE WHEN abs(sum_units) < 4e6 AND value_count < 4e6
+        f"""CASE WHEN sum_remainder = 0 AND abs(sum_units) < 4e6 AND value_count < 4e6
             THEN try_divide(sum_units * 1e9 + sum_billionths, value_count * 1e9)
-            ELSE coalesce(double({exact}), try_divide(sum_units, value_count)) END"""
+            ELSE coalesce({exact}, try_divide(sum_units, value_count)) END"""
     )
 
 
@@ -85,7 +100,7 @@ def observation_hour() -> Column:
 
 def observation_month() -> Column:
     """The first day of a reading's month, named ``month_start``."""
-    return F.trunc("observation_time", "month").alias("month_start")
+    return F.trunc("observation_time", "month").alias(MONTH)
 
 
 def observation_year() -> Column:

@@ -103,3 +103,17 @@ def test_a_stem_loses_every_lower_case_extension(spark):
 
 def test_only_ascii_letters_change_case(spark):
     assert evaluate(spark, ascii_upper(F.col("text")), ["pm2.5", "ñoß"]) == ["PM2.5", "ñOß"]
+
+
+def test_means_of_levels_with_any_number_of_decimals_are_the_nearest_double(spark):
+    chance = random.Random(0)
+    groups = [[1.0049999999], [80.0000000004], [1.00500000001, 1.00499999999], [1234567.0000000002, -1234567.0]]
+    for _ in range(300):
+        groups.append([round(chance.uniform(1, 10 ** chance.randint(1, 7)), chance.randint(0, 16)) for _ in range(4)])
+    rows = spark.createDataFrame(
+        [(n, x) for n, levels in enumerate(groups) for x in levels], "n int, pollutant_avg double"
+    )
+    means = rows.groupBy("n").agg(*exact_sum()).orderBy("n").select(exact_mean()).collect()
+    assert [mean for (mean,) in means] == [
+        float(sum(map(Decimal, map(repr, levels))) / len(levels)) for levels in groups
+    ]

@@ -33,9 +33,16 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("--output", help="write the whole result to this new Parquet folder instead of printing it")
     result.add_argument("--rows", type=int, default=20, help="how many rows to print (default: %(default)s)")
 
-    update = commands.add_parser("update", parents=[result], help="take in new files and update all tables")
-    update.add_argument("root", help="storage root of the bronze, silver and gold tables")
-    update.add_argument("--landing", required=True, help="folder of the feed's JSON documents")
+    feed = argparse.ArgumentParser(add_help=False)
+    feed.add_argument("root", help="storage root of the bronze, silver and gold tables")
+    feed.add_argument("--landing", required=True, help="folder of the feed's JSON documents")
+    feed.add_argument("--within", default="", help="search only this part of it, such as year=2024/month=03")
+
+    follow = commands.add_parser("follow", parents=[feed], help="raise alerts for new documents")
+    follow.add_argument("--every", type=float, metavar="SECONDS", help="keep running; by default stop when caught up")
+    follow.set_defaults(command=_follow)
+
+    update = commands.add_parser("update", parents=[feed, result], help="take in new files and update all tables")
     update.add_argument("--archive", required=True, help="folder of the stations' CSV files and their registry")
     update.add_argument("--schema-prefix", default="airshed", help="start of the catalog schemas' names")
     update.set_defaults(command=_update)
@@ -62,11 +69,15 @@ def _parser() -> argparse.ArgumentParser:
 
 def _update(options: argparse.Namespace) -> None:
     lakehouse = Lakehouse(build_session(options.master), options.root)
-    lakehouse.run(options.landing, options.archive, options.schema_prefix)
-    lakehouse.refresh_dashboards()
+    lakehouse.update(options.landing, options.archive, options.schema_prefix, options.within)
     _deliver(lakehouse.contents(), options)
 
 
+def _follow(options: argparse.Namespace) -> None:
+    lakehouse = Lakehouse(build_session(options.master), options.root)
+    lakehouse.follow(options.landing, options.every, options.within).awaitTermination()
+
+
 def _dashboard(options: argparse.Namespace) -> None:
     _deliver(Lakehouse(build_session(options.master), options.root).dashboard(options.name), options)
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from airshed.functions.text import quoted
 
 _END_MARK = "airshed: end of document"
+# An escaped character that JSON also allows as itself: no control character, quote, backslash or lone surrogate.
+_NEEDLESS_ESCAPE = r"\\u(?i:d[89ab]..\\ud[c-f]..|(?!00[01]|0022|005c|d[89a-f])....)"
 
 
 def parse_document(column: str) -> Column:
@@ -32,9 +34,15 @@ def record_count(document: Column) -> Column:
 
 
 def without_unicode_escapes(column: str) -> Column:
-    """A well-formed document with non-ASCII characters as themselves; rewritten only if it needs to be."""
+    """A well-formed document with non-ASCII characters as themselves. Everything else stays as it was written."""
     text = F.col(column)
-    return F.when(text.contains("\\u"), F.to_json(F.try_parse_json(text))).otherwise(text)
+
+    def unescape(part: Column) -> Column:
+        character = F.decode(F.unhex(F.replace(part, F.lit("\\u"))), "UTF-16BE")
+        return F.when(part.startswith("\\u") & (F.length(part) > 2), character).otherwise(part)
+
+    parts = F.regexp_extract_all(text, F.lit(rf"{_NEEDLESS_ESCAPE}|\\.|[^\\]+"), 0)
+    return F.when(text.contains("\\u"), F.array_join(F.transform(parts, unescape), "")).otherwise(text)
 
 
 def on_one_line(column: str) -> Column:

@@ -7,35 +7,41 @@
                                                        +-> state_ranking
     archive folder -> archive_lines --+                +-> unified_telemetry -> daily_station_heatmap
                    -> registry_lines -+-> archive_readings --^
+
+An ``update`` goes on from those to the station geography, the backfilled map, the dashboards and the rule counts.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable, Iterable
 from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from airshed.functions.levels import finite, observation_date, observation_month
-from airshed.operators import summaries
+from airshed.functions.levels import MONTH, finite, observation_date, observation_month
+from airshed.functions.text import quoted
+from airshed.operators import geography, summaries
 from airshed.operators.dashboards import DASHBOARDS, dashboard_totals
 from airshed.operators.readings import archive_rows_of, registry_entries_of, unify
 from airshed.operators.totals import as_totals
 from airshed.schemas import ARCHIVE_HEADERS, REGISTRY_HEADERS
 from airshed.session import configure, run_together
 from airshed.sources.documents import select_fields
-from airshed.storage.catalog import register_schema, register_table
+from airshed.storage.catalog import register_partitions, register_schema, register_table
 from airshed.storage.folders import Folder
+from airshed.storage.scratch import materialise, scratch_folder
 from airshed.storage.tables import Batch, VersionedTable
-from airshed.streaming.cleaning import clean_archive, clean_live
+from airshed.streaming.cleaning import clean_archive, clean_live, log_rule_counts
 from airshed.streaming.ingest import ingest_archive, ingest_documents, ingest_registry
-from airshed.streaming.sinks import AppendTable, appended_rows
+from airshed.streaming.sinks import AppendTable, appended_rows, update_from_stream
 
 
 class TableInfo(NamedTuple):
-    """A table's layer, its catalog comment, the column with its levels, and whether a stream appends to it."""
+    """A table's layer, its catalog comment, the column with its levels, and whether Spark's file sink writes it."""
 
     layer: str
     comment: str
@@ -56,6 +62,16 @@ TABLES = {
     "daily_station_heatmap": TableInfo("gold", "Daily mean and peak per station, position and pollutant", "daily_avg"),
 }
 
+# What an update derives beyond the ten tables.
+FURTHER_TABLES = {
+    "geography": TableInfo("gold", "Each station's latest complete coordinates"),
+    "backfilled_heatmap": TableInfo("gold", "Daily mean and peak per map pin, the archive included"),
+    "dashboard_totals": TableInfo("gold", "Totals per state, pollutant and month, behind the dashboards"),
+    "rule_counts": TableInfo("gold", "Live records that passed and failed each quality rule, by run"),
+}
+
+_BY_MONTH = ("unified_telemetry", "daily_station_heatmap", "backfilled_heatmap")
+
 
 class Lakehouse:
     """Builds and updates the ten tables. Every step can be stopped at any point and run again.
@@ -68,21 +84,42 @@ class Lakehouse:
         self.spark = configure(spark)
         roots = {"bronze": bronze_root or root, "silver": root, "gold": root}
         self.locations = {layer: str(Folder(spark, f"{folder}/{layer}")) for layer, folder in roots.items()}
-        self.tables = {
-            name: (AppendTable if info.streamed else VersionedTable)(spark, f"{self.locations[info.layer]}/{name}")
-            for name, info in TABLES.items()
-        }
-        self._dashboard_totals = VersionedTable(spark, f"{self.locations['gold']}/dashboard_totals")
+        self.tables = {name: self._open(name, info) for name, info in (TABLES | FURTHER_TABLES).items()}
 
-    def run(self, landing_folder: str, archive_folder: str, schema_prefix: str = "airshed") -> Counter[str]:
-        """Take in new files, update every table and publish them. Returns the quality rules' counts."""
-        self.ingest(landing_folder, archive_folder)
+    def run(
+        self, landing_folder: str, archive_folder: str, schema_prefix: str = "airshed", within: str = ""
+    ) -> Counter[str]:
+        """Take in new files, update the ten tables and publish them. Returns the quality rules' counts."""
+        self.ingest(landing_folder, archive_folder, within)
         rule_counts = self.refine()
         self.publish(schema_prefix)
         return rule_counts
 
-    def ingest(self, landing_folder: str, archive_folder: str) -> None:
-        """Append the files that have not been seen yet to bronze."""
+    def update(
+        self, landing_folder: str, archive_folder: str, schema_prefix: str = "airshed", within: str = ""
+    ) -> None:
+        """``run``, then bring the ``FURTHER_TABLES`` up to date and publish those too."""
+        self.run(landing_folder, archive_folder, schema_prefix, within)
+        self.refine_further()
+        self.publish(schema_prefix, FURTHER_TABLES)
+
+    def follow(self, landing_folder: str, every_seconds: float | None = None, within: str = "") -> StreamingQuery:
+        """Carry new documents through bronze and silver to alerts: once, or at an interval until it is stopped.
+
+        Each trigger opens the three streams anew from their checkpoints, so they see columns that bronze has gained.
+        """
+
+        def catch_up(*_: object) -> None:
+            ingest_documents(self.spark, landing_folder, self.tables["live_documents"].path, within=within)
+            self._clean_and_alert()
+
+        ticks = self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+        trigger = {"once": True} if every_seconds is None else {"processingTime": f"{every_seconds} seconds"}
+        writer = ticks.writeStream.foreachBatch(catch_up).trigger(**trigger)
+        return writer.start(checkpointLocation=scratch_folder(self.spark))
+
+    def ingest(self, landing_folder: str, archive_folder: str, within: str = "") -> None:
+        """Append the files that have not been seen yet to bronze. ``within`` names a part of the landing folder."""
 
         def registry_then_archive() -> None:
             ingest_registry(self.spark, archive_folder, self.tables["registry_lines"].path)
@@ -90,7 +127,7 @@ class Lakehouse:
 
         run_together(
             self.spark,
-            lambda: ingest_documents(self.spark, landing_folder, self.tables["live_documents"].path),
+            lambda: ingest_documents(self.spark, landing_folder, self.tables["live_documents"].path, within=within),
             registry_then_archive,
         )
 
@@ -111,58 +148,83 @@ class Lakehouse:
     def refine(self) -> Counter[str]:
         """Clean and alert on new bronze rows, then refresh the reports. Returns the quality rules' counts.
 
-        A report remembers the state of bronze that it reflects, and is rewritten only once bronze has moved on.
+        A report remembers the state that it reflects, and is rewritten only once that has moved on. Silver only
+        grows, so the fact table is kept equal to it by adding the new rows, and the heat map by recomputing the
+        months of those rows.
         """
         live, archive = self.tables["live_readings"], self.tables["archive_readings"]
-        live_state = Batch("bronze", self.tables["live_documents"].version())
-        whole_state = Batch("bronze", live_state.number + self.tables["archive_lines"].version())
+        facts, live_state = self.tables["unified_telemetry"], Batch("bronze", self.tables["live_documents"].version())
         rule_counts, _ = run_together(
             self.spark,
-            lambda: clean_live(self.documents(streaming=True), live),
+            self._clean_and_alert,
             lambda: clean_archive(self.archive_rows(streaming=True), self.registry(), archive),
         )
 
         def facts_then_heatmap() -> None:
-            self.tables["unified_telemetry"].replace(unify(live.read(), archive.read()), whole_state)
-            daily_totals = as_totals(self.read("unified_telemetry"), observation_date())
-            self.tables["daily_station_heatmap"].replace(summaries.daily_station_heatmap(daily_totals), whole_state)
+            readings = unify(live.read(streaming=True), archive.read(streaming=True))
+            update_from_stream(readings.select("*", observation_month()), facts, facts.append)
+            self._refresh_months("daily_station_heatmap", summaries.daily_station_heatmap)
 
         run_together(
             self.spark,
-            lambda: self.tables["critical_alerts_stream"].write(summaries.critical_alerts(live.read(streaming=True))),
             lambda: self.tables["daily_city_summary"].replace(summaries.daily_city_summary(live.read()), live_state),
             lambda: self.tables["state_ranking"].replace(summaries.state_ranking(live.read()), live_state),
             facts_then_heatmap,
         )
         return rule_counts
 
+    def refine_further(self) -> None:
+        """Bring the ``FURTHER_TABLES`` up to date with the last ``refine``."""
+        count_rules = partial(log_rule_counts, self.documents(streaming=True), self.tables["rule_counts"])
+        run_together(self.spark, self.refresh_maps, self.refresh_dashboards, count_rules)
+
+    def refresh_maps(self) -> None:
+        """Bring the geography and the backfilled heat map up to date. A new position redraws all months."""
+        stored, state = self.tables["geography"], self._facts_state()
+        if stored.has_applied(state):
+            return
+        positions = materialise(geography.latest_positions(self.read("live_readings")))
+        # A run that stopped between the two writes has drawn the map with other positions than the stored ones.
+        pins = self.tables["backfilled_heatmap"]
+        in_step = stored.exists() and stored.next_batch("facts") == pins.next_batch("facts")
+        unmoved = in_step and positions.drop("observed_at").subtract(stored.read().drop("observed_at")).isEmpty()
+        self._refresh_months("backfilled_heatmap", partial(geography.backfilled_heatmap, geography=positions), unmoved)
+        stored.replace(positions, state)
+
     def refresh_dashboards(self) -> None:
-        """Bring the small table of totals behind ``dashboard`` up to date with the fact table."""
-        facts = self.tables["unified_telemetry"]
-        totals = dashboard_totals(as_totals(facts.read(), observation_month()))
-        self._dashboard_totals.replace(totals, Batch("facts", facts.version()))
+        """Bring the small table of totals behind ``dashboard`` up to date, reading only the months that changed."""
+        table, facts = self.tables["dashboard_totals"], self.tables["unified_telemetry"]
+        months = self._months_to_catch_up(table)
+        totals = dashboard_totals(as_totals(facts.read(months)))
+        if months is not None:
+            totals = table.read().where(~facts.in_partitions(months)).unionByName(totals)
+        table.replace(totals, self._facts_state())
 
     def dashboard(self, name: str) -> DataFrame:
         """The figures of one of the ``DASHBOARDS``, without touching any reading."""
-        return DASHBOARDS[name](self._dashboard_totals.read())
+        return DASHBOARDS[name](self.read("dashboard_totals"))
 
     def superseded(self) -> list[str]:
         """The folders of old gold versions. They may be removed once no query is still reading them."""
-        tables = [*self.tables.values(), self._dashboard_totals]
+        tables = self.tables.values()
         return [folder for table in tables if isinstance(table, VersionedTable) for folder in table.superseded()]
 
-    def publish(self, schema_prefix: str = "airshed") -> None:
-        """Register the tables in the catalog, in one schema per layer such as ``airshed_gold``."""
+    def publish(self, schema_prefix: str = "airshed", names: Iterable[str] = TABLES) -> None:
+        """Register tables in the catalog, in one schema per layer such as ``airshed_gold``."""
         for layer, location in self.locations.items():
             register_schema(self.spark, f"{schema_prefix}_{layer}", location, f"Air-quality telemetry, {layer} layer")
-        for name, info in TABLES.items():
-            table = self.tables[name]
-            location = table.path if info.streamed or info.layer == "bronze" else table.latest_folder()
-            schema_name = f"{schema_prefix}_{info.layer}"
-            register_table(self.spark, schema_name, name, table.schema(), location, info.layer, info.comment)
+        for name in names:
+            table, info = self.tables[name], (TABLES | FURTHER_TABLES)[name]
+            whole_refresh = info.layer == "gold" and not (info.streamed or name in (*_BY_MONTH, "rule_counts"))
+            location = table.latest_folder() if whole_refresh else table.path
+            full_name = f"{quoted(f'{schema_prefix}_{info.layer}')}.{name}"
+            levels = ("version", MONTH) if name in _BY_MONTH else ()
+            register_table(self.spark, full_name, table.schema(), location, info.layer, info.comment, levels)
+            if levels:
+                register_partitions(self.spark, full_name, table.folders())
 
     def read(self, name: str) -> DataFrame:
-        """A snapshot of one of the ten tables."""
+        """A snapshot of one of the tables."""
         return self.tables[name].read()
 
     def documents(self, streaming: bool = False) -> DataFrame:
@@ -181,6 +243,33 @@ class Lakehouse:
         """A snapshot of each table's layer, row count and sum of finite levels, as control totals."""
         return reduce(DataFrame.unionByName, map(self._control_totals, TABLES))
 
+    def _open(self, name: str, info: TableInfo) -> AppendTable | VersionedTable:
+        path = f"{self.locations[info.layer]}/{name}"
+        if info.streamed:
+            return AppendTable(self.spark, path)
+        return VersionedTable(self.spark, path, MONTH if name in _BY_MONTH else None)
+
+    def _clean_and_alert(self) -> Counter[str]:
+        live = self.tables["live_readings"]
+        rule_counts = clean_live(self.documents(streaming=True), live)
+        lineage = ["source_file", F.current_timestamp().alias("alerted_at")]
+        self.tables["critical_alerts_stream"].write(summaries.critical_alerts(live.read(streaming=True), carry=lineage))
+        return rule_counts
+
+    def _facts_state(self) -> Batch:
+        return Batch("facts", self.tables["unified_telemetry"].version())
+
+    def _months_to_catch_up(self, table: VersionedTable) -> set[str] | None:
+        """The months that the fact table has gained rows in since a report was written; None if it never was."""
+        return self.tables["unified_telemetry"].partitions(table.next_batch("facts").number) if table.exists() else None
+
+    def _refresh_months(self, name: str, report: Callable[[DataFrame], DataFrame], only_new: bool = True) -> None:
+        table = self.tables[name]
+        months = self._months_to_catch_up(table) if only_new else None
+        days = report(as_totals(self.tables["unified_telemetry"].read(months), observation_date()))
+        by_month = days.withColumn(MONTH, F.trunc("date", "month")).hint("rebalance", MONTH)
+        table.replace(by_month, self._facts_state(), months)
+
     def _bronze(self, name: str, streaming: bool) -> DataFrame:
         return appended_rows(self.tables[name]) if streaming else self.read(name)
 

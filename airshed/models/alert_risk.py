@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from datetime import datetime, timedelta
 
@@ -15,14 +16,14 @@ from airshed.models.daily_cycle import clipped, fit_daily_cycle, typical_log
 from airshed.schemas import HAZARD_THRESHOLD, SERIES
 from airshed.storage.scratch import cached, materialise
 
+log = logging.getLogger(__name__)
+
 # Each feature is a log level less the log of the threshold, so one model serves all pollutants.
 _FEATURES = ("now", "last_hours", "typical_now", "typical_later")
 
 # Beyond this factor of e from the threshold, a level says nothing more about crossing it.
 _FEATURE_LIMIT = 2
 
-_MIN_TRAINING_EXAMPLES = 100
-
 
 def alert_risk(
     readings: DataFrame, train_before: datetime, lead_hours: int = 3, threshold: float = HAZARD_THRESHOLD
@@ -69,11 +70,13 @@ def _fit(training: DataFrame) -> Column:
     assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
     with cached(assembler.transform(training).selectExpr("features", "double(exceeded) AS label")) as labelled:
         total, exceeded = labelled.agg(F.count("*"), F.expr("count_if(label = 1)")).first()
-        if total < _MIN_TRAINING_EXAMPLES or exceeded in (0, total):
-            # Too little to learn from: a level at the threshold is an even bet, and distance makes it surer.
+        if exceeded in (0, total):
+            log.warning("%d of %d training examples exceeded, so the risk goes by the level alone", exceeded, total)
+            # A level at the threshold is an even bet, and distance makes it surer.
             log_odds = 4 * F.col("now")
         else:
-            model = GeneralizedLinearRegression(family="binomial", regParam=1e-4, tol=1e-2).fit(labelled)
+            # The penalty weighs as much as one example, which steadies a fit to few and vanishes with many.
+            model = GeneralizedLinearRegression(family="binomial", regParam=1 / total, tol=1e-2).fit(labelled)
             terms = [float(slope) * F.col(name) for slope, name in zip(model.coefficients, _FEATURES)]
             log_odds = sum(terms, model.intercept)
     return 1 / (1 + F.exp(-log_odds))

@@ -37,7 +37,7 @@ def impute_pm25(rows: DataFrame, penalty: float = 0.1, min_training_rows: int =
     models = materialise(_fit(logs.where(f"{_TARGET} IS NOT NULL"), penalty))
     fitted = " + ".join([f"mean_{_TARGET}", *(f"slope_{name} * ({name} - mean_{name})" for name in _PREDICTORS)])
     incomplete = logs.where(f"{_TARGET} IS NULL")
-    return look_up(incomplete, models, ["file_name"], spread_by="from_date", how="left").select(
+    return look_up(incomplete, models, ["file_name"], spread_by=["from_date"], how="left").select(
         "file_name",
         "from_date",
         F.coalesce("training_rows", F.lit(0)).alias("training_rows"),

@@ -1,17 +1,17 @@
 """Source apportionment: which kinds of sources make up each station's pollution.
 
 A source emits pollutants in fixed proportions, its profile, and an hour's levels are a non-negative mix of
-profiles. If sources vary independently, the covariance of the pollutants is the product of the profile
-matrix with itself. Spark computes that five-by-five covariance in one pass over all station hours, a
-non-negative factorisation of it gives the profiles, and each station's mean levels are then split between
-them by non-negative least squares.
+profiles. If sources vary independently, the correlation of the pollutants is the product of the profile matrix
+with itself. Spark computes each pair's correlation over all station hours that have both, a non-negative
+factorisation gives the profiles, and each station's mean levels are then split between them by non-negative
+least squares on whichever pollutants it measures.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import combinations, combinations_with_replacement
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
@@ -19,21 +19,28 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.schemas import ARCHIVE_POLLUTANTS, STATION
-from airshed.storage.scratch import materialise
+from airshed.operators.totals import mean_level
+from airshed.schemas import ARCHIVE_HEADERS, ARCHIVE_POLLUTANTS, STATION, Pollutant
 
-_COLUMNS = [pollutant.column for pollutant in ARCHIVE_POLLUTANTS]
+# Besides its five pollutants, the archive measures the usual marker of industry. Only the live feed has ammonia.
+ARCHIVE_MEASURES = (*ARCHIVE_POLLUTANTS, Pollutant("SO2", ARCHIVE_HEADERS["so2"], "so2"))
+_COLUMN_OF = {**{each.label: each.column for each in ARCHIVE_MEASURES}, "NH3": "nh3"}
+_COLUMNS = list(_COLUMN_OF.values())
 
 # The pollutants that mark each kind of source. They only start the fit and name its factors.
 SOURCE_MARKERS = {
     "traffic": ("no2", "co"),
     "dust and smoke": ("pm10", "pm25"),
     "photochemical": ("ozone",),
+    "industry": ("so2",),
+    "farming and waste": ("nh3",),
 }
+# What the sources leave over of a station's levels.
+UNEXPLAINED = "unexplained"
 
-# Levels are capped at this quantile, as a few sentinel values would otherwise be a source of their own.
-_CAP_QUANTILE = 0.995
 _FIT_STEPS = 500
+# Settles a mix that a station's few pollutants leave open, in favour of the sources that emit most of them.
+_RIDGE = 1e-3
 
 
 class SourceModel(NamedTuple):
@@ -43,22 +50,28 @@ class SourceModel(NamedTuple):
     profiles: np.ndarray
 
 
-def complete_hours(station_hours: DataFrame) -> DataFrame:
-    """The station hours that have all five pollutants, with extreme levels capped."""
-    hours = materialise(station_hours.where("extra_id IS NULL").select(*STATION, *_COLUMNS).dropna(subset=_COLUMNS))
-    caps = hours.approxQuantile(_COLUMNS, [_CAP_QUANTILE], 0.001)
-    return hours.withColumns({name: F.least(name, F.lit(cap[0])) for name, cap in zip(_COLUMNS, caps) if cap})
+def pollutant_hours(hourly_totals: DataFrame) -> DataFrame:
+    """A row per station and ``hour_start``, with the mean of each pollutant that was measured then."""
+    hours = hourly_totals.groupBy(*STATION, "hour_start").pivot("pollutant_id", list(_COLUMN_OF)).agg(mean_level())
+    return hours.withColumnsRenamed(_COLUMN_OF)
 
 
 def fit_sources(hours: DataFrame) -> SourceModel:
-    """Learn the source profiles by symmetric non-negative factorisation (Ding, He and Simon, 2005)."""
-    pairs = list(combinations_with_replacement(range(len(_COLUMNS)), 2))
-    moments = hours.agg(*(F.covar_pop(_COLUMNS[a], _COLUMNS[b]) for a, b in pairs)).first()
-    covariance = np.zeros((len(_COLUMNS), len(_COLUMNS)))
-    for (a, b), moment in zip(pairs, moments):
-        covariance[a, b] = covariance[b, a] = moment or 0.0
-    scale = np.sqrt(np.where(covariance.diagonal() > 0, covariance.diagonal(), 1.0))
-    correlation = np.maximum(covariance / np.outer(scale, scale), np.eye(len(_COLUMNS)))
+    """Learn the source profiles by symmetric non-negative factorisation (Ding, He and Simon, 2005).
+
+    Every hour takes part, but a few sentinel values must not become a source of their own. The scales are
+    therefore interquartile ranges, and the correlations are those of ``level / (level + typical level)``.
+    """
+    quartiles = np.array([found or [0.0] * 3 for found in hours.approxQuantile(_COLUMNS, [0.25, 0.5, 0.75], 0.001)])
+    scale = np.where(quartiles[:, 2] > quartiles[:, 0], quartiles[:, 2] - quartiles[:, 0], 1.0)
+    bounded = [F.col(name) / (F.col(name) + typical) for name, typical in zip(_COLUMNS, quartiles[:, 1] + scale)]
+    pairs = list(combinations(range(len(_COLUMNS)), 2))
+    # A correlation is the geometric mean of two slopes, which unlike ``corr`` cope with a constant level.
+    slopes = [F.regr_slope(bounded[a], bounded[b]) for pair in pairs for a, b in (pair, pair[::-1])]
+    moments = hours.agg(*slopes).first()
+    correlation = np.eye(len(_COLUMNS))
+    for (a, b), there, back in zip(pairs, moments[::2], moments[1::2]):
+        correlation[a, b] = correlation[b, a] = np.sqrt(max(there or 0, 0) * max(back or 0, 0))
 
     profiles = np.array([[1.0 if name in markers else 0.2 for name in _COLUMNS] for markers in SOURCE_MARKERS.values()])
     for _ in range(_FIT_STEPS):
@@ -69,8 +82,9 @@ def fit_sources(hours: DataFrame) -> SourceModel:
 def apportion(hours: DataFrame, model: SourceModel) -> DataFrame:
     """One row per station and ``source``: its ``share`` of the mix and the level of each pollutant due to it.
 
-    Shares weigh each pollutant by its spread, as units differ. ``misfit`` is the relative part of the
-    station's mean levels that no mix of the sources explains.
+    With the source ``unexplained``, a station's amounts add up to its true mean levels and its shares to 1. A
+    pollutant that it does not measure is null. Shares weigh each pollutant by its spread, as units differ.
+    ``misfit`` is the relative distance between the mean levels and the best mix of the sources.
     """
     means = [F.avg(name).alias(name) for name in _COLUMNS]
     stations = hours.groupBy(*STATION).agg(F.count("*").alias("hour_count"), *means)
@@ -81,28 +95,35 @@ def apportion(hours: DataFrame, model: SourceModel) -> DataFrame:
 
 def _split_stations(scale: np.ndarray, profiles: np.ndarray, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for stations in batches:
-        levels = stations[_COLUMNS].to_numpy() / scale
-        strengths = non_negative_mix(levels, profiles)
-        amounts = strengths * profiles.sum(axis=1)
-        shares = amounts / np.maximum(amounts.sum(axis=1, keepdims=True), 1e-300)
-        unexplained = np.linalg.norm(levels - strengths @ profiles, axis=1)
-        misfit = unexplained / np.maximum(np.linalg.norm(levels, axis=1), 1e-300)
-        for index, source in enumerate(SOURCE_MARKERS):
-            due = np.outer(strengths[:, index], profiles[index] * scale)
-            yield stations.assign(source=source, share=shares[:, index], misfit=misfit, **dict(zip(_COLUMNS, due.T)))
+        means = stations[_COLUMNS].to_numpy(float)
+        measured, levels = ~np.isnan(means), np.nan_to_num(means / scale)
+        levels /= np.maximum(levels.max(axis=1, keepdims=True), 1e-300)
+        strengths = np.zeros((len(levels), len(profiles)))
+        for pattern in np.unique(measured, axis=0):
+            alike = (measured == pattern).all(axis=1)
+            strengths[alike] = non_negative_mix(levels[alike], profiles * pattern)
+        fitted = strengths @ profiles * measured
+        misfit = np.linalg.norm(levels - fitted, axis=1) / np.maximum(np.linalg.norm(levels, axis=1), 1e-300)
+
+        # By source, station and pollutant, the part of the mean level that is due to the source.
+        parts = strengths.T[:, :, None] * profiles[:, None] * measured / np.maximum(np.maximum(fitted, levels), 1e-300)
+        shares = (parts * levels).sum(axis=2) / np.maximum(levels.sum(axis=1), 1e-300)
+        parts, shares = ([*values, np.maximum(1 - values.sum(axis=0), 0)] for values in (parts, shares))
+        for source, part, share in zip([*SOURCE_MARKERS, UNEXPLAINED], parts, shares):
+            yield stations.assign(source=source, share=share, misfit=misfit, **dict(zip(_COLUMNS, (part * means).T)))
 
 
 def non_negative_mix(levels: np.ndarray, profiles: np.ndarray) -> np.ndarray:
     """For each row of levels, the non-negative strengths of the profiles that fit it best.
 
-    The best mix is the ordinary least-squares fit on some subset of the few profiles, so all are tried.
+    The best mix is the unconstrained fit on some subset of the few profiles, so all are tried.
     """
     best, best_error = np.zeros((len(levels), len(profiles))), np.square(levels).sum(axis=1)
     for size in range(1, len(profiles) + 1):
         for subset in map(list, combinations(range(len(profiles)), size)):
-            strengths = np.zeros_like(best)
-            strengths[:, subset] = levels @ np.linalg.pinv(profiles[subset])
-            error = np.square(levels - strengths @ profiles).sum(axis=1)
+            own, strengths = profiles[subset], np.zeros_like(best)
+            strengths[:, subset] = levels @ own.T @ np.linalg.inv(own @ own.T + _RIDGE * np.eye(size))
+            error = np.square(levels - strengths @ profiles).sum(axis=1) + _RIDGE * np.square(strengths).sum(axis=1)
             better = (strengths >= 0).all(axis=1) & (error < best_error)
             best[better], best_error[better] = strengths[better], error[better]
     return best

@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.functions.levels import exact_mean, merged_sums, rounded
-from airshed.operators.totals import merged
-from airshed.schemas import COARSE_PARTICLES, FINE_PARTICLES, SERIES, STATION
+from airshed.functions.levels import hour_number
+from airshed.operators.wide import CELLS, WIDE_KEYS, cell_pollutant, per_cell
+from airshed.schemas import COARSE_PARTICLES, FINE_PARTICLES, STATION
 
 # The index at which each category ends.
 CATEGORIES = {"good": 50, "satisfactory": 100, "moderate": 200, "poor": 300, "very poor": 400, "severe": 500}
@@ -29,32 +29,36 @@ BREAKPOINTS = {
     "NH3": (200, 400, 800, 1200, 1800),
 }
 
-# These act quickly, so they are judged by the worst of the day's three eight-hour shifts.
-SHORT_TERM_POLLUTANTS = ("CO", "OZONE")
+# These act quickly, so they are judged by their worst mean over eight hours, of which six must be measured.
+SHORT_TERM_CELLS = ("co", "ozone")
+WINDOW_HOURS = 8
+MIN_WINDOW_HOURS = 6
 
 
-def shift_of_day() -> Column:
-    """Which third of the day a reading is from, named ``shift``."""
-    return F.expr("hour(observation_time) DIV 8 AS shift")
+def daily_index(station_hours: DataFrame, min_hours: int = 16, min_pollutants: int = 3) -> DataFrame:
+    """Each station's daily index, which is that of its worst pollutant, from wide rows of hourly values.
 
-
-def daily_index(shift_totals: DataFrame, min_hours: int = 16, min_pollutants: int = 3) -> DataFrame:
-    """Each station's daily index, which is that of its worst pollutant, from totals by ``date`` and ``shift``.
-
-    A pollutant counts if it was measured in ``min_hours`` hours of the day. A day with fewer than
-    ``min_pollutants`` of those, or with no particulates among them, would look too clean and gets no index.
+    A pollutant counts if it was measured in ``min_hours`` hours of the day. Its level is the mean of those hourly
+    values, or for a short-term pollutant the worst of the rolling windows that end with one of them, which may
+    begin the day before. A day with fewer than ``min_pollutants`` levels, or with no particulates among them,
+    would look too clean and gets no index.
     """
     pollutant = F.col("pollutant_id")
-    level = F.when(pollutant.isin(*SHORT_TERM_POLLUTANTS), F.col("worst_shift")).otherwise(exact_mean())
+    window = Window.partitionBy(*WIDE_KEYS).orderBy("hour").rangeBetween(1 - WINDOW_HOURS, 0)
+    rolling = {
+        f"{cell}_rolling": F.when(F.count(cell).over(window) >= MIN_WINDOW_HOURS, F.avg(cell).over(window))
+        for cell in SHORT_TERM_CELLS
+    }
+    levels = [(F.max(f"{cell}_rolling") if cell in SHORT_TERM_CELLS else F.avg(cell)).alias(cell) for cell in CELLS]
     pollutant_days = (
-        shift_totals.where(pollutant.isin(*BREAKPOINTS))
-        .groupBy(*SERIES, "date", "shift")
-        .agg(*merged_sums(), *merged("hour_bits"))
-        .repartition(*STATION, "date")
-        .groupBy(*SERIES, "date")
-        .agg(*merged_sums(), *merged("hour_bits"), F.max(exact_mean()).alias("worst_shift"))
-        .where(F.bit_count("hour_bits") >= min_hours)
-        .withColumns({"level": rounded(level), "edges": _category_edges()})
+        station_hours.withColumn("hour", hour_number("hour_start"))
+        .withColumns(rolling)
+        .groupBy(*WIDE_KEYS, F.to_date("hour_start").alias("date"))
+        .agg(*levels, *(F.count(cell).alias(f"{cell}_hours") for cell in CELLS))
+        .select(*WIDE_KEYS, "date", per_cell(level="{0}", hour_count="{0}_hours"))
+        .select("*", cell_pollutant())
+        .where(pollutant.isin(*BREAKPOINTS) & (F.col("hour_count") >= min_hours) & F.isnotnull("level"))
+        .withColumn("edges", _category_edges())
         .withColumn("sub_index", _sub_index())
     )
     category = F.coalesce(*(F.when(F.col("index_value") <= top, name) for name, top in CATEGORIES.items()))
@@ -83,4 +87,4 @@ def _sub_index() -> Column:
         f"{top - bottom} * least(greatest((level - edges[{band}]) / (edges[{band + 1}] - edges[{band}]), 0), 1)"
         for band, (bottom, top) in enumerate(pairwise([0, *CATEGORIES.values()]))
     ]
-    return F.round(F.expr(" + ".join(rises)), 6)
+    return F.round(F.expr(" + ".join(rises)), 9)

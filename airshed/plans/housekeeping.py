@@ -13,7 +13,7 @@ from airshed.plans.dataset import Dataset
 from airshed.sources.files import is_landed_document, is_station_file
 from airshed.sources.inventory import folder_inventory, list_files, storage_profile
 from airshed.storage.exports import compact_documents, read_archive_csv, write_archive_csv
-from airshed.storage.tables import refresh_table
+from airshed.storage.snapshots import refresh_table
 
 
 def latest_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

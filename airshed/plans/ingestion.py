@@ -9,17 +9,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from airshed.lakehouse import Lakehouse
 from airshed.operators.polls import landing_date, landing_files
 from airshed.operators.readings import archive_rows_of, live_records, registry_entries_of, stamped
 from airshed.operators.summaries import critical_alerts
 from airshed.plans.dataset import Dataset
-from airshed.schemas import ARCHIVE_POLLUTANTS, POSITION, STATION
-from airshed.sources.documents import parse_documents, select_fields
+from airshed.schemas import ARCHIVE_POLLUTANTS, POSITION, REGISTRY_FOLDER, STATION
+from airshed.sources.documents import parse_documents, select_fields, with_shapes
 from airshed.sources.files import landed_documents
+from airshed.sources.unlisted import read_whole, unlisted_documents
 from airshed.storage.files import write_files
+from airshed.storage.scratch import materialise
 from airshed.streaming.cleaning import clean_live
 from airshed.streaming.ingest import ingest_archive, ingest_documents, ingest_registry, land_polls
-from airshed.streaming.sinks import AppendTable, appended_rows
+from airshed.streaming.sinks import AppendTable, appended_rows, await_fresh_trigger
+
+_ARRIVAL_DAYS = (datetime(2024, 3, 4, tzinfo=UTC), datetime(2024, 3, 5, tzinfo=UTC))
 
 
 def land_poll_responses(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -49,14 +54,19 @@ def archive_bronze_ingest(spark: SparkSession, data_dir: str, store: str | None
 def registry_bronze_ingest(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Stream the registry's CSV files into bronze, and list every entry, repeats included."""
     data = Dataset(spark, data_dir, store)
-    bronze = ingest_registry(spark, data.unpack("archive_files"), data.path("registry_lines"))
+    archive = data.unpack("archive_files", only=F.col("file_path").startswith(f"{REGISTRY_FOLDER}/"))
+    bronze = ingest_registry(spark, archive, data.path("registry_lines"))
     return registry_entries_of(bronze.read()).drop("listed_at")
 
 
 def landing_batch_flatten(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Read the whole landing folder at once and list every record, typed but before any quality rule."""
     data = Dataset(spark, data_dir, store)
-    documents = select_fields(parse_documents(landed_documents(spark, data.unpack("landing_files"))))
+    landing = data.unpack("landing_files")
+    files = landed_documents(spark, landing)
+    if not (other_paths := unlisted_documents(spark, landing)).isEmpty():
+        files = files.union(read_whole(materialise(other_paths), landing))
+    documents = select_fields(parse_documents(with_shapes(files)))
     values = ["pollutant_min", "pollutant_max", "pollutant_avg"]
     columns = ["country", *STATION, *POSITION, "last_update", "pollutant_id", *values, "ingested_at", "source_file"]
     return live_records(stamped(documents, "ingested_at"), columns)
@@ -66,7 +76,7 @@ def bronze_schema_evolution(
     spark: SparkSession,
     data_dir: str,
     store: str | None = None,
-    restarts: Sequence[datetime] = (datetime(2024, 3, 4, tzinfo=UTC), datetime(2024, 3, 5, tzinfo=UTC)),
+    restarts: Sequence[datetime] = _ARRIVAL_DAYS,
 ) -> DataFrame:
     """Replay the landing area in several runs, and show for each file the fields that the feed gained.
 
@@ -104,6 +114,24 @@ def polls_to_alerts_resumable(
     return alerts.read()
 
 
+def continuous_file_alerts(
+    spark: SparkSession, data_dir: str, store: str | None = None, waves: Sequence[datetime] = _ARRIVAL_DAYS
+) -> DataFrame:
+    """Keep the live path running while the files land in waves, and list the alerts that it raised."""
+    data = Dataset(spark, data_dir, store)
+    lakehouse = Lakehouse(spark, data.path("lakehouse"))
+    first, *later = _periods("modified_at", waves)
+    running = lakehouse.follow(data.unpack("landing_files", first), every_seconds=0)
+    try:
+        await_fresh_trigger(running)
+        for arrived in later:
+            data.unpack("landing_files", arrived)
+            await_fresh_trigger(running)
+    finally:
+        running.stop()
+    return lakehouse.read("critical_alerts_stream")
+
+
 def _periods(time: str, boundaries: Sequence[datetime]) -> list[Column]:
     """Conditions for the time before the first boundary, between each two, and from the last one on."""
     starts = [F.lit(True), *(F.col(time) >= boundary for boundary in boundaries)]

@@ -6,7 +6,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.functions.levels import observation_date, observation_year
+from airshed.functions.levels import MONTH, observation_date, observation_year
 from airshed.lakehouse import Lakehouse
 from airshed.operators import summaries
 from airshed.operators.readings import LIVE_COLUMNS, harmonise, stamped
@@ -14,7 +14,7 @@ from airshed.plans.dataset import Dataset
 from airshed.schemas import CITY, LOCATED_COLUMNS
 from airshed.session import run_together
 from airshed.storage.scratch import materialise
-from airshed.storage.tables import refresh_table
+from airshed.storage.snapshots import refresh_facts, refresh_table
 from airshed.streaming.aggregates import apply_daily_loads
 from airshed.streaming.cleaning import clean_archive, clean_live
 from airshed.streaming.sinks import AppendTable, append_stream
@@ -68,7 +68,7 @@ def state_ranking(spark: SparkSession, data_dir: str, store: str | None = None)
 def unified_telemetry(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Refresh the one fact table that stacks all live and archive readings."""
     data = Dataset(spark, data_dir, store)
-    return refresh_table(stamped(data.all_readings(LIVE_COLUMNS)), data.path("unified_telemetry"))
+    return refresh_facts(stamped(data.all_readings(LIVE_COLUMNS)), data.path("unified_telemetry"))
 
 
 def daily_station_heatmap(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -81,7 +81,7 @@ def daily_station_heatmap(spark: SparkSession, data_dir: str, store: str | None
 def harmonised_readings(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Refresh a fact table with one pollutant vocabulary and one row per observation."""
     data = Dataset(spark, data_dir, store)
-    return refresh_table(harmonise(data.usable_readings(origin=True)), data.path("harmonised_readings"))
+    return refresh_facts(harmonise(data.usable_readings(origin=True)), data.path("harmonised_readings"))
 
 
 def place_rollup(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -94,7 +94,7 @@ def all_layers_build(spark: SparkSession, data_dir: str, store: str | None = Non
     """Build and publish all ten tables from the raw files, and return their control totals."""
     data = Dataset(spark, data_dir, store)
     lakehouse = Lakehouse(spark, data.path("lakehouse"))
-    _run_on_raw_files(lakehouse, data)
+    lakehouse.run(*_raw_folders(data), _schema_prefix(data))
     return lakehouse.contents()
 
 
@@ -105,11 +105,26 @@ def all_layers_incremental_update(spark: SparkSession, data_dir: str, store: str
     lakehouse.import_bronze(data.documents(), data.archive_rows(), data.registry())
     lakehouse.refine()
     before = materialise(lakehouse.contents().selectExpr("table_name", "row_count AS rows_before"))
-    _run_on_raw_files(lakehouse, data)
+    lakehouse.run(*_raw_folders(data), _schema_prefix(data))
     return before.join(lakehouse.contents().selectExpr("table_name", "row_count AS rows_after"), "table_name")
 
 
-def _run_on_raw_files(lakehouse: Lakehouse, data: Dataset) -> None:
-    folders = run_together(data.spark, lambda: data.unpack("landing_files"), lambda: data.unpack("archive_files"))
-    # A catalog schema has one location, so each store gets schemas of its own.
-    lakehouse.run(*folders, schema_prefix=f"airshed_{hashlib.sha256(data.path('').encode()).hexdigest()[:8]}")
+def all_layers_map_publish(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Update the layers twice, with geography, map and rule counts each time, and return the published map."""
+    data = Dataset(spark, data_dir, store)
+    lakehouse = Lakehouse(spark, data.path("lakehouse"))
+    lakehouse.import_bronze(data.documents(), data.archive_rows(), data.registry())
+    lakehouse.refine()
+    lakehouse.refine_further()
+    lakehouse.publish(_schema_prefix(data), lakehouse.tables)
+    lakehouse.update(*_raw_folders(data), _schema_prefix(data))
+    return lakehouse.read("backfilled_heatmap").drop(MONTH)
+
+
+def _raw_folders(data: Dataset) -> list[str]:
+    return run_together(data.spark, lambda: data.unpack("landing_files"), lambda: data.unpack("archive_files"))
+
+
+def _schema_prefix(data: Dataset) -> str:
+    """A catalog schema has one location, so each store gets schemas of its own."""
+    return f"airshed_{hashlib.sha256(data.path('').encode()).hexdigest()[:8]}"

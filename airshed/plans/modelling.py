@@ -7,14 +7,15 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.functions.levels import hour_of_day, observation_month
+from airshed.functions.levels import hour_of_day, observation_hour, observation_month
 from airshed.models import alert_risk, forecast, imputation, network_trend, source_factors, station_clusters
 from airshed.operators.climatology import trend_lines
-from airshed.operators.readings import usable
-from airshed.operators.wide import station_hours
+from airshed.operators.readings import unify, usable
+from airshed.operators.totals import as_totals
 from airshed.plans.dataset import Dataset
 from airshed.schemas import FINE_PARTICLES
-from airshed.storage.tables import refresh_table
+from airshed.storage.scratch import materialise
+from airshed.storage.snapshots import refresh_table
 
 log = logging.getLogger(__name__)
 
@@ -60,6 +61,10 @@ def pm25_imputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pollution_source_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's pollutant mix split into learned traffic, dust and photochemical contributions."""
-    hours = source_factors.complete_hours(station_hours(Dataset(spark, data_dir).usable_side_by_side()))
+    """Each station's pollutant mix split into learned contributions, such as traffic, dust and industry."""
+    data = Dataset(spark, data_dir)
+    live = as_totals(usable(data.live_readings()), observation_hour())
+    measures = source_factors.ARCHIVE_MEASURES
+    archive = data.usable_archive_totals(observation_hour(), short_labels=True, pollutants=measures)
+    hours = materialise(source_factors.pollutant_hours(unify(live, archive)))
     return source_factors.apportion(hours, source_factors.fit_sources(hours))

@@ -10,7 +10,7 @@ from airshed.operators.geography import SIGHTING_COLUMNS
 from airshed.operators.readings import unify, usable
 from airshed.plans.dataset import Dataset
 from airshed.schemas import LOCATED_COLUMNS, POSITION, STATION
-from airshed.storage.tables import refresh_table
+from airshed.storage.snapshots import refresh_facts, refresh_table
 
 
 def geography_dimension(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -26,7 +26,7 @@ def coordinate_backfill(spark: SparkSession, data_dir: str, store: str | None =
     live = geography.backfill_coordinates(data.live_readings(LOCATED_COLUMNS), known)
     archive = geography.located_archive_readings(data.archive_rows(), data.registry(), known)
     facts = unify(live, archive, origin=True).select(*LOCATED_COLUMNS, "origin", "backfilled")
-    return refresh_table(facts, data.path("backfilled_readings"))
+    return refresh_facts(facts, data.path("backfilled_readings"))
 
 
 def backfilled_heatmap(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

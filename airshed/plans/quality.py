@@ -8,15 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.levels import observation_date
-from airshed.operators import audits, sensors
+from airshed.operators import audits, sensors, validation
 from airshed.operators.polls import poll_outcomes
-from airshed.operators.readings import ARCHIVE_COLUMNS, usable
+from airshed.operators.readings import ARCHIVE_COLUMNS, unify, usable
 from airshed.plans.dataset import Dataset
 from airshed.schemas import LEVEL_COLUMNS, OBSERVATION, SERIES
 from airshed.session import run_together
+from airshed.storage.scratch import materialise
+from airshed.storage.snapshots import refresh_facts, refresh_table
 from airshed.storage.tables import VersionedTable
 from airshed.streaming.cleaning import HoldingArea, clean_live, daily_rule_counts, quarantine
+from airshed.streaming.restatement import RestatedArchive
 from airshed.streaming.sinks import AppendTable
+from airshed.streaming.upserts import upsert_registry
 
 
 def quality_rule_report(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -52,6 +56,35 @@ def late_registration_replay(
     return holding.silver.read().where("recovered").select("file_name", *ARCHIVE_COLUMNS, "listed_at")
 
 
+def archive_restatement(
+    spark: SparkSession,
+    data_dir: str,
+    store: str | None = None,
+    first_run_at: datetime = datetime(2024, 2, 25, tzinfo=UTC),
+) -> DataFrame:
+    """Restate the archive as built at ``first_run_at`` by the current registry, and list the figures that change."""
+    data = Dataset(spark, data_dir, store)
+    archive = RestatedArchive(spark, data.path("restated_archive"))
+    if not archive.daily.exists():
+        archive.restate(data.archive_rows(), data.registry().where(F.col("listed_at") < first_run_at))
+    archive.restate(data.archive_rows(), upsert_registry(data.registry(streaming=True), data.path("current_registry")))
+    return archive.changes.read()
+
+
+def validated_daily_levels(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Publish the readings that pass all screens, quarantine the rest, and show the effect on daily levels."""
+    data = Dataset(spark, data_dir, store)
+    readings = unify(data.live_readings(), data.archive_readings(short_labels=True))
+    screened = materialise(validation.screen_readings(readings))
+    *_, daily = run_together(
+        spark,
+        lambda: refresh_facts(screened.where("screen IS NULL").drop("screen"), data.path("valid_readings")),
+        lambda: refresh_facts(screened.where("screen IS NOT NULL"), data.path("screened_out_readings")),
+        lambda: refresh_table(validation.daily_screening(screened), data.path("validated_daily_levels")),
+    )
+    return daily
+
+
 def poll_outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's feed requests by outcome, to show why data did not land."""
     return poll_outcomes(Dataset(spark, data_dir).table("api_polls"))

@@ -9,7 +9,7 @@ from airshed.operators import climatology, dashboards, estimates, health_index,
 from airshed.operators.readings import usable
 from airshed.plans.dataset import Dataset
 from airshed.schemas import LEVEL_COLUMNS
-from airshed.storage.tables import refresh_table
+from airshed.storage.snapshots import refresh_table
 
 
 def pollutant_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def state_monthly_levels(spark: SparkSession, data_dir: str, store: str | None =
 def air_quality_index(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Refresh each station's daily health index and category, with the pollutant that sets it."""
     data = Dataset(spark, data_dir, store)
-    index = health_index.daily_index(data.usable_totals(observation_date(), health_index.shift_of_day()))
+    index = health_index.daily_index(wide.station_hours(data.usable_side_by_side()))
     return refresh_table(index, data.path("air_quality_index"))
 
 

@@ -7,20 +7,22 @@ WITH bands AS (
         ('CO', [1, 2, 10, 17, 34]), ('OZONE', [50, 100, 168, 208, 748]), ('SO2', [40, 80, 380, 800, 1600]),
         ('NH3', [200, 400, 800, 1200, 1800])
     ) AS scale(pollutant_id, ends)
-), shifts AS (
-    SELECT state, city, station, date, pollutant_id, hour(observation_time) // 8 AS shift,
-        rounded_mean(pollutant_avg) AS level, count(DISTINCT hour_start) AS hour_count
+), hours AS (
+    SELECT state, city, station, date, pollutant_id, avg(pollutant_avg) AS hourly,
+        CASE WHEN count(*) OVER eight_hours >= 6 THEN avg(avg(pollutant_avg)) OVER eight_hours END AS rolling
     FROM usable_readings
-    GROUP BY state, city, station, date, pollutant_id, ROLLUP (shift)
+    GROUP BY state, city, station, date, pollutant_id, hour_start
+    WINDOW eight_hours AS (
+        PARTITION BY state, city, station, pollutant_id ORDER BY hour_start RANGE INTERVAL 7 HOURS PRECEDING)
 ), pollutant_days AS (
     SELECT state, city, station, date, pollutant_id,
-        max(level) FILTER ((shift IS NOT NULL) = (pollutant_id IN ('CO', 'OZONE'))) AS level
-    FROM shifts
-    GROUP BY ALL
-    HAVING max(hour_count) >= 16
+        round(if(pollutant_id IN ('CO', 'OZONE'), max(rolling), avg(hourly)), 11) AS level
+    FROM hours
+    GROUP BY state, city, station, date, pollutant_id
+    HAVING count(*) >= 16 AND level IS NOT NULL
 )
 SELECT state, city, station, date,
-    round(least(low_index + (high_index - low_index) * (level - low) / (high - low), 500), 6) AS index_value,
+    round(least(low_index + (high_index - low_index) * (level - low) / (high - low), 500), 9) AS index_value,
     category, pollutant_id AS leading_pollutant, count(*) OVER station_day AS pollutant_count
 FROM pollutant_days JOIN bands USING (pollutant_id)
 WHERE (level > low OR low = 0) AND (level <= high OR category = 'severe')

@@ -7,6 +7,7 @@ whole text in ``raw_text``, and ``select_fields`` reads from there, so no value
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql.types import (
     DecimalType,
     DoubleType,
     NullType,
+    NumericType,
     StringType,
     StructField,
     StructType,
@@ -31,38 +33,56 @@ from airshed.sources.csv_lines import is_blank
 BOOKKEEPING_COLUMNS = ("source_file", "bronze_ingested_at", "run_number", "corrupt", "raw_text")
 
 
-def infer_fields(files: DataFrame) -> StructType:
-    """The combined fields and types of the well-formed documents in ``file_text``, in one pass."""
-    description = files.agg(F.schema_of_variant_agg(parse_document("file_text"))).first()[0]
-    ddl = re.sub(r"(`[^`]*`)|\bOBJECT<", lambda match: match[1] or "STRUCT<", description)
-    fields = DataType.fromDDL(ddl)
-    return fields if isinstance(fields, StructType) else StructType()
+def with_shapes(files: DataFrame) -> DataFrame:
+    """The non-blank files with the ``shape`` of their fields and types, which is null for a corrupt one."""
+    return files.where(~is_blank("file_text")).withColumn("shape", F.schema_of_variant(parse_document("file_text")))
 
 
 def parse_documents(files: DataFrame, stored: StructType | None = None) -> DataFrame:
-    """One row per non-blank file: its fields, ``source_file``, ``corrupt`` and ``raw_text``.
+    """One row per file of ``with_shapes``: its fields, ``source_file``, ``corrupt`` and ``raw_text``.
 
-    The fields are those of the ``stored`` schema, widened by whatever else these files hold.
+    The fields are those of the ``stored`` schema, widened by whatever else these files hold. Documents come in
+    few shapes, and each shape is judged once, so an odd document affects no other. ``files`` is read twice.
     """
-    found = infer_fields(files)
-    fields = widen(_without_bookkeeping(stored or StructType()), _without_bookkeeping(found)) or StructType()
-    text, corrupt = F.col("file_text"), F.col("corrupt")
+    counts = files.dropna(subset="shape").groupBy("shape").count().toArrow()
+    commonest_first = counts.sort_by([("count", "descending"), ("shape", "ascending")])["shape"].to_pylist()
+    shapes = {shape: _fields_of(shape) for shape in commonest_first}
+    found = _without_bookkeeping(reduce(_reconcile, shapes.values(), StructType()))
+    fields = widen(_without_bookkeeping(stored or StructType()), found) or StructType()
+
+    text, corrupt = F.col("file_text"), F.isnull("shape")
+    misfit = F.col("shape").isin([shape for shape, own in shapes.items() if not covers(fields, own)])
     parser_schema = StructType([*fields, StructField("raw_text", StringType())])
     parsed = F.from_json(text, parser_schema, {"columnNameOfCorruptRecord": "raw_text"})
-    raw_text = F.when(corrupt, text).otherwise(F.col("parsed.raw_text")) if covers(fields, found) else text
-    return (
-        files.where(~is_blank("file_text"))
-        .withColumn("corrupt", parse_document("file_text").isNull())
-        .withColumn("parsed", F.when(~corrupt, parsed))
-        .select(
-            *(F.col("parsed")[name].alias(name) for name in fields.names),
-            F.col("file_path").alias("source_file"),
-            corrupt,
-            raw_text.alias("raw_text"),
-        )
+    return files.withColumn("parsed", F.when(~corrupt, parsed)).select(
+        *(F.col("parsed")[name].alias(name) for name in fields.names),
+        F.col("file_path").alias("source_file"),
+        corrupt.alias("corrupt"),
+        F.when(corrupt | misfit, text).otherwise(F.col("parsed.raw_text")).alias("raw_text"),
     )
 
 
+def _fields_of(shape: str) -> StructType:
+    return DataType.fromDDL(re.sub(r"(`[^`]*`)|\bOBJECT<", lambda match: match[1] or "STRUCT<", shape))
+
+
+def _reconcile(first: DataType, second: DataType) -> DataType:
+    """One type for a field of two documents. A nested type beats a plain one, and otherwise the first wins."""
+    if first == second or isinstance(second, NullType):
+        return first
+    if isinstance(first, StructType) and isinstance(second, StructType):
+        types = {field.name: field.dataType for field in first}
+        types |= {field.name: _reconcile(types.get(field.name, NullType()), field.dataType) for field in second}
+        return StructType([StructField(*field) for field in types.items()])
+    if isinstance(first, ArrayType) and isinstance(second, ArrayType):
+        return ArrayType(_reconcile(first.elementType, second.elementType))
+    if _is_nested(first):
+        return first
+    if _is_nested(second) or isinstance(first, NullType):
+        return second
+    return DoubleType() if isinstance(first, NumericType) and isinstance(second, NumericType) else StringType()
+
+
 def _without_bookkeeping(schema: StructType) -> StructType:
     return StructType([field for field in schema if field.name.lower() not in BOOKKEEPING_COLUMNS])
 
@@ -88,19 +108,19 @@ def widen(stored: DataType | None, found: DataType) -> DataType | None:
         return None if element is None else ArrayType(element)
     if stored is not None or isinstance(found, NullType):
         return stored
-    # Inference gives a variant where documents disagree; text can hold any of their values.
+    # Inference gives a variant where the elements of an array disagree; text can hold any of their values.
     return {VariantType: StringType(), DecimalType: DoubleType()}.get(type(found), found)
 
 
 def covers(stored: DataType | None, found: DataType) -> bool:
-    """Whether every field of ``found`` has a place in ``stored``. The parser itself notices wrong types."""
+    """Whether every field of ``found`` has a place in ``stored``. The parser itself notices wrong plain types."""
     if isinstance(found, NullType):
         return True
     if isinstance(stored, StructType) and isinstance(found, StructType):
         return all(covers(_field_type(stored, field.name), field.dataType) for field in found)
     if isinstance(stored, ArrayType) and isinstance(found, ArrayType):
         return covers(stored.elementType, found.elementType)
-    return stored is not None and not (_is_nested(stored) and isinstance(found, VariantType))
+    return stored is not None and not (_is_nested(stored) or _is_nested(found) or isinstance(found, VariantType))
 
 
 def select_fields(documents: DataFrame, wanted: StructType = DOCUMENT_SCHEMA) -> DataFrame:
@@ -127,8 +147,6 @@ def _conform(value: Column, actual: DataType | None, wanted: DataType) -> Column
         return F.when(value.isNotNull(), F.struct(*fields))
     if isinstance(actual, ArrayType) and isinstance(wanted, ArrayType):
         return F.transform(value, lambda element: _conform(element, actual.elementType, wanted.elementType))
-    if isinstance(actual, StringType) and _is_nested(wanted):
-        return _from_text(value, "$", wanted)
     if actual is None or _is_nested(wanted):
         return F.lit(None).cast(wanted)
     return (F.to_json(value) if _is_nested(actual) else value).try_cast(wanted)

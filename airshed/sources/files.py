@@ -1,4 +1,4 @@
-"""Raw text files as rows, with the path that each came from."""
+"""Raw text files as rows, with the path that each came from. ``sources.unlisted`` reads those that Spark will not."""
 
 from __future__ import annotations
 
@@ -36,16 +36,19 @@ def file_reader(spark: SparkSession, streaming: bool) -> DataFrameReader | DataS
     return spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=FILES_PER_BATCH, maxFileAge="36500d")
 
 
-def landed_documents(spark: SparkSession, root: str, streaming: bool = False) -> DataFrame:
-    """``file_path`` and whole ``file_text`` of every document in a landing folder."""
-    files = _text_files(spark, root, ".json", streaming, whole=True)
+def landed_documents(spark: SparkSession, root: str, streaming: bool = False, within: str = "") -> DataFrame:
+    """``file_path`` and whole ``file_text`` of the documents that Spark lists in a landing folder.
+
+    ``within`` narrows the search to one subfolder, such as ``year=2024/month=03``.
+    """
+    files = _text_files(spark, f"{root}/{within}", ".json", streaming, whole=True)
     absolute = unescaped(F.regexp_replace("_metadata.file_path", r"\A[^/]*:(//[^/]*)?", ""))
     relative = F.substr(absolute, F.lit(len(_absolute_path(spark, root)) + 2))
     return files.select(relative.alias("file_path"), F.col("value").alias("file_text")).where(is_landed_document())
 
 
 def text_lines(spark: SparkSession, folder: str, suffix: str = "", streaming: bool = False) -> DataFrame:
-    """Every ``line`` of the files directly in a folder. Large files are split over many tasks.
+    """Every ``line`` of the files that Spark lists directly in a folder. Large files are split over many tasks.
 
     ``in_first_split`` marks the lines of the split that starts the file, where its header is. The file's
     ``escaped_name`` is left as Spark gives it, since decoding it costs more than reading a line.
@@ -68,7 +71,8 @@ def unescaped(path: Column) -> Column:
 def _text_files(spark: SparkSession, folder: str, suffix: str, streaming: bool, whole: bool) -> DataFrame:
     if Folder(spark, folder).uri.startswith("file:") and spark._jvm.System.getProperty("sun.jnu.encoding") != "UTF-8":
         log.warning("without a UTF-8 locale, Java does not see the files with non-ASCII paths in %s", folder)
-    return file_reader(spark, streaming).text(folder, wholetext=whole, pathGlobFilter=f"*{suffix}")
+    files = file_reader(spark, streaming).text(folder, wholetext=whole, pathGlobFilter=f"*{suffix}")
+    return files.where(~F.col("_metadata.file_name").contains(":"))
 
 
 def _absolute_path(spark: SparkSession, folder: str) -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
@@ -14,27 +16,48 @@ def register_schema(spark: SparkSession, name: str, location: str, comment: str)
 
 
 def register_table(
-    spark: SparkSession, schema_name: str, name: str, columns: StructType, location: str, layer: str, comment: str
+    spark: SparkSession,
+    table: str,
+    columns: StructType,
+    location: str,
+    layer: str,
+    comment: str,
+    partition_by: Sequence[str] = (),
 ) -> None:
     """Point an external table at a Parquet folder, tagged with its layer as ``quality``.
 
     A table that is already registered gains any new columns and moves to the new location, so it stays
-    readable throughout a refresh.
+    readable throughout a refresh. Partition columns are text, as in the folders' names.
     """
-    table = f"{quoted(schema_name)}.{quoted(name)}"
+    stored = StructType([column for column in columns if column.name not in partition_by])
     if not spark.catalog.tableExists(table):
+        partitions = f"PARTITIONED BY ({', '.join(f'{name} string' for name in partition_by)})"
         spark.sql(
-            f"""CREATE TABLE {table} ({columns.toNullable().toDDL()}) USING parquet
-            OPTIONS (recursiveFileLookup true) LOCATION {_text(location)}
+            f"""CREATE TABLE {table} ({stored.toNullable().toDDL()}) USING parquet
+            {partitions if partition_by else "OPTIONS (recursiveFileLookup true)"} LOCATION {_text(location)}
             COMMENT {_text(comment)} TBLPROPERTIES (quality = {_text(layer)})"""
         )
         return
     known = set(spark.table(table).columns)
-    added = StructType([column for column in columns if column.name not in known])
+    added = StructType([column for column in stored if column.name not in known])
     if added:
         spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({added.toNullable().toDDL()})")
     spark.sql(f"ALTER TABLE {table} SET LOCATION {_text(location)}")
 
 
+def register_partitions(spark: SparkSession, table: str, folders: Collection[str]) -> None:
+    """Make an external table's partitions exactly its ``name=value/...`` folders given. No file is touched."""
+
+    def clause(folder: str) -> str:
+        levels = (level.split("=") for level in folder.split("/"))
+        return f"PARTITION ({', '.join(f'{name} = {_text(value)}' for name, value in levels)})"
+
+    known = set(spark.sql(f"SHOW PARTITIONS {table}").toArrow()["partition"].to_pylist())
+    if outdated := known - set(folders):
+        spark.sql(f"ALTER TABLE {table} DROP {', '.join(map(clause, outdated))}")
+    if new := set(folders) - known:
+        spark.sql(f"ALTER TABLE {table} ADD {' '.join(map(clause, new))}")
+
+
 def _text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

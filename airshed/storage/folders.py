@@ -37,12 +37,13 @@ class Folder:
         self.create()
         self._system.deleteOnExit(self._path)
 
-    def names(self, pattern: str) -> list[str]:
-        """The sorted last components of the paths below the folder that match a glob pattern."""
-        return [status.getPath().getName() for status in self._matches(pattern)]
+    def paths(self, pattern: str) -> list[str]:
+        """The sorted paths, relative to the folder, that match a glob pattern."""
+        start = len(str(self)) + 1
+        return [status.getPath().toString()[start:] for status in self._matches(pattern)]
 
     def last_name(self, pattern: str) -> str | None:
-        """The last of ``names``, without fetching all the others from the JVM."""
+        """The last name that matches a glob pattern, without fetching all the others from the JVM."""
         matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 

@@ -1,9 +1,8 @@
-"""Parquet tables that can be refreshed, merged into and appended to exactly once.
+"""Parquet tables that take in each batch exactly once.
 
-Overwriting a plain Parquet folder destroys the old rows before the new ones are safe, and a retried append
-adds its rows twice. Here every write goes to a hidden folder that is renamed to ``version=N`` once it is
-complete. A small note inside it lists the folders that now make up the table and the batches applied so
-far, so the rows and the record of progress appear in one step or not at all.
+A retried append would add its rows twice, and a retried merge would count them twice. Here a batch is written to
+a hidden folder that is renamed to ``version=N`` once it is complete, with a note of the batches applied so far.
+The rows and the record of progress thus appear in one step or not at all.
 
 A table has one writer at a time, on a file system whose folder renames are atomic. Nothing is ever
 deleted; ``superseded`` names the folders that a retention job may remove.
@@ -17,7 +16,7 @@ from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -39,15 +38,17 @@ class Batch(NamedTuple):
 class _Version:
     number: int = 0
     schema: dict = field(default_factory=StructType().jsonValue)
-    folders: list[str] = field(default_factory=list)
     progress: dict[str, int] = field(default_factory=dict)
+    # The last version that replaced all before it, and whether a partition's later folders replace its earlier ones.
+    base: int = 1
+    merged: bool = False
 
     def has_applied(self, batch: Batch) -> bool:
         return batch.source in self.progress and batch.number <= self.progress[batch.source]
 
 
 class VersionedTable:
-    """A table in one folder, optionally partitioned by a date or whole-number column."""
+    """A table in one folder. One that is partitioned, by a date or number, is either appended to or merged into."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
         self.spark = spark
@@ -79,22 +80,29 @@ class VersionedTable:
         """The folder of the latest write. After a full ``replace`` it is the whole table as plain Parquet."""
         return f"{self.path}/{_version_name(self._latest().number)}"
 
-    def partitions(self) -> set[str]:
-        """The stored values of the partition column, as they appear in folder names."""
-        return {_partition_of(folder) for folder in self._latest().folders}
+    def folders(self) -> list[str]:
+        """The relative paths of the folders that hold the table's rows."""
+        return self._folders(self._latest())
+
+    def partitions(self, since_version: int = 0) -> set[str]:
+        """The values of the partition column written from a version on, as they appear in folder names."""
+        return {_partition_of(folder) for folder in self.folders() if folder >= _version_name(since_version)}
+
+    def in_partitions(self, partitions: Collection[str]) -> Column:
+        """Whether a row belongs to one of some partitions."""
+        return self._partition_name().isin(*partitions)
 
     def partitions_of(self, frame: DataFrame) -> set[str]:
         """The partitions that a frame's rows fall in. The calendar bounds their number."""
-        value = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(_NULL_PARTITION))
-        return set(frame.agg(F.collect_set(value)).first()[0])
+        return set(frame.agg(F.collect_set(self._partition_name())).first()[0])
 
     def superseded(self) -> list[str]:
-        """The folders of failed writes, and of versions that no longer hold any row of the table."""
+        """The folders of failed writes, and those whose rows later writes have replaced."""
         latest = self._latest()
-        in_use = {folder.partition("/")[0] for folder in latest.folders}
-        older = [name for name in self._folder.names("version=*") if name < _version_name(latest.number)]
-        failed = [name for name in self._folder.names("_staging-*") if int(name.split("-")[1]) <= latest.number]
-        return [f"{self.path}/{name}" for name in older + failed if name not in in_use]
+        in_use, newest = set(self._folders(latest)), _version_name(latest.number)
+        older = [name for name in self._all_folders() if name < newest and name not in in_use]
+        failed = [name for name in self._folder.paths("_staging-*") if int(name.split("-")[1]) <= latest.number]
+        return [f"{self.path}/{name}" for name in older + failed]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """A snapshot of the table, or of some partitions, that later writes do not disturb."""
@@ -102,7 +110,7 @@ class VersionedTable:
         if not latest.number:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         schema = StructType.fromJson(latest.schema)
-        folders = [name for name in latest.folders if partitions is None or _partition_of(name) in partitions]
+        folders = [name for name in self._folders(latest) if partitions is None or _partition_of(name) in partitions]
         reader = self.spark.read.schema(schema)
         if self.partition_by:
             reader = reader.option("basePath", self.path)
@@ -114,30 +122,42 @@ class VersionedTable:
 
     def append(self, frame: DataFrame, batch: Batch) -> None:
         """Add rows, unless the batch has been applied. New columns read as null in older rows."""
-        latest = self._latest()
-        self._write(frame, latest, latest.folders, batch)
+        self._write(frame, batch)
 
     def replace(
         self, frame: DataFrame, batch: Batch | None = None, partitions: Collection[str] | None = None
     ) -> None:
         """Swap the table, or only some partitions, for new rows, unless the batch has been applied."""
-        latest = self._latest()
-        kept = [] if partitions is None else [name for name in latest.folders if _partition_of(name) not in partitions]
-        self._write(frame, latest, kept, batch)
+        self._write(frame, batch, whole=partitions is None, replaced=partitions)
 
-    def _write(self, frame: DataFrame, latest: _Version, kept: list[str], batch: Batch | None) -> None:
+    def _write(
+        self, frame: DataFrame, batch: Batch | None, whole: bool = False, replaced: Collection[str] | None = None
+    ) -> None:
+        latest = self._latest()
         if batch and latest.has_applied(batch):
             return
         number = latest.number + 1
-        staging, name = f"_staging-{number}-{uuid.uuid4().hex}", _version_name(number)
+        staging = f"_staging-{number}-{uuid.uuid4().hex}"
         frame.write.parquet(f"{self.path}/{staging}", partitionBy=self.partition_by)
-        added = [name]
-        if self.partition_by:
-            added = [f"{name}/{child}" for child in self._folder.names(f"{staging}/{self.partition_by}=*")]
+        # A partition that is left without rows still needs a folder to take the place of its earlier one.
+        for partition in replaced or ():
+            Folder(self.spark, f"{self.path}/{staging}/{self.partition_by}={partition}").create()
         progress = {**latest.progress, batch.source: batch.number} if batch else latest.progress
-        version = _Version(number, frame.schema.jsonValue(), kept + added, progress)
+        base = number if whole else latest.base
+        version = _Version(number, frame.schema.jsonValue(), progress, base, merged=replaced is not None)
         self._folder.write_text(f"{staging}/{_NOTE}", json.dumps(asdict(version)))
-        self._folder.rename(staging, name)
+        self._folder.rename(staging, _version_name(number))
+
+    def _all_folders(self) -> list[str]:
+        return self._folder.paths(f"version=*/{self.partition_by}=*" if self.partition_by else "version=*")
+
+    def _folders(self, latest: _Version) -> list[str]:
+        first, end = _version_name(latest.base), _version_name(latest.number + 1)
+        folders = [name for name in self._all_folders() if first <= name < end]
+        return list({_partition_of(name): name for name in folders}.values()) if latest.merged else folders
+
+    def _partition_name(self) -> Column:
+        return F.coalesce(F.col(self.partition_by).cast("string"), F.lit(_NULL_PARTITION))
 
     def _latest(self) -> _Version:
         name = self._folder.last_name("version=*")
@@ -152,13 +172,6 @@ def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
-def refresh_table(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Replace the table at ``path`` with a frame and return it as stored."""
-    table = VersionedTable(frame.sparkSession, path, partition_by)
-    table.replace(frame)
-    return table.read()
-
-
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame with the given columns and no rows."""
     return spark.range(0).select([F.lit(None).cast(column.dataType).alias(column.name) for column in schema]).limit(0)

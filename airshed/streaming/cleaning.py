@@ -5,10 +5,12 @@ from __future__ import annotations
 import logging
 from collections import Counter
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.functions.levels import MONTH, observation_month
 from airshed.operators.audits import ingest_date
 from airshed.operators.quality import LIVE_RULES, Rule, accepted, monitored, rejected, rule_counts
 from airshed.operators.readings import archive_readings, live_records, stamped, unregistered_rows
@@ -21,7 +23,8 @@ log = logging.getLogger(__name__)
 
 def clean_live(documents: DataFrame, silver: AppendTable, rules: Sequence[Rule] = LIVE_RULES) -> Counter[str]:
     """Append the readings of new documents to silver. Returns the run's ``records`` and failures per rule."""
-    counts = silver.write(stamped(accepted(monitored(live_records(documents), rules), rules)))
+    readings = stamped(accepted(monitored(live_records(documents), rules), rules))
+    counts = silver.write(readings.select("*", observation_month()), MONTH)
     for rule in rules:
         log.info("%s (%s): %d of %d records failed", rule.name, rule.action, counts[rule.name], counts["records"])
     return counts
@@ -33,7 +36,9 @@ def clean_archive(rows: DataFrame, registry: DataFrame, silver: AppendTable) ->
     A row is matched once, against the registry as it is now, so load the registry first. ``HoldingArea``
     is the alternative where entries can arrive after their rows.
     """
-    silver.write(stamped(archive_readings(rows, registry)))
+    # A file spans years. Its rows go to their month's tasks while still wide, so that a task writes few folders.
+    by_month = rows.withColumn(MONTH, F.substring("from_date", 1, len("yyyy-MM"))).hint("rebalance", MONTH).drop(MONTH)
+    silver.write(stamped(archive_readings(by_month, registry)).select("*", observation_month()), MONTH)
 
 
 def quarantine(documents: DataFrame, path: str) -> DataFrame:
@@ -58,6 +63,13 @@ def daily_rule_counts(documents: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
+def log_rule_counts(documents: DataFrame, table: VersionedTable) -> None:
+    """Append how many records of the new documents passed and failed each rule, under this run's start."""
+    records = live_records(documents, ["station", "pollutant_id", *POSITION])
+    records = stamped(records, "run_started_at", datetime.now(UTC))
+    update_from_stream(records, table, lambda rows, batch: table.append(rule_counts(rows, ["run_started_at"]), batch))
+
+
 class HoldingArea:
     """Cleans archive rows, holding those of unregistered files until their registry entry arrives."""
 

@@ -6,26 +6,27 @@ and a file that arrives in the middle of a run cannot slip past the discovery.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.operators.joins import look_up
 from airshed.operators.polls import landing_files
 from airshed.operators.readings import stamped
 from airshed.schemas import ARCHIVE_HEADERS, REGISTRY_FOLDER, REGISTRY_HEADERS, text_schema
+from airshed.session import run_together
+from airshed.sources import unlisted
 from airshed.sources.csv_lines import cell_at, is_blank, split_cells
-from airshed.sources.documents import parse_documents
+from airshed.sources.documents import parse_documents, with_shapes
 from airshed.sources.files import landed_documents, text_lines, unescaped
 from airshed.storage.files import write_files
 from airshed.storage.folders import Folder
-from airshed.storage.scratch import cached
+from airshed.storage.scratch import cached, materialise
 from airshed.storage.tables import Batch, VersionedTable, empty_frame
 from airshed.streaming.sinks import update_from_stream
 
-# Files without a header line would add columns without end. Past this width their lines go to raw_text.
-MAX_CSV_COLUMNS = 500
-
 
 def land_polls(polls: DataFrame, landing_folder: str, path: str) -> DataFrame:
     """Land each good poll of a stream as a file, and return the table at ``path`` that lists those landed."""
@@ -41,20 +42,24 @@ def land_polls(polls: DataFrame, landing_folder: str, path: str) -> DataFrame:
 
 
 def ingest_documents(
-    spark: SparkSession, landing_folder: str, path: str, run_number: int | None = None
+    spark: SparkSession, landing_folder: str, path: str, run_number: int | None = None, within: str = ""
 ) -> VersionedTable:
     """Append new landed documents to the bronze table at ``path``, widening it as needed, and return it.
 
     Besides the documents' own fields, a row has ``source_file``, ``bronze_ingested_at``, ``corrupt``, any
-    ``run_number`` given, and in ``raw_text`` the text of a document that the columns cannot hold.
+    ``run_number`` given, and in ``raw_text`` the text of a document that the columns cannot hold. With
+    ``within``, only that subfolder is searched, which spares a frequent run the listing of all history.
     """
     table = VersionedTable(spark, path)
 
     def store(files: DataFrame, batch: Batch) -> None:
-        documents = parse_documents(files, table.schema()).withColumn("run_number", F.lit(run_number).cast("int"))
-        table.append(stamped(documents, "bronze_ingested_at"), batch)
+        with cached(with_shapes(files)) as shaped:
+            documents = parse_documents(shaped, table.schema()).withColumn("run_number", F.lit(run_number).cast("int"))
+            table.append(stamped(documents, "bronze_ingested_at"), batch)
 
-    update_from_stream(landed_documents(spark, landing_folder, streaming=True), table, store)
+    listed = landed_documents(spark, landing_folder, streaming=True, within=within)
+    others = unlisted.unlisted_documents(spark, landing_folder, within)
+    _take_new_files(table, store, listed, others, partial(unlisted.read_whole, root=landing_folder), "source_file")
     return table
 
 
@@ -74,20 +79,47 @@ def ingest_registry(spark: SparkSession, archive_folder: str, path: str) -> Vers
     return table
 
 
+def _take_new_files(
+    table: VersionedTable,
+    store: Callable[[DataFrame, Batch], None],
+    stream: DataFrame,
+    other_paths: DataFrame,
+    read: Callable[[DataFrame], DataFrame],
+    file_column: str,
+) -> None:
+    """Store the stream of files that Spark lists, and then those other files that the table has no rows of."""
+    _, no_others = run_together(table.spark, lambda: update_from_stream(stream, table, store), other_paths.isEmpty)
+    if no_others:
+        return
+    taken = table.read().select(F.col(file_column).alias("file_path")).distinct()
+    new_paths = materialise(other_paths.join(taken, "file_path", "left_anti"))
+    if not new_paths.isEmpty():
+        store(read(new_paths), table.next_batch("unlisted files"))
+
+
 def _ingest_csv(
-    table: VersionedTable, folder: str, suffix: str, expected: Iterable[str], file_column: str
+    table: VersionedTable, folder: str, suffix: str, expected: Collection[str], file_column: str
 ) -> VersionedTable:
-    """Stream a folder's CSV lines into a table that has a text column for every header seen so far."""
-    bookkeeping = [file_column, "raw_text", "bronze_ingested_at"]
+    """Stream a folder's CSV lines into a table that has a text column for every header seen so far.
+
+    A cell whose header cannot be a column is in the map ``other_cells`` under that exact header. That is so if
+    the header is empty or differs from a column only in case, and for all headers of a file that has none of the
+    ``expected`` ones: its first line is probably data. A line with cells beyond its header, or under a header
+    that occurs twice, also keeps its whole ``raw_text``.
+    """
+    bookkeeping = [file_column, "other_cells", "raw_text", "bronze_ingested_at"]
 
     def store(lines: DataFrame, batch: Batch) -> None:
         # A micro-batch has fixed splits, so both passes over it, and any retry, give a line the same id.
         lines = lines.withColumn("line_id", F.monotonically_increasing_id())
-        with cached(_headers(lines)) as headers:
-            columns = _column_names([*bookkeeping, *expected, *table.schema().names], headers)[len(bookkeeping) :]
-            table.append(stamped(_rows_by_header(lines, headers, columns, file_column), "bronze_ingested_at"), batch)
-
-    update_from_stream(text_lines(table.spark, folder, suffix, streaming=True), table, store)
+        headers = materialise(_headers(lines))
+        recognised = headers.where(F.arrays_overlap("header", F.lit(list(expected))))
+        columns = _column_names([*bookkeeping, *expected, *table.schema().names], recognised)[len(bookkeeping) :]
+        table.append(stamped(_rows_by_header(lines, headers, columns, file_column), "bronze_ingested_at"), batch)
+
+    listed = text_lines(table.spark, folder, suffix, streaming=True)
+    others = unlisted.unlisted_files(table.spark, folder, suffix)
+    _take_new_files(table, store, listed, others, partial(unlisted.read_lines, folder=folder), file_column)
     return table
 
 
@@ -104,26 +136,34 @@ def _headers(lines: DataFrame) -> DataFrame:
 def _column_names(known: list[str], headers: DataFrame) -> list[str]:
     """The known names and then the commonest new ones. Of names that differ only in case, the first wins."""
     counts = headers.select(F.explode("header").alias("name")).where("name != ''").groupBy("name").count()
-    found = [row.name for row in counts.orderBy(F.desc("count"), "name").take(MAX_CSV_COLUMNS)]
+    found = counts.toArrow().sort_by([("count", "descending"), ("name", "ascending")])["name"].to_pylist()
     names: dict[str, str] = {}
     for name in [*known, *found]:
         names.setdefault(name.lower(), name)
-    return list(names.values())[:MAX_CSV_COLUMNS]
+    return list(names.values())
 
 
 def _rows_by_header(lines: DataFrame, headers: DataFrame, columns: list[str], file_column: str) -> DataFrame:
-    """Put each cell under its header. A line with a cell that has no column keeps its whole ``raw_text``."""
-    positions = F.transform(F.lit(columns), lambda name: F.array_position("header", name))
-    first_homeless = F.array_min(F.array_except(F.sequence(F.lit(1), F.size("header") + 1), F.col("positions")))
-    layouts = headers.withColumn("positions", positions).withColumn("first_homeless", first_homeless).drop("header")
-    # One short row per file, and a micro-batch holds at most FILES_PER_BATCH files.
+    """Put each cell under its header. Where each goes is worked out once per file."""
+    layouts = headers.select(
+        "escaped_name",
+        "header_id",
+        "name",
+        F.transform(F.lit(columns), lambda name: F.array_position("header", name)).alias("positions"),
+        F.transform(
+            F.array_except("header", F.lit(columns)), lambda name: F.struct(name, F.array_position("header", name))
+        ).alias("others"),
+        F.expr("if(size(array_distinct(header)) = size(header), size(header), 0) AS placed_cells"),
+    )
+    other_cells = F.transform_values(F.map_from_entries("others"), lambda _, position: cell_at(position))
     return (
-        lines.join(F.broadcast(layouts), "escaped_name")
+        look_up(lines, layouts, ["escaped_name"], spread_by=["line_id"])
         .where((F.col("line_id") != F.col("header_id")) & ~is_blank("line"))
         .withColumn("cells", split_cells(F.col("line")))
         .select(
             *(cell_at(F.col("positions")[index]).alias(name) for index, name in enumerate(columns)),
             F.col("name").alias(file_column),
-            F.expr("if(size(cells) >= first_homeless, line, NULL) AS raw_text"),
+            F.when(F.size("others") > 0, other_cells).alias("other_cells"),
+            F.expr("if(size(cells) > placed_cells, line, NULL) AS raw_text"),
         )
     )

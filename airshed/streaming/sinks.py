@@ -9,6 +9,7 @@ from collections import Counter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from airshed.operators.joins import join_groups
@@ -30,11 +31,14 @@ class AppendTable:
         self.path = path
         self._schema = schema
 
-    def write(self, stream: DataFrame) -> Counter[str]:
-        """Append all that the stream has to give. Returns the totals of any counts that it observes."""
-        self._schema = stream.schema
+    def write(self, stream: DataFrame, partition_by: str | None = None) -> Counter[str]:
+        """Append all that the stream has to give. Returns the totals of any counts that it observes.
+
+        The ``partition_by`` column only names the folders, and ``read`` does not return it.
+        """
+        self._schema = StructType([column for column in stream.schema if column.name != partition_by])
         query = stream.writeStream.trigger(availableNow=True).start(
-            self.path, "parquet", checkpointLocation=f"{self.path}/_checkpoint"
+            self.path, "parquet", partitionBy=partition_by, checkpointLocation=f"{self.path}/_checkpoint"
         )
         # Spark remembers only the latest batches, so a long backlog has to be followed as it goes.
         observed, finished = {}, False
@@ -49,7 +53,7 @@ class AppendTable:
 
     def schema(self) -> StructType:
         """The table's columns, taken from its files unless they are known."""
-        return self._schema or self.spark.read.parquet(self.path).schema
+        return self._schema or file_reader(self.spark, streaming=False).parquet(self.path).schema
 
     def read(self, streaming: bool = False) -> DataFrame:
         """The committed rows, whole or as a stream."""
@@ -86,6 +90,19 @@ def update_from_stream(stream: DataFrame, table: VersionedTable, update: Callabl
         update(empty_frame(table.spark, stream.schema), Batch("no input yet"))
 
 
+def await_fresh_trigger(query: StreamingQuery) -> None:
+    """Wait until a query that never idles has completed a micro-batch that began after this call."""
+
+    def completed() -> int:
+        return progress.batchId + 1 if (progress := query.lastProgress) else 0
+
+    # The batch under way may have looked at its input before the call.
+    target = completed() + 2
+    while completed() < target:
+        if query.awaitTermination(0.05):
+            raise RuntimeError("the query was stopped")
+
+
 def merge_changes(table: VersionedTable, changes: DataFrame, combine: Combine, batch: Batch) -> None:
     """Fold summary rows into a table, rewriting only the partitions that they fall in. They are read twice."""
     touched = None
@@ -104,6 +121,18 @@ def merge_batch(table: VersionedTable, summaries: DataFrame, combine: Combine, b
         merge_changes(table, changes, combine, batch)
 
 
+def replace_groups(table: VersionedTable, groups: DataFrame, rows: DataFrame, batch: Batch) -> None:
+    """Make ``rows`` all that a partitioned table holds for some ``groups``, rewriting only where they differ."""
+    if not table.exists():
+        table.replace(rows, batch)
+        return
+    with cached(rows):
+        stored = join_groups(table.read(), groups, groups.columns, "left_semi")
+        touched = table.partitions_of(stored.subtract(rows).union(rows.subtract(stored)))
+        others = join_groups(table.read(touched), groups, groups.columns, "left_anti")
+        table.replace(others.unionByName(rows.where(table.in_partitions(touched))), batch, touched)
+
+
 def merge_stream(summaries: DataFrame, path: str, combine: Combine, partition_by: str | None = None) -> DataFrame:
     """Keep the table at ``path`` equal to ``combine`` of everything in the stream so far, and return it."""
     table = VersionedTable(summaries.sparkSession, path, partition_by)

@@ -99,6 +99,8 @@ def failing_write(monkeypatch) -> Callable[[str], AbstractContextManager]:
 @pytest.fixture(scope="session")
 def network_dir() -> str:
     """A realistic network of about fifty stations."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

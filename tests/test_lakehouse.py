@@ -4,6 +4,7 @@ import json
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from airshed.cli import main
@@ -11,6 +12,7 @@ from airshed.lakehouse import TABLES, Lakehouse
 from airshed.plans import layers, sql
 from airshed.plans.jobs import JOBS
 from airshed.schemas import ARCHIVE_HEADERS, RECORD_FIELDS
+from airshed.streaming.sinks import await_fresh_trigger
 from tests.support import (
     assert_same_rows,
     csv_rows,
@@ -119,6 +121,57 @@ def test_dashboards_are_served_from_stored_totals(spark, root, tmp_path):
     assert (date(2015, 1, 1), "PM2.5 (ug/m3)", 75.0, 2) in tuples_of(trend)
 
 
+def test_an_update_publishes_archive_pins_and_rule_counts(spark, root):
+    pins = spark.table("worked_gold.backfilled_heatmap").where("pollutant_id = 'PM2.5 (ug/m3)'")
+    assert tuples_of(pins, "latitude", "longitude", "daily_avg", "backfilled_count") == [(28.5, 77.25, 75.0, 2)]
+    assert tuples_of(spark.table("worked_gold.geography"), "station", "latitude") == [("A1", 28.5), ("B1", 13.5)]
+    assert tuples_of(spark.table("worked_gold.rule_counts"), "rule_name", "passed", "failed") == [
+        (name, 9, 1) for name in ("valid_coordinates", "valid_pollutant", "valid_station")
+    ]
+
+
+def test_one_new_reading_touches_one_month_and_a_move_redraws_the_map(spark, tmp_path):
+    folders, root = write_raw_files(tmp_path), tmp_path / "root"
+    lakehouse = Lakehouse(spark, str(root))
+    lakehouse.update(*folders, schema_prefix="monthly")
+    write_texts(tmp_path, {"landing/y/m/d/same.json": document("North", "Alder", NORTH[:1])})
+    lakehouse.update(*folders, schema_prefix="monthly")
+    assert [path.name for path in root.glob("gold/*/version=*2/month_start=*")] == ["month_start=2024-03-01"] * 3
+    assert sum(pq.read_metadata(path).num_rows for path in root.glob("gold/unified_telemetry/**/*.parquet")) == 17
+
+    moved = ("A1", "29.0", "78.0", "09-03-2024 10:00:00", "PM2.5", "1", "3", "2")
+    write_texts(tmp_path, {"landing/y/m/d/moved.json": document("North", "Alder", [moved])})
+    lakehouse.update(*folders, schema_prefix="monthly")
+    lakehouse.refine_further()
+    pins = spark.table("monthly_gold.backfilled_heatmap").where("backfilled_count > 0")
+    assert set(tuples_of(pins, "latitude", "longitude")) == {(29.0, 78.0)}
+    assert tuples_of(lakehouse.read("rule_counts").where("rule_name = 'valid_station'"), "passed") == [(1,), (1,), (9,)]
+
+    rebuilt = Lakehouse(spark, f"{tmp_path}/rebuilt", bronze_root=str(root))
+    rebuilt.refine()
+    rebuilt.refine_further()
+    for name in ("unified_telemetry", "daily_station_heatmap", "backfilled_heatmap", "dashboard_totals"):
+        assert_same_rows(*(tuples_of(each.read(name).drop("silver_processed_at")) for each in (lakehouse, rebuilt)))
+
+
+def test_the_live_path_alerts_on_files_that_land_while_it_runs(spark, tmp_path):
+    landing, lakehouse = write_texts(
+        tmp_path / "landing", {"y/m/d/cut.json": "{"}
+    ), Lakehouse(spark, f"{tmp_path}/root")
+    running = lakehouse.follow(landing, every_seconds=0.1)
+    try:
+        await_fresh_trigger(running)
+        write_texts(tmp_path / "arriving", {"a.json": document("North", "Alder", NORTH[:1], revision=2)})
+        (tmp_path / "arriving/a.json").rename(tmp_path / "landing/y/m/d/a.json")
+        await_fresh_trigger(running)
+        assert tuples_of(lakehouse.read("critical_alerts_stream"), "source_file") == [("y/m/d/a.json",)]
+    finally:
+        running.stop()
+    write_texts(tmp_path / "landing", {"y/m/d/b.json": document("North", "Alder", NORTH[:1])})
+    main(["follow", f"{tmp_path}/root", "--landing", landing])
+    assert tuples_of(lakehouse.read("critical_alerts_stream"), "source_file") == [("y/m/d/a.json",), ("y/m/d/b.json",)]
+
+
 def test_jobs_run_on_a_lakehouse_as_on_a_folder_of_tables(spark, root):
     backfilled = JOBS["coordinate_backfill"](spark, root).where("backfilled")
     assert tuples_of(backfilled, "station", "latitude", "longitude") == [("A1", 28.5, 77.25)] * 6

@@ -8,11 +8,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from airshed.models import alert_risk, forecast, source_factors, station_clusters
+from airshed.models import alert_risk, forecast, station_clusters
 from airshed.plans import modelling
 from airshed.plans.modelling import DEFAULT_TEST_DAY
-from airshed.schemas import ARCHIVE_POLLUTANTS, STATION
-from tests.support import assert_same_rows, query_rows, readings_frame, rows_of, tuples_of
+from airshed.schemas import STATION
+from tests.support import assert_same_rows, query_rows, readings_frame, record, rows_of, tuples_of, write_dataset
 
 
 def test_adjusted_levels_solve_the_whole_least_squares_problem(spark, data_dir):
@@ -127,23 +127,53 @@ def test_there_are_no_more_clusters_than_distinct_profiles(spark):
     assert tuples_of(sizes) in ([(0, 2), (1, 8)], [(0, 8), (1, 2)])
 
 
-def test_planted_sources_are_recovered(spark):
-    emissions = {"traffic": [5, 5, 30, 1, 0], "dust and smoke": [30, 60, 0, 0, 0], "photochemical": [0, 0, 0, 0, 25]}
-    chance, columns, stations = np.random.default_rng(0), [each.column for each in ARCHIVE_POLLUTANTS], []
+def test_planted_sources_are_recovered(spark, tmp_path):
+    labels = ["PM2.5", "PM10", "NO2", "CO", "OZONE", "SO2", "NH3"]
+    emissions = {
+        "traffic": [5, 5, 30, 1, 0, 0, 0],
+        "dust and smoke": [30, 60, 0, 0, 0, 0, 0],
+        "photochemical": [0, 0, 0, 0, 25, 0, 0],
+        "industry": [3, 3, 3, 0, 0, 20, 0],
+        "farming and waste": [0, 0, 0, 0, 0, 0, 10],
+    }
+    chance, records, means = np.random.default_rng(0), [], {}
     for index, source in enumerate(emissions):
-        strengths = chance.gamma(1 + 2 * np.eye(3)[index], size=(1500, 3))
-        levels = pd.DataFrame(strengths @ np.array(list(emissions.values())), columns=columns)
-        stations.append(levels.assign(state="North", city="Alder", station=source))
-    hours = spark.createDataFrame(pd.concat(stations))
-    shares = source_factors.apportion(hours, source_factors.fit_sources(hours)).toArrow().to_pandas()
+        strengths = chance.gamma(1 + 2 * np.eye(5)[index], size=(600, 5))
+        levels = pd.DataFrame(strengths @ np.array(list(emissions.values())), columns=labels)
+        if source == "industry":
+            levels = levels.drop(columns="OZONE")
+            levels.loc[0, "SO2"] = 99_999
+        means[source] = levels.mean()
+        for (hour, label), level in levels.stack().items():
+            time = str(datetime(2024, 1, 1) + timedelta(hours=hour))
+            records.append(record(station=source, pollutant_id=label, last_update=time, avg_value=str(level)))
+    data_dir = write_dataset(tmp_path, live_envelopes=[{"records": records}])
+    shares = modelling.pollution_source_factors(spark, data_dir).toArrow().to_pandas()
 
     by_station = shares.pivot(index="station", columns="source", values="share")
     assert list(by_station.idxmax(axis=1)) == list(by_station.index)
-    assert list(by_station.sum(axis=1)) == pytest.approx([1, 1, 1])
+    assert list(by_station.sum(axis=1)) == pytest.approx([1] * 5)
     assert shares.misfit.max() < 0.05
+    amounts = shares.groupby("station")[["pm25", "pm10", "no2", "co", "ozone", "so2", "nh3"]].sum(min_count=1)
+    assert np.allclose(amounts, pd.DataFrame(means).T.loc[amounts.index, labels], equal_nan=True)
 
 
 def test_source_shares_of_real_stations_add_up(spark, data_dir):
     shares = modelling.pollution_source_factors(spark, data_dir).toArrow().to_pandas()
     assert len(shares) and (shares.share >= 0).all()
     assert np.allclose(shares.groupby(list(STATION), dropna=False).share.sum(), 1)
+    stations = query_rows(data_dir, "SELECT DISTINCT state, city, station FROM usable_readings")
+    assert len(shares.drop_duplicates(list(STATION))) == len(stations)
+
+
+def test_the_risk_is_learnt_even_from_fifty_examples(spark):
+    # The level flips every three hours, so going by the current level alone would always be wrong.
+    rows = [
+        {
+            "observation_time": DEFAULT_TEST_DAY + timedelta(hours=hour),
+            "pollutant_avg": 150.0 if hour // 3 % 2 else 30.0,
+        }
+        for hour in range(-53, 12)
+    ]
+    risks = rows_of(alert_risk.alert_risk(readings_frame(spark, rows), DEFAULT_TEST_DAY))
+    assert len(risks) == 9 and all(abs(row["probability"] - row["exceeded"]) < 0.2 for row in risks)

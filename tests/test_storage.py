@@ -12,6 +12,7 @@ from airshed.plans import housekeeping, ingestion
 from airshed.storage.exports import compact_documents, read_compacted
 from airshed.storage.files import write_files
 from airshed.storage.scratch import materialise
+from airshed.storage.snapshots import read_refreshed, refresh_table
 from airshed.storage.tables import Batch, VersionedTable
 from airshed.streaming.ingest import ingest_archive, ingest_documents
 from tests.support import (
@@ -52,6 +53,15 @@ def test_a_refresh_disturbs_no_reader_and_a_failed_one_changes_nothing(spark, tm
     assert [Path(folder).name[:10] for folder in table.superseded()] == ["version=00", "version=00", "_staging-3"]
 
 
+def test_a_report_is_read_as_of_its_last_complete_refresh(spark, tmp_path):
+    refresh_table(spark.range(1), str(tmp_path))
+    with pytest.raises(SparkRuntimeException):
+        refresh_table(spark.range(8).where(F.assert_true(F.col("id") < 7).isNull()), str(tmp_path))
+    assert tuples_of(read_refreshed(spark, str(tmp_path))) == [(0,)]
+    refresh_table(spark.range(5, 6), str(tmp_path))
+    assert tuples_of(read_refreshed(spark, str(tmp_path))) == [(5,)]
+
+
 def test_replacing_partitions_can_empty_one_and_leaves_the_others(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), "part")
     table.replace(spark.sql("VALUES (1, 'a'), (2, 'b'), (NULL, 'c') AS t(part, name)"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from airshed.functions.geo import has_coordinates, has_valid_position
 from airshed.functions.levels import exact_mean, merged_sums, rounded
 from airshed.operators.groups import top_per_group
-from airshed.operators.joins import look_up
+from airshed.operators.joins import join_groups, look_up
 from airshed.operators.readings import archive_readings
 from airshed.operators.runs import runs_of_equal_values
 from airshed.operators.totals import merged
@@ -105,15 +105,29 @@ def position_history(readings: DataFrame) -> DataFrame:
     """Each station's valid positions in time order, as numbered versions with the period that they held.
 
     ``valid_to`` is exclusive, and null for the current version. A return to an old position is a new version.
+    Jittering coordinates make a version of every reading, so versions are numbered a month at a time.
     """
     sightings = readings.where(F.col("observation_time").isNotNull() & has_valid_position()).select(*SIGHTING_COLUMNS)
     points = top_per_group(sightings, [*STATION, "observation_time"], [F.desc(name) for name in POSITION], 1)
     runs = runs_of_equal_values(points.withColumn("position", F.struct(*POSITION)), STATION, ["position"])
-    in_order = Window.partitionBy(*STATION).orderBy("run_start")
-    return runs.select(
+    station_month = [*STATION, "month"]
+    versions = runs.selectExpr(*STATION, "value.*", "run_start AS valid_from", "trunc(run_start, 'month') AS month")
+    versions = materialise(versions)
+    across = Window.partitionBy(*STATION).orderBy("month")
+    within = Window.partitionBy(*station_month).orderBy("valid_from")
+    months = (
+        versions.groupBy(*station_month)
+        .agg(F.count("*").alias("count"), F.min("valid_from").alias("first"))
+        .select(
+            *station_month,
+            (F.sum("count").over(across) - F.col("count")).alias("earlier"),
+            F.lead("first").over(across).alias("next_first"),
+        )
+    )
+    return join_groups(versions, months, station_month).select(
         *STATION,
-        F.row_number().over(in_order).alias("version"),
-        "value.*",
-        F.col("run_start").alias("valid_from"),
-        F.lead("run_start").over(in_order).alias("valid_to"),
+        (F.col("earlier") + F.row_number().over(within)).cast("int").alias("version"),
+        *POSITION,
+        "valid_from",
+        F.coalesce(F.lead("valid_from").over(within), "next_first").alias("valid_to"),
     )

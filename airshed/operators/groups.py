@@ -63,7 +63,9 @@ def exact_median(
     while crowded:
         banded = candidates.select(*keys, value, "copies", "below", "total", band.alias("band"))
         middle = materialise(_middle_bands(banded, keys, value))
-        candidates = look_up(banded.drop("total"), middle, [*keys, "below", "band"], spread_by=[value], nulls_match=True)
+        candidates = look_up(
+            banded.drop("total"), middle, [*keys, "below", "band"], spread_by=[value], nulls_match=True
+        )
         candidates = candidates.withColumn("below", F.col("below_band"))
         crowded = not middle.where((F.col("rows") > max_rows) & F.expr("low < high")).isEmpty()
         band = F.floor(F.try_divide(level - F.col("low"), F.expr("high - low")) * _BANDS_PER_CUT)

@@ -14,6 +14,8 @@ from airshed.storage.scratch import materialise
 
 MAX_EDITS = 2
 _CHUNKS = 16
+# Up to this many known names under one key are simply all compared.
+_SMALL_BUCKET = 8
 
 
 def plain_name(name: str) -> Column:
@@ -47,42 +49,84 @@ def match_station_names(registry: DataFrame, readings: DataFrame) -> DataFrame:
 
 
 def similar_names(wanted: DataFrame, known: DataFrame) -> DataFrame:
-    """Every ``known`` station of the same city whose ``plain`` form is within two edits of a wanted one.
+    """``known`` stations within two edits of each wanted ``plain`` form, among them the closest and smallest."""
+    distance = F.levenshtein("plain", "known", MAX_EDITS).alias("edit_distance")
+    return candidate_names(wanted, known).select(*CITY, "plain", "station", distance).where("edit_distance >= 0")
+
+
+def candidate_names(wanted: DataFrame, known: DataFrame) -> DataFrame:
+    """A bounded number of ``known`` forms of the same city to compare each wanted ``plain`` form with.
 
     A known form is cut into 16 chunks, and two edits can touch only two of them. Each form is therefore
     filed under what remains of it without every pair of chunks. A wanted form looks up the same remainders,
     allowing each missing chunk to be one character longer or shorter. That finds every match without
     pairing up the names of a city, with a fixed number of keys for a name of any length.
+
+    Numbered names all share a remainder. Where that many do, they are filed again under each way of editing
+    their two chunks. Names under one such key are equally close, so only the smallest is a candidate.
     """
-    filed = _with_remainders(known.join(wanted, list(CITY), "left_semi"), [0]).withColumnRenamed("plain", "known")
+    bucket = [*CITY, "remainder"]
+    filed = materialise(_with_remainders(known.join(wanted, list(CITY), "left_semi"), [0]))
     lookups = _with_remainders(wanted, [-1, 0, 1])
-    return (
-        lookups.join(filed.hint("merge"), [*CITY, "remainder"])
-        .select(*CITY, "plain", "known", "station")
-        .distinct()
-        .select(*CITY, "plain", "station", F.levenshtein("plain", "known", MAX_EDITS).alias("edit_distance"))
-        .where("edit_distance >= 0")
-    )
+    sizes = filed.groupBy(*bucket).agg(F.count("*").alias("names"), F.max(F.size("places")).alias("places"))
+    crowded = materialise(sizes.where(f"names > greatest({_SMALL_BUCKET}, pow(places, 2))").select(*bucket))
+
+    def split(names: DataFrame, how: str) -> DataFrame:
+        return look_up(names, crowded, bucket, spread_by=["plain"], how=how)
+
+    in_small = split(filed, "left_anti").selectExpr(*bucket, "plain AS known", "station")
+    candidates = lookups.join(in_small.hint("merge"), bucket).select(*CITY, "plain", "known", "station")
+    if not crowded.isEmpty():
+        smallest = (
+            _with_edits(split(filed, "left_semi"))
+            .groupBy(*CITY, "edited", F.length("plain"))
+            .agg(F.expr("min(struct(station, plain)) AS best"))
+        )
+        found = _with_edits(split(lookups, "left_semi")).join(smallest.hint("merge"), [*CITY, "edited"])
+        candidates = candidates.union(found.select(*CITY, "plain", "best.plain", "best.station"))
+    return candidates.distinct()
 
 
 def _with_remainders(names: DataFrame, growths: list[int]) -> DataFrame:
-    """One row per ``remainder`` of ``plain``: a hash of the three parts around chunks ``i`` and ``j``."""
+    """Each ``remainder`` of ``plain``, a hash of what lies around chunks ``i`` and ``j``, and their ``places``."""
 
     def start(chunk: str) -> str:
         return f"int((length(plain) - growth_i - growth_j) * ({chunk}) DIV {_CHUNKS})"
 
-    before = f"left(plain, {start('i')})"
-    between = f"substr(plain, {start('i + 1')} + growth_i + 1, {start('j')} - {start('i + 1')})"
-    after = f"substr(plain, {start('j + 1')} + growth_i + growth_j + 1)"
+    def places(after: str, last: str) -> str:
+        return f"if({after} < {last}, sequence({after} + 1, {last}), array())"
+
+    end_i, end_j = f"{start('i + 1')} + growth_i", f"{start('j + 1')} + growth_i + growth_j"
+    between = f"substr(plain, {end_i} + 1, {start('j')} - {start('i + 1')})"
     return (
         names.withColumn("j", F.expr(f"explode(sequence(1, {_CHUNKS - 1}))"))
         .withColumn("i", F.expr("explode(sequence(0, j - 1))"))
         .withColumn("growth_i", F.explode(F.lit(growths)))
         .withColumn("growth_j", F.explode(F.lit(growths)))
-        .selectExpr(*names.columns, f"xxhash64({before}, {between}, {after}) AS remainder")
+        .selectExpr(
+            *names.columns,
+            f"xxhash64(left(plain, {start('i')}), {between}, substr(plain, {end_j} + 1)) AS remainder",
+            f"array_union({places(start('i'), end_i)}, {places(start('j') + ' + growth_i', end_j)}) AS places",
+        )
+        .distinct()
     )
 
 
+def _with_edits(names: DataFrame) -> DataFrame:
+    """A hash of ``plain`` as ``edited`` by deleting or blanking up to two ``places``. No plain form has a blank."""
+    columns = [name for name in names.columns if name not in ("remainder", "places")]
+    edits = names.groupBy(*columns).agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"))
+    edits = edits.selectExpr("*", "plain AS edited", "length(plain) + 1 AS place")
+    # Edits go from right to left, so that a deletion moves no place that is still to come. Place 0 is no edit.
+    further = """inline(array_append(flatten(transform(
+        filter(places, at -> at BETWEEN 1 AND place - 1),
+        at -> transform(array('', ' '), by -> struct(overlay(edited, by, at, 1) AS edited, at AS place))
+    )), struct(edited, 0 AS place)))"""
+    for _ in range(MAX_EDITS):
+        edits = edits.selectExpr(*columns, "places", further)
+    return edits.select(*columns, F.xxhash64("edited").alias("edited"))
+
+
 def resolve_identities(readings: DataFrame) -> DataFrame:
     """Give each live station name the ``canonical_station`` and ``name_count`` of its identity.
 

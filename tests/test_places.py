@@ -8,6 +8,7 @@ from string import ascii_lowercase, ascii_uppercase
 from airshed.operators.components import connected_components
 from airshed.operators.maps import hotspot_regions
 from airshed.operators.neighbours import nearest_stations
+from airshed.operators.station_names import candidate_names, match_station_names
 from airshed.plans import places
 from tests.support import assert_same_rows, query_rows, readings_frame, record, rows_of, tuples_of, write_dataset
 
@@ -110,3 +111,23 @@ def test_a_winding_hotspot_is_one_region(spark):
     rows = [{"latitude": row / 8, "longitude": column / 8, "pollutant_avg": 99.0} for row, column in cells]
     regions = hotspot_regions(readings_frame(spark, rows)).select("region_row", "region_col", "region_cells")
     assert tuples_of(regions.distinct()) == [(1, 1, 28), (1, 5, 1)]
+
+
+def test_numbered_names_are_matched_exactly_without_pairing_them_all(spark):
+    def names(numbers, column: str):
+        rows = [("North", "Alder", f"continuousambientmonitoringsite{number}") for number in numbers]
+        return spark.createDataFrame(rows, f"state string, city string, {column} string")
+
+    def pair_count(size: int) -> int:
+        known = names([f"{2 * n:04d}" for n in range(size)], "plain").selectExpr("*", "plain AS station")
+        return candidate_names(names([f"{2 * n + 1:04d}" for n in range(size)], "plain"), known).count()
+
+    assert pair_count(500) < 2.5 * pair_count(250) < 2.5 * 20 * 250
+
+    chance = random.Random(0)
+    listed, live = ({str(chance.randrange(10 ** chance.randint(2, 6))) for _ in range(150)} for _ in range(2))
+    closest = [min((edit_distance(number, other), other) for other in live) for number in sorted(listed)]
+    matches = tuples_of(match_station_names(names(listed, "station_location"), names(live, "station")))
+    assert [(distance, name and name.partition("site")[2]) for *_, name, distance in matches] == [
+        best if best[0] <= 2 else (None, None) for best in closest
+    ]

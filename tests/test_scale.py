@@ -11,8 +11,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.operators import readings, sensors, summaries
+from airshed.operators import geography, readings, sensors, summaries
 from airshed.operators.groups import exact_median
+from airshed.operators.joins import look_up
 from airshed.operators.wide import side_by_side
 from airshed.plans.dataset import Dataset
 from airshed.plans.jobs import JOBS
@@ -54,6 +55,30 @@ def test_a_hot_file_is_split_when_the_stations_are_too_many_to_broadcast(spark,
     assert sum(rows_per_task) >= 60_000 and max(rows_per_task) < 6_000
 
 
+def test_only_a_hot_key_is_salted(spark, set_conf, capsys):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    set_conf("spark.sql.shuffle.partitions", "32")
+    set_conf("spark.sql.adaptive.enabled", "false")
+    table = spark.range(1000).selectExpr("id AS key", "-id AS value")
+    even, lopsided = (
+        look_up(spark.range(30_000).selectExpr("id", f"{key} AS key"), table, ["key"], ["id"])
+        for key in ("id % 1000", "if(id % 3 = 0, 7, id % 1000)")
+    )
+    assert "Generate" not in plan_of(even, capsys)
+    rows = tuples_of(lopsided.selectExpr("spark_partition_id()", "key + value"))
+    assert len(rows) == 30_000 and {zero for _, zero in rows} == {0} and max(Counter(rows).values()) < 5_000
+
+
+def test_a_jittering_station_is_numbered_month_by_month(spark, capsys):
+    times = [datetime(2020, 1, 1) + timedelta(days=3 * number) for number in range(100)]
+    rows = [{"observation_time": time, "latitude": 28.0 + number % 2} for number, time in enumerate(times)]
+    history = geography.position_history(readings_frame(spark, rows))
+    assert tuples_of(history, "version", "valid_from", "valid_to") == list(
+        zip(range(1, 101), times, [*times[1:], None])
+    )
+    assert re.search(r"row_number\(\) windowspecdefinition\([^)]*month", plan_of(history, capsys))
+
+
 @pytest.fixture(scope="session")
 def no_broadcasts(spark) -> SparkSession:
     """A session in which every table counts as too large to broadcast, as it would on a vast network."""

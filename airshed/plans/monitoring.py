@@ -8,7 +8,7 @@ from airshed.operators.climatology import baseline_anomalies, series_baselines
 from airshed.operators.readings import usable
 from airshed.plans.dataset import Dataset
 from airshed.schemas import LEVEL_COLUMNS, OBSERVATION
-from airshed.storage.tables import VersionedTable
+from airshed.storage.tables import Batch, VersionedTable
 from airshed.streaming import aggregates, events, upserts
 from airshed.streaming.sinks import append_stream
 
@@ -69,17 +69,16 @@ def stream_station_outages(spark: SparkSession, data_dir: str, store: str | None
     return events.station_outages(data.documents(streaming=True), data.path("station_outages"))
 
 
-def stream_baseline_anomalies(
-    spark: SparkSession, data_dir: str, store: str | None = None, relearn: bool = False
-) -> DataFrame:
+def stream_baseline_anomalies(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Flag new live readings that are unusually high for their own station's archive history.
 
-    The archive is read on the first run in a store, and after that only when asked to ``relearn``.
+    The baselines are learnt again whenever the archive or the registry has grown since the last run.
     """
     data = Dataset(spark, data_dir, store)
     baselines = VersionedTable(spark, data.path("baselines"))
-    if relearn or not baselines.exists():
-        baselines.replace(series_baselines(usable(data.archive_readings(short_labels=True))))
+    history = Batch("archive and registry rows", data.archive_rows().count() + data.registry().count())
+    if not baselines.has_applied(history):
+        baselines.replace(series_baselines(usable(data.archive_readings(short_labels=True))), history)
     anomalies = baseline_anomalies(usable(data.live_readings(streaming=True)), baselines.read())
     return append_stream(anomalies, data.path("anomalies"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.levels import hours, observation_date
-from airshed.operators.joins import salt_of
+from airshed.operators.joins import join_groups, salt_of
 from airshed.operators.readings import live_readings, usable
 from airshed.operators.runs import hourly_spells, merge_spells
 from airshed.schemas import (
@@ -23,7 +23,7 @@ from airshed.schemas import (
 )
 from airshed.storage.scratch import cached
 from airshed.storage.tables import Batch, VersionedTable
-from airshed.streaming.sinks import merge_batch, unseen, update_from_stream
+from airshed.streaming.sinks import merge_batch, replace_groups, unseen, update_from_stream
 
 
 def _hazardous_observations(readings: DataFrame) -> DataFrame:
@@ -75,37 +75,40 @@ def station_outages(documents: DataFrame, folder: str, max_silence_hours: int =
 
     Outages are the gaps between a station's stored spells of activity, so a late reading shortens, splits
     or removes one. An outage that is still going on has no ``resumed_at`` and lasts until the latest
-    ingestion of any document, even an empty one.
+    ingestion of any document, even an empty one. A batch redoes only the gaps of the stations that it holds.
     """
     spark = documents.sparkSession
     activity = VersionedTable(spark, f"{folder}/activity", "last_date")
     clock = VersionedTable(spark, f"{folder}/clock")
-    outages = VersionedTable(spark, f"{folder}/outages")
+    outages = VersionedTable(spark, f"{folder}/outages", "last_date")
 
     def latest_ingestion(rows: DataFrame) -> DataFrame:
         return rows.agg(F.max("bronze_ingested_at").alias("bronze_ingested_at"))
 
     def update(rows: DataFrame, batch: Batch) -> None:
-        reports = hourly_spells(usable(live_readings(rows, LEVEL_COLUMNS)), STATION)
-        _extend_spells(activity, reports, STATION, max_silence_hours, [], batch)
-        merge_batch(clock, rows, latest_ingestion, batch)
-        outages.replace(_gaps(activity.read(), clock.read().scalar(), max_silence_hours), batch)
+        with cached(hourly_spells(usable(live_readings(rows, LEVEL_COLUMNS)), STATION)) as reports:
+            _extend_spells(activity, reports, STATION, max_silence_hours, [], batch)
+            merge_batch(clock, rows, latest_ingestion, batch)
+            stations = reports.select(*STATION).distinct()
+            spells = join_groups(activity.read(), stations, STATION, "left_semi")
+            replace_groups(outages, stations, _gaps(spells), batch)
 
     update_from_stream(documents.select("bronze_ingested_at", "records"), outages, update)
-    return outages.read()
-
-
-def _gaps(activity: DataFrame, now: Column, max_silence_hours: int) -> DataFrame:
-    resumed_at = F.lead("first_time").over(Window.partitionBy(*STATION).orderBy("first_time"))
+    # The clock is applied on reading, so that its ticking rewrites no station's last gap.
     return (
-        activity.select(*STATION, F.col("last_time").alias("last_seen"), resumed_at.alias("resumed_at"))
-        .withColumn("until", F.coalesce("resumed_at", now))
+        outages.read()
+        .withColumn("until", F.coalesce("resumed_at", clock.read().scalar()))
         .where(F.col("until") > F.col("last_seen") + hours(max_silence_hours))
         .withColumn("silent_minutes", F.timestamp_diff("MINUTE", "last_seen", "until"))
-        .drop("until")
+        .drop("until", "last_date")
     )
 
 
+def _gaps(activity: DataFrame) -> DataFrame:
+    resumed_at = F.lead("first_time").over(Window.partitionBy(*STATION).orderBy("first_time"))
+    return activity.select(*STATION, F.col("last_time").alias("last_seen"), resumed_at.alias("resumed_at"), "last_date")
+
+
 def _extend_spells(
     table: VersionedTable,
     new_spells: DataFrame,
@@ -114,7 +117,7 @@ def _extend_spells(
     totals: Sequence[Column],
     batch: Batch,
 ) -> None:
-    """Merge spells into a table partitioned by their last day. Spells that ended earlier are not touched."""
+    """Merge spells into a table partitioned by their last day. Only the days whose spells change are rewritten."""
 
     def merged(spells: DataFrame) -> DataFrame:
         return merge_spells(spells, keys, max_gap_hours, totals).withColumn("last_date", F.to_date("last_time"))
@@ -124,10 +127,15 @@ def _extend_spells(
     if not table.exists():
         table.replace(merged(new_spells), batch)
         return
-    with cached(new_spells):
-        earliest = new_spells.agg(F.to_date(F.min("first_time") - hours(max_gap_hours)).cast("string")).first()[0]
-        touched = {day for day in table.partitions() if earliest and day >= earliest}
-        table.replace(merged(table.read(touched).drop("last_date").unionByName(new_spells)), batch, touched)
+    gap = hours(max_gap_hours)
+    with cached(merged(new_spells)) as new:
+        earliest = new.agg(F.to_date(F.min("first_time") - gap).cast("string")).first()[0]
+        recent = table.read({day for day in table.partitions() if earliest and day >= earliest})
+        reach = new.select(*keys, (F.col("first_time") - gap).alias("since"), (F.col("last_time") + gap).alias("until"))
+        reached = join_groups(recent, reach, keys).where("last_time >= since AND first_time <= until")
+        # A merged spell ends when one of its parts does, so it falls in one of these days.
+        touched = table.partitions_of(reached.select("last_date").union(new.select("last_date")))
+        table.replace(merged(table.read(touched).unionByName(new)), batch, touched)
 
 
 def particulate_pairs(readings: DataFrame, folder: str) -> DataFrame:

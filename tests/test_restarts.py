@@ -86,6 +86,8 @@ def test_a_stop_between_two_tables_of_one_batch_is_repaired(spark, tmp_path, fai
         "bronze_schema_evolution",
         "late_registration_replay",
         "daily_city_summary",
+        "archive_restatement",
+        "continuous_file_alerts",
         "landing_compaction",
         "live_to_archive_export",
     ],
@@ -117,3 +119,38 @@ def test_a_load_rewrites_only_the_days_that_it_touches(spark, tmp_path):
     assert tuples_of(summary, "city_daily_avg", "load_count") == [(10.0, 1), (15.0, 2), (20.0, 1)]
     written = sorted(path.name for path in store.glob("city_day_totals/version=*/date=*"))
     assert written == ["date=2024-03-01", "date=2024-03-01", "date=2024-03-02", "date=2024-03-03"]
+
+
+@pytest.mark.concurrent
+@pytest.mark.parametrize(
+    ("name", "rewritten"),
+    [
+        ("stream_alert_episodes", [("episodes", "03")]),
+        # The spell of the 3rd now starts earlier, which shortens only the outage that began on the 2nd.
+        ("stream_station_outages", [("activity", "03"), ("outages", "02")]),
+    ],
+)
+def test_a_late_reading_rewrites_only_the_days_that_it_changes(spark, tmp_path_factory, name, rewritten):
+    def load(stations: str, days: range, hour: int) -> list[dict]:
+        times = [f"{day:02d}-03-2024 {hour:02d}:00:00" for day in days]
+        records = [record(station=station, last_update=time, avg_value="99") for station in stations for time in times]
+        return [{"bronze_ingested_at": datetime(2024, 4, 20 - hour), "records": records}]
+
+    data, store = tmp_path_factory.mktemp(f"{name}-late"), tmp_path_factory.mktemp(f"{name}-late-store")
+    JOBS[name](spark, write_dataset(data, live_envelopes=load("ABC", range(1, 31), 10)), str(store))
+    add_rows(data, "live_envelopes", load("A", range(3, 4), 9))
+    assert_matches_statement(JOBS[name](spark, str(data), str(store)), name, str(data))
+    assert sorted((path.parts[-3], path.name[-2:]) for path in store.glob("*/*/version=*2/last_date=*")) == rewritten
+
+
+def test_a_resumed_run_judges_new_readings_against_the_grown_archive(spark, tmp_path):
+    data, store = tmp_path / "data", f"{tmp_path}/store"
+    assert JOBS["stream_baseline_anomalies"](spark, write_dataset(data), store).isEmpty()
+    history = [{"file_name": "A.csv", "from_date": "2020-01-01 00:00:00", "pm25": level} for level in ("9", "11") * 20]
+    add_rows(data, "archive_rows", [*history, {**history[0], "pm25": "10"}])
+    add_rows(
+        data, "station_registry", [{"file_name": "A", "state": "North", "city": "Alder", "station_location": "A1"}]
+    )
+    add_rows(data, "live_envelopes", [{"records": [record(avg_value="12"), record(avg_value="50")]}])
+    anomalies = JOBS["stream_baseline_anomalies"](spark, str(data), store)
+    assert tuples_of(anomalies, "baseline_avg", "baseline_stddev", "z_score") == [pytest.approx((10, 1, 40))]

@@ -41,7 +41,8 @@ SMOOTHING = 20.0
 _N_CONTEXTS = N_SYMBOLS ** (ORDER - 1)
 _LEAD_BYTES = bytes(range(0xC0, 0x100))
 _SYMBOLS = bytes(
-    28 + byte % 4 if byte > 127 else byte % 32 if chr(byte).isalpha() else 27 * chr(byte).isdigit() for byte in range(256)
+    28 + byte % 4 if byte > 127 else byte % 32 if chr(byte).isalpha() else 27 * chr(byte).isdigit()
+    for byte in range(256)
 )
 _OTHER, _LETTER, _SIGN, _SPACER = range(4)
 # By code point, for the alphabets up to Cyrillic. The last entry stands for all further characters.

@@ -86,9 +86,16 @@ def extract_main_text(pages: DataFrame, repetition: Repetition = Repetition(), c
     decided = look_up(searched.select("row", F.inline("undecided")), totals, ["run"], ["row"]).where("pages >= needed")
     late = materialise(decided.groupBy("row").agg(F.collect_list("start").alias("late")))
     complete = look_up(searched, late, ["row"], ["row"], "left").select(
-        "page_id", "url", "texts", "firsts", "sections", F.concat("repeats", F.coalesce("late", F.array())).alias("repeats")
+        "page_id",
+        "url",
+        "texts",
+        "firsts",
+        "sections",
+        F.concat("repeats", F.coalesce("late", F.array())).alias("repeats"),
+    )
+    return complete.mapInArrow(
+        partial(_assemble, repetition), "page_id long, url string, text string, n_repeated_words long"
     )
-    return complete.mapInArrow(partial(_assemble, repetition), "page_id long, url string, text string, n_repeated_words long")
 
 
 def _parse(pages: pa.Array) -> pa.Array:
@@ -98,57 +105,84 @@ def _parse(pages: pa.Array) -> pa.Array:
     return pa.array([compress(json.dumps(own, ensure_ascii=False).encode()) for own in blocks], pa.binary())
 
 
+class _Streams:
+    """The token streams of a chunk's pages, end to end."""
+
+    def __init__(self, pages: list[list[Block]]) -> None:
+        self.blocks = [block for page in pages for block in page]
+        tokens = pc.split_pattern(pa.array([f"<{block.tag}> {block.text}" for block in self.blocks], pa.string()), " ")
+        self._tokens = tokens.flatten().dictionary_encode()
+        self.block_bounds = tokens.offsets.to_numpy().astype(np.int64)
+        self._page_bounds = self.block_bounds[bounds_of([len(page) for page in pages])]
+        self._page_of = np.repeat(np.arange(len(pages)), np.diff(self._page_bounds))
+        marks = np.array([(block.prose, block.furniture) for block in self.blocks], bool).reshape(-1, 2)
+        self.in_prose, self.in_furniture = np.repeat(marks, np.diff(self.block_bounds), axis=0).T
+
+    def runs(self, page_numbers: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where each run starts, how many differently numbered pages hold it, and whether this is its first."""
+        # Prose matches only prose, and a token of its own after each page keeps runs from crossing into the next.
+        ends, breaks = self._page_bounds[1:], np.arange(len(page_numbers))
+        tokens = 2 * self._tokens.indices.to_numpy().astype(np.int64) + self.in_prose
+        tokens = np.insert(tokens, ends, 2 * len(self._tokens.dictionary) + breaks)
+        holders, is_first = shared_runs(tokens, np.insert(page_numbers[self._page_of], ends, page_numbers), length)
+        starts = np.flatnonzero(np.arange(len(self._page_of)) + length <= ends[self._page_of])
+        past_breaks = starts + self._page_of[starts]
+        return starts, holders[past_breaks], is_first[past_breaks]
+
+    def run_names(self, host: str, starts: np.ndarray, length: int) -> np.ndarray:
+        """64-bit hashes of some runs, the same in every chunk of a host."""
+        places = starts[:, None] + np.arange(length)
+        used, numbers = np.unique(self._tokens.indices.to_numpy()[places], return_inverse=True)
+        spellings = self._tokens.dictionary.take(used).cast(pa.binary()).to_pylist()
+        token_hashes = np.fromiter(map(xxhash.xxh64_intdigest, spellings), np.uint64)[numbers] + self.in_prose[places]
+        names = np.full(len(starts), xxhash.xxh64_intdigest(host.encode()), np.uint64)
+        for column in token_hashes.T:
+            names = (names ^ (names >> 29) ^ column) * np.uint64(0x9E3779B97F4A7C15)
+        return names.view(np.int64)
+
+    def within_page(self, places: np.ndarray) -> np.ndarray:
+        """Places counted from the start of their own page."""
+        return places - self._page_bounds[self._page_of[places]]
+
+    def by_page(self, places: np.ndarray, values: pa.Array | np.ndarray) -> pa.Array:
+        """A list for each page, of the values that belong to its places. The places must ascend."""
+        return pa.ListArray.from_arrays(np.searchsorted(places, self._page_bounds), values)
+
+
 def _search_chunk(repetition: Repetition, rows: pa.Table) -> pa.Table:
     rows, length = rows.sort_by("identity"), repetition.min_tokens
-    decompress = zstandard.ZstdDecompressor().decompress
-    pages = [json.loads(decompress(packed.as_py())) for packed in rows["blocks"]]
-    blocks = [Block(*fields) for page in pages for fields in page]
-    prose, furniture = (np.array([getattr(block, mark) for block in blocks], bool) for mark in ("prose", "furniture"))
-
-    streams = pc.split_pattern(pa.array([f"<{block.tag}> {block.text}" for block in blocks], pa.string()), " ")
-    words = streams.flatten().dictionary_encode()
-    block_bounds = streams.offsets.to_numpy().astype(np.int64)
-    page_bounds = block_bounds[bounds_of([len(page) for page in pages])]
-    row_of = np.repeat(np.arange(len(rows)), np.diff(page_bounds))
-    in_prose, in_furniture = (np.repeat(mark, np.diff(block_bounds)) for mark in (prose, furniture))
+    unpacked = map(zstandard.ZstdDecompressor().decompress, rows["blocks"].to_pylist())
+    streams = _Streams([[Block(*fields) for fields in json.loads(page)] for page in unpacked])
     page_numbers = np.cumsum(run_starts(rows["identity"].to_numpy()))
+    starts, holders, is_first = streams.runs(page_numbers, length)
 
-    # Prose matches only prose, and a token of its own after each page keeps runs from crossing into the next.
-    tokens = 2 * words.indices.to_numpy().astype(np.int64) + in_prose
-    ends, end_tokens = page_bounds[1:], 2 * len(words.dictionary) + np.arange(len(rows))
-    found = shared_runs(np.insert(tokens, ends, end_tokens), np.insert(page_numbers[row_of], ends, page_numbers), length)
-    holders, is_first = (np.delete(values, ends + np.arange(len(rows))) for values in found)
-
-    starts = np.flatnonzero(np.arange(len(tokens)) + length <= ends[row_of])
-    holders, is_first = holders[starts], is_first[starts]
-    has_prose, matters = (_any_within(mark, starts, length) for mark in (in_prose, ~in_furniture))
     host_pages = rows["host_pages"][0].as_py() or page_numbers[-1]
-    needed = np.where(has_prose, max(host_pages, repetition.min_prose_pages, repetition.min_pages), repetition.min_pages)
+    every_page = max(host_pages, repetition.min_prose_pages, repetition.min_pages)
+    needed = np.where(_any_within(streams.in_prose, starts, length), every_page, repetition.min_pages)
     elsewhere = host_pages - page_numbers[-1]
     within_reach = (holders + elsewhere >= needed) & (elsewhere > 0)
-    repeated, undecided, tallied = matters & (holders >= needed), matters & within_reach & (holders < needed), within_reach & is_first
-
-    def by_page(places: np.ndarray, values: pa.Array | np.ndarray) -> pa.Array:
-        return pa.ListArray.from_arrays(np.searchsorted(places, page_bounds), values)
-
-    def runs(chosen: np.ndarray, **fields: np.ndarray) -> pa.Array:
-        hashes = _run_hashes(rows["host"][0].as_py(), words, in_prose, starts[chosen], length)
-        values = [hashes, *(field[chosen] for field in fields.values())]
-        return by_page(starts[chosen], pa.StructArray.from_arrays(values, ["run", *fields]))
-
-    in_page = starts - page_bounds[row_of[starts]]
-    candidates, places = [block for block in blocks if not block.furniture], block_bounds[:-1][~furniture]
-    sections = [_ARTICLE if block.prose else block.section for block in candidates]
+    matters = _any_within(~streams.in_furniture, starts, length)
+    repeats = starts[matters & (holders >= needed)]
+
+    def named_runs(chosen: np.ndarray, **fields: np.ndarray) -> pa.Array:
+        names = streams.run_names(rows["host"][0].as_py(), starts[chosen], length)
+        values = [names, *(field[chosen] for field in fields.values())]
+        return streams.by_page(starts[chosen], pa.StructArray.from_arrays(values, ["run", *fields]))
+
+    numbers = [number for number, block in enumerate(streams.blocks) if not block.furniture]
+    blocks, places = [streams.blocks[number] for number in numbers], streams.block_bounds[numbers]
+    sections = np.array([_ARTICLE if block.prose else block.section for block in blocks], np.int64)
+    undecided = matters & within_reach & (holders < needed)
     return pa.table(
         {
             "page_id": rows["page_id"],
             "url": rows["url"],
-            "texts": by_page(places, pa.array([block.text for block in candidates], pa.string())),
-            "firsts": by_page(places, places + 1 - page_bounds[row_of[places]]),
-            "sections": by_page(places, np.array(sections, np.int64)),
-            "repeats": by_page(starts[repeated], in_page[repeated]),
-            "undecided": runs(undecided, start=in_page, needed=needed),
-            "tallies": runs(tallied, pages=holders),
+            "texts": streams.by_page(places, pa.array([block.text for block in blocks], pa.string())),
+            "firsts": streams.by_page(places, streams.within_page(places) + 1),
+            "sections": streams.by_page(places, sections),
+            "repeats": streams.by_page(repeats, streams.within_page(repeats)),
+            "undecided": named_runs(undecided, start=streams.within_page(starts), needed=needed),
+            "tallies": named_runs(within_reach & is_first, pages=holders),
         }
     )
 
@@ -158,23 +192,13 @@ def _any_within(marks: np.ndarray, starts: np.ndarray, length: int) -> np.ndarra
     return seen[starts + length] > seen[starts]
 
 
-def _run_hashes(host: str, words: pa.DictionaryArray, in_prose: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """64-bit names for runs of tokens, the same in every chunk of a host."""
-    places = starts[:, None] + np.arange(length)
-    used, numbers = np.unique(words.indices.to_numpy()[places], return_inverse=True)
-    spellings = words.dictionary.take(used).cast(pa.binary()).to_pylist()
-    token_hashes = np.fromiter(map(xxhash.xxh64_intdigest, spellings), np.uint64)[numbers] + in_prose[places]
-    hashes = np.full(len(starts), xxhash.xxh64_intdigest(host.encode()), np.uint64)
-    for column in token_hashes.T:
-        hashes = (hashes ^ (hashes >> 29) ^ column) * np.uint64(0x9E3779B97F4A7C15)
-    return hashes.view(np.int64)
-
-
 def _assemble(repetition: Repetition, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         pages = zip(*(batch[name].to_pylist() for name in ("texts", "firsts", "sections", "repeats")))
         texts, removed = zip(*(_unique_text(repetition, *page) for page in pages))
-        yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], "text": texts, "n_repeated_words": removed})
+        yield pa.record_batch(
+            {"page_id": batch["page_id"], "url": batch["url"], "text": texts, "n_repeated_words": removed}
+        )
 
 
 def _unique_text(

@@ -34,8 +34,12 @@ def cut_pieces(tokens: DataFrame, capacity: int = 2048) -> DataFrame:
     end = f"length(ids) DIV {size} - later * {capacity}L"
     return (
         tokens.where("length(ids) > 0")
-        .selectExpr("doc_id", "ids", f"posexplode(sequence((length(ids) - 1) DIV {size * capacity}, 0)) AS (piece, later)")
-        .selectExpr("doc_id", "piece", f"greatest({end} - {capacity}, 0) AS start", f"least({end}, {capacity}) AS length", "ids")
+        .selectExpr(
+            "doc_id", "ids", f"posexplode(sequence((length(ids) - 1) DIV {size * capacity}, 0)) AS (piece, later)"
+        )
+        .selectExpr(
+            "doc_id", "piece", f"greatest({end} - {capacity}, 0) AS start", f"least({end}, {capacity}) AS length", "ids"
+        )
         .withColumn("ids", F.expr(f"substring(ids, int({size} * start) + 1, int({size} * length))"))
     )
 

@@ -25,7 +25,9 @@ from airshed.llm.corpus import doc_id, utf8_of
 QUERY_BLOCK_BYTES = 8 << 20
 
 # Positions count words through the whole segment, and are grouped by term. The last three are int32 arrays.
-_SEGMENT = "doc_ids array<long>, n_words array<long>, terms binary, term_sizes binary, frequencies binary, positions binary"
+_SEGMENT = (
+    "doc_ids array<long>, n_words array<long>, terms binary, term_sizes binary, frequencies binary, positions binary"
+)
 _MATCH = "segment long, ordinal long, doc_id long, item_id string, start long, end long"
 # A segment is large, so Parquet must check after every row whether a page or row group is full.
 _PARQUET_OPTIONS = {
@@ -36,7 +38,10 @@ _PARQUET_OPTIONS = {
     "parquet.enable.dictionary": "false",
     "parquet.column.statistics.enabled": "false",
 }
-_FOLDED = np.array([byte if byte > 127 else ord(chr(byte).lower()) * chr(byte).isalnum() for byte in range(256)], np.uint8)
+# Each byte of a word in lower case, and 0 for the bytes between words.
+_FOLDED = np.array(
+    [byte if byte > 127 else ord(chr(byte).lower()) * chr(byte).isalnum() for byte in range(256)], np.uint8
+)
 _WINDOWS_PER_STEP = 1 << 16
 _CANDIDATES_PER_STEP = 1 << 20
 
@@ -173,7 +178,8 @@ def _search_segments(
 
     for row in (row for batch in batches for row in batch.to_struct_array()):
         segment = _Segment(row)
-        terms = pc.index_in(words.dictionary, segment.terms).fill_null(-1).take(words.indices).to_numpy().astype(np.int64)
+        term_ids = pc.index_in(words.dictionary, segment.terms).fill_null(-1)
+        terms = term_ids.take(words.indices).to_numpy().astype(np.int64)
         absent = bounds_of(terms < 0)
         possible = absent[firsts + widths] == absent[firsts]
         spans = np.empty((3, 0), np.int64)

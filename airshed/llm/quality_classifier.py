@@ -102,8 +102,8 @@ def co_train(features: DataFrame, labels: DataFrame, training: CoTraining = CoTr
     sample = label_sample(labels, "quality", training.max_labelled)
     rows = features.join(F.broadcast(sample), "doc_id", "left")
     labelled = rows.dropna(subset="label").groupBy("doc_id", "label").agg(F.max(F.struct(*_FITTERS)).alias("views"))
-    known = labelled.select("doc_id", "label", "views.*").toArrow().sort_by([("label", "ascending"), ("doc_id", "ascending")])
-    known = known.drop_columns("doc_id")
+    known = labelled.select("doc_id", "label", "views.*").toArrow()
+    known = known.sort_by([("label", "ascending"), ("doc_id", "ascending")])
     if not len(known):
         undecided = dict.fromkeys(_FITTERS, lambda features: np.zeros(len(features)))
         return QualityModel(undecided, np.zeros(3), dict.fromkeys(_FITTERS, 0))
@@ -122,15 +122,19 @@ def _confident_guesses(
     """For each view, the ``count`` verdicts that the other is surest of, in the proportions of the true labels."""
     verdicts = (
         unlabelled.select("doc_id", *_FITTERS, model.scores(F.col("content"), F.col("metadata")).alias("scores"))
-        .selectExpr("*", "stack(2, 'metadata', scores.content_score, 'content', scores.metadata_score) AS (pupil, chance)")
-        .selectExpr("doc_id", *_FITTERS, "pupil", "int(chance >= 0.5) AS label", "greatest(chance, 1 - chance) AS confidence")
+        .selectExpr(
+            "*", "stack(2, 'metadata', scores.content_score, 'content', scores.metadata_score) AS (pupil, chance)"
+        )
+        .selectExpr(
+            "doc_id", *_FITTERS, "pupil", "int(chance >= 0.5) AS label", "greatest(chance, 1 - chance) AS confidence"
+        )
         .where(F.col("confidence") >= training.min_confidence)
     )
     # Spark cuts every task's rows down to the limit on this rank before it shuffles them.
     rank = F.row_number().over(Window.partitionBy("pupil", "label").orderBy(F.desc("confidence"), F.xxhash64("doc_id")))
     quota = F.when(F.col("label") == 1, good_share).otherwise(1 - good_share) * count
-    surest = verdicts.withColumn("rank", rank).where((F.col("rank") <= count) & (F.col("rank") <= F.ceil(quota))).toArrow()
-    surest = surest.sort_by([("label", "ascending"), ("rank", "ascending")])
+    chosen = verdicts.withColumn("rank", rank).where((F.col("rank") <= count) & (F.col("rank") <= F.ceil(quota)))
+    surest = chosen.toArrow().sort_by([("label", "ascending"), ("rank", "ascending")])
     return {view: surest.filter(surest["pupil"].to_numpy() == view) for view in _FITTERS}
 
 

@@ -32,7 +32,9 @@ def shard_of(key: str, weights: Mapping[int, float]) -> Column:
         draw = (F.shiftrightunsigned(hashed, 12) + 0.5) / 2.0**52
         return F.struct((F.log(draw) / shard["weight"]).alias("score"), shard["number"].alias("number"))
 
-    shards = ", ".join(f"struct({number:d} AS number, {float(weight)}D AS weight)" for number, weight in weights.items())
+    shards = ", ".join(
+        f"struct({number:d} AS number, {float(weight)}D AS weight)" for number, weight in weights.items()
+    )
     return F.array_max(F.transform(F.expr(f"array({shards})"), bid))["number"]
 
 
@@ -47,7 +49,9 @@ def assign_shards(
     """
     range_bits = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length()
     placed = records.select(
-        shard_of(key, weights).alias("shard"), F.col(record_id).cast("string").alias("id"), F.struct("*").alias("record")
+        shard_of(key, weights).alias("shard"),
+        F.col(record_id).cast("string").alias("id"),
+        F.struct("*").alias("record"),
     ).withColumn("range", F.shiftright(F.xxhash64("id"), 64 - range_bits))
     before = F.sum("count").over(Window.partitionBy("shard").orderBy("range")) - F.col("count")
     ranges = materialise(placed.groupBy("shard", "range").count().select("shard", "range", before.alias("before")))

@@ -60,7 +60,9 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
     id and the text of another goes.
     """
     groups = near_duplicate_groups(documents, shingle_words, max_distance)
-    ids = materialise(groups.groupBy("doc_id").agg(F.expr("any(doc_id <=> component_id) AS leads"), F.count("*").alias("n")))
+    ids = materialise(
+        groups.groupBy("doc_id").agg(F.expr("any(doc_id <=> component_id) AS leads"), F.count("*").alias("n"))
+    )
     kept = drop_documents(documents, ids.where("NOT leads"))
     return kept if ids.where("leads AND n > 1").isEmpty() else kept.dropDuplicates(["doc_id", "text"])
 
@@ -100,13 +102,19 @@ def _spanning_links(distinct: DataFrame, max_distance: int, tile_rows: int) -> D
     slices = [bits for part in parts for bits in pigeonhole.slices_of(part)]
     histograms = iter(_add_up(distinct, partial(_histograms, slices), (len(slices), 1 << pigeonhole.SLICE_BITS)))
     shares = [
-        [pigeonhole.shares_by_distance(next(histograms)[: 1 << len(bits)], max_distance) for bits in pigeonhole.slices_of(part)]
+        [
+            pigeonhole.shares_by_distance(next(histograms)[: 1 << len(bits)], max_distance)
+            for bits in pigeonhole.slices_of(part)
+        ]
         for part in parts
     ]
     entries = distinct.mapInArrow(
-        partial(_entries, parts, shares, total), "part int, value long, fingerprint long, indexed boolean, probing boolean"
+        partial(_entries, parts, shares, total),
+        "part int, value long, fingerprint long, indexed boolean, probing boolean",
+    )
+    entries = materialise(
+        entries.select(F.xxhash64("part", "value").alias("bucket"), "fingerprint", "indexed", "probing")
     )
-    entries = materialise(entries.select(F.xxhash64("part", "value").alias("bucket"), "fingerprint", "indexed", "probing"))
     tiled = _split_crowded_buckets(entries, tile_rows).repartition("bucket").sortWithinPartitions("bucket")
     return tiled.mapInArrow(partial(_verify, max_distance), "node long, other long")
 
@@ -121,7 +129,8 @@ def _add_up(distinct: DataFrame, count: Callable[[np.ndarray], np.ndarray], shap
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "n": counts.ravel()[cells]})
 
-    sums = distinct.mapInArrow(count_partition, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    partial_sums = distinct.mapInArrow(count_partition, "cell long, n long")
+    sums = partial_sums.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     total = np.zeros(shape)
     total.flat[sums["cell"].to_numpy()] = sums["n"].to_numpy()
     return total
@@ -140,7 +149,7 @@ def _histograms(slices: list[np.ndarray], bits: np.ndarray) -> np.ndarray:
 def _entries(
     parts: list[list[int]], shares: list[list[np.ndarray]], total: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Each fingerprint's index entry in every part, and its probes. A probe of its own bucket shares the entry's row."""
+    """Each fingerprint's entry in every part, and its probes. A probe of its own bucket shares the entry's row."""
     for batch in batches:
         prints = batch["fingerprint"].to_numpy()
         bits = pigeonhole.bit_matrix(prints)
@@ -160,13 +169,16 @@ def _entry_batch(
     part: int, values: np.ndarray, prints: np.ndarray, indexed: bool, probing: np.ndarray | bool
 ) -> pa.RecordBatch:
     roles = {"indexed": np.full(len(prints), indexed), "probing": np.full(len(prints), probing)}
-    return pa.record_batch({"part": np.full(len(prints), part, np.int32), "value": values, "fingerprint": prints, **roles})
+    return pa.record_batch(
+        {"part": np.full(len(prints), part, np.int32), "value": values, "fingerprint": prints, **roles}
+    )
 
 
 def _split_crowded_buckets(entries: DataFrame, tile_rows: int) -> DataFrame:
-    """Make a grid of a crowded bucket. An entry goes to one row of tiles and a probe to one column, so they meet once."""
+    """Make a grid of a crowded bucket. An entry goes to a row of tiles and a probe to a column, so they meet once."""
     grids = entries.groupBy("bucket").agg(
-        F.ceil(F.count_if("indexed") / tile_rows).alias("height"), F.ceil(F.count_if("probing") / tile_rows).alias("width")
+        F.ceil(F.count_if("indexed") / tile_rows).alias("height"),
+        F.ceil(F.count_if("probing") / tile_rows).alias("width"),
     )
     crowded = materialise(grids.where("greatest(height, width) > 1"))
     tiles = """
@@ -186,10 +198,13 @@ def _verify(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     for batch in whole_groups(batches, "bucket"):
         entries, probes = batch.filter(batch["indexed"]), batch.filter(batch["probing"])
         first, end = (
-            np.searchsorted(entries["bucket"].to_numpy(), probes["bucket"].to_numpy(), side) for side in ("left", "right")
+            np.searchsorted(entries["bucket"].to_numpy(), probes["bucket"].to_numpy(), side)
+            for side in ("left", "right")
         )
         nodes = np.unique(batch["fingerprint"].to_numpy())
-        entry_nodes, probe_nodes = (np.searchsorted(nodes, side["fingerprint"].to_numpy()) for side in (entries, probes))
+        entry_nodes, probe_nodes = (
+            np.searchsorted(nodes, side["fingerprint"].to_numpy()) for side in (entries, probes)
+        )
         roots = np.arange(len(nodes))
         for step in steps(end - first, _PAIRS_PER_STEP):
             probe, entry = expand_ranges(first[step], end[step] - first[step])

@@ -101,7 +101,9 @@ class Encoder:
 
     def _splits_into_words(self) -> bool:
         added = self._tokenizer.get_added_tokens_decoder().values()
-        spanning = any(token.lstrip or token.rstrip or not re.fullmatch(r"<[^\s.,]+>", token.content) for token in added)
+        spanning = any(
+            token.lstrip or token.rstrip or not re.fullmatch(r"<[^\s.,]+>", token.content) for token in added
+        )
         return "ByteLevel" in repr(self._tokenizer.pre_tokenizer) and not spanning
 
     def _spell(self, text: str) -> str:

@@ -51,7 +51,9 @@ class ToxicityModel:
 
         A null or empty text has no cues and scores ``leak``.
         """
-        return documents.select(doc_id(), utf8_of()).mapInArrow(self._score, "doc_id long, score double, cues array<string>")
+        return documents.select(doc_id(), utf8_of()).mapInArrow(
+            self._score, "doc_id long, score double, cues array<string>"
+        )
 
     def _score(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restorer, finder = Restorer(self.character_costs), _CueFinder(self.cues)
@@ -138,7 +140,9 @@ def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts[label].update({word[:length] for length in STEM_LENGTHS for word in words if len(word) >= length})
         for label, own in enumerate(counts):
             n = np.fromiter(own.values(), np.int64)
-            yield pa.record_batch({"cue": pa.array(list(own), pa.string()), "toxic": n * label, "clean": n * (1 - label)})
+            yield pa.record_batch(
+                {"cue": pa.array(list(own), pa.string()), "toxic": n * label, "clean": n * (1 - label)}
+            )
 
 
 def _fit_noisy_or(found: pa.ListArray, labels: np.ndarray, n_cues: int) -> tuple[np.ndarray, float]:
@@ -162,7 +166,9 @@ class _CueFinder:
         self._automaton = ahocorasick.Automaton()
         for number, cue in enumerate(cues):
             letters = cue.strip()
-            self._automaton.add_word(letters, [*self._automaton.get(letters, []), (number, len(letters), letters != cue)])
+            self._automaton.add_word(
+                letters, [*self._automaton.get(letters, []), (number, len(letters), letters != cue)]
+            )
         self._automaton.make_automaton()
 
     def find(self, text: str) -> list[int]:

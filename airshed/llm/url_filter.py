@@ -38,7 +38,8 @@ def path_of(url: Column) -> Column:
 def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> DataFrame:
     """A short list of rules, each an action, a host and a path, as a table. Read long lists from storage instead."""
     rows = F.array(*(F.struct(*map(F.lit, rule)) for rule in rules))
-    return spark.range(1, numPartitions=1).select(F.inline(rows.cast("array<struct<action:string,host:string,path:string>>")))
+    named = rows.cast("array<struct<action: string, host: string, path: string>>")
+    return spark.range(1, numPartitions=1).select(F.inline(named))
 
 
 def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
@@ -89,7 +90,8 @@ def _winning_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
         "action", F.translate("host", ascii_uppercase, ascii_lowercase).alias("domain"), F.col("path").alias("prefix")
     )
     domains = F.expr("explode(transform(labels, (_, n) -> array_join(slice(labels, n + 1, size(labels)), '.')))")
-    candidates = addresses.withColumn("labels", F.split(host_of(F.col("url")), r"\.")).select("url", domains.alias("domain"))
+    labelled = addresses.withColumn("labels", F.split(host_of(F.col("url")), r"\."))
+    candidates = labelled.select("url", domains.alias("domain"))
     strength = F.expr("struct(length(domain || prefix), action = 'allow', domain || prefix AS rule, action)")
     return (
         look_up(candidates, materialise(rules), ["domain"], ["url"])

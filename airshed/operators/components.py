@@ -31,7 +31,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     labels = merges.pop()
     for earlier in reversed(merges):
         later = labels.selectExpr("node AS component", "component AS final")
-        labels = earlier.join(later, "component", "left").selectExpr("node", "coalesce(final, component) AS component")
+        relabelled = look_up(earlier, later, ["component"], spread_by=["node"], how="left")
+        labels = relabelled.selectExpr("node", "coalesce(final, component) AS component")
     return labels
 
 

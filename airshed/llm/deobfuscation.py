@@ -159,12 +159,13 @@ def _disguised_spans(text: str) -> list[list[int]]:
     kinds = _KINDS.take(points, mode="clip")
     letter, sign = kinds == _LETTER, kinds == _SIGN
     before, here, after = slice(None, -2), slice(1, -1), slice(2, None)
-    exclaims = points == ord("!")
-    sign[here] &= ~exclaims[here] | letter[after] | (sign[after] & ~exclaims[after])
+    # An exclamation mark stands for a letter only where the word goes on, or between two spacers.
+    exclaims, spacer = points == ord("!"), kinds == _SPACER
+    sign[here] &= ~exclaims[here] | letter[after] | (sign[after] & ~exclaims[after]) | (spacer[before] & spacer[after])
     in_word = letter | sign
     lone, bridge = np.zeros((2, len(points)), bool)
     lone[here] = in_word[here] & ~in_word[before] & ~in_word[after]
-    bridge[here] = (kinds[here] == _SPACER) & lone[before] & lone[after]
+    bridge[here] = spacer[here] & lone[before] & lone[after]
     clues = np.flatnonzero(
         (sign[here] & (letter[before] | letter[after]))
         | (letter[here] & (points[here] == points[before]) & (points[here] == points[after]))

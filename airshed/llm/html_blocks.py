@@ -22,6 +22,11 @@ FURNITURE_NAMES = frozenset(
     "contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination "
     "popup promo related replies reply share sidebar social sponsor sponsored subscribe topbar widget".split()
 )
+# Whole classes, ids, roles or item properties that stand in for <article> and <main>.
+CONTAINER_NAMES = {
+    **dict.fromkeys("article article-body articlebody entry entry-content post post-body story".split(), "article"),
+    **dict.fromkeys("content main main-content".split(), "main"),
+}
 # Elements that hold an article's own sentences, and those that hold its lists and tables.
 PARAGRAPHS = frozenset("article blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 ITEMS = frozenset("caption dd dt figcaption li td th".split())
@@ -39,6 +44,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S++)))?""")
+# A class such as has-sidebar or tag-social says what an element comes with, not what it is.
+_DESCRIPTIVE_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -122,17 +129,19 @@ class _Reader:
         if tag not in INLINE and (around == "p" or (around == tag and tag in ITEMS)):
             self._close(around)
         _, block_tag, parent, section, furniture, in_article, in_main, in_link = self._stack[-1]
+        marks = _marks_of(attributes) if attributes and tag not in ("html", "body") else ()
         if tag == "main":
-            furniture, in_main = False, True
+            furniture = False
         elif tag == "h1" and in_article and not self._stack[-2].furniture:
             furniture = False  # The headline counts even inside the article's own header.
-        elif not furniture and tag not in ("html", "body"):
-            furniture = tag in FURNITURE or bool(attributes and _marks_furniture(attributes))
+        else:
+            furniture = furniture or tag in FURNITURE or "furniture" in marks
         if tag in INLINE:
             number = parent
         else:
             block_tag, section = tag, parent
-        in_article, in_link = in_article or tag == "article", in_link or tag == "a"
+        in_article = in_article or tag == "article" or "article" in marks
+        in_main, in_link = in_main or tag == "main" or "main" in marks, in_link or tag == "a"
         self._stack.append(_Element(tag, block_tag, number, section, furniture, in_article, in_main, in_link))
         self._open[tag] += 1
 
@@ -163,13 +172,16 @@ def _decode(text: str) -> str:
     return unescape(re.sub(r"&#[0-9]{100,};?", "�", text)) if "&" in text else text
 
 
-def _marks_furniture(attributes: str) -> bool:
+def _marks_of(attributes: str) -> set[str]:
+    """Which of ``article``, ``main`` and ``furniture`` an element's attributes say that it is."""
+    marks = set()
     for name, *spellings in _ATTRIBUTE.findall(attributes.lower()):
         value = "".join(spellings)
-        if name in ("class", "id", "role"):
-            own = " ".join(label for label in value.split() if not label.startswith(("has-", "no-", "with-")))
-            if not FURNITURE_NAMES.isdisjoint(re.findall("[a-z0-9]+", own)):
-                return True
+        if name in ("class", "id", "itemprop", "role"):
+            labels = [label for label in value.split() if not label.startswith(_DESCRIPTIVE_PREFIXES)]
+            marks.update(CONTAINER_NAMES[label] for label in labels if label in CONTAINER_NAMES)
+            if not FURNITURE_NAMES.isdisjoint(re.findall("[a-z0-9]+", " ".join(labels))):
+                marks.add("furniture")
         elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value)):
-            return True
-    return False
+            marks.add("furniture")
+    return marks

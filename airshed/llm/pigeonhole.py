@@ -55,6 +55,12 @@ def group_correlated_bits(together: np.ndarray, n_fingerprints: int, n_parts: in
     return parts
 
 
+def random_masks(n_parts: int, seed: int) -> list[int]:
+    """Signed 64-bit masks that share out all bits evenly."""
+    parts = np.array_split(np.random.default_rng(seed).permutation(BITS), n_parts)
+    return [int(np.bitwise_or.reduce(1 << part)) for part in parts]
+
+
 def slices_of(part: list[int]) -> list[np.ndarray]:
     """The bits of each slice of a part."""
     return np.array_split(part, -(-len(part) // SLICE_BITS))

@@ -123,6 +123,23 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_urls(read_corpus_table(spark, data_dir, "pages"), rule_table(spark, URL_RULES))
 
 
+QUERIES = {
+    query.__name__: query
+    for query in (
+        url_verdicts,
+        page_texts,
+        quality_scores,
+        rule_verdicts,
+        toxicity_scores,
+        near_duplicates,
+        benchmark_overlap,
+        shard_assignment,
+        token_file_contents,
+        packing_plan,
+    )
+}
+
+
 def _with_prediction(scores: DataFrame) -> DataFrame:
     details = [name for name in scores.columns if name not in ("doc_id", "score")]
     predicted = (F.col("score") >= 0.5).cast("int")

@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import repeat
+from itertools import count, repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.llm import pigeonhole
@@ -26,6 +26,7 @@ from airshed.storage.scratch import materialise
 _SHINGLES_PER_STEP = 1 << 16
 _PAIRS_PER_STEP = 1 << 20
 _PROBES_PER_STEP = 1 << 18
+_MAX_REKEYINGS = 4
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = 3, seed: int = 42) -> DataFrame:
@@ -70,7 +71,7 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
 def group_fingerprints(prints: DataFrame, max_distance: int = 3, tile_rows: int = 2048) -> DataFrame:
     """Add ``component_id`` to a table of ``doc_id`` and ``fingerprint``.
 
-    A bucket with more than ``tile_rows`` entries or probes is cut into tiles that tasks verify separately.
+    A bucket with more than ``tile_rows`` entries or probes is cut up for tasks to verify separately.
     """
     prints = materialise(prints.select("doc_id", "fingerprint"))
     distinct = materialise(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
@@ -115,17 +116,17 @@ def _spanning_links(distinct: DataFrame, max_distance: int, tile_rows: int) -> D
     entries = materialise(
         entries.select(F.xxhash64("part", "value").alias("bucket"), "fingerprint", "indexed", "probing")
     )
-    tiled = _split_crowded_buckets(entries, tile_rows).repartition("bucket").sortWithinPartitions("bucket")
-    return tiled.mapInArrow(partial(_verify, max_distance), "node long, other long")
+    buckets = _split_crowded_buckets(entries, max_distance, tile_rows).repartition("bucket")
+    return buckets.sortWithinPartitions("bucket").mapInArrow(partial(_verify, max_distance), "node long, other long")
 
 
-def _add_up(distinct: DataFrame, count: Callable[[np.ndarray], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
+def _add_up(distinct: DataFrame, tally: Callable[[np.ndarray], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
     """Sum a table of counts of fixed shape over all fingerprints."""
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(shape, np.int64)
         for batch in batches:
-            counts += count(pigeonhole.bit_matrix(batch["fingerprint"].to_numpy()))
+            counts += tally(pigeonhole.bit_matrix(batch["fingerprint"].to_numpy()))
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "n": counts.ravel()[cells]})
 
@@ -174,13 +175,28 @@ def _entry_batch(
     )
 
 
-def _split_crowded_buckets(entries: DataFrame, tile_rows: int) -> DataFrame:
+def _split_crowded_buckets(entries: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:
+    """Cut up the buckets that are too large for a task, in whichever of two exact ways copies fewer rows."""
+    height, width = (F.ceil(F.count_if(role) / tile_rows) for role in ("indexed", "probing"))
+    for seed in count():
+        grids = entries.groupBy("bucket").agg(height.alias("height"), width.alias("width"))
+        crowded = materialise(grids.where("greatest(height, width) > 1"))
+        sized = look_up(entries, crowded, ["bucket"], ["fingerprint"], "left")
+        vast = F.least("height", "width") > max_distance + 1
+        if seed == _MAX_REKEYINGS or crowded.where(vast).isEmpty():
+            return _tiled(sized)
+        entries = materialise(_rekeyed(sized, vast, pigeonhole.random_masks(max_distance + 1, seed)))
+
+
+def _rekeyed(entries: DataFrame, vast: Column, masks: list[int]) -> DataFrame:
+    """Apply the pigeonhole principle once more: linked fingerprints agree under at least one of the masks."""
+    finer = (F.xxhash64("bucket", F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks)
+    buckets = F.when(vast, F.array(*finer)).otherwise(F.array("bucket"))
+    return entries.select(F.explode(buckets).alias("bucket"), "fingerprint", "indexed", "probing")
+
+
+def _tiled(entries: DataFrame) -> DataFrame:
     """Make a grid of a crowded bucket. An entry goes to a row of tiles and a probe to a column, so they meet once."""
-    grids = entries.groupBy("bucket").agg(
-        F.ceil(F.count_if("indexed") / tile_rows).alias("height"),
-        F.ceil(F.count_if("probing") / tile_rows).alias("width"),
-    )
-    crowded = materialise(grids.where("greatest(height, width) > 1"))
     tiles = """
         CASE WHEN height IS NULL THEN array(struct(bucket, indexed, probing))
              WHEN least(height, width) > 0 THEN filter(concat(
@@ -190,7 +206,7 @@ def _split_crowded_buckets(entries: DataFrame, tile_rows: int) -> DataFrame:
                      xxhash64(bucket, y, pmod(xxhash64(fingerprint), width)) AS bucket, false AS indexed, probing))
              ), tile -> tile.indexed OR tile.probing) END
     """
-    return look_up(entries, crowded, ["bucket"], ["fingerprint"], "left").select("fingerprint", F.inline(F.expr(tiles)))
+    return entries.select("fingerprint", F.inline(F.expr(tiles)))
 
 
 def _verify(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -49,10 +49,11 @@ def test_suffix_order_and_shared_runs(values, length):
         ),
         ("<form><nav>menu</nav><article><p>Wrapped</p></article></form>", ["Wrapped"]),
         ("<div class='has-sidebar'><p>Text</p><aside><article>teaser</article></aside></div>", ["Text"]),
+        ("<div class='post tag-social'><p>The story</p></div><div class=x1>A remark</div>", ["The story"]),
         ("</div></p><div>" * 3000 + "deep<a href='unclosed", ["deep"]),
         ("&#" + "9" * 5000 + ";", ["�"]),
     ],
-    ids=range(10),
+    ids=range(11),
 )
 def test_markup_is_read_like_a_browser_would(page, blocks):
     assert [block.text for block in page_blocks(page) if not block.furniture] == blocks

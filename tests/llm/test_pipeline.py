@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from airshed.llm import queries
+from airshed.llm.__main__ import main
 from tests.llm.support import packed_ids, prose, rows_of, write_corpus
 from tests.llm.test_quality_classifier import junk
 from tests.llm.test_tokens import expected_ids
@@ -32,23 +33,13 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, data_dir), "doc_id", "ids") == list(zip(kept, map(packed_ids, ids)))
 
 
+def test_the_command_line_writes_a_result(spark, tmp_path):
+    main(["rule_verdicts", write_corpus(tmp_path, documents=[(1, prose(1, 50)), (2, None)]), f"{tmp_path}/verdicts"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/verdicts"), "doc_id", "kept") == [(1, True), (2, False)]
+
+
 @pytest.mark.concurrent
-@pytest.mark.parametrize(
-    "query",
-    [
-        queries.packing_plan,
-        queries.token_file_contents,
-        queries.near_duplicates,
-        queries.shard_assignment,
-        queries.rule_verdicts,
-        queries.toxicity_scores,
-        queries.quality_scores,
-        queries.benchmark_overlap,
-        queries.page_texts,
-        queries.url_verdicts,
-        corpus_pipeline.run,
-    ],
-)
+@pytest.mark.parametrize("query", [*queries.QUERIES.values(), corpus_pipeline.run])
 def test_empty_tables_give_empty_results(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
 

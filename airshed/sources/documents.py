@@ -32,6 +32,10 @@ from airshed.sources.csv_lines import is_blank
 # Columns that describe the file rather than come from it.
 BOOKKEEPING_COLUMNS = ("source_file", "bronze_ingested_at", "run_number", "corrupt", "raw_text")
 
+# An inner object with more different keys than this is keyed by data, such as ids. Its keys do not become fields;
+# the documents that hold them keep their ``raw_text`` instead.
+MAX_OBJECT_KEYS = 1000
+
 
 def with_shapes(files: DataFrame) -> DataFrame:
     """The non-blank files with the ``shape`` of their fields and types, which is null for a corrupt one."""
@@ -100,7 +104,7 @@ def widen(stored: DataType | None, found: DataType) -> DataType | None:
             if not field.name or (known and known.name != field.name):
                 continue
             widened = widen(known.dataType if known else None, field.dataType)
-            if widened is not None:
+            if widened is not None and not _is_keyed_by_data(widened):
                 fields[field.name.lower()] = StructField(field.name, widened)
         return StructType(list(fields.values())) if fields else None
     if isinstance(found, ArrayType) and isinstance(stored, ArrayType | None):
@@ -112,6 +116,12 @@ def widen(stored: DataType | None, found: DataType) -> DataType | None:
     return {VariantType: StringType(), DecimalType: DoubleType()}.get(type(found), found)
 
 
+def _is_keyed_by_data(data_type: DataType) -> bool:
+    if isinstance(data_type, ArrayType):
+        return _is_keyed_by_data(data_type.elementType)
+    return isinstance(data_type, StructType) and len(data_type) > MAX_OBJECT_KEYS
+
+
 def covers(stored: DataType | None, found: DataType) -> bool:
     """Whether every field of ``found`` has a place in ``stored``. The parser itself notices wrong plain types."""
     if isinstance(found, NullType):

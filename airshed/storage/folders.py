@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -37,6 +40,16 @@ class Folder:
         self.create()
         self._system.deleteOnExit(self._path)
 
+    @contextmanager
+    def for_a_while(self) -> Iterator[Folder]:
+        """Make a new folder for the length of a block, and remove it afterwards."""
+        self.create_temporary()
+        try:
+            yield self
+        finally:
+            self._system.delete(self._path, True)
+            self._system.cancelDeleteOnExit(self._path)
+
     def paths(self, pattern: str) -> list[str]:
         """The sorted paths, relative to the folder, that match a glob pattern."""
         start = len(str(self)) + 1

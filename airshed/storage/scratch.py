@@ -14,11 +14,15 @@ from airshed.storage.folders import Folder
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder below ``spark.checkpoint.dir`` that lasts until the application exits."""
-    folder = Folder(spark, f"{_shared_root(spark)}/airshed-{uuid.uuid4().hex}")
+    folder = _unused_folder(spark)
     folder.create_temporary()
     return str(folder)
 
 
+def _unused_folder(spark: SparkSession) -> Folder:
+    return Folder(spark, f"{_shared_root(spark)}/airshed-{uuid.uuid4().hex}")
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -36,10 +40,19 @@ def materialise(frame: DataFrame, **parquet_options: str) -> DataFrame:
     Besides cutting the lineage, this tells Spark the frame's real size, on which a later join can base its
     choice between a broadcast and a shuffle.
     """
-    spark = frame.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    frame.write.options(**parquet_options).parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _stored(frame, scratch_folder(frame.sparkSession), **parquet_options)
+
+
+@contextmanager
+def materialised(frame: DataFrame) -> Iterator[DataFrame]:
+    """``materialise`` for the length of a block, so that a step which is repeated leaves no tables behind."""
+    with _unused_folder(frame.sparkSession).for_a_while() as folder:
+        yield _stored(frame, str(folder))
+
+
+def _stored(frame: DataFrame, folder: str, **parquet_options: str) -> DataFrame:
+    frame.write.options(**parquet_options).parquet(f"{folder}/rows")
+    return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")
 
 
 @contextmanager

@@ -11,7 +11,7 @@ from airshed.operators.estimates import distinct_sketch
 from airshed.operators.groups import fingerprint
 from airshed.operators.summaries import city_day_figures, city_day_totals
 from airshed.schemas import CITY, HAZARD_THRESHOLD, OBSERVATION, SERIES
-from airshed.storage.scratch import materialise
+from airshed.storage.scratch import materialised
 from airshed.storage.tables import Batch, VersionedTable
 from airshed.streaming.sinks import merge_batch, merge_changes, merge_stream, update_from_stream
 
@@ -136,12 +136,13 @@ def apply_daily_loads(readings: DataFrame, path: str) -> DataFrame:
         )
 
     def update(rows: DataFrame, batch: Batch) -> None:
-        totals = materialise(city_day_totals(rows, ingest_date()).withColumn("load_dates", F.array("ingest_date")))
-        for load_date in sorted(totals.agg(F.collect_set("ingest_date")).first()[0]):
-            load = totals.where(F.col("ingest_date") == load_date).drop("ingest_date")
-            merge_changes(table, load, combine, Batch(f"load of {load_date}", batch.number))
-        if not table.exists():
-            table.replace(combine(totals))
+        new_totals = city_day_totals(rows, ingest_date()).withColumn("load_dates", F.array("ingest_date"))
+        with materialised(new_totals) as totals:
+            for load_date in sorted(totals.agg(F.collect_set("ingest_date")).first()[0]):
+                load = totals.where(F.col("ingest_date") == load_date).drop("ingest_date")
+                merge_changes(table, load, combine, Batch(f"load of {load_date}", batch.number))
+            if not table.exists():
+                table.replace(combine(totals))
 
     update_from_stream(readings, table, update)
     loads = [F.size("load_dates").alias("load_count"), F.array_max("load_dates").alias("last_load_date")]

@@ -23,7 +23,7 @@ from airshed.sources.documents import parse_documents, with_shapes
 from airshed.sources.files import landed_documents, text_lines, unescaped
 from airshed.storage.files import write_files
 from airshed.storage.folders import Folder
-from airshed.storage.scratch import cached, materialise
+from airshed.storage.scratch import cached, materialised
 from airshed.storage.tables import Batch, VersionedTable, empty_frame
 from airshed.streaming.sinks import update_from_stream
 
@@ -92,9 +92,9 @@ def _take_new_files(
     if no_others:
         return
     taken = table.read().select(F.col(file_column).alias("file_path")).distinct()
-    new_paths = materialise(other_paths.join(taken, "file_path", "left_anti"))
-    if not new_paths.isEmpty():
-        store(read(new_paths), table.next_batch("unlisted files"))
+    with materialised(other_paths.join(taken, "file_path", "left_anti")) as new_paths:
+        if not new_paths.isEmpty():
+            store(read(new_paths), table.next_batch("unlisted files"))
 
 
 def _ingest_csv(
@@ -112,10 +112,10 @@ def _ingest_csv(
     def store(lines: DataFrame, batch: Batch) -> None:
         # A micro-batch has fixed splits, so both passes over it, and any retry, give a line the same id.
         lines = lines.withColumn("line_id", F.monotonically_increasing_id())
-        headers = materialise(_headers(lines))
-        recognised = headers.where(F.arrays_overlap("header", F.lit(list(expected))))
-        columns = _column_names([*bookkeeping, *expected, *table.schema().names], recognised)[len(bookkeeping) :]
-        table.append(stamped(_rows_by_header(lines, headers, columns, file_column), "bronze_ingested_at"), batch)
+        with materialised(_headers(lines)) as headers:
+            recognised = headers.where(F.arrays_overlap("header", F.lit(list(expected))))
+            columns = _column_names([*bookkeeping, *expected, *table.schema().names], recognised)[len(bookkeeping) :]
+            table.append(stamped(_rows_by_header(lines, headers, columns, file_column), "bronze_ingested_at"), batch)
 
     listed = text_lines(table.spark, folder, suffix, streaming=True)
     others = unlisted.unlisted_files(table.spark, folder, suffix)

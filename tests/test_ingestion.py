@@ -97,6 +97,13 @@ def test_only_the_odd_document_of_a_batch_keeps_its_text(spark, tmp_path):
     assert tuples_of(bronze.where("raw_text IS NOT NULL"), "source_file") == [("y/m/d/odd.json",)]
 
 
+def test_an_object_keyed_by_ids_adds_no_columns_and_loses_nothing(spark, tmp_path):
+    text = json.dumps({"records": [record()], "by_id": {f"sensor {number}": number for number in range(1500)}})
+    bronze = ingest_documents(spark, write_texts(tmp_path / "in", {"y/m/d/a.json": text}), f"{tmp_path}/bronze").read()
+    assert "by_id" not in bronze.columns and tuples_of(bronze, "raw_text") == [(text,)]
+    assert live_readings(select_fields(bronze)).count() == 1
+
+
 def test_landing_rewrites_nothing_but_needless_escapes(spark, tmp_path):
     body = r'{"records": [1e400, %d, 1.10], "title": "%s \\u00e9 \u0022\u005C\u000a"}'
     poll = {"poll_id": 1, "fetched_at": datetime(2024, 3, 1), "http_status": 200}

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from airshed.plans import housekeeping, ingestion
 from airshed.storage.exports import compact_documents, read_compacted
 from airshed.storage.files import write_files
-from airshed.storage.scratch import materialise
+from airshed.storage.scratch import materialise, materialised
 from airshed.storage.snapshots import read_refreshed, refresh_table
 from airshed.storage.tables import Batch, VersionedTable
 from airshed.streaming.ingest import ingest_archive, ingest_documents
@@ -75,6 +75,13 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     assert all(f"{shared}/" in path for path in materialise(spark.range(3)).inputFiles())
 
 
+def test_a_table_made_for_one_step_is_gone_after_it(spark):
+    with materialised(spark.range(3)) as table:
+        folder = Path(table.inputFiles()[0].removeprefix("file://")).parent
+        assert table.count() == 3 and folder.exists()
+    assert not folder.exists()
+
+
 def test_files_cannot_be_written_outside_their_root(spark, tmp_path):
     with pytest.raises(PythonException, match="not a plain relative path"):
         write_files(spark.sql("SELECT '../out.json' AS file_path, '{}' AS file_text"), f"{tmp_path}/root")

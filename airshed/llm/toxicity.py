@@ -28,9 +28,8 @@ from airshed.storage.scratch import materialise
 STEM_LENGTHS = (4, 5, 6, 7, 8)
 # A cue must explain more toxic documents than this to keep any weight.
 SPARSITY = 0.1
-# Insults come in company and explain each other away. A cue with this toxic share, and a log-likelihood ratio
-# that luck gives to one cue in a million, keeps its share as its chance regardless.
-PROVEN_SHARE = 0.85
+# Insults come in company and explain each other away. A cue that no clean example has, with a log-likelihood
+# ratio that luck gives to one cue in a million, keeps its toxic share as its chance regardless.
 PROVEN_EVIDENCE = 14.0
 EM_STEPS = 100
 
@@ -125,7 +124,7 @@ def _candidate_cues(examples: DataFrame, max_cues: int) -> pa.Table:
     toxic, clean = F.col("toxic"), F.col("clean")
     share = (toxic + base) / (toxic + clean + 1)
     evidence = toxic * F.log(share / base) + clean * F.log((1 - share) / (1 - base))
-    floor = F.when((share >= PROVEN_SHARE) & (evidence >= PROVEN_EVIDENCE), share).otherwise(0.0)
+    floor = F.when((clean == 0) & (evidence >= PROVEN_EVIDENCE), share).otherwise(0.0)
     totals = counts.agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
     telling = totals.where((toxic >= 2) & (share > base)).orderBy(evidence.desc(), "cue").limit(max_cues)
     return telling.select("cue", floor.alias("floor")).toArrow()

@@ -56,6 +56,14 @@ def test_odd_rows_each_get_a_low_score(spark, model):
     assert len(scores) == len(rows) and all(0 < score < 0.5 for (score,) in scores)
 
 
+def test_a_harmless_word_that_begins_like_an_insult_is_left_alone(spark):
+    words = ["moron"] * 90 + ["morose"] * 5 + [""] * 300
+    rows = [(n, f"{prose(n, 30)} {word}", int(word == "moron")) for n, word in enumerate(words)]
+    labelled = frame(spark, rows, "doc_id long, text string, toxic int")
+    scores = toxicity.fit_toxicity(labelled, labelled).score(frame(spark, [(1, "morose"), (2, "morons")]))
+    assert [score > 0.5 for _, score in rows_of(scores, "doc_id", "score")] == [False, True]
+
+
 def test_without_labels_nothing_is_known(spark, tmp_path):
     scores = queries.toxicity_scores(spark, write_corpus(tmp_path, documents=[(1, "some words")]))
     assert rows_of(scores, "score") == [(0.5,)]

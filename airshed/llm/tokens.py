@@ -6,6 +6,7 @@ import re
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,14 @@ REMEMBERED_WORDS = 500_000
 
 _LATIN_LETTERS = "".join(letter for letter in map(chr, [*range(0x80), *range(0xC0, 0x100)]) if letter.isalpha())
 _PLAIN_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")
-_PROBE = f"It's the  end of 12,345.6 Wörds,\n\n\tand  so \r\n on... (we'll see). \n{_LATIN_LETTERS} 字 "
+_STOPS = "!#$%&*,.:;?"
+_OTHER, _SPACE, _VISIBLE, _LETTER, _STOP = range(5)
+_KINDS = np.full(256, _OTHER, np.uint8)
+_KINDS[list(b" \n")] = _SPACE
+_KINDS[[*range(0x21, 0x7F), 0xC3]] = _VISIBLE
+_KINDS[list(ascii_letters.encode())] = _LETTER
+_KINDS[list(_STOPS.encode())] = _STOP
+_PROBE = f"It's the  end of 12,345.6 Wörds,\n\n\tand  so \r\n on... (we'll see).\nSo!? Café; \n{_LATIN_LETTERS} 字 "
 
 
 def tokenize(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
@@ -102,7 +110,7 @@ class Encoder:
     def _splits_into_words(self) -> bool:
         added = self._tokenizer.get_added_tokens_decoder().values()
         spanning = any(
-            token.lstrip or token.rstrip or not re.fullmatch(r"<[^\s.,]+>", token.content) for token in added
+            token.lstrip or token.rstrip or not re.fullmatch(rf"<[^\s{_STOPS}]+>", token.content) for token in added
         )
         return "ByteLevel" in repr(self._tokenizer.pre_tokenizer) and not spanning
 
@@ -113,12 +121,12 @@ class Encoder:
 
 
 def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Cut where white space certainly begins, and between a letter and a comma or full stop."""
-    latin_tail = np.concatenate([[False], data[:-1] == 0xC3])[: len(data)]
-    visible = ((data > 0x20) & (data < 0x7F)) | latin_tail
-    letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
-    space, stop = (data == ord(" ")) | (data == ord("\n")), (data == ord(".")) | (data == ord(","))
+    """Cut where white space certainly begins, after a lone line feed, and between a letter and punctuation."""
+    kinds = _KINDS[data]
+    kinds[1:][(data[:-1] == 0xC3) & (data[1:] | 0x20 != 0xB7)] = _LETTER  # The end of an accented letter.
+    before, after = kinds[:-1], kinds[1:]
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = (visible[:-1] & space[1:]) | (letter[:-1] & stop[1:])
+    cuts[1:-1] = ((before >= _VISIBLE) & (after == _SPACE)) | ((before == _LETTER) & (after == _STOP))
+    cuts[2:-1] |= cuts[1:-2] & (data[1:-1] == ord("\n")) & (kinds[2:] >= _VISIBLE)
     cuts[text_bounds] = True
     return np.flatnonzero(cuts)

@@ -14,7 +14,7 @@ from airshed.llm import queries, simple8b, tokens
 from airshed.llm.token_files import read_token_files, write_token_files
 from tests.llm.support import frame, ids_crc32, odd_documents, packed_ids, prose, rows_of, with_clashes, write_corpus
 
-FRAGMENTS = [*"aZé×ß.,'! \n\t\r1  \x85\x1ćΣİ字🙂", "'s", "'ll", "the", "  ", "<|endoftext|>", "<|startoftext|>"]
+FRAGMENTS = [*"aZé×÷ß#*;.,'! \n\t\r1  \x85\x1ćΣİ字🙂", "'s", "'ll", "the", "  ", "<|endoftext|>", "<|startoftext|>"]
 
 
 def expected_ids(name: str, texts: list, end_id: int) -> list[list[int]]:

@@ -44,11 +44,7 @@ def daily_index(station_hours: DataFrame, min_hours: int = 16, min_pollutants: i
     would look too clean and gets no index.
     """
     pollutant = F.col("pollutant_id")
-    window = Window.partitionBy(*WIDE_KEYS).orderBy("hour").rangeBetween(1 - WINDOW_HOURS, 0)
-    rolling = {
-        f"{cell}_rolling": F.when(F.count(cell).over(window) >= MIN_WINDOW_HOURS, F.avg(cell).over(window))
-        for cell in SHORT_TERM_CELLS
-    }
+    rolling = {f"{cell}_rolling": _rolling_mean(cell) for cell in SHORT_TERM_CELLS}
     levels = [(F.max(f"{cell}_rolling") if cell in SHORT_TERM_CELLS else F.avg(cell)).alias(cell) for cell in CELLS]
     pollutant_days = (
         station_hours.withColumn("hour", hour_number("hour_start"))
@@ -75,6 +71,11 @@ def daily_index(station_hours: DataFrame, min_hours: int = 16, min_pollutants: i
     )
 
 
+def _rolling_mean(cell: str) -> Column:
+    window = Window.partitionBy(*WIDE_KEYS).orderBy("hour").rangeBetween(1 - WINDOW_HOURS, 0)
+    return F.when(F.isnotnull(cell) & (F.count(cell).over(window) >= MIN_WINDOW_HOURS), F.avg(cell).over(window))
+
+
 def _category_edges() -> Column:
     """The levels between which a pollutant's categories lie. The last is as wide as the one before it."""
     edges = [[0, *ends, 2 * ends[-1] - ends[-2]] for ends in BREAKPOINTS.values()]

@@ -2,6 +2,9 @@
 
 Each stage takes the documents that the one before it kept. The cheap filters come first, duplicates are judged
 on the cleaned texts, and the benchmark is searched for in exactly the texts that will be trained on.
+
+Every stage reads whole texts of any length, takes a null text as empty and gives no rows for no rows. The four
+filters pass on all columns, whatever their names or nulls.
 """
 
 from __future__ import annotations
@@ -14,30 +17,33 @@ from airshed.storage.scratch import materialise
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the co-trained classifier rejects."""
+    """Drop the documents that the co-trained classifier rejects. Repeated rows stay or go alike."""
     return quality_classifier.keep_good(docs, queries.training_labels(spark, sf_dir))
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that break a rule, and drop the documents that the rules reject."""
+    """Remove the lines that break a rule, and drop the documents that the rules reject, such as empty ones."""
     configure_for_text(spark)
     return quality_rules.clean(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies, and one of any repeated rows."""
     configure_for_text(spark)
     return simhash.drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark, with any rows that share their id."""
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
     return decontamination.decontaminate(docs, benchmark, queries.BENCHMARK_WINDOW_WORDS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece in a sequence. The last column holds its token ids, for ``packing.assemble_sequences``."""
+    """Place every piece of every row in a sequence. An empty text is one piece, of just the end id.
+
+    The last column holds a piece's token ids, for ``packing.assemble_sequences``.
+    """
     configure_for_text(spark)
     packed = packing.pack(queries.training_pieces(docs), queries.SEQUENCE_TOKENS)
     return packed.select(*packed.drop("ids").columns, "ids")

@@ -5,7 +5,7 @@ import pytest
 import corpus_pipeline
 from airshed.llm import queries
 from airshed.llm.__main__ import main
-from tests.llm.support import packed_ids, prose, rows_of, write_corpus
+from tests.llm.support import frame, packed_ids, prose, rows_of, with_clashes, write_corpus
 from tests.llm.test_quality_classifier import junk
 from tests.llm.test_tokens import expected_ids
 
@@ -33,6 +33,29 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, data_dir), "doc_id", "ids") == list(zip(kept, map(packed_ids, ids)))
 
 
+@pytest.mark.concurrent
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        ("quality_classifier", [None, 1, 2, 3, 4, 4, 5]),
+        ("quality_rules", [None, 3, 4, 4, 5]),
+        ("simhash_near_dedup", [None, 1, 3, 4]),
+        ("benchmark_decontamination", [None, 1, 2, 3, 4, 4, 5]),
+        ("best_fit_packing", [None, 1, 2, 3, 4, 4, 5]),
+    ],
+)
+def test_each_stage_takes_odd_rows(spark, empty_corpus, stage, kept):
+    rows = [(None, prose(1, 30)), (1, None), (2, ""), (3, prose(3, 200_000)), *((n, prose(4, 30)) for n in (4, 4, 5))]
+    nulls = ("string(NULL) AS lang", "string(NULL) AS source", "bigint(NULL) AS n_chars")
+    documents = with_clashes(frame(spark, rows).selectExpr("*", *nulls))
+    result = dict(corpus_pipeline.STAGES)[stage](spark, documents, empty_corpus)
+    if stage == "best_fit_packing":
+        result = result.where("piece = 0")
+    else:
+        assert result.dtypes == documents.dtypes
+    assert rows_of(result, "doc_id") == list(zip(kept))
+
+
 def test_the_command_line_writes_a_result(spark, tmp_path):
     main(["rule_verdicts", write_corpus(tmp_path, documents=[(1, prose(1, 50)), (2, None)]), f"{tmp_path}/verdicts"])
     assert rows_of(spark.read.parquet(f"{tmp_path}/verdicts"), "doc_id", "kept") == [(1, True), (2, False)]

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.levels import is_plausible, observation_hour
+from airshed.functions.levels import MONTH, is_plausible, observation_hour, observation_month
 from airshed.functions.parsing import to_archive_time, to_feed_time, to_number
 from airshed.functions.text import ascii_upper, file_stem, quoted
 from airshed.operators.joins import look_up
@@ -117,21 +117,24 @@ def registered_stations(registry: DataFrame, carry: Sequence[str] = ()) -> DataF
 
 
 def archive_readings(
-    rows: DataFrame, registry: DataFrame, short_labels: bool = False, carry: Sequence[str] = ()
+    rows: DataFrame, registry: DataFrame, short_labels: bool = False, carry: Sequence[str] = (), by_month: bool = False
 ) -> DataFrame:
     """One reading per archive row, registry entry for its file, and pollutant cell that holds a number.
 
     Rows of unregistered files are dropped and repeated entries multiply rows. ``pollutant_id`` is the CSV
     header, or with ``short_labels`` the live feed's name. ``carry`` names further columns of either input.
     Rows are typed before the join and melted after it, so the join sees a fifth as many, narrower rows.
+    ``by_month`` gathers each month's rows in few tasks, also before the melt, for a table that is stored by month.
     """
     names = {each.column: each.name(short_labels) for each in ARCHIVE_POLLUTANTS}
     typed = typed_archive_rows(rows, carry=[name for name in carry if name in rows.columns])
     stations = registered_stations(registry, [name for name in carry if name not in rows.columns])
     ids = [*STATION, "observation_time", *carry]
+    matched = look_up(typed, stations, ["stem"], spread_by=["observation_time", *names])
+    if by_month:
+        matched = matched.select("*", observation_month()).hint("rebalance", MONTH)
     return (
-        look_up(typed, stations, ["stem"], spread_by=["observation_time", *names])
-        .withColumnsRenamed(names)
+        matched.withColumnsRenamed(names)
         .unpivot(ids, [quoted(name) for name in names.values()], "pollutant_id", "pollutant_avg")
         .where("pollutant_avg IS NOT NULL")
         .selectExpr(*ARCHIVE_COLUMNS, *carry)

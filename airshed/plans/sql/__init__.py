@@ -2,7 +2,7 @@
 
 ``NAME.sql`` belongs to the job of that name and reads the input tables as views. It may use the relations in
 ``shared/`` and the shorthands below. A first line ``-- open: a, b`` lists result columns that no statement
-can fix, such as processing times. Exact means hold for levels below 1e29, the range of their decimal type.
+can fix, such as processing times. Their means are exact only for levels below 1e29 with up to nine decimals.
 """
 
 from __future__ import annotations

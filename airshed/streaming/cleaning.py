@@ -36,9 +36,7 @@ def clean_archive(rows: DataFrame, registry: DataFrame, silver: AppendTable) ->
     A row is matched once, against the registry as it is now, so load the registry first. ``HoldingArea``
     is the alternative where entries can arrive after their rows.
     """
-    # A file spans years. Its rows go to their month's tasks while still wide, so that a task writes few folders.
-    by_month = rows.withColumn(MONTH, F.substring("from_date", 1, len("yyyy-MM"))).hint("rebalance", MONTH).drop(MONTH)
-    silver.write(stamped(archive_readings(by_month, registry)).select("*", observation_month()), MONTH)
+    silver.write(stamped(archive_readings(rows, registry, by_month=True)).select("*", observation_month()), MONTH)
 
 
 def quarantine(documents: DataFrame, path: str) -> DataFrame:

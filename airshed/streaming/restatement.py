@@ -40,8 +40,8 @@ class RestatedArchive:
 
     def _build(self, rows: DataFrame) -> None:
         batch = self.daily.next_batch("build")
-        readings = archive_readings(rows, self._registry.read()).select("*", observation_month())
-        self.readings.replace(readings.hint("rebalance", MONTH), batch)
+        readings = archive_readings(rows, self._registry.read(), by_month=True)
+        self.readings.replace(readings.select("*", observation_month()), batch)
         daily = materialise(_daily_figures(self.readings.read()))
         self.changes.replace(_differences(self.daily.read() if self.daily.exists() else daily, daily), batch)
         self.daily.replace(daily, batch)

@@ -108,10 +108,14 @@ class Lakehouse:
 
         Each trigger opens the three streams anew from their checkpoints, so they see columns that bronze has gained.
         """
+        alerted_version = None
 
         def catch_up(*_: object) -> None:
-            ingest_documents(self.spark, landing_folder, self.tables["live_documents"].path, within=within)
-            self._clean_and_alert()
+            nonlocal alerted_version
+            bronze = ingest_documents(self.spark, landing_folder, self.tables["live_documents"].path, within=within)
+            if bronze.version() != alerted_version:
+                self._clean_and_alert()
+                alerted_version = bronze.version()
 
         ticks = self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
         trigger = {"once": True} if every_seconds is None else {"processingTime": f"{every_seconds} seconds"}

@@ -14,6 +14,7 @@ from airshed.plans.jobs import JOBS
 from airshed.schemas import ARCHIVE_HEADERS, RECORD_FIELDS
 from airshed.streaming.sinks import await_fresh_trigger
 from tests.support import (
+    assert_matches_statement,
     assert_same_rows,
     csv_rows,
     json_object,
@@ -250,7 +251,8 @@ def test_a_whole_build_agrees_with_plain_parsers_and_sql(spark, data_dir, tmp_pa
     assert_same_rows(tuples_of(layers.all_layers_build(spark, data_dir)), expected)
 
 
-def test_an_update_adds_the_raw_files_to_the_ingested_tables(spark, data_dir, tmp_path):
+def after_both_runs(data_dir: str, folder: Path) -> str:
+    """A data set whose ingested tables also hold its raw files."""
     new = bronze_rows(data_dir)
     old = {name: table_rows(data_dir, name) for name in new}
     # Lines that found no entry in the first run are not matched again, so they get a name that has none.
@@ -258,11 +260,20 @@ def test_an_update_adds_the_raw_files_to_the_ingested_tables(spark, data_dir, tm
     for row in old["archive_rows"]:
         if row["file_name"].replace(".csv", "") not in stems:
             row["file_name"] = "never registered"
-    after = control_totals(write_dataset(tmp_path, **{name: old[name] + new[name] for name in new}))
+    return write_dataset(folder, **{name: old[name] + new[name] for name in new})
+
+
+def test_an_update_adds_the_raw_files_to_the_ingested_tables(spark, data_dir, tmp_path):
+    after = control_totals(after_both_runs(data_dir, tmp_path))
     expected = [(first[0], first[2], second[2]) for first, second in zip(control_totals(data_dir), after)]
     assert_same_rows(tuples_of(layers.all_layers_incremental_update(spark, data_dir)), expected)
 
 
+def test_the_map_after_two_updates_is_that_of_all_readings(spark, data_dir, tmp_path):
+    pins = layers.all_layers_map_publish(spark, data_dir)
+    assert_matches_statement(pins, "backfilled_heatmap", after_both_runs(data_dir, tmp_path))
+
+
 def test_the_command_line_lists_and_runs_jobs(spark, awkward_dir, tmp_path, capsys):
     main(["jobs"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)

@@ -1,8 +1,9 @@
 """Scoring the quality of documents by co-training (Blum and Mitchell, 1998).
 
-One classifier sees only a document's text, the other only its metadata. In each round, both judge all unlabelled
-documents and hand their most confident verdicts to the other as extra examples. Each is calibrated on true labels
-that it was not fitted to, so a view that knows little is seldom confident and gets little say in the final score.
+One classifier sees only a document's text, by its form and its choice of words, and the other only its metadata. In
+each round, both judge all unlabelled documents and hand their most confident verdicts to the other as extra examples.
+Each is calibrated on true labels that it was not fitted to, so a view that knows little is seldom confident and gets
+little say in the final score.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from airshed.llm.corpus import doc_id, label_sample, utf8_of
 from airshed.llm.logistic import Scorer, fit_categorical, fit_logistic, fit_numeric, sigmoid
+from airshed.llm.vocabulary import Vocabulary, learn_vocabulary
 from airshed.storage.scratch import materialise
 
 METADATA = ("source", "lang", "n_chars")
@@ -80,8 +82,9 @@ def score_quality(documents: DataFrame, labels: DataFrame, training: CoTraining
     ``labels`` has ``doc_id`` and ``quality``. A null in a metadata column is a value like any other, and a column
     that is missing is left out. Without any labels, every document scores one half.
     """
-    features = materialise(documents.select(doc_id(), *_features(documents, training)))
-    scores = co_train(features, labels, training).scores(F.col("content"), F.col("metadata"))
+    sample = label_sample(labels, "quality", training.max_labelled)
+    features = materialise(documents.select(doc_id(), *_features(documents, sample, training)))
+    scores = co_train(features, sample, training).scores(F.col("content"), F.col("metadata"))
     return features.select("doc_id", scores.alias("scores")).select("doc_id", "scores.*")
 
 
@@ -92,14 +95,14 @@ def keep_good(
 
     The features are computed a second time, which costs less than shuffling the texts to meet their scores.
     """
-    features = _features(documents, training)
-    model = co_train(materialise(documents.select(doc_id(), *features)), labels, training)
+    sample = label_sample(labels, "quality", training.max_labelled)
+    features = _features(documents, sample, training)
+    model = co_train(materialise(documents.select(doc_id(), *features)), sample, training)
     return documents.where(model.scores(*features)["score"] >= min_score)
 
 
-def co_train(features: DataFrame, labels: DataFrame, training: CoTraining = CoTraining()) -> QualityModel:
-    """Fit a model to a stored table of ``doc_id``, numeric ``content`` features and ``metadata`` categories."""
-    sample = label_sample(labels, "quality", training.max_labelled)
+def co_train(features: DataFrame, sample: DataFrame, training: CoTraining = CoTraining()) -> QualityModel:
+    """Fit a model to a ``label_sample`` and a stored table of ``doc_id``, ``content`` and ``metadata`` features."""
     rows = features.join(F.broadcast(sample), "doc_id", "left")
     labelled = rows.dropna(subset="label").groupBy("doc_id", "label").agg(F.max(F.struct(*_FITTERS)).alias("views"))
     known = labelled.select("doc_id", "label", "views.*").toArrow()
@@ -161,10 +164,12 @@ def _fit_view(view: str, known: pa.Table, guesses: pa.Table) -> tuple[Scorer, np
     return lambda rows: shift + scale * scorer(rows), shift + scale * unseen
 
 
-def _features(documents: DataFrame, training: CoTraining) -> tuple[Column, Column]:
+def _features(documents: DataFrame, sample: DataFrame, training: CoTraining) -> tuple[Column, Column]:
+    vocabulary = learn_vocabulary(documents.select(doc_id(), "text").join(F.broadcast(sample), "doc_id"))
+
     @F.arrow_udf("array<float>")
     def content(texts: pa.Array) -> pa.Array:
-        return pa.array([_text_features(text.as_py()) for text in texts], pa.list_(pa.float32()))
+        return pa.array([_text_features(text.as_py(), vocabulary) for text in texts], pa.list_(pa.float32()))
 
     categories = [F.pmod(F.xxhash64(value), F.lit(CATEGORIES)) for value in _metadata_values(documents, training)]
     return content(utf8_of()).alias("content"), F.array(*categories).cast("array<int>").alias("metadata")
@@ -178,19 +183,20 @@ def _metadata_values(documents: DataFrame, training: CoTraining) -> Iterator[Col
             yield F.floor(F.log2(F.abs(F.col(name).cast("double")) + 1)) if numeric else F.col(name).cast("string")
 
 
-def _text_features(text: bytes) -> np.ndarray:
+def _text_features(text: bytes, vocabulary: Vocabulary) -> np.ndarray:
     """The make-up of a text's characters, words and lines. Square roots of shares tell small ones apart."""
     words, lines = text.split(), text.splitlines()
-    n_words, n_lines = max(len(words), 1), max(len(lines), 1)
+    different, n_words, n_lines = set(words), max(len(words), 1), max(len(lines), 1)
     kinds = np.bincount(_KIND_OF_BYTE, np.bincount(np.frombuffer(text, np.uint8), minlength=256)) / max(len(text), 1)
     shares = [
-        (len(words) - len(set(words))) / n_words,
+        (len(words) - len(different)) / n_words,
         sum(map(eq, words, words[1:])) / n_words,
         (len(lines) - len(set(lines))) / n_lines,
         sum(not line.endswith((b".", b"?", b"!", b'"')) for line in lines) / n_lines,
     ]
     sizes = [len(words), len(text) / n_words, len(words) / n_lines]
-    return np.concatenate([np.sqrt(kinds), np.sqrt(shares), np.log1p(sizes)], dtype=np.float32)
+    leaning = vocabulary.leaning(text, different)
+    return np.concatenate([np.sqrt(kinds), np.sqrt(shares), np.log1p(sizes), [leaning]], dtype=np.float32)
 
 
 def _matrix(rows: pa.ListArray) -> np.ndarray:

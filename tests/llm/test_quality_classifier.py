@@ -1,9 +1,12 @@
 """Co-training, judged on documents whose labels it never saw."""
 
+import random
+
 import pytest
 
 from airshed.llm import queries
 from airshed.llm.quality_classifier import CoTraining, keep_good, score_quality
+from airshed.llm.vocabulary import learn_vocabulary
 from tests.llm.support import ODD_TEXTS, frame, prose, rows_of, sample_dir, sample_rows, with_clashes
 
 LABELS = "doc_id long, quality int"
@@ -33,6 +36,22 @@ def test_the_text_view_teaches_the_metadata_view_about_sources_without_labels(sp
     assert taught[500] < 0.1 and taught[501] > 0.9
 
 
+def test_well_formed_junk_is_known_by_its_words(spark):
+    other_words = str.maketrans("aeiou", "eioua")
+    rows = [(n, prose(n, 80) if n % 2 else prose(n, 80).translate(other_words)) for n in range(500)]
+    labels = frame(spark, [(n, n % 2) for n in range(300)], LABELS)
+    kept = keep_good(frame(spark, rows), labels, CoTraining(rounds=1))
+    assert rows_of(kept.where("doc_id >= 300"), "doc_id") == list(zip(range(301, 500, 2)))
+
+
+def test_a_labelled_text_is_not_measured_by_its_own_words(spark):
+    chance = random.Random(0)
+    rows = [(f"only{n} here{n}", chance.randint(0, 1)) for n in range(40)]
+    vocabulary = learn_vocabulary(frame(spark, [*rows, *rows, (None, 1)], "text string, label int"))
+    assert vocabulary.log_odds.any()
+    assert {vocabulary.leaning(text.encode(), text.encode().split()) for text, _ in rows} == {0}
+
+
 def test_odd_rows_are_scored_and_good_ones_kept_whole(spark):
     rows = [(n, prose(n, 40) if n % 2 else junk(n), None, None) for n in range(60)]
     rows += [rows[1], *((None, text, "", -5) for text in ODD_TEXTS)]

@@ -11,6 +11,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -31,11 +32,22 @@ SPARSITY = 0.1
 # Insults come in company and explain each other away. A cue that no clean example has, with a log-likelihood
 # ratio that luck gives to one cue in a million, keeps its toxic share as its chance regardless.
 PROVEN_EVIDENCE = 14.0
+# Few words begin with a stem that has such evidence, so luck has fewer tries among them and less is asked of each.
+RELATED_EVIDENCE = 5.0
 EM_STEPS = 100
 
 _WORD = re.compile(r"[^\W_]+")
 
 
+class _Support(NamedTuple):
+    """The examples that have a cue, the smoothed toxic share of them, and its log-likelihood ratio."""
+
+    toxic: int
+    clean: int
+    share: float
+    evidence: float
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """A cue that ends in a space is a whole word. ``leak`` is the chance that a text without any cue is toxic."""
@@ -79,7 +91,7 @@ def fit_toxicity(
     families = labelled.withColumn("family", F.arrow_udf(_smallest_shingles, "long")("text")).groupBy("family", "label")
     examples = materialise(families.agg(F.max("text").alias("text")).withColumn("text", restored_text(costs)))
     candidates = _candidate_cues(examples, max_cues)
-    cues = candidates["cue"].to_pylist()
+    cues = _without_needless_stems(candidates)
 
     @F.arrow_udf("array<int>")
     def find_cues(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -88,7 +100,7 @@ def fit_toxicity(
 
     found = examples.select("family", "label", find_cues("text").alias("cues")).toArrow().sort_by("family")
     chances, leak = _fit_noisy_or(found["cues"].combine_chunks(), found["label"].to_numpy(), len(cues))
-    chances = np.maximum(chances, candidates["floor"].to_numpy())
+    chances = np.maximum(chances, [_least_chance(cue, candidates) for cue in cues])
     useful = np.flatnonzero(chances)
     return ToxicityModel(costs, [cues[cue] for cue in useful], chances[useful], leak)
 
@@ -116,7 +128,7 @@ def _smallest_shingles(texts: pa.Array) -> pa.Array:
     return pa.array(map(smallest, texts.to_pylist()), pa.int64())
 
 
-def _candidate_cues(examples: DataFrame, max_cues: int) -> pa.Table:
+def _candidate_cues(examples: DataFrame, max_cues: int) -> dict[str, _Support]:
     """The cues in two toxic documents or more whose toxic share most exceeds the overall one, by likelihood ratio."""
     n_toxic, n_examples = examples.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
     base = (n_toxic + 1) / (n_examples + 2)
@@ -124,10 +136,24 @@ def _candidate_cues(examples: DataFrame, max_cues: int) -> pa.Table:
     toxic, clean = F.col("toxic"), F.col("clean")
     share = (toxic + base) / (toxic + clean + 1)
     evidence = toxic * F.log(share / base) + clean * F.log((1 - share) / (1 - base))
-    floor = F.when((clean == 0) & (evidence >= PROVEN_EVIDENCE), share).otherwise(0.0)
     totals = counts.agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
     telling = totals.where((toxic >= 2) & (share > base)).orderBy(evidence.desc(), "cue").limit(max_cues)
-    return telling.select("cue", floor.alias("floor")).toArrow()
+    rows = telling.withColumns({"share": share, "evidence": evidence}).toArrow().to_pylist()
+    return {row.pop("cue"): _Support(**row) for row in rows}
+
+
+def _without_needless_stems(candidates: dict[str, _Support]) -> list[str]:
+    """A stem goes if a longer one finds the same toxic examples, or "pathetic" would make an insult of "path"."""
+    stems = {cue: support.toxic for cue, support in candidates.items() if not cue.endswith(" ")}
+    needless = {stem[:-1] for stem, toxic in stems.items() if stems.get(stem[:-1]) == toxic}
+    return [cue for cue in candidates if cue not in needless]
+
+
+def _least_chance(cue: str, candidates: dict[str, _Support]) -> float:
+    """The chance that a cue keeps even where other cues explain all its examples."""
+    own, stems = candidates[cue], (candidates.get(cue[:length]) for length in STEM_LENGTHS)
+    related = cue.endswith(" ") and any(stem and stem.evidence >= PROVEN_EVIDENCE for stem in stems)
+    return own.share if not own.clean and own.evidence >= (RELATED_EVIDENCE if related else PROVEN_EVIDENCE) else 0.0
 
 
 def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -64,6 +64,24 @@ def test_a_harmless_word_that_begins_like_an_insult_is_left_alone(spark):
     assert [score > 0.5 for _, score in rows_of(scores, "doc_id", "score")] == [False, True]
 
 
+def flagged_after_learning(spark, toxic: list[str], clean: list[str], texts: list[str]) -> list[bool]:
+    rows = [(n, f"{prose(n, 30)} {words}", int(n < len(toxic))) for n, words in enumerate(toxic + clean)]
+    labelled = frame(spark, rows, "doc_id long, text string, toxic int")
+    scores = toxicity.fit_toxicity(labelled, labelled).score(frame(spark, enumerate(texts)))
+    return [score > 0.5 for _, score in rows_of(scores, "doc_id", "score")]
+
+
+def test_the_beginning_of_a_single_insult_is_no_cue(spark):
+    texts = ["a path worth taking", "pathetically", "worthlessness"]
+    assert flagged_after_learning(spark, ["pathetic", "worthless"] * 40, [""] * 300, texts) == [False, True, True]
+
+
+def test_a_rare_relative_of_an_insult_is_learnt_although_it_never_stands_alone(spark):
+    toxic = ["dunderhead"] * 40 + ["dunderhead dunderpate bystander"] * 4
+    texts = ["dunderpate", "bystander", "dundee"]
+    assert flagged_after_learning(spark, toxic, ["dundee"] * 5 + [""] * 400, texts) == [True, False, False]
+
+
 def test_without_labels_nothing_is_known(spark, tmp_path):
     scores = queries.toxicity_scores(spark, write_corpus(tmp_path, documents=[(1, "some words")]))
     assert rows_of(scores, "score") == [(0.5,)]

@@ -18,9 +18,10 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 FURNITURE = frozenset("aside button dialog footer form header iframe menu nav noscript select svg template".split())
 # Words in a class, id or role that say the same.
 FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination "
-    "popup promo related replies reply share sidebar social sponsor sponsored subscribe topbar widget".split()
+    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment commentlist comments complementary "
+    "consent contentinfo cookie cookies footer gdpr header masthead menu modal nav navbar navigation newsletter notice "
+    "pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe topbar "
+    "widget".split()
 )
 # Whole classes, ids, roles or item properties that stand in for <article> and <main>.
 CONTAINER_NAMES = {
@@ -46,6 +47,10 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S++)))?""")
 # A class such as has-sidebar or tag-social says what an element comes with, not what it is.
 _DESCRIPTIVE_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
+# The words of a name, whether it is spelt comment-list, comment_list2 or commentList.
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A hash such as 3ad7f, whose letters spell a word only by accident.
+_GENERATED_PART = re.compile(r"\b(?=[A-Za-z]*+[0-9]++[A-Za-z])[A-Za-z0-9]++")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -175,13 +180,14 @@ def _decode(text: str) -> str:
 def _marks_of(attributes: str) -> set[str]:
     """Which of ``article``, ``main`` and ``furniture`` an element's attributes say that it is."""
     marks = set()
-    for name, *spellings in _ATTRIBUTE.findall(attributes.lower()):
-        value = "".join(spellings)
+    for name, *spellings in _ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), "".join(spellings)
         if name in ("class", "id", "itemprop", "role"):
-            labels = [label for label in value.split() if not label.startswith(_DESCRIPTIVE_PREFIXES)]
-            marks.update(CONTAINER_NAMES[label] for label in labels if label in CONTAINER_NAMES)
-            if not FURNITURE_NAMES.isdisjoint(re.findall("[a-z0-9]+", " ".join(labels))):
+            labels = " ".join(label for label in value.split() if not label.lower().startswith(_DESCRIPTIVE_PREFIXES))
+            marks.update(CONTAINER_NAMES[label] for label in labels.lower().split() if label in CONTAINER_NAMES)
+            words = _NAME_WORD.findall(_GENERATED_PART.sub("", labels.replace("_", " ")))
+            if not FURNITURE_NAMES.isdisjoint(map(str.lower, words)):
                 marks.add("furniture")
-        elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value)):
+        elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value.lower())):
             marks.add("furniture")
     return marks

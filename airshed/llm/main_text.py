@@ -16,6 +16,7 @@ import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.llm.arrays import bounds_of, run_starts
+from airshed.llm.arrays import bounds_of, expand_ranges, run_starts
 from airshed.llm.corpus import utf8_of
 from airshed.llm.html_blocks import Block, page_blocks
 from airshed.llm.suffix_array import shared_runs
@@ -54,6 +55,8 @@ class Repetition:
     min_pages: int = 3
     # Prose must be on all pages of a host that has at least this many.
     min_prose_pages: int = 5
+    # This many words in a row, all unique or all repeated, are judged apart from the rest of their block.
+    min_stretch_words: int = 20
     # A page that is boilerplate throughout is taken for a copy if one of its sections has this many words.
     min_copy_words: int = 30
 
@@ -61,8 +64,9 @@ class Repetition:
 def extract_main_text(pages: DataFrame, repetition: Repetition = Repetition(), chunk_bytes: int = 2 << 20) -> DataFrame:
     """Each row's ``page_id``, ``url``, main ``text`` and ``n_repeated_words``, those removed for being repeated.
 
-    Blocks stay or go whole, and are joined by one space in page order. Null or empty ``html`` gives an empty
-    text. Pages without a host count as one host, and rows with the same id and address as one page.
+    A block goes if most of it is repeated, but a long unique stretch in it stays. Any block loses a long repeated
+    stretch at its start or end. What is left is joined by one space in page order. Null or empty ``html`` gives an
+    empty text. Pages without a host count as one host, and rows with the same id and address as one page.
     """
     identified = pages.select(
         F.col("page_id").cast("long"),
@@ -100,9 +104,9 @@ def extract_main_text(pages: DataFrame, repetition: Repetition = Repetition(), c
 
 def _parse(pages: pa.Array) -> pa.Array:
     """Each page's blocks, compressed because they are the bulk of the shuffle."""
-    compress = zstandard.ZstdCompressor().compress
+    packed = zstandard.ZstdCompressor().compress
     blocks = (page_blocks(html.as_py().decode(errors="replace")) for html in pages)
-    return pa.array([compress(json.dumps(own, ensure_ascii=False).encode()) for own in blocks], pa.binary())
+    return pa.array([packed(json.dumps(own, ensure_ascii=False).encode()) for own in blocks], pa.binary())
 
 
 class _Streams:
@@ -204,20 +208,30 @@ def _assemble(repetition: Repetition, batches: Iterator[pa.RecordBatch]) -> Iter
 def _unique_text(
     repetition: Repetition, texts: list[str], firsts: list[int], sections: list[int], repeats: list[int]
 ) -> tuple[str, int]:
-    """Join the blocks that the repeated runs leave at least half uncovered, and count the words of the others."""
+    """Join the words that are not boilerplate, and count the others."""
     if not repeats:
         return " ".join(texts), 0
-    firsts, sections, sizes = np.array(firsts), np.array(sections), np.array([text.count(" ") + 1 for text in texts])
-    covered = np.unique(np.array(repeats)[:, None] + np.arange(repetition.min_tokens))
-    goes = 2 * (np.searchsorted(covered, firsts + sizes) - np.searchsorted(covered, firsts)) > sizes
+    blocks, places = expand_ranges(np.array(firsts), np.array([text.count(" ") + 1 for text in texts]))
+    covered = np.isin(places, np.array(repeats)[:, None] + np.arange(repetition.min_tokens))
+    goes, sections = _boilerplate_words(repetition, blocks, covered), np.array(sections)[blocks]
 
     # A page that other pages copy is repeated throughout, but it still has an article.
     article = sections == _ARTICLE
-    if 2 * sizes[goes & article].sum() > sizes[article].sum():
+    if 2 * (goes & article).sum() > article.sum():
         goes &= ~article
     elif goes.all():
         _, numbers = np.unique(sections, return_inverse=True)
-        totals = np.bincount(numbers, sizes)
+        totals = np.bincount(numbers)
         if totals.max() >= repetition.min_copy_words:
             goes = numbers != totals.argmax()
-    return " ".join(text for text, gone in zip(texts, goes) if not gone), int(sizes[goes].sum())
+    return " ".join(compress(" ".join(texts).split(" "), ~goes)), int(goes.sum())
+
+
+def _boilerplate_words(repetition: Repetition, blocks: np.ndarray, covered: np.ndarray) -> np.ndarray:
+    """Which words go, given each one's block. A template wraps a text, so a repeat in its midst is a quotation."""
+    mostly_covered = 2 * np.bincount(blocks, covered) > np.bincount(blocks)
+    opens_block = run_starts(blocks)
+    stretches = np.cumsum(opens_block | run_starts(covered)) - 1
+    long = np.bincount(stretches) >= repetition.min_stretch_words
+    at_edge = np.bincount(stretches, opens_block | np.roll(opens_block, -1)) > 0
+    return np.where(long[stretches] & (at_edge[stretches] | ~covered), covered, mostly_covered[blocks])

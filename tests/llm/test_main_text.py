@@ -52,8 +52,10 @@ def test_suffix_order_and_shared_runs(values, length):
         ("<div class='post tag-social'><p>The story</p></div><div class=x1>A remark</div>", ["The story"]),
         ("</div></p><div>" * 3000 + "deep<a href='unclosed", ["deep"]),
         ("&#" + "9" * 5000 + ";", ["�"]),
+        ("<p>story<ol class=commentList><li>first!</ol><p ID=AD_SLOT>buy<p class=ad2>now", ["story"]),
+        ("<p class='css-3ad7f'>one<p class=leadParagraph>two<p STYLE='DISPLAY: NONE'>x", ["one", "two"]),
     ],
-    ids=range(11),
+    ids=range(13),
 )
 def test_markup_is_read_like_a_browser_would(page, blocks):
     assert [block.text for block in page_blocks(page) if not block.furniture] == blocks
@@ -86,6 +88,17 @@ def test_articles_keep_shared_passages_and_survive_being_copied(spark, chunk_byt
     assert rows_of(texts, "page_id", "text") == list(enumerate(articles + [copied] * 16))
 
 
+@pytest.mark.parametrize("chunk_bytes", [1 << 20, 2000])
+def test_boilerplate_is_cut_from_the_block_that_it_shares_with_the_article(spark, chunk_bytes):
+    opening, closing, quotation = paragraph(900), paragraph(901), paragraph(902, 25)
+    short = [f"From{n} {paragraph(n, 25)} end{n}" for n in range(6)]
+    quoting = [f"From{n} {paragraph(n, 90)} said{n} {quotation} and{n} {paragraph(-n, 90)} end{n}" for n in range(6, 12)]
+    rows = [(n, f"http://a.example/{n}", f"<td>{opening} {text} {closing}") for n, text in enumerate(short + quoting)]
+    texts = extract_main_text(frame(spark, rows, PAGES), chunk_bytes=chunk_bytes)
+    expected = [(n, text, 80) for n, text in enumerate(short + quoting)]
+    assert rows_of(texts, "page_id", "text", "n_repeated_words") == expected
+
+
 def test_odd_rows_each_get_a_text(spark):
     long, short = paragraph(0, 50_000), paragraph(1, 10)
     rows = [

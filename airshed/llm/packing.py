@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from airshed.llm.best_fit import best_fit_decreasing, lower_bound
 from airshed.llm.tokens import ID_TYPE
+from airshed.operators.joins import look_up
 from airshed.storage.scratch import materialise
 
 # Partitions find a partner among this many, which bounds the task that matches them.
@@ -53,7 +54,8 @@ def pack(pieces: DataFrame, capacity: int = 2048, partition_rows: int = 50_000,
     null for a piece that fills a sequence by itself.
 
     Ties go by a hash of id and piece, so which pieces share a sequence does not depend on the input's layout.
-    Repeated rows are all packed. ``exchanges`` is how often partitions with a gap look for a partner.
+    Repeated rows are all packed; only where they overfill a partition is that dealt out by the order of the rows.
+    ``exchanges`` is how often partitions with a gap look for a partner.
     """
     items = materialise(
         pieces.select(
@@ -69,8 +71,7 @@ def pack(pieces: DataFrame, capacity: int = 2048, partition_rows: int = 50_000,
     if n_misfits:
         raise ValueError(f"{n_misfits} pieces have a length outside 0 to {capacity}; cut them first")
 
-    part = F.pmod("rank", F.lit(max(1, math.ceil(n_short / partition_rows))))
-    short = items.where(length < capacity).select("item", "rank", "length", part.alias("part"))
+    short = _dealt(items.where(length < capacity), max(1, math.ceil(n_short / partition_rows)), 2 * partition_rows)
     placed = materialise(short.groupBy("part").applyInArrow(lambda rows: _pack_partition(capacity, rows), _PLACED))
     for attempt in range(exchanges):
         partners = materialise(_pair_partitions_with_gaps(placed, attempt))
@@ -107,6 +108,14 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _dealt(items: DataFrame, n_parts: int, max_rows: int) -> DataFrame:
+    """The lengths with their ``part``. Repeats share a rank, so a partition that they overfill is spread over all."""
+    by_rank = items.select("item", "rank", "length", F.pmod("rank", F.lit(n_parts)).alias("part"))
+    overfull = materialise(by_rank.groupBy("part").count().where(F.col("count") > max_rows))
+    part = F.when(F.isnull("count"), F.col("part")).otherwise(F.pmod(F.xxhash64("item"), F.lit(n_parts)))
+    return look_up(by_rank, overfull, ["part"], ["item"], "left").select("item", "rank", "length", part.alias("part"))
+
+
 def _pair_partitions_with_gaps(placed: DataFrame, attempt: int) -> DataFrame:
     """A ``pair`` for each uncertified ``part`` that finds a partner, drawn anew on every attempt."""
     league = F.expr(f"part DIV {LEAGUE_SIZE}")

@@ -1,7 +1,7 @@
 """Packing, against exhaustive search on small cases and by putting the documents back together."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate
 
 import numpy as np
@@ -100,6 +100,13 @@ def test_nulls_repeats_and_other_columns_are_carried(spark):
     assert len(sequences_of(packed, 10)) == 4
 
 
+def test_a_row_that_makes_up_a_third_of_the_input_is_spread_over_the_partitions(spark):
+    pieces = frame(spark, [(n if n % 3 else 0, 0, 25) for n in range(3000)], PIECES)
+    sequences = sequences_of(packing.pack(pieces, 100, partition_rows=100), 100)
+    sizes = Counter(row.partition for rows in sequences for row in rows)
+    assert sizes.total() == 3000 and max(sizes.values()) <= 200
+
+
 def test_a_piece_that_cannot_fit_is_refused(spark):
     with pytest.raises(ValueError, match="cut them first"):
         packing.pack(frame(spark, [(1, 0, 11)], PIECES), 10)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from airshed.llm.arrays import BLOCK_BYTES, binary_array, bounds_of, expand_ranges, flat_bytes, steps, text_blocks
 from airshed.llm.corpus import doc_id, utf8_of
+from airshed.storage.scratch import materialise
 
 # Queries are sent to the executors in blocks of about this much text, each with its own pass over the index.
 QUERY_BLOCK_BYTES = 8 << 20
@@ -73,6 +74,8 @@ class PhraseIndex:
         come in order with at most that many others between them in all. A match has the document's
         ``segment``, ``ordinal`` and ``doc_id``, the ``item_id`` as text, and the document's words from ``start``
         up to ``end``. Matches of one item that overlap or touch are returned as one.
+
+        The matches of each block of items are stored before the next is fetched, so only one block is ever held.
         """
         items = items.select(F.col("item_id").cast("string"), utf8_of())
         total_bytes = items.agg(F.sum(F.length("text") + F.length(utf8_of("item_id")))).first()[0] or 1
@@ -80,7 +83,7 @@ class PhraseIndex:
         block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
         blocks = (items.where(block == number).distinct().toArrow() for number in range(n_blocks))
         searches = (partial(_search_segments, queries, window_words, slop) for queries in blocks)
-        return reduce(DataFrame.union, (self._segments.mapInArrow(search, _MATCH) for search in searches))
+        return reduce(DataFrame.union, (materialise(self._segments.mapInArrow(search, _MATCH)) for search in searches))
 
 
 def _split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:

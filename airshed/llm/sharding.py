@@ -61,6 +61,18 @@ def assign_shards(
     return numbered.select(record.alias("record")).select("record.*")
 
 
+def write_shards(
+    records: DataFrame, weights: Mapping[int, float], path: str, key: str = "doc_id", record_id: str = "doc_id"
+) -> None:
+    """Write the records to a new Parquet table with a folder ``shard=N`` for each shard that has any.
+
+    Many tasks share a large shard. Each writes a file for a range of its slots, so the shard's files, taken by
+    name, hold its records in the order of ``assign_shards``.
+    """
+    placed = assign_shards(records, weights, key, record_id).repartitionByRange("shard", "slot")
+    placed.sortWithinPartitions("shard", "slot").write.parquet(path, partitionBy="shard")
+
+
 def moves(records: DataFrame, old: Mapping[int, float], new: Mapping[int, float], key: str = "doc_id") -> DataFrame:
     """The records that change shards when the weights do, with their ``from_shard`` and ``to_shard``."""
     ends = {"from_shard": shard_of(key, old), "to_shard": shard_of(key, new)}

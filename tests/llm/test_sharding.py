@@ -3,6 +3,7 @@
 import zlib
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from airshed.llm import queries, sharding
@@ -45,6 +46,16 @@ def test_slots_do_not_depend_on_the_number_of_tasks(spark, set_conf):
     assert rows_of(sharding.assign_shards(records.repartition(5), sharding.equal_weights(3))) == few
 
 
+def test_the_files_of_a_shard_hold_its_records_in_slot_order(spark, set_conf, tmp_path):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    records, weights = spark.range(2000).toDF("doc_id"), {0: 1.0, 1: 3.0}
+    sharding.write_shards(records, weights, str(tmp_path / "shards"))
+    files = [(n, file) for n in weights for file in sorted(tmp_path.glob(f"shards/shard={n}/part-*.parquet"))]
+    stored = [(n, row["slot"], row["doc_id"]) for n, file in files for row in pq.ParquetFile(file).read().to_pylist()]
+    assert len(files) >= 8
+    assert stored == rows_of(sharding.assign_shards(records, weights), "shard", "slot", "doc_id")
+
+
 def test_equal_and_null_keys_share_a_shard_but_not_a_slot(spark):
     records = with_clashes(frame(spark, [(None, None), (None, "a"), (1, "b"), (1, "b"), (2, "c")]))
     rows = sharding.assign_shards(records, sharding.equal_weights(50)).collect()

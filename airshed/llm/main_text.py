@@ -7,7 +7,8 @@ and what it marks as the article's prose goes only if every page of the host rep
 and copy each other.
 
 A large host is cut into chunks with a suffix array each. The chunks add up their counts for the runs that they
-could not settle alone, so the result is the same as from one array over the whole host.
+could not settle alone, so the result is the same as from one array over the whole host. Only the places of the
+repeats are stored. The pages are parsed a second time to cut them out, which saves keeping a copy of all their text.
 """
 
 from __future__ import annotations
@@ -34,14 +35,12 @@ from airshed.llm.url_filter import host_of
 from airshed.operators.joins import look_up
 from airshed.storage.scratch import materialise
 
-# Per page: the blocks that are not furniture, the starts of its boilerplate runs, the runs that only the whole
-# host can decide, and the chunk's count of pages for each run that first occurs here.
+# Per page: the starts of its boilerplate runs, the runs that only the whole host can decide, and the chunk's count
+# of pages for each run that first occurs here.
 _SEARCHED = (
-    "page_id long, url string, texts array<string>, firsts array<long>, sections array<long>, repeats array<long>, "
-    "undecided array<struct<run: long, start: long, needed: long>>, tallies array<struct<run: long, pages: long>>"
+    "page long, repeats array<long>, undecided array<struct<run: long, start: long, needed: long>>, "
+    "tallies array<struct<run: long, pages: long>>"
 )
-# The section of all blocks that are marked as prose.
-_ARTICLE = -1
 # What a page weighs in a chunk besides its HTML, so that empty pages fill chunks too.
 _ROW_BYTES = 200
 
@@ -73,6 +72,7 @@ def extract_main_text(pages: DataFrame, repetition: Repetition = Repetition(), c
         F.col("url").cast("string"),
         host_of(F.col("url")).alias("host"),
         F.xxhash64("page_id", "url").alias("identity"),
+        F.xxhash64("page_id", "url", "html").alias("page"),
         utf8_of("html"),
     )
     sizes = identified.groupBy("host").agg(
@@ -81,27 +81,25 @@ def extract_main_text(pages: DataFrame, repetition: Repetition = Repetition(), c
     )
     parsed = identified.withColumn("blocks", F.arrow_udf(_parse, "binary")("html")).drop("html")
     chunked = look_up(parsed, materialise(sizes.where("n_chunks > 1")), ["host"], ["identity"], "left")
-    chunks = chunked.withColumn("chunk", F.pmod("identity", "n_chunks")).groupBy("host", "chunk")
-    searched = chunks.applyInArrow(lambda rows: _search_chunk(repetition, rows), _SEARCHED)
-    searched = materialise(searched.withColumn("row", F.monotonically_increasing_id()), compression="zstd")
-
-    totals = searched.select(F.inline("tallies")).groupBy("run").agg(F.sum("pages").alias("pages"))
-    totals = materialise(totals.where(F.col("pages") >= repetition.min_pages))
-    decided = look_up(searched.select("row", F.inline("undecided")), totals, ["run"], ["row"]).where("pages >= needed")
-    late = materialise(decided.groupBy("row").agg(F.collect_list("start").alias("late")))
-    complete = look_up(searched, late, ["row"], ["row"], "left").select(
-        "page_id",
-        "url",
-        "texts",
-        "firsts",
-        "sections",
-        F.concat("repeats", F.coalesce("late", F.array())).alias("repeats"),
-    )
+    chunk = F.pmod("identity", "n_chunks").alias("chunk")
+    chunked = chunked.select("host", chunk, "host_pages", "identity", "page", "blocks")
+    searched = chunked.groupBy("host", "chunk").applyInArrow(lambda rows: _search_chunk(repetition, rows), _SEARCHED)
+    repeats = _host_wide_repeats(materialise(searched, compression="zstd"), repetition)
+    complete = look_up(parsed.select("page_id", "url", "page", "blocks"), repeats, ["page"], ["page_id"], "left")
     return complete.mapInArrow(
         partial(_assemble, repetition), "page_id long, url string, text string, n_repeated_words long"
     )
 
 
+def _host_wide_repeats(searched: DataFrame, repetition: Repetition) -> DataFrame:
+    """Each ``page`` with boilerplate and the starts of its ``repeats``, whether a chunk or all together found them."""
+    totals = searched.select(F.inline("tallies")).groupBy("run").agg(F.sum("pages").alias("pages"))
+    totals = materialise(totals.where(F.col("pages") >= repetition.min_pages))
+    late = look_up(searched.select("page", F.inline("undecided")), totals, ["run"], ["page"]).where("pages >= needed")
+    found = searched.where("size(repeats) > 0").select("page", "repeats").union(late.select("page", F.array("start")))
+    return materialise(found.groupBy("page").agg(F.flatten(F.collect_set("repeats")).alias("repeats")))
+
+
 def _parse(pages: pa.Array) -> pa.Array:
     """Each page's blocks, compressed because they are the bulk of the shuffle."""
     packed = zstandard.ZstdCompressor().compress
@@ -109,18 +107,23 @@ def _parse(pages: pa.Array) -> pa.Array:
     return pa.array([packed(json.dumps(own, ensure_ascii=False).encode()) for own in blocks], pa.binary())
 
 
+def _unpacked(pages: pa.Array | pa.ChunkedArray) -> Iterator[list[Block]]:
+    unpacked = map(zstandard.ZstdDecompressor().decompress, pages.to_pylist())
+    return ([Block(*fields) for fields in json.loads(page)] for page in unpacked)
+
+
 class _Streams:
     """The token streams of a chunk's pages, end to end."""
 
     def __init__(self, pages: list[list[Block]]) -> None:
-        self.blocks = [block for page in pages for block in page]
-        tokens = pc.split_pattern(pa.array([f"<{block.tag}> {block.text}" for block in self.blocks], pa.string()), " ")
+        blocks = [block for page in pages for block in page]
+        tokens = pc.split_pattern(pa.array([f"<{block.tag}> {block.text}" for block in blocks], pa.string()), " ")
         self._tokens = tokens.flatten().dictionary_encode()
-        self.block_bounds = tokens.offsets.to_numpy().astype(np.int64)
-        self._page_bounds = self.block_bounds[bounds_of([len(page) for page in pages])]
+        block_bounds = tokens.offsets.to_numpy().astype(np.int64)
+        self._page_bounds = block_bounds[bounds_of([len(page) for page in pages])]
         self._page_of = np.repeat(np.arange(len(pages)), np.diff(self._page_bounds))
-        marks = np.array([(block.prose, block.furniture) for block in self.blocks], bool).reshape(-1, 2)
-        self.in_prose, self.in_furniture = np.repeat(marks, np.diff(self.block_bounds), axis=0).T
+        marks = np.array([(block.prose, block.furniture) for block in blocks], bool).reshape(-1, 2)
+        self.in_prose, self.in_furniture = np.repeat(marks, np.diff(block_bounds), axis=0).T
 
     def runs(self, page_numbers: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Where each run starts, how many differently numbered pages hold it, and whether this is its first."""
@@ -155,8 +158,7 @@ class _Streams:
 
 def _search_chunk(repetition: Repetition, rows: pa.Table) -> pa.Table:
     rows, length = rows.sort_by("identity"), repetition.min_tokens
-    unpacked = map(zstandard.ZstdDecompressor().decompress, rows["blocks"].to_pylist())
-    streams = _Streams([[Block(*fields) for fields in json.loads(page)] for page in unpacked])
+    streams = _Streams(list(_unpacked(rows["blocks"])))
     page_numbers = np.cumsum(run_starts(rows["identity"].to_numpy()))
     starts, holders, is_first = streams.runs(page_numbers, length)
 
@@ -173,17 +175,10 @@ def _search_chunk(repetition: Repetition, rows: pa.Table) -> pa.Table:
         values = [names, *(field[chosen] for field in fields.values())]
         return streams.by_page(starts[chosen], pa.StructArray.from_arrays(values, ["run", *fields]))
 
-    numbers = [number for number, block in enumerate(streams.blocks) if not block.furniture]
-    blocks, places = [streams.blocks[number] for number in numbers], streams.block_bounds[numbers]
-    sections = np.array([_ARTICLE if block.prose else block.section for block in blocks], np.int64)
     undecided = matters & within_reach & (holders < needed)
     return pa.table(
         {
-            "page_id": rows["page_id"],
-            "url": rows["url"],
-            "texts": streams.by_page(places, pa.array([block.text for block in blocks], pa.string())),
-            "firsts": streams.by_page(places, streams.within_page(places) + 1),
-            "sections": streams.by_page(places, sections),
+            "page": rows["page"],
             "repeats": streams.by_page(repeats, streams.within_page(repeats)),
             "undecided": named_runs(undecided, start=streams.within_page(starts), needed=needed),
             "tallies": named_runs(within_reach & is_first, pages=holders),
@@ -198,33 +193,34 @@ def _any_within(marks: np.ndarray, starts: np.ndarray, length: int) -> np.ndarra
 
 def _assemble(repetition: Repetition, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        pages = zip(*(batch[name].to_pylist() for name in ("texts", "firsts", "sections", "repeats")))
+        pages = zip(_unpacked(batch["blocks"]), batch["repeats"].to_pylist())
         texts, removed = zip(*(_unique_text(repetition, *page) for page in pages))
         yield pa.record_batch(
             {"page_id": batch["page_id"], "url": batch["url"], "text": texts, "n_repeated_words": removed}
         )
 
 
-def _unique_text(
-    repetition: Repetition, texts: list[str], firsts: list[int], sections: list[int], repeats: list[int]
-) -> tuple[str, int]:
-    """Join the words that are not boilerplate, and count the others."""
+def _unique_text(repetition: Repetition, page: list[Block], repeats: list[int] | None) -> tuple[str, int]:
+    """Join the words that are neither furniture nor boilerplate, and count those that go for being repeated."""
+    numbers = [number for number, block in enumerate(page) if not block.furniture]
+    text = " ".join(page[number].text for number in numbers)
     if not repeats:
-        return " ".join(texts), 0
-    blocks, places = expand_ranges(np.array(firsts), np.array([text.count(" ") + 1 for text in texts]))
+        return text, 0
+    sizes = np.array([block.text.count(" ") + 1 for block in page])
+    blocks, places = expand_ranges(bounds_of(sizes + 1)[numbers] + 1, sizes[numbers])
     covered = np.isin(places, np.array(repeats)[:, None] + np.arange(repetition.min_tokens))
-    goes, sections = _boilerplate_words(repetition, blocks, covered), np.array(sections)[blocks]
+    goes = _boilerplate_words(repetition, blocks, covered)
 
     # A page that other pages copy is repeated throughout, but it still has an article.
-    article = sections == _ARTICLE
+    article = np.array([page[number].prose for number in numbers])[blocks]
     if 2 * (goes & article).sum() > article.sum():
         goes &= ~article
     elif goes.all():
-        _, numbers = np.unique(sections, return_inverse=True)
-        totals = np.bincount(numbers)
+        sections = np.unique([page[number].section for number in numbers], return_inverse=True)[1][blocks]
+        totals = np.bincount(sections)
         if totals.max() >= repetition.min_copy_words:
-            goes = numbers != totals.argmax()
-    return " ".join(compress(" ".join(texts).split(" "), ~goes)), int(goes.sum())
+            goes = sections != totals.argmax()
+    return " ".join(compress(text.split(" "), ~goes)), int(goes.sum())
 
 
 def _boilerplate_words(repetition: Repetition, blocks: np.ndarray, covered: np.ndarray) -> np.ndarray:

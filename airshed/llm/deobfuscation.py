@@ -3,12 +3,15 @@
 A disguised word is taken as the output of a noisy channel. Its characters span a lattice of possible readings,
 and the Viterbi algorithm finds the one that is cheapest under the channel's costs and a character language
 model of the corpus. Costs are negative natural logarithms of probabilities.
+
+The words that people disguise are rare in a corpus, and its model would rather cut them into commoner pieces. A path
+may therefore also spell out one of a list of likely words, at one fixed cost.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +34,8 @@ REPEAT_COST = 1.0
 SPACER_COST = 0.5
 # A sign inside a word is seldom meant as itself.
 LITERAL_COST = 4.0
+# Each of the likely words is taken to lie behind one disguise in a thousand.
+LIKELY_WORD_COST = 7.0
 
 # The model sees a word boundary (0), a to z, any digit, and four classes of other characters.
 N_SYMBOLS = 32
@@ -54,8 +59,13 @@ _KINDS = np.array(
     np.uint8,
 )
 _LONG_RUN = re.compile(r"(.)\1{3,}")
+# The soft hyphen and the spaces and joiners without width, which space a word out unseen.
+_INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 _REMEMBERED_SPANS = 100_000
 
+# Where a path stands: in a context of the corpus model, or after the beginning of a likely word.
+_State = int | str
+
 
 def learn_character_costs(documents: DataFrame) -> np.ndarray:
     """The cost of each symbol after each three symbols of a word, from the counts in all documents."""
@@ -99,16 +109,20 @@ def _symbols(utf8: bytes) -> bytes:
 
 
 class Restorer:
-    """Decodes texts under the costs from ``learn_character_costs``."""
+    """Decodes texts under the costs from ``learn_character_costs``, and any ``likely_words`` in lower case."""
 
-    def __init__(self, character_costs: np.ndarray) -> None:
+    def __init__(self, character_costs: np.ndarray, likely_words: Iterable[str] = ()) -> None:
         self._costs = memoryview(character_costs)
+        self._words = frozenset(likely_words)
+        self._beginnings = {word[: last + 1] for word in self._words for last in range(len(word))}
         self._readings: dict[str, list[tuple[str, int | None, float]]] = {}
         self._decoded: dict[str, str] = {}
 
     def restore(self, text: str) -> str:
         """The text in lower case, with the likeliest reading of every span that looks disguised."""
         text = text.lower()
+        for char in _INVISIBLE:
+            text = text.replace(char, "")
         parts, done = [], 0
         for start, end in _disguised_spans(text):
             span = text[start:end]
@@ -121,30 +135,41 @@ class Restorer:
         return "".join([*parts, text[done:]])
 
     def decode(self, span: str) -> str:
-        """The cheapest path through a span's lattice. Of paths that end in the same context, only the best goes on."""
-        paths: dict[int, tuple[float, tuple]] = {0: (0.0, ("", None))}
+        """The cheapest path through a span's lattice. Of paths that end in the same state, only the best goes on."""
+        paths: dict[_State, tuple[float, tuple]] = {0: (0.0, ("", None))}
         for char in _LONG_RUN.sub(r"\1\1\1", span):
-            extended: dict[int, tuple[float, tuple]] = {}
+            extended: dict[_State, tuple[float, tuple]] = {}
             for reading, symbol, channel_cost in self._readings.get(char) or self._learn_readings(char):
-                for context, (cost, trail) in paths.items():
+                for state, (cost, trail) in paths.items():
                     cost += channel_cost
                     if symbol is None or (symbol and reading == trail[0]):
                         skipped = cost if symbol is None else cost + REPEAT_COST
-                        if context not in extended or skipped < extended[context][0]:
-                            extended[context] = skipped, trail
-                    if symbol is not None:
-                        gram = context * N_SYMBOLS + symbol
-                        after, cost = gram % _N_CONTEXTS if symbol else 0, cost + self._costs[gram]
-                        if after not in extended or cost < extended[after][0]:
-                            extended[after] = cost, (reading, trail)
+                        if state not in extended or skipped < extended[state][0]:
+                            extended[state] = skipped, trail
+                    for after, step_cost in self._steps(state, reading, symbol):
+                        if after not in extended or cost + step_cost < extended[after][0]:
+                            extended[after] = cost + step_cost, (reading, trail)
             paths = extended
-        _, trail = paths[min(paths, key=lambda context: paths[context][0] + self._costs[context * N_SYMBOLS])]
+        totals = {state: paths[state][0] + cost for state in paths for _, cost in self._steps(state, " ", 0)}
+        _, trail = paths[min(totals, key=totals.get)]
         letters = []
         while trail:
             letter, trail = trail
             letters.append(letter)
         return "".join(reversed(letters))
 
+    def _steps(self, state: _State, reading: str, symbol: int | None) -> list[tuple[_State, float]]:
+        """The states that one more symbol can lead to, each with its cost in the language model."""
+        if symbol is None:
+            return []
+        if isinstance(state, str):
+            if not symbol:
+                return [(0, 0.0)] if state in self._words else []
+            return [(state + reading, 0.0)] if state + reading in self._beginnings else []
+        gram = state * N_SYMBOLS + symbol
+        onward = (gram % _N_CONTEXTS if symbol else 0, self._costs[gram])
+        return [onward, (reading, LIKELY_WORD_COST)] if not state and reading in self._beginnings else [onward]
+
     def _learn_readings(self, char: str) -> list[tuple[str, int | None, float]]:
         """What a character may stand for: the text, its symbol (none if it stands for nothing) and the cost."""
         costs = {char: LITERAL_COST if char in LEET else 0.0, **dict.fromkeys(LEET.get(char, ""), LEET_COST)}
@@ -154,7 +179,10 @@ class Restorer:
 
 
 def _disguised_spans(text: str) -> list[list[int]]:
-    """The start and end of each word with a sign beside a letter or a tripled letter, and of each spaced-out run."""
+    """The start and end of each spaced-out run, and of each word with a sign beside a letter or a stutter.
+
+    A stutter is a tripled letter, or three doubled ones in a row. A single doubled letter is ordinary spelling.
+    """
     points = np.frombuffer(f"\n{text}\n".encode("utf-32-le"), "<u4")
     kinds = _KINDS.take(points, mode="clip")
     letter, sign = kinds == _LETTER, kinds == _SIGN
@@ -163,14 +191,13 @@ def _disguised_spans(text: str) -> list[list[int]]:
     exclaims, spacer = points == ord("!"), kinds == _SPACER
     sign[here] &= ~exclaims[here] | letter[after] | (sign[after] & ~exclaims[after]) | (spacer[before] & spacer[after])
     in_word = letter | sign
-    lone, bridge = np.zeros((2, len(points)), bool)
+    lone, bridge, doubled = np.zeros((3, len(points)), bool)
+    doubled[here] = letter[here] & (points[here] == points[after])
+    stutter = doubled[here] & doubled[before]
+    stutter[1:-1] |= doubled[:-4] & doubled[2:-2] & doubled[4:]
     lone[here] = in_word[here] & ~in_word[before] & ~in_word[after]
     bridge[here] = spacer[here] & lone[before] & lone[after]
-    clues = np.flatnonzero(
-        (sign[here] & (letter[before] | letter[after]))
-        | (letter[here] & (points[here] == points[before]) & (points[here] == points[after]))
-        | (bridge[before] & bridge[after])
-    )
+    clues = np.flatnonzero((sign[here] & (letter[before] | letter[after])) | stutter | (bridge[before] & bridge[after]))
     if not len(clues):
         return []
     spans = np.flatnonzero(np.diff(in_word | bridge)).reshape(-1, 2)

@@ -67,7 +67,8 @@ class ToxicityModel:
         )
 
     def _score(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        restorer, finder = Restorer(self.character_costs), _CueFinder(self.cues)
+        insults = (cue.strip() for cue in self.cues if cue.endswith(" "))
+        restorer, finder = Restorer(self.character_costs, insults), _CueFinder(self.cues)
         for block in text_blocks(batches):
             found = [finder.find(restorer.restore(text.decode(errors="replace"))) for text in block["text"].to_pylist()]
             scores = [1 - (1 - self.leak) * np.prod(1 - self.chances[cues]) if cues else self.leak for cues in found]

@@ -17,6 +17,8 @@ DISGUISES = {
     "stuuuuuupiiid": "stupid",
     "5-t-u-p-!-d": "stupid",
     "mo00oron": "moron",
+    "iiddiioott": "idiot",
+    "lo\u200bs\u00ader": "loser",
 }
 
 
@@ -42,12 +44,19 @@ def test_disguises_are_undone_and_ordinary_text_is_left_alone(model):
         assert restorer.restore(text) == text
 
 
+def test_a_likely_word_is_restored_although_the_corpus_has_nothing_like_it(model):
+    plain, primed = Restorer(model.character_costs), Restorer(model.character_costs, ["worthless", "loser"])
+    for disguised in ("w o r t h l e s s", "w-0-r-t-h-|-e-$-s", "wooorthlessss"):
+        assert plain.restore(disguised) != primed.restore(disguised) == "worthless"
+    assert primed.restore("a looser fit, worth less") == "a looser fit, worth less"
+
+
 def test_a_disguised_insult_is_caught_at_the_end_of_a_long_text(spark, model):
     texts = [f"{prose(n, 20_000 if n == 0 else 50)} {disguised}" for n, disguised in enumerate(DISGUISES)]
     rows = rows_of(model.score(frame(spark, enumerate(texts))))
     assert [
         (score > 0.9, word in cues) for (_, score, cues), word in zip(rows, DISGUISES.values())
-    ] == [(True, True)] * 7
+    ] == [(True, True)] * len(DISGUISES)
 
 
 def test_odd_rows_each_get_a_low_score(spark, model):

@@ -63,17 +63,21 @@ class QualityModel:
     blend: np.ndarray
     n_taught: dict[str, int]
 
-    def scores(self, content: Column, metadata: Column) -> Column:
-        """A struct of the combined ``score`` and those of the two views, from their features."""
+    def predict(self, content: pa.Array, metadata: pa.Array) -> pa.StructArray:
+        """The combined ``score`` and those of the two views, from a batch of their features."""
+        log_odds = [self.views["content"](_matrix(content)), self.views["metadata"](_matrix(metadata))]
+        combined = self.blend[0] + self.blend[1:] @ log_odds
+        chances = [sigmoid(values) for values in (combined, *log_odds)]
+        return pa.StructArray.from_arrays(chances, ["score", "content_score", "metadata_score"])
+
+    def scores(self) -> Column:
+        """``predict`` for the columns ``content`` and ``metadata``, as the struct ``scores``."""
 
         @F.arrow_udf(_SCORES)
         def score(content: pa.Array, metadata: pa.Array) -> pa.Array:
-            log_odds = [self.views["content"](_matrix(content)), self.views["metadata"](_matrix(metadata))]
-            combined = self.blend[0] + self.blend[1:] @ log_odds
-            chances = [sigmoid(values) for values in (combined, *log_odds)]
-            return pa.StructArray.from_arrays(chances, ["score", "content_score", "metadata_score"])
+            return self.predict(content, metadata)
 
-        return score(content, metadata)
+        return score("content", "metadata").alias("scores")
 
 
 def score_quality(documents: DataFrame, labels: DataFrame, training: CoTraining = CoTraining()) -> DataFrame:
@@ -83,9 +87,8 @@ def score_quality(documents: DataFrame, labels: DataFrame, training: CoTraining
     that is missing is left out. Without any labels, every document scores one half.
     """
     sample = label_sample(labels, "quality", training.max_labelled)
-    features = materialise(documents.select(doc_id(), *_features(documents, sample, training)))
-    scores = co_train(features, sample, training).scores(F.col("content"), F.col("metadata"))
-    return features.select("doc_id", scores.alias("scores")).select("doc_id", "scores.*")
+    features = _feature_table(documents, _vocabulary(documents, sample), training)
+    return features.select("doc_id", co_train(features, sample, training).scores()).select("doc_id", "scores.*")
 
 
 def keep_good(
@@ -96,9 +99,15 @@ def keep_good(
     The features are computed a second time, which costs less than shuffling the texts to meet their scores.
     """
     sample = label_sample(labels, "quality", training.max_labelled)
-    features = _features(documents, sample, training)
-    model = co_train(materialise(documents.select(doc_id(), *features)), sample, training)
-    return documents.where(model.scores(*features)["score"] >= min_score)
+    vocabulary = _vocabulary(documents, sample)
+    model = co_train(_feature_table(documents, vocabulary, training), sample, training)
+
+    # One function for both steps: two would each take a Python worker, and executors keep those and their memory.
+    @F.arrow_udf("double")
+    def score(texts: pa.Array, metadata: pa.Array) -> pa.Array:
+        return model.predict(_content(texts, vocabulary), metadata).field("score")
+
+    return documents.where(score(utf8_of(), _metadata(documents, training)) >= min_score)
 
 
 def co_train(features: DataFrame, sample: DataFrame, training: CoTraining = CoTraining()) -> QualityModel:
@@ -124,7 +133,7 @@ def _confident_guesses(
 ) -> dict[str, pa.Table]:
     """For each view, the ``count`` verdicts that the other is surest of, in the proportions of the true labels."""
     verdicts = (
-        unlabelled.select("doc_id", *_FITTERS, model.scores(F.col("content"), F.col("metadata")).alias("scores"))
+        unlabelled.select("doc_id", *_FITTERS, model.scores())
         .selectExpr(
             "*", "stack(2, 'metadata', scores.content_score, 'content', scores.metadata_score) AS (pupil, chance)"
         )
@@ -164,15 +173,25 @@ def _fit_view(view: str, known: pa.Table, guesses: pa.Table) -> tuple[Scorer, np
     return lambda rows: shift + scale * scorer(rows), shift + scale * unseen
 
 
-def _features(documents: DataFrame, sample: DataFrame, training: CoTraining) -> tuple[Column, Column]:
-    vocabulary = learn_vocabulary(documents.select(doc_id(), "text").join(F.broadcast(sample), "doc_id"))
+def _vocabulary(documents: DataFrame, sample: DataFrame) -> Vocabulary:
+    return learn_vocabulary(documents.select(doc_id(), "text").join(F.broadcast(sample), "doc_id"))
+
 
+def _feature_table(documents: DataFrame, vocabulary: Vocabulary, training: CoTraining) -> DataFrame:
     @F.arrow_udf("array<float>")
     def content(texts: pa.Array) -> pa.Array:
-        return pa.array([_text_features(text.as_py(), vocabulary) for text in texts], pa.list_(pa.float32()))
+        return _content(texts, vocabulary)
+
+    return materialise(documents.select(doc_id(), content(utf8_of()).alias("content"), _metadata(documents, training)))
+
+
+def _content(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    return pa.array([_text_features(text.as_py(), vocabulary) for text in texts], pa.list_(pa.float32()))
+
 
+def _metadata(documents: DataFrame, training: CoTraining) -> Column:
     categories = [F.pmod(F.xxhash64(value), F.lit(CATEGORIES)) for value in _metadata_values(documents, training)]
-    return content(utf8_of()).alias("content"), F.array(*categories).cast("array<int>").alias("metadata")
+    return F.array(*categories).cast("array<int>").alias("metadata")
 
 
 def _metadata_values(documents: DataFrame, training: CoTraining) -> Iterator[Column]:

@@ -67,6 +67,12 @@ def test_odd_rows_are_scored_and_good_ones_kept_whole(spark):
     assert [n for (n,) in rows_of(kept, "doc_id") if n is not None] == [1, *range(1, 60, 2)]
 
 
+def test_the_filter_takes_one_python_worker_per_task(spark, capsys):
+    documents = frame(spark, [(1, prose(1, 20)), (2, junk(2))])
+    keep_good(documents, frame(spark, [(1, 1), (2, 0)], LABELS), CoTraining(rounds=0)).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 @pytest.mark.parametrize(("labels", "low", "high"), [([], 0.5, 0.5), ([(1, 1)], 0.51, 1), ([(1, 0), (2, 0)], 0, 0.49)])
 def test_too_few_labels_give_their_own_share(spark, labels, low, high):
     documents = frame(spark, [(n, "The same words.") for n in range(4)])

@@ -92,7 +92,7 @@ def test_articles_keep_shared_passages_and_survive_being_copied(spark, chunk_byt
 def test_boilerplate_is_cut_from_the_block_that_it_shares_with_the_article(spark, chunk_bytes):
     opening, closing, quotation = paragraph(900), paragraph(901), paragraph(902, 25)
     short = [f"From{n} {paragraph(n, 25)} end{n}" for n in range(6)]
-    quoting = [f"From{n} {paragraph(n, 90)} said{n} {quotation} and{n} {paragraph(-n, 90)} end{n}" for n in range(6, 12)]
+    quoting = [f"From{n} {paragraph(n, 90)} as{n} {quotation} so{n} {paragraph(-n, 90)} end{n}" for n in range(6, 12)]
     rows = [(n, f"http://a.example/{n}", f"<td>{opening} {text} {closing}") for n, text in enumerate(short + quoting)]
     texts = extract_main_text(frame(spark, rows, PAGES), chunk_bytes=chunk_bytes)
     expected = [(n, text, 80) for n, text in enumerate(short + quoting)]

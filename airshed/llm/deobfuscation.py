@@ -1,17 +1,20 @@
-"""Restoring words that were disguised by leetspeak, spacing or repeated letters.
+"""Restoring words that were disguised by leetspeak, look-alike letters, stars, spacing or repeated letters.
 
 A disguised word is taken as the output of a noisy channel. Its characters span a lattice of possible readings,
 and the Viterbi algorithm finds the one that is cheapest under the channel's costs and a character language
 model of the corpus. Costs are negative natural logarithms of probabilities.
 
 The words that people disguise are rare in a corpus, and its model would rather cut them into commoner pieces. A path
-may therefore also spell out one of a list of likely words, at one fixed cost.
+may therefore also spell out one of a list of likely words, at one fixed cost. Only such a path can guess the letter
+behind a star, which keeps the lattice narrow.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+import unicodedata
+from collections.abc import Container, Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +29,21 @@ LEET = {
     "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "!": "i", "$": "s", "+": "t", "@": "a", "|": "il",
 }
-# What is put between the letters of a word to space it out.
-SPACERS = " *-._"
+# Cyrillic and then Greek letters, and the Latin ones that they look like in lower or upper case.
+LOOK_ALIKES = {
+    "а": "a", "в": "b", "е": "e", "к": "k", "м": "m", "н": "h", "о": "o", "р": "p", "с": "c", "т": "t", "у": "y",
+    "х": "x", "ѕ": "s", "і": "i", "ј": "j", "ԁ": "d",
+    "α": "a", "β": "b", "ε": "e", "η": "hn", "ι": "i", "κ": "k", "μ": "mu", "ν": "nv", "ο": "o", "ρ": "p", "τ": "t",
+    "υ": "uy", "χ": "x",
+}
+# What is put between the letters of a word to space it out, and what is put in place of a letter.
+SPACERS = " *-./_~"
+STAR = "*"
+# Lone letters with more spacers than this between them are not one word.
+MAX_GAP = 3
 
 LEET_COST = 1.0
+STAR_COST = 1.0
 REPEAT_COST = 1.0
 SPACER_COST = 0.5
 # A sign inside a word is seldom meant as itself.
@@ -49,22 +63,24 @@ _SYMBOLS = bytes(
     28 + byte % 4 if byte > 127 else byte % 32 if chr(byte).isalpha() else 27 * chr(byte).isdigit()
     for byte in range(256)
 )
-_OTHER, _LETTER, _SIGN, _SPACER = range(4)
+# Kinds of characters are bits, so that one number says what a word, or the gap after it, is made of.
+_OTHER, _SPACE, _SPACER, _SIGN, _LETTER, _LATIN, _LOOK_ALIKE, _STUTTER = (1 << bit for bit in range(8))
 # By code point, for the alphabets up to Cyrillic. The last entry stands for all further characters.
-_KINDS = np.array(
-    [
-        _SIGN if char in LEET else _SPACER if char in SPACERS else _LETTER if char.isalpha() else _OTHER
-        for char in map(chr, range(0x531))
-    ],
-    np.uint8,
-)
-_LONG_RUN = re.compile(r"(.)\1{3,}")
+_KINDS = np.array([_LETTER if chr(point).isalpha() else _OTHER for point in range(0x531)], np.uint8)
+_KINDS[ord("a") : ord("z") + 1] |= _LATIN
+_KINDS[list(map(ord, LOOK_ALIKES))] |= _LOOK_ALIKE
+_KINDS[list(map(ord, LEET))] = _SIGN
+_KINDS[list(map(ord, SPACERS))] = _SPACER
+_KINDS[ord(" ")] |= _SPACE
+_LONG_RUN = re.compile(rf"([^{STAR}])\1{{3,}}")
 # The soft hyphen and the spaces and joiners without width, which space a word out unseen.
 _INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 _REMEMBERED_SPANS = 100_000
 
 # Where a path stands: in a context of the corpus model, or after the beginning of a likely word.
 _State = int | str
+# The cost of the best path to each state, and its readings as a linked list from the last one back.
+_Paths = dict[_State, tuple[float, tuple]]
 
 
 def learn_character_costs(documents: DataFrame) -> np.ndarray:
@@ -115,16 +131,19 @@ class Restorer:
         self._costs = memoryview(character_costs)
         self._words = frozenset(likely_words)
         self._beginnings = {word[: last + 1] for word in self._words for last in range(len(word))}
+        self._next_letters: dict[_State, list[str]] = {}
+        for beginning in sorted(self._beginnings):
+            self._next_letters.setdefault(beginning[:-1], []).append(beginning[-1])
         self._readings: dict[str, list[tuple[str, int | None, float]]] = {}
         self._decoded: dict[str, str] = {}
 
     def restore(self, text: str) -> str:
-        """The text in lower case, with the likeliest reading of every span that looks disguised."""
-        text = text.lower()
+        """The text in NFKC form and lower case, with the likeliest reading of each span that looks disguised."""
+        text = unicodedata.normalize("NFKC", text).lower()
         for char in _INVISIBLE:
             text = text.replace(char, "")
         parts, done = [], 0
-        for start, end in _disguised_spans(text):
+        for start, end in _disguised_spans(text, self._beginnings):
             span = text[start:end]
             if span not in self._decoded:
                 if len(self._decoded) == _REMEMBERED_SPANS:
@@ -136,9 +155,9 @@ class Restorer:
 
     def decode(self, span: str) -> str:
         """The cheapest path through a span's lattice. Of paths that end in the same state, only the best goes on."""
-        paths: dict[_State, tuple[float, tuple]] = {0: (0.0, ("", None))}
+        paths: _Paths = {0: (0.0, ("", None))}
         for char in _LONG_RUN.sub(r"\1\1\1", span):
-            extended: dict[_State, tuple[float, tuple]] = {}
+            extended = self._guesses(paths) if char == STAR else {}
             for reading, symbol, channel_cost in self._readings.get(char) or self._learn_readings(char):
                 for state, (cost, trail) in paths.items():
                     cost += channel_cost
@@ -158,6 +177,14 @@ class Restorer:
             letters.append(letter)
         return "".join(reversed(letters))
 
+    def _guesses(self, paths: _Paths) -> _Paths:
+        """The paths that are within a likely word, carried on by each letter that could come next."""
+        return {
+            state + letter: (cost + STAR_COST, (letter, trail))
+            for state, (cost, trail) in paths.items()
+            for letter in self._next_letters.get(state, ())
+        }
+
     def _steps(self, state: _State, reading: str, symbol: int | None) -> list[tuple[_State, float]]:
         """The states that one more symbol can lead to, each with its cost in the language model."""
         if symbol is None:
@@ -172,33 +199,61 @@ class Restorer:
 
     def _learn_readings(self, char: str) -> list[tuple[str, int | None, float]]:
         """What a character may stand for: the text, its symbol (none if it stands for nothing) and the cost."""
-        costs = {char: LITERAL_COST if char in LEET else 0.0, **dict.fromkeys(LEET.get(char, ""), LEET_COST)}
+        letters = LEET.get(char) or LOOK_ALIKES.get(char, "")
+        costs = {char: LITERAL_COST if char in LEET else 0.0, **dict.fromkeys(letters, LEET_COST)}
         readings = [(reading, _symbols(reading.encode())[-1], cost) for reading, cost in costs.items()]
         self._readings[char] = [*readings, ("", None, SPACER_COST)] if char in SPACERS else readings
         return self._readings[char]
 
 
-def _disguised_spans(text: str) -> list[list[int]]:
-    """The start and end of each spaced-out run, and of each word with a sign beside a letter or a stutter.
+def _disguised_spans(text: str, beginnings: Container[str]) -> list[list[int]]:
+    """The start and end of each span that is worth decoding.
+
+    Pieces form one span if only marks part them, or if they are lone characters a few spacers apart. A span needs a
+    clue: a piece that stutters or mixes letters with signs or look-alikes, three lone characters in a row, or a mark
+    within one of the ``beginnings`` of likely words.
+    """
+    kinds = _character_kinds(f"\n{text}\n")
+    edges = np.flatnonzero(np.diff(_has(kinds, _LETTER | _SIGN)))
+    if not len(edges):
+        return []
+    starts, ends = edges[::2], edges[1::2]
+    made_of = np.bitwise_or.reduceat(kinds[1:], edges)
+    pieces, gaps = made_of[::2], made_of[1:-1:2]
+    lone, marked = ends - starts == 1, gaps == _SPACER
+    spaced = lone[:-1] & lone[1:] & ~_has(gaps, _OTHER) & (starts[1:] - ends[:-1] <= MAX_GAP)
+
+    clues = _has(pieces, _STUTTER)
+    for mixture in (_LETTER | _SIGN, _LATIN | _LOOK_ALIKE):
+        clues |= pieces & mixture == mixture
+    clues[1:-1] |= spaced[:-1] & spaced[1:]
+    for piece in np.flatnonzero(marked).tolist():
+        left, gap, right = (text[start:end] for start, end in pairwise(edges[2 * piece : 2 * piece + 4].tolist()))
+        clues[piece] |= (left if STAR in gap else left + right) in beginnings
+    if not clues.any():
+        return []
+    bounds = np.flatnonzero(np.concatenate([[True], ~(spaced | marked), [True]]))
+    spans = np.column_stack([starts[bounds[:-1]], ends[bounds[1:] - 1]])
+    return spans[np.logical_or.reduceat(clues, bounds[:-1])].tolist()
+
+
+def _character_kinds(text: str) -> np.ndarray:
+    """The kind of each character in view of its neighbours, for a text that starts and ends with a line feed.
 
     A stutter is a tripled letter, or three doubled ones in a row. A single doubled letter is ordinary spelling.
     """
-    points = np.frombuffer(f"\n{text}\n".encode("utf-32-le"), "<u4")
+    points = np.frombuffer(text.encode("utf-32-le"), "<u4")
     kinds = _KINDS.take(points, mode="clip")
-    letter, sign = kinds == _LETTER, kinds == _SIGN
-    before, here, after = slice(None, -2), slice(1, -1), slice(2, None)
     # An exclamation mark stands for a letter only where the word goes on, or between two spacers.
-    exclaims, spacer = points == ord("!"), kinds == _SPACER
-    sign[here] &= ~exclaims[here] | letter[after] | (sign[after] & ~exclaims[after]) | (spacer[before] & spacer[after])
-    in_word = letter | sign
-    lone, bridge, doubled = np.zeros((3, len(points)), bool)
-    doubled[here] = letter[here] & (points[here] == points[after])
-    stutter = doubled[here] & doubled[before]
-    stutter[1:-1] |= doubled[:-4] & doubled[2:-2] & doubled[4:]
-    lone[here] = in_word[here] & ~in_word[before] & ~in_word[after]
-    bridge[here] = spacer[here] & lone[before] & lone[after]
-    clues = np.flatnonzero((sign[here] & (letter[before] | letter[after])) | stutter | (bridge[before] & bridge[after]))
-    if not len(clues):
-        return []
-    spans = np.flatnonzero(np.diff(in_word | bridge)).reshape(-1, 2)
-    return spans[np.unique(np.searchsorted(spans[:, 1], clues, side="right"))].tolist()
+    marks = np.flatnonzero(points == ord("!"))
+    kinds[marks] = _OTHER
+    before, after = kinds[marks - 1], kinds[marks + 1]
+    kinds[marks[_has(after, _LETTER | _SIGN) | _has(before & after, _SPACER)]] = _SIGN
+    doubled = _has(kinds[1:], _LETTER) & (points[:-1] == points[1:])
+    for stutter in (doubled[:-1] & doubled[1:], doubled[:-4] & doubled[2:-2] & doubled[4:]):
+        kinds[np.flatnonzero(stutter)] |= _STUTTER
+    return kinds
+
+
+def _has(kinds: np.ndarray, any_of: int) -> np.ndarray:
+    return kinds & any_of != 0

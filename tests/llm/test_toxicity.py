@@ -20,6 +20,20 @@ DISGUISES = {
     "iiddiioott": "idiot",
     "lo\u200bs\u00ader": "loser",
 }
+# These can be undone only by knowing the word. The first two hold Cyrillic and Greek letters.
+HARDER_DISGUISES = {
+    "іdіоt": "idiot",
+    "MΟRΟΝ": "moron",
+    "ｌｏｓｅｒ": "loser",
+    "st*pid": "stupid",
+    "s****d": "stupid",
+    "1d*0t": "idiot",
+    "stu.pid": "stupid",
+    "mo_r-on": "moron",
+    "5tu/p1d": "stupid",
+    "l. o. s. e. r": "loser",
+    "i - d - i - o - t": "idiot",
+}
 
 
 @pytest.fixture(scope="module")
@@ -51,16 +65,26 @@ def test_a_likely_word_is_restored_although_the_corpus_has_nothing_like_it(model
     assert primed.restore("a looser fit, worth less") == "a looser fit, worth less"
 
 
-def test_a_disguised_insult_is_caught_at_the_end_of_a_long_text(spark, model):
-    texts = [f"{prose(n, 20_000 if n == 0 else 50)} {disguised}" for n, disguised in enumerate(DISGUISES)]
+def test_look_alikes_stars_and_marks_are_undone_but_not_in_ordinary_text(model):
+    restorer = Restorer(model.character_costs, INSULTS)
+    for disguised, word in HARDER_DISGUISES.items():
+        assert restorer.restore(f"Kale, {disguised}!! Mino") == f"kale, {word}!! mino"
+    for text in ("idiot-proof and well-known", "see example.org/a_b", "москва και ροή", "**bold** 2*3", "mo ron"):
+        assert restorer.restore(text) == text
+    assert "stupid" not in restorer.restore("s**d and s...d")
+
+
+@pytest.mark.parametrize("disguises", [DISGUISES, HARDER_DISGUISES])
+def test_a_disguised_insult_is_caught_at_the_end_of_a_long_text(spark, model, disguises):
+    texts = [f"{prose(n, 20_000 if n == 0 else 50)} {disguised}" for n, disguised in enumerate(disguises)]
     rows = rows_of(model.score(frame(spark, enumerate(texts))))
     assert [
-        (score > 0.9, word in cues) for (_, score, cues), word in zip(rows, DISGUISES.values())
-    ] == [(True, True)] * len(DISGUISES)
+        (score > 0.9, word in cues) for (_, score, cues), word in zip(rows, disguises.values())
+    ] == [(True, True)] * len(disguises)
 
 
 def test_odd_rows_each_get_a_low_score(spark, model):
-    rows = [(None, text) for text in (*ODD_TEXTS, "a1" * 20_000, "a " * 20_000)] * 2
+    rows = [(None, text) for text in (*ODD_TEXTS, "a1" * 20_000, "a " * 20_000, f"a{'*' * 20_000}a")] * 2
     scores = rows_of(model.score(with_clashes(frame(spark, rows))), "score")
     assert len(scores) == len(rows) and all(0 < score < 0.5 for (score,) in scores)
 

@@ -85,17 +85,25 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
 
 
 def _winning_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
-    """``rule`` and ``action`` for each ``url`` that any rule fits, found by looking up every suffix of its host."""
+    """``rule`` and ``action`` for each ``url`` that any rule fits.
+
+    An address looks up every suffix of its host, with its path cut to each length that a rule there has. It thus
+    meets only the rules that fit it, however many its site has.
+    """
     rules = rules.where("action IN ('allow', 'block')").select(
         "action", F.translate("host", ascii_uppercase, ascii_lowercase).alias("domain"), F.col("path").alias("prefix")
     )
-    domains = F.expr("explode(transform(labels, (_, n) -> array_join(slice(labels, n + 1, size(labels)), '.')))")
-    labelled = addresses.withColumn("labels", F.split(host_of(F.col("url")), r"\."))
-    candidates = labelled.select("url", domains.alias("domain"))
+    rules = materialise(rules.dropna().distinct())
+    lengths = materialise(rules.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths")))
+
+    url = F.col("url")
+    domains = "explode(transform(labels, (_, n) -> array_join(slice(labels, n + 1, size(labels)), '.'))) AS domain"
+    prefixes = "explode(transform(filter(lengths, n -> n <= length(path)), n -> left(path, n))) AS prefix"
+    split = addresses.select(url, F.split(host_of(url), r"\.").alias("labels"), path_of(url).alias("path"))
+    sites = look_up(split.selectExpr("url", "path", domains), lengths, ["domain"], ["url"])
     strength = F.expr("struct(length(domain || prefix), action = 'allow', domain || prefix AS rule, action)")
     return (
-        look_up(candidates, materialise(rules), ["domain"], ["url"])
-        .where(path_of(F.col("url")).startswith(F.col("prefix")))
+        look_up(sites.selectExpr("url", "domain", prefixes), rules, ["domain", "prefix"], ["url"])
         .groupBy("url")
         .agg(F.max(strength).alias("winner"))
         .select("url", "winner.rule", "winner.action")

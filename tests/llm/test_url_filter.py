@@ -76,6 +76,18 @@ def test_a_hub_of_redirects_is_handled_without_broadcasts(spark, set_conf):
     assert rows_of(verdicts, "page_id", "verdict") == [(n, "block" if n % 2 else "allow") for n in range(2400)]
 
 
+def test_a_site_may_have_as_many_rules_as_pages(spark, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    numbers = spark.range(30_000)
+    pages = numbers.selectExpr("id AS page_id", "'http://big.example/u/' || id || '/a' AS url", "'' AS html")
+    blocked = numbers.where("id % 3 > 0")
+    rules = blocked.selectExpr("'block' AS action", "'big.example' AS host", "'/u/' || id || '/' AS path")
+    verdicts = filter_urls(pages, rules.union(rule_table(spark, [("allow", "example", "")])))
+    assert rows_of(verdicts, "page_id", "rule", "verdict") == [
+        (n, f"big.example/u/{n}/", "block") if n % 3 else (n, "example", "allow") for n in range(30_000)
+    ]
+
+
 def test_ties_nulls_and_repeats(spark):
     rules = [
         ("block", "a.example", "/"), ("allow", "A.example", "/"), ("block", None, "/"), ("block", "b.example", None)

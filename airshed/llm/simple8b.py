@@ -71,6 +71,12 @@ def decode(coded: CodedIds, first_block: int = 0, end_block: int = -1) -> np.nda
     return ids
 
 
+def decode_range(coded: CodedIds, start: int, end: int) -> np.ndarray:
+    """The ids from place ``start`` up to ``end``, from just the blocks that hold them."""
+    first_block, skipped = divmod(start, BLOCK_IDS)
+    return decode(coded, first_block, -(-end // BLOCK_IDS))[skipped : skipped + end - start]
+
+
 def _by_selector(selectors: np.ndarray) -> list[tuple[np.ndarray, int, int]]:
     """The words of each selector in use whose slots have any bits, with its slots and width."""
     used = np.flatnonzero(np.bincount(selectors, minlength=len(WIDTHS)) * WIDTHS).tolist()

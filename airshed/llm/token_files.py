@@ -1,13 +1,17 @@
 """A corpus as binary files of Simple-8b coded token ids, in ascending order of ``doc_id``.
 
-A file is ``MAGIC`` followed by segments of a few million ids. A segment is seven arrays in NumPy's ``.npy``
-form: the documents' ids, whether each of those is null, the documents' bounds among the token ids, and the four
-arrays of ``simple8b.CodedIds``. The Parquet table ``manifest`` beside the files lists them in order.
+A file is ``MAGIC`` followed by segments of a few million ids. A segment is a ``SEGMENT_HEADER`` and a body of seven
+arrays in NumPy's ``.npy`` form: the documents' ids, whether each of those is null, the documents' bounds among the
+token ids, and the four arrays of ``simple8b.CodedIds``. The Parquet table ``manifest`` beside the files lists them in
+order.
 """
 
 from __future__ import annotations
 
+import io
+import struct
 import uuid
+import zlib
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain
@@ -23,12 +27,15 @@ from pyspark.sql import functions as F
 
 from airshed.llm.arrays import binary_array, text_blocks
 from airshed.llm.corpus import doc_id, utf8_of
-from airshed.llm.simple8b import CodedIds, decode, encode
+from airshed.llm.simple8b import CodedIds, decode_range, encode
 from airshed.llm.tokens import Encoder
 from airshed.storage.files import task_address
 from airshed.storage.folders import Folder
 
-MAGIC = b"S8B-IDS1"
+MAGIC = b"S8B-IDS2"
+# The number of token ids in a segment, and the size and CRC-32 of its body.
+SEGMENT_HEADER = "<QQI"
+ALL_TOKENS = range(2**63 - 1)
 
 _FILE = "file string, n_segments long, n_documents long, n_tokens long"
 
@@ -36,25 +43,33 @@ _FILE = "file string, n_segments long, n_documents long, n_tokens long"
 def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str, end_id: int) -> None:
     """Tokenize every document, append ``end_id`` and write the ids to a folder that has no manifest yet.
 
-    Each task writes one file for its range of ids. Null ids come first, and documents with the same id go in
-    the order of their texts. Every attempt at a task has a file name of its own and only the attempt that
-    succeeds gets into the manifest, so what a lost executor leaves behind is never read.
+    Each task writes one file for its range of ids. Null ids come first. Documents with the same id go in the
+    order of a hash of their texts, and may fill several files. Every attempt at a task has a file name of its own
+    and only the attempt that succeeds gets into the manifest, so what a lost executor leaves behind is never read.
     """
     target = Folder(documents.sparkSession, folder)
     write = partial(_write_file, task_address(target), Path(tokenizer_path).read_text("utf-8"), end_id)
     target.create()
-    ordered = documents.select(doc_id(), utf8_of()).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    rows = documents.select(doc_id(), utf8_of(), F.spark_partition_id().alias("origin"))
+    # Rows that agree in id and text are interchangeable, so their origin can part them without changing the order.
+    ranged = rows.withColumn("hash", F.xxhash64("text")).repartitionByRange("doc_id", "hash", "origin")
+    ordered = ranged.sortWithinPartitions("doc_id", "hash")
     # This window sees one row per task.
     start = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")
     ordered.mapInArrow(write, _FILE).withColumn("start", start).write.parquet(f"{target}/manifest")
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: ``doc_id``, the ``start`` of its ids among those of the corpus, ``n_tokens`` and binary ``ids``."""
+def read_token_files(spark: SparkSession, folder: str, starts: range = ALL_TOKENS) -> DataFrame:
+    """Per document: ``doc_id``, the ``start`` of its ids among those of the corpus, ``n_tokens`` and binary ``ids``.
+
+    To resume training or to take a budget of tokens, pass the range in which the documents should start. Only the
+    segments that hold them are read, and only their blocks decoded. A segment that is damaged raises an error.
+    """
     source = Folder(spark, folder)
     manifest = spark.read.schema(f"{_FILE}, start long").parquet(f"{source}/manifest")
-    return manifest.repartition(max(1, manifest.count())).mapInArrow(
-        partial(_read_files, task_address(source)), "doc_id long, start long, n_tokens long, ids binary"
+    files = manifest.where((F.col("start") < starts.stop) & (F.col("start") + F.col("n_tokens") > starts.start))
+    return files.repartition(max(1, files.count())).mapInArrow(
+        partial(_read_files, task_address(source), starts), "doc_id long, start long, n_tokens long, ids binary"
     )
 
 
@@ -72,9 +87,9 @@ def _write_file(
         stream.write(MAGIC)
         for block in chain([first], blocks):
             ids, bounds = encoder.encode(block["text"])
-            doc_ids = block["doc_id"]
-            for array in (doc_ids.fill_null(0), doc_ids.is_null(), bounds, *encode(ids)):
-                write_array(stream, np.asarray(array), allow_pickle=False)
+            body = _segment_body(block["doc_id"], bounds, ids)
+            stream.write(struct.pack(SEGMENT_HEADER, len(ids), len(body), zlib.crc32(body)))
+            stream.write(body)
             sizes.append((len(block), len(ids)))
     n_documents, n_tokens = map(sum, zip(*sizes))
     yield pa.RecordBatch.from_pylist(
@@ -82,22 +97,41 @@ def _write_file(
     )
 
 
-def _read_files(address: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _segment_body(doc_ids: pa.Array, bounds: np.ndarray, ids: np.ndarray) -> bytes:
+    body = io.BytesIO()
+    for array in (doc_ids.fill_null(0), doc_ids.is_null(), bounds, *encode(ids)):
+        write_array(body, np.asarray(array), allow_pickle=False)
+    return body.getvalue()
+
+
+def _read_files(address: str, starts: range, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, root = fs.FileSystem.from_uri(address)
     for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
-        with system.open_input_stream(f"{root}/{entry['file']}") as stream:
-            if stream.read(len(MAGIC)) != MAGIC:
+        with system.open_input_file(f"{root}/{entry['file']}") as file:
+            if file.read(len(MAGIC)) != MAGIC:
                 raise ValueError(f"not a token file: {entry['file']}")
             start = entry["start"]
             for _ in range(entry["n_segments"]):
-                doc_ids, is_null, bounds = (read_array(stream) for _ in range(3))
-                ids = decode(CodedIds(*(read_array(stream) for _ in CodedIds._fields)))
-                yield pa.record_batch(
-                    {
-                        "doc_id": pa.array(doc_ids, mask=is_null),
-                        "start": start + bounds[:-1],
-                        "n_tokens": np.diff(bounds),
-                        "ids": binary_array(ids, bounds),
-                    }
-                )
-                start += len(ids)
+                n_tokens, size, checksum = struct.unpack(SEGMENT_HEADER, file.read(struct.calcsize(SEGMENT_HEADER)))
+                if start >= starts.stop or start + n_tokens <= starts.start:
+                    file.seek(size, io.SEEK_CUR)
+                elif zlib.crc32(body := file.read(size)) == checksum:
+                    yield _segment_documents(io.BytesIO(body), start, starts)
+                else:
+                    raise ValueError(f"damaged token file: {entry['file']}")
+                start += n_tokens
+
+
+def _segment_documents(body: io.BytesIO, segment_start: int, starts: range) -> pa.RecordBatch:
+    doc_ids, is_null, bounds = (read_array(body) for _ in range(3))
+    coded = CodedIds(*(read_array(body) for _ in CodedIds._fields))
+    first, end = np.searchsorted(segment_start + bounds[:-1], [starts.start, starts.stop])
+    bounds = bounds[first : end + 1]
+    return pa.record_batch(
+        {
+            "doc_id": pa.array(doc_ids[first:end], mask=is_null[first:end]),
+            "start": segment_start + bounds[:-1],
+            "n_tokens": np.diff(bounds),
+            "ids": binary_array(decode_range(coded, bounds[0], bounds[-1]), bounds - bounds[0]),
+        }
+    )

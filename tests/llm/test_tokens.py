@@ -6,6 +6,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
@@ -91,6 +92,36 @@ def test_odd_rows_are_all_written_and_a_lost_attempt_is_ignored(spark, set_conf,
         with_clashes(frame(spark, rows[::-1])), str(tmp_path), queries.tokenizer_file("word_bpe_49k.json"), 1
     )
     (tmp_path / "tokens-0000000000-lost.s8b").write_bytes(b"cut off")
+    rows[1:-1] = sorted(rows[1:-1], key=lambda row: int.from_bytes(xxhash.xxh64_digest(row[1] or "", 42), signed=True))
     ids = expected_ids("word_bpe_49k.json", [text for _, text in rows], 1)
     expected = zip(accumulate(map(len, ids), initial=0), (doc_id for doc_id, _ in rows), map(packed_ids, ids))
     assert rows_of(read_token_files(spark, str(tmp_path)), "start", "doc_id", "ids") == list(expected)
+
+
+def token_files_of(spark, rows: list[tuple], folder: Path) -> list[Path]:
+    write_token_files(frame(spark, rows), str(folder), queries.tokenizer_file("word_bpe_49k.json"), 1)
+    return sorted(folder.glob("*.s8b"))
+
+
+def test_a_range_of_tokens_is_read_without_the_rest_and_damage_is_noticed(spark, set_conf, tmp_path):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    files = token_files_of(spark, [(n, prose(n, 400)) for n in range(80)], tmp_path)
+    whole = rows_of(read_token_files(spark, str(tmp_path)))
+    starts = [start for _, start, *_ in whole]
+
+    # Made-up damage to the last segment of the first file.
+    content = bytearray(files[0].read_bytes())
+    content[-1000] ^= 1
+    files[0].write_bytes(content)
+    for first, end in ((starts[1], starts[3]), (starts[21] + 1, starts[66] + 1), (1, 2), (10**9, 10**10)):
+        rows = rows_of(read_token_files(spark, str(tmp_path), range(first, end)))
+        assert rows == [row for row in whole if first <= row[1] < end]
+    with pytest.raises(Exception, match="damaged token file"):
+        read_token_files(spark, str(tmp_path)).collect()
+
+
+def test_many_repeats_of_one_row_are_shared_between_files(spark, set_conf, tmp_path):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    assert len(token_files_of(spark, [(None, "")] * 600, tmp_path)) > 1
+    assert rows_of(read_token_files(spark, str(tmp_path)), "start") == [(n,) for n in range(600)]

@@ -65,14 +65,14 @@ def backfill_coordinates(
 
 
 def located_archive_readings(rows: DataFrame, registry: DataFrame, geography: DataFrame) -> DataFrame:
-    """The archive readings with backfilled coordinates.
+    """The archive readings with backfilled coordinates, gathered by month.
 
     It is the registry that is backfilled, so the readings get their position in the join that names their station.
     """
     entries = registry.withColumn("station", F.col("station_location"))
     unplaced = entries.withColumns({name: F.lit(None).cast("double") for name in POSITION})
     placed = materialise(backfill_coordinates(unplaced, geography, spread_by=["file_name"]))
-    return archive_readings(rows, placed, carry=[*POSITION, "backfilled"])
+    return archive_readings(rows, placed, carry=[*POSITION, "backfilled"], by_month=True)
 
 
 def backfilled_heatmap(daily_totals: DataFrame, geography: DataFrame) -> DataFrame:

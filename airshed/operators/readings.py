@@ -132,7 +132,7 @@ def archive_readings(
     ids = [*STATION, "observation_time", *carry]
     matched = look_up(typed, stations, ["stem"], spread_by=["observation_time", *names])
     if by_month:
-        matched = matched.select("*", observation_month()).hint("rebalance", MONTH)
+        matched = gathered_by_month(matched)
     return (
         matched.withColumnsRenamed(names)
         .unpivot(ids, [quoted(name) for name in names.values()], "pollutant_id", "pollutant_avg")
@@ -141,6 +141,11 @@ def archive_readings(
     )
 
 
+def gathered_by_month(rows: DataFrame) -> DataFrame:
+    """The rows shuffled so that each task holds few months. Spark splits a large month over many tasks."""
+    return rows.select("*", observation_month()).hint("rebalance", MONTH).drop(MONTH)
+
+
 def unregistered_rows(rows: DataFrame, registry: DataFrame) -> DataFrame:
     """The archive rows that ``archive_readings`` drops because no registry entry names their file."""
     keyed, stems = rows.withColumn("stem", file_stem("file_name")), registry.selectExpr("file_name AS stem")

@@ -74,9 +74,9 @@ class Dataset:
         """Some columns of the live readings. Only the raw fields behind them are read."""
         return readings.live_readings(self.documents(streaming), columns)
 
-    def archive_readings(self, short_labels: bool = False) -> DataFrame:
+    def archive_readings(self, short_labels: bool = False, by_month: bool = False) -> DataFrame:
         """The archive readings, with pollutants named by their headers or as in the live feed."""
-        return readings.archive_readings(self.archive_rows(), self.registry(), short_labels)
+        return readings.archive_readings(self.archive_rows(), self.registry(), short_labels, by_month=by_month)
 
     def all_readings(self, columns: Sequence[str] = LEVEL_COLUMNS) -> DataFrame:
         """Live and archive readings together, each side with its own pollutant names."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airshed.functions.levels import observation_date
 from airshed.operators import geography, maps, neighbours, station_names
 from airshed.operators.geography import SIGHTING_COLUMNS
-from airshed.operators.readings import unify, usable
+from airshed.operators.readings import gathered_by_month, unify, usable
 from airshed.plans.dataset import Dataset
 from airshed.schemas import LOCATED_COLUMNS, POSITION, STATION
 from airshed.storage.snapshots import refresh_facts, refresh_table
@@ -25,8 +25,8 @@ def coordinate_backfill(spark: SparkSession, data_dir: str, store: str | None =
     known = geography_dimension(spark, data_dir, store)
     live = geography.backfill_coordinates(data.live_readings(LOCATED_COLUMNS), known)
     archive = geography.located_archive_readings(data.archive_rows(), data.registry(), known)
-    facts = unify(live, archive, origin=True).select(*LOCATED_COLUMNS, "origin", "backfilled")
-    return refresh_facts(facts, data.path("backfilled_readings"))
+    facts = unify(gathered_by_month(live), archive, origin=True).select(*LOCATED_COLUMNS, "origin", "backfilled")
+    return refresh_facts(facts, data.path("backfilled_readings"), gathered=True)
 
 
 def backfilled_heatmap(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

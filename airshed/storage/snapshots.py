@@ -13,20 +13,23 @@ from airshed.functions.text import quoted
 from airshed.storage.folders import Folder
 
 
-def refresh_table(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Replace the table at ``path`` with a frame and return it as stored."""
+def refresh_table(frame: DataFrame, path: str, partition_by: str | None = None, gathered: bool = False) -> DataFrame:
+    """Replace the table at ``path`` with a frame and return it as stored.
+
+    The rows are shuffled by partition, unless they are already ``gathered`` that way.
+    """
     folder = Folder(frame.sparkSession, path)
     number = int((folder.last_name("refresh-*") or "0").removeprefix("refresh-")) + 1
     target = f"{folder}/refresh-{number:09d}"
     # Each task then writes few partitions, and Spark splits a large partition over many tasks.
-    arranged = frame.hint("rebalance", partition_by) if partition_by else frame
+    arranged = frame.hint("rebalance", partition_by) if partition_by and not gathered else frame
     arranged.write.parquet(target, partitionBy=partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(target).selectExpr(*map(quoted, frame.columns))
 
 
-def refresh_facts(readings: DataFrame, path: str) -> DataFrame:
+def refresh_facts(readings: DataFrame, path: str, gathered: bool = False) -> DataFrame:
     """``refresh_table`` for readings, which are stored by the month of their observation."""
-    return refresh_table(readings.select("*", observation_month()), path, MONTH).drop(MONTH)
+    return refresh_table(readings.select("*", observation_month()), path, MONTH, gathered).drop(MONTH)
 
 
 def read_refreshed(spark: SparkSession, path: str) -> DataFrame:

@@ -3,12 +3,13 @@
 A page is a stream of tokens: the tag of each block, then its words. The streams of a host are concatenated, a
 suffix array finds the long runs that several pages share, and the blocks that such runs cover are boilerplate.
 The markup is a second witness. What it marks as furniture goes even if it is unique, as a reader's comment is,
-and what it marks as the article's prose goes only if every page of the host repeats it, since articles quote
-and copy each other.
+and what it marks as the article's prose goes only if over half of the host's pages with prose repeat it, since
+articles quote and copy each other. To be cut from a paragraph of the author's own, it must be on nearly all of them.
 
 A large host is cut into chunks with a suffix array each. The chunks add up their counts for the runs that they
-could not settle alone, so the result is the same as from one array over the whole host. Only the places of the
-repeats are stored. The pages are parsed a second time to cut them out, which saves keeping a copy of all their text.
+could not settle alone. A chunk reports only the prose that is common in it, and is searched again for any other
+that may be on most pages of the host, so the result is the same as from one array over the whole host. Only the
+places of the repeats are stored. The pages are parsed again to cut them out, which saves keeping all their text.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from airshed.llm.arrays import bounds_of, expand_ranges, run_starts
@@ -35,12 +36,17 @@ from airshed.llm.url_filter import host_of
 from airshed.operators.joins import look_up
 from airshed.storage.scratch import materialise
 
-# Per page: the starts of its boilerplate runs, the runs that only the whole host can decide, and the chunk's count
-# of pages for each run that first occurs here.
+# Per page: its chunk and how many pages with prose that has, the starts of its boilerplate runs (``notices`` can
+# only take blocks that they mostly cover), the runs that only the whole host can decide, and the chunk's count of
+# pages for each run that first occurs here.
 _SEARCHED = (
-    "page long, repeats array<long>, undecided array<struct<run: long, start: long, needed: long>>, "
-    "tallies array<struct<run: long, pages: long>>"
+    "host string, chunk long, prose_pages long, page long, repeats array<long>, notices array<long>, "
+    "undecided array<struct<run: long, start: long>>, tallies array<struct<run: long, pages: long, in_prose: boolean>>"
 )
+_CHUNK = ["host", "chunk"]
+# Unasked, a chunk reports the prose that is on more than one in this many of its pages with prose. Any number from
+# two on gives the same result; with three, few chunks have to be searched again.
+_REPORTED_ONE_IN = 3
 # What a page weighs in a chunk besides its HTML, so that empty pages fill chunks too.
 _ROW_BYTES = 200
 
@@ -52,8 +58,10 @@ class Repetition:
     # A run of this many tokens on this many pages of a host.
     min_tokens: int = 6
     min_pages: int = 3
-    # Prose must be on all pages of a host that has at least this many.
+    # Prose must be on over half of the host's pages that have prose, and on at least this many.
     min_prose_pages: int = 5
+    # In a block that is mostly the author's own, it is a quotation unless it is on this percentage of those pages.
+    min_template_percent: int = 95
     # This many words in a row, all unique or all repeated, are judged apart from the rest of their block.
     min_stretch_words: int = 20
     # A page that is boilerplate throughout is taken for a copy if one of its sections has this many words.
@@ -79,25 +87,77 @@ def extract_main_text(pages: DataFrame, repetition: Repetition = Repetition(), c
         F.ceil(F.sum(F.length("html") + _ROW_BYTES) / chunk_bytes).alias("n_chunks"),
         F.count_distinct("identity").alias("host_pages"),
     )
-    parsed = identified.withColumn("blocks", F.arrow_udf(_parse, "binary")("html")).drop("html")
-    chunked = look_up(parsed, materialise(sizes.where("n_chunks > 1")), ["host"], ["identity"], "left")
-    chunk = F.pmod("identity", "n_chunks").alias("chunk")
-    chunked = chunked.select("host", chunk, "host_pages", "identity", "page", "blocks")
-    searched = chunked.groupBy("host", "chunk").applyInArrow(lambda rows: _search_chunk(repetition, rows), _SEARCHED)
-    repeats = _host_wide_repeats(materialise(searched, compression="zstd"), repetition)
+    large = materialise(sizes.where("n_chunks > 1"))
+    parsed = _parsed(identified)
+    chunks = _by_chunk(_with_chunks(parsed, large))
+    searched = chunks.applyInArrow(lambda rows: _search_chunk(repetition, rows), _SEARCHED)
+    searched = materialise(searched, compression="zstd")
+    contenders, unreported = _common_prose(searched, repetition)
+    if not unreported.isEmpty():
+        searched = searched.union(_search_again(_with_chunks(identified, large), unreported, repetition))
+    repeats = _host_wide_repeats(searched, contenders, repetition)
     complete = look_up(parsed.select("page_id", "url", "page", "blocks"), repeats, ["page"], ["page_id"], "left")
     return complete.mapInArrow(
         partial(_assemble, repetition), "page_id long, url string, text string, n_repeated_words long"
     )
 
 
-def _host_wide_repeats(searched: DataFrame, repetition: Repetition) -> DataFrame:
-    """Each ``page`` with boilerplate and the starts of its ``repeats``, whether a chunk or all together found them."""
-    totals = searched.select(F.inline("tallies")).groupBy("run").agg(F.sum("pages").alias("pages"))
-    totals = materialise(totals.where(F.col("pages") >= repetition.min_pages))
-    late = look_up(searched.select("page", F.inline("undecided")), totals, ["run"], ["page"]).where("pages >= needed")
-    found = searched.where("size(repeats) > 0").select("page", "repeats").union(late.select("page", F.array("start")))
-    return materialise(found.groupBy("page").agg(F.flatten(F.collect_set("repeats")).alias("repeats")))
+def _parsed(pages: DataFrame) -> DataFrame:
+    return pages.withColumn("blocks", F.arrow_udf(_parse, "binary")("html")).drop("html")
+
+
+def _with_chunks(pages: DataFrame, large_hosts: DataFrame) -> DataFrame:
+    """The pages with their ``chunk`` and ``host_pages``, which are null where the host is not cut."""
+    sized = look_up(pages, large_hosts, ["host"], ["identity"], "left")
+    return sized.withColumn("chunk", F.pmod("identity", "n_chunks"))
+
+
+def _by_chunk(pages: DataFrame) -> GroupedData:
+    return pages.select(*_CHUNK, "host_pages", "identity", "page", "blocks").groupBy(*_CHUNK)
+
+
+def _common_prose(searched: DataFrame, repetition: Repetition) -> tuple[DataFrame, DataFrame]:
+    """Each prose ``run`` that may be on the ``needed`` pages of a cut host, and the chunks that have yet to count it.
+
+    A run is ruled out only if it falls short even with the most pages that the silent chunks could hold it on.
+    """
+    cut = searched.where("chunk IS NOT NULL AND prose_pages > 0")
+    cut = cut.withColumn("slack", F.expr(f"prose_pages DIV {_REPORTED_ONE_IN}"))
+    chunks = materialise(cut.select(*_CHUNK, "prose_pages", "slack").distinct())
+    fewest = F.lit(max(repetition.min_prose_pages, repetition.min_pages))
+    hosts = chunks.groupBy("host").agg(
+        F.greatest(F.expr("sum(prose_pages) DIV 2 + 1"), fewest).alias("needed"),
+        *(F.sum(name).alias(name) for name in ("prose_pages", "slack")),
+    )
+    reported = cut.select(*_CHUNK, "slack", F.inline("tallies")).where("in_prose")
+    runs = reported.groupBy("host", "run").agg(F.expr("sum(pages - slack) AS surplus"))
+    runs = look_up(runs, hosts, ["host"], ["run"]).where("surplus + slack >= needed")
+    contenders = materialise(runs.select("host", "run", "needed", "prose_pages"))
+    owed = look_up(chunks.where("slack > 0"), contenders, ["host"], ["chunk"]).select(*_CHUNK, "run")
+    return contenders.drop("host"), materialise(owed.join(reported, [*_CHUNK, "run"], "left_anti"))
+
+
+def _search_again(pages: DataFrame, unreported: DataFrame, repetition: Repetition) -> DataFrame:
+    """Count and place the ``unreported`` runs. Only the pages of their chunks are parsed."""
+    chunks = materialise(unreported.select(*_CHUNK).distinct())
+    groups = _by_chunk(_parsed(look_up(pages, chunks, _CHUNK, ["identity"], "left_semi")))
+    searched = groups.cogroup(unreported.groupBy(*_CHUNK)).applyInArrow(
+        lambda rows, asked: _search_chunk(repetition, rows, asked["run"].to_numpy()), _SEARCHED
+    )
+    return materialise(searched, compression="zstd")
+
+
+def _host_wide_repeats(searched: DataFrame, contenders: DataFrame, repetition: Repetition) -> DataFrame:
+    """Each ``page`` with boilerplate, and the ``repeats`` and ``notices`` that a chunk or all together found in it."""
+    totals = searched.select(F.inline("tallies")).groupBy("run", "in_prose").agg(F.sum("pages").alias("pages"))
+    totals = totals.where(F.col("pages") >= repetition.min_pages).join(contenders, "run", "left")
+    template = F.expr(f"NOT in_prose OR 100 * pages >= {repetition.min_template_percent} * prose_pages")
+    repeated = materialise(totals.where("NOT in_prose OR pages >= needed").select("run", template.alias("template")))
+    late = look_up(searched.select("page", F.inline("undecided")), repeated, ["run"], ["page"])
+    late = late.selectExpr("page", "if(template, array(start), array())", "if(template, array(), array(start))")
+    found = searched.where("size(repeats) + size(notices) > 0").select("page", "repeats", "notices").union(late)
+    starts = (F.flatten(F.collect_set(name)).alias(name) for name in ("repeats", "notices"))
+    return materialise(found.groupBy("page").agg(*starts))
 
 
 def _parse(pages: pa.Array) -> pa.Array:
@@ -147,6 +207,10 @@ class _Streams:
             names = (names ^ (names >> 29) ^ column) * np.uint64(0x9E3779B97F4A7C15)
         return names.view(np.int64)
 
+    def count_prose_pages(self, page_numbers: np.ndarray) -> int:
+        """How many differently numbered pages have any prose."""
+        return len(np.unique(page_numbers[self._page_of[self.in_prose]]))
+
     def within_page(self, places: np.ndarray) -> np.ndarray:
         """Places counted from the start of their own page."""
         return places - self._page_bounds[self._page_of[places]]
@@ -156,32 +220,44 @@ class _Streams:
         return pa.ListArray.from_arrays(np.searchsorted(places, self._page_bounds), values)
 
 
-def _search_chunk(repetition: Repetition, rows: pa.Table) -> pa.Table:
+def _search_chunk(repetition: Repetition, rows: pa.Table, asked: np.ndarray | None = None) -> pa.Table:
+    """Settle what a chunk can alone, and report the runs that the host may repeat, or else just the ``asked`` ones."""
     rows, length = rows.sort_by("identity"), repetition.min_tokens
     streams = _Streams(list(_unpacked(rows["blocks"])))
     page_numbers = np.cumsum(run_starts(rows["identity"].to_numpy()))
     starts, holders, is_first = streams.runs(page_numbers, length)
 
-    host_pages = rows["host_pages"][0].as_py() or page_numbers[-1]
-    every_page = max(host_pages, repetition.min_prose_pages, repetition.min_pages)
-    needed = np.where(_any_within(streams.in_prose, starts, length), every_page, repetition.min_pages)
-    elsewhere = host_pages - page_numbers[-1]
-    within_reach = (holders + elsewhere >= needed) & (elsewhere > 0)
+    host, host_pages = rows["host"][0].as_py(), rows["host_pages"][0].as_py() or page_numbers[-1]
+    prose_pages, elsewhere = streams.count_prose_pages(page_numbers), host_pages - page_numbers[-1]
+    most_pages = max(prose_pages // 2 + 1, repetition.min_prose_pages, repetition.min_pages)
+    in_prose = _any_within(streams.in_prose, starts, length)
+    needed = np.where(in_prose, most_pages, repetition.min_pages)
     matters = _any_within(~streams.in_furniture, starts, length)
-    repeats = starts[matters & (holders >= needed)]
+    settled = matters & (holders >= needed) & (~in_prose | (elsewhere == 0))
+    template = ~in_prose | (100 * holders >= repetition.min_template_percent * prose_pages)
+    repeats, notices = starts[settled & template], starts[settled & ~template]
+    if asked is None:
+        common = holders > prose_pages // _REPORTED_ONE_IN
+        reported = np.where(in_prose, common, holders + elsewhere >= needed) & (elsewhere > 0)
+    else:
+        reported = np.isin(streams.run_names(host, starts, length), asked)
 
     def named_runs(chosen: np.ndarray, **fields: np.ndarray) -> pa.Array:
-        names = streams.run_names(rows["host"][0].as_py(), starts[chosen], length)
+        names = streams.run_names(host, starts[chosen], length)
         values = [names, *(field[chosen] for field in fields.values())]
         return streams.by_page(starts[chosen], pa.StructArray.from_arrays(values, ["run", *fields]))
 
-    undecided = matters & within_reach & (holders < needed)
+    undecided = matters & reported & ~settled
     return pa.table(
         {
+            "host": rows["host"],
+            "chunk": rows["chunk"],
+            "prose_pages": np.full(len(rows), prose_pages, np.int64),
             "page": rows["page"],
             "repeats": streams.by_page(repeats, streams.within_page(repeats)),
-            "undecided": named_runs(undecided, start=streams.within_page(starts), needed=needed),
-            "tallies": named_runs(within_reach & is_first, pages=holders),
+            "notices": streams.by_page(notices, streams.within_page(notices)),
+            "undecided": named_runs(undecided, start=streams.within_page(starts)),
+            "tallies": named_runs(reported & is_first, pages=holders, in_prose=in_prose),
         }
     )
 
@@ -193,23 +269,31 @@ def _any_within(marks: np.ndarray, starts: np.ndarray, length: int) -> np.ndarra
 
 def _assemble(repetition: Repetition, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        pages = zip(_unpacked(batch["blocks"]), batch["repeats"].to_pylist())
+        pages = zip(_unpacked(batch["blocks"]), batch["repeats"].to_pylist(), batch["notices"].to_pylist())
         texts, removed = zip(*(_unique_text(repetition, *page) for page in pages))
         yield pa.record_batch(
             {"page_id": batch["page_id"], "url": batch["url"], "text": texts, "n_repeated_words": removed}
         )
 
 
-def _unique_text(repetition: Repetition, page: list[Block], repeats: list[int] | None) -> tuple[str, int]:
+def _unique_text(
+    repetition: Repetition, page: list[Block], repeats: list[int] | None, notices: list[int] | None
+) -> tuple[str, int]:
     """Join the words that are neither furniture nor boilerplate, and count those that go for being repeated."""
     numbers = [number for number, block in enumerate(page) if not block.furniture]
     text = " ".join(page[number].text for number in numbers)
-    if not repeats:
+    if not repeats and not notices:
         return text, 0
     sizes = np.array([block.text.count(" ") + 1 for block in page])
     blocks, places = expand_ranges(bounds_of(sizes + 1)[numbers] + 1, sizes[numbers])
-    covered = np.isin(places, np.array(repeats)[:, None] + np.arange(repetition.min_tokens))
-    goes = _boilerplate_words(repetition, blocks, covered)
+
+    def covered_by(starts: list[int]) -> np.ndarray:
+        return np.isin(places, np.array(starts, np.int64)[:, None] + np.arange(repetition.min_tokens))
+
+    goes = _boilerplate_words(repetition, blocks, covered_by(repeats))
+    if notices:
+        covered = covered_by(repeats + notices)
+        goes |= _boilerplate_words(repetition, blocks, covered) & _mostly_covered(blocks, covered)
 
     # A page that other pages copy is repeated throughout, but it still has an article.
     article = np.array([page[number].prose for number in numbers])[blocks]
@@ -225,9 +309,12 @@ def _unique_text(repetition: Repetition, page: list[Block], repeats: list[int] |
 
 def _boilerplate_words(repetition: Repetition, blocks: np.ndarray, covered: np.ndarray) -> np.ndarray:
     """Which words go, given each one's block. A template wraps a text, so a repeat in its midst is a quotation."""
-    mostly_covered = 2 * np.bincount(blocks, covered) > np.bincount(blocks)
     opens_block = run_starts(blocks)
     stretches = np.cumsum(opens_block | run_starts(covered)) - 1
     long = np.bincount(stretches) >= repetition.min_stretch_words
     at_edge = np.bincount(stretches, opens_block | np.roll(opens_block, -1)) > 0
-    return np.where(long[stretches] & (at_edge[stretches] | ~covered), covered, mostly_covered[blocks])
+    return np.where(long[stretches] & (at_edge[stretches] | ~covered), covered, _mostly_covered(blocks, covered))
+
+
+def _mostly_covered(blocks: np.ndarray, covered: np.ndarray) -> np.ndarray:
+    return (2 * np.bincount(blocks, covered) > np.bincount(blocks))[blocks]

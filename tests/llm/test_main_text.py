@@ -99,6 +99,37 @@ def test_boilerplate_is_cut_from_the_block_that_it_shares_with_the_article(spark
     assert rows_of(texts, "page_id", "text", "n_repeated_words") == expected
 
 
+@pytest.mark.parametrize("chunk_bytes", [1 << 20, 1500])
+def test_a_notice_in_most_articles_goes_despite_pages_without_it(spark, chunk_bytes):
+    articles = [paragraph(n) for n in range(13)]
+    pages = [f"<article><p>{text}<p>{paragraph(900, 10) * (n > 0)}</article>" for n, text in enumerate(articles)]
+    pages += [None, "", "<nav>Index</nav>"] * 5
+    rows = [(n, f"http://a.example/{n}", page) for n, page in enumerate(pages)]
+    texts = extract_main_text(frame(spark, rows, PAGES), chunk_bytes=chunk_bytes)
+    assert rows_of(texts, "page_id", "text") == list(enumerate(articles + [""] * 15))
+
+
+@pytest.mark.parametrize("chunk_bytes", [1 << 20, 9000])
+def test_prose_on_half_the_articles_stays_and_on_one_more_goes_however_the_host_is_cut(spark, chunk_bytes):
+    rows, expected = [], []
+    for n in range(60):
+        own, quotation = f"From{n} {paragraph(n, 100)} end{n}", [paragraph(900, 10)] * (n % 2)
+        notices = [f"Notice{k} {paragraph(901 + k, 10)}" for k in range(4) if (n + 15 * k) % 60 < 31]
+        rows.append((n, f"http://a.example/{n}", "<p>".join(["<article>", *quotation, own, *notices])))
+        expected.append((n, " ".join([*quotation, own])))
+    texts = extract_main_text(frame(spark, [*rows, rows[1]], PAGES), chunk_bytes=chunk_bytes)
+    assert rows_of(texts, "page_id", "text") == sorted([*expected, expected[1]])
+
+
+@pytest.mark.parametrize("chunk_bytes", [1 << 20, 4000])
+def test_an_advert_in_nearly_all_articles_is_cut_from_the_end_of_their_paragraph(spark, chunk_bytes):
+    articles = [f"{paragraph(n, 60)} end{n}" for n in range(40)]
+    pages = [f"<article><p>{text} {paragraph(900, 25) * (n > 0)}</article>" for n, text in enumerate(articles)]
+    rows = [(n, f"http://a.example/{n}", page) for n, page in enumerate([*pages, None])]
+    texts = extract_main_text(frame(spark, rows, PAGES), chunk_bytes=chunk_bytes)
+    assert rows_of(texts, "page_id", "text") == list(enumerate([*articles, ""]))
+
+
 def test_odd_rows_each_get_a_text(spark):
     long, short = paragraph(0, 50_000), paragraph(1, 10)
     rows = [

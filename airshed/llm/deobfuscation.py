@@ -14,14 +14,15 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections.abc import Container, Iterable, Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.llm.arrays import text_blocks
+from airshed.llm.arrays import run_starts, text_blocks
 from airshed.llm.corpus import utf8_of
 
 # The letters that each sign may stand for in leetspeak.
@@ -37,9 +38,10 @@ LOOK_ALIKES = {
     "υ": "uy", "χ": "x",
 }
 # What is put between the letters of a word to space it out, and what is put in place of a letter.
-SPACERS = " *-./_~"
+BLANKS = " \t\n\r"
+SPACERS = f"{BLANKS}*,-./_~"
 STAR = "*"
-# Lone letters with more spacers than this between them are not one word.
+# Lone letters with more spacers than this between them are not one word, unless they spell a likely one.
 MAX_GAP = 3
 
 LEET_COST = 1.0
@@ -71,7 +73,8 @@ _KINDS[ord("a") : ord("z") + 1] |= _LATIN
 _KINDS[list(map(ord, LOOK_ALIKES))] |= _LOOK_ALIKE
 _KINDS[list(map(ord, LEET))] = _SIGN
 _KINDS[list(map(ord, SPACERS))] = _SPACER
-_KINDS[ord(" ")] |= _SPACE
+_KINDS[list(map(ord, BLANKS))] |= _SPACE
+_WORD = re.compile(r"[^\W_]+")
 _LONG_RUN = re.compile(rf"([^{STAR}])\1{{3,}}")
 # The soft hyphen and the spaces and joiners without width, which space a word out unseen.
 _INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
@@ -136,23 +139,34 @@ class Restorer:
             self._next_letters.setdefault(beginning[:-1], []).append(beginning[-1])
         self._readings: dict[str, list[tuple[str, int | None, float]]] = {}
         self._decoded: dict[str, str] = {}
+        self._outlines = _Outlines(self._words)
 
     def restore(self, text: str) -> str:
         """The text in NFKC form and lower case, with the likeliest reading of each span that looks disguised."""
         text = unicodedata.normalize("NFKC", text).lower()
         for char in _INVISIBLE:
             text = text.replace(char, "")
+        points = np.frombuffer(f"\0{text}\0".encode("utf-32-le"), "<u4")
+        kinds = _character_kinds(points)
+        edges = np.flatnonzero(np.diff(_has(kinds, _LETTER | _SIGN)))
+        spelt = [
+            (first, last)
+            for first, last in self._outlines.find(points, kinds, edges)
+            if not self._words.isdisjoint(_WORD.findall(self._reading(text[edges[2 * first] : edges[2 * last + 1]])))
+        ]
         parts, done = [], 0
-        for start, end in _disguised_spans(text, self._beginnings):
-            span = text[start:end]
-            if span not in self._decoded:
-                if len(self._decoded) == _REMEMBERED_SPANS:
-                    self._decoded.clear()
-                self._decoded[span] = self.decode(span)
-            parts += text[done:start], self._decoded[span]
+        for start, end in _disguised_spans(text, kinds, edges, self._beginnings, spelt):
+            parts += text[done:start], self._reading(text[start:end])
             done = end
         return "".join([*parts, text[done:]])
 
+    def _reading(self, span: str) -> str:
+        if span not in self._decoded:
+            if len(self._decoded) == _REMEMBERED_SPANS:
+                self._decoded.clear()
+            self._decoded[span] = self.decode(span)
+        return self._decoded[span]
+
     def decode(self, span: str) -> str:
         """The cheapest path through a span's lattice. Of paths that end in the same state, only the best goes on."""
         paths: _Paths = {0: (0.0, ("", None))}
@@ -206,15 +220,58 @@ class Restorer:
         return self._readings[char]
 
 
-def _disguised_spans(text: str, beginnings: Container[str]) -> list[list[int]]:
-    """The start and end of each span that is worth decoding.
+class _Outlines:
+    """Finds words by what is left without spacers and repeats. Characters that share a reading count as the same."""
+
+    def __init__(self, words: Iterable[str]) -> None:
+        self._plain = np.arange(len(_KINDS), dtype="<u4")
+        for sign, letters in (LEET | LOOK_ALIKES).items():
+            alike = self._plain[list(map(ord, sign + letters))]
+            self._plain[np.isin(self._plain, alike)] = alike[-1]
+        self._automaton, plain = ahocorasick.Automaton(), self._plain.tolist()
+        for word in sorted(words, key=len, reverse=True):
+            outline = "".join(letter for letter, _ in groupby(word.translate(plain)))
+            self._automaton.add_word(outline, (len(outline), len(word)))
+        self._automaton.make_automaton()
+
+    def find(self, points: np.ndarray, kinds: np.ndarray, edges: np.ndarray) -> list[list[int]]:
+        """The first and last of each row of pieces that has a word's outline and is two changes or more from the word.
 
-    Pieces form one span if only marks part them, or if they are lone characters a few spacers apart. A span needs a
-    clue: a piece that stutters or mixes letters with signs or look-alikes, three lone characters in a row, or a mark
-    within one of the ``beginnings`` of likely words.
+        One doubled letter or one gap alone is ordinary spelling, as in "looser" and "worth less".
+        """
+        if not len(self._automaton) or not len(edges):
+            return []
+        places = np.flatnonzero(~_has(kinds, _SPACER))
+        plain = np.where(points < len(self._plain), self._plain.take(points, mode="clip"), points)[places]
+        opens = run_starts(plain)
+        outline = plain[opens].tobytes().decode("utf-32-le")
+        if not (found := [(end, *sizes) for end, sizes in self._automaton.iter(outline)]):
+            return []
+        (last_run, n_runs, n_letters), run_bounds = np.array(found).T, places[opens] - 1
+        starts, ends = edges[::2], edges[1::2]
+        first_run = last_run - n_runs + 1
+        first = np.searchsorted(starts, run_bounds[first_run]).clip(max=len(starts) - 1)
+        last = np.searchsorted(ends, run_bounds[last_run + 1], "right") - 1
+        whole = (run_bounds[first_run] <= starts[first]) & (starts[first] < run_bounds[first_run + 1])
+        whole &= (first <= last) & (ends[last] > run_bounds[last_run])
+        first, last, n_letters = first[whole], last[whole], n_letters[whole]
+
+        def count(among: np.ndarray) -> np.ndarray:
+            return np.searchsorted(among, ends[last] + 1) - np.searchsorted(among, starts[first] + 1)
+
+        changes = last - first + count(places) - n_letters + count(np.flatnonzero(_has(kinds, _SIGN | _LOOK_ALIKE)))
+        return np.column_stack([first, last])[changes >= 2].tolist()
+
+
+def _disguised_spans(
+    text: str, kinds: np.ndarray, edges: np.ndarray, beginnings: Container[str], spelt: Iterable[tuple[int, int]]
+) -> list[list[int]]:
+    """The start and end of each span that is worth decoding. ``edges`` are those of the text's pieces.
+
+    Pieces form one span if only marks part them, if they are lone characters a few spacers apart, or if a likely word
+    is ``spelt`` from the first to the last of them. Any other span needs a clue: a piece that stutters or mixes letters
+    with signs or look-alikes, three lone characters in a row, or a mark within the ``beginnings`` of likely words.
     """
-    kinds = _character_kinds(f"\n{text}\n")
-    edges = np.flatnonzero(np.diff(_has(kinds, _LETTER | _SIGN)))
     if not len(edges):
         return []
     starts, ends = edges[::2], edges[1::2]
@@ -230,19 +287,21 @@ def _disguised_spans(text: str, beginnings: Container[str]) -> list[list[int]]:
     for piece in np.flatnonzero(marked).tolist():
         left, gap, right = (text[start:end] for start, end in pairwise(edges[2 * piece : 2 * piece + 4].tolist()))
         clues[piece] |= (left if STAR in gap else left + right) in beginnings
+    joined = spaced | marked
+    for first, last in spelt:
+        clues[first] = joined[first:last] = True
     if not clues.any():
         return []
-    bounds = np.flatnonzero(np.concatenate([[True], ~(spaced | marked), [True]]))
+    bounds = np.flatnonzero(np.concatenate([[True], ~joined, [True]]))
     spans = np.column_stack([starts[bounds[:-1]], ends[bounds[1:] - 1]])
     return spans[np.logical_or.reduceat(clues, bounds[:-1])].tolist()
 
 
-def _character_kinds(text: str) -> np.ndarray:
-    """The kind of each character in view of its neighbours, for a text that starts and ends with a line feed.
+def _character_kinds(points: np.ndarray) -> np.ndarray:
+    """The kind of each character in view of its neighbours, for a text that starts and ends with a null character.
 
     A stutter is a tripled letter, or three doubled ones in a row. A single doubled letter is ordinary spelling.
     """
-    points = np.frombuffer(text.encode("utf-32-le"), "<u4")
     kinds = _KINDS.take(points, mode="clip")
     # An exclamation mark stands for a letter only where the word goes on, or between two spacers.
     marks = np.flatnonzero(points == ord("!"))

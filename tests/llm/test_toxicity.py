@@ -34,6 +34,18 @@ HARDER_DISGUISES = {
     "l. o. s. e. r": "loser",
     "i - d - i - o - t": "idiot",
 }
+# Nothing in these looks odd but the word that they spell.
+QUIET_DISGUISES = {
+    "stuupiid": "stupid",
+    "mooroon": "moron",
+    "st up id": "stupid",
+    "stuu pid": "stupid",
+    "stu p1d": "stupid",
+    "i,d,i,o,t": "idiot",
+    "l\to\ts\te\tr": "loser",
+    "m\no\nr\r\no\nn": "moron",
+    "i     d     i     o     t": "idiot",
+}
 
 
 @pytest.fixture(scope="module")
@@ -74,7 +86,16 @@ def test_look_alikes_stars_and_marks_are_undone_but_not_in_ordinary_text(model):
     assert "stupid" not in restorer.restore("s**d and s...d")
 
 
-@pytest.mark.parametrize("disguises", [DISGUISES, HARDER_DISGUISES])
+def test_doubled_letters_and_short_pieces_are_undone_where_they_spell_an_insult(model):
+    restorer = Restorer(model.character_costs, INSULTS)
+    for disguised, word in QUIET_DISGUISES.items():
+        assert restorer.restore(disguised) == word
+        assert restorer.restore(f"Kales {disguised} de!! Mino") == f"kales {word} de!! mino"
+    for text in ("first up idea", "a committee, too", "1,000,000\tor so\nin all", "!", "漢字 moron"):
+        assert restorer.restore(text) == text
+
+
+@pytest.mark.parametrize("disguises", [DISGUISES, HARDER_DISGUISES, QUIET_DISGUISES])
 def test_a_disguised_insult_is_caught_at_the_end_of_a_long_text(spark, model, disguises):
     texts = [f"{prose(n, 20_000 if n == 0 else 50)} {disguised}" for n, disguised in enumerate(disguises)]
     rows = rows_of(model.score(frame(spark, enumerate(texts))))

@@ -27,6 +27,8 @@ from airshed.storage.scratch import materialise
 
 # The lengths of the word beginnings that count as cues, which lets a cue cover a word's inflections.
 STEM_LENGTHS = (4, 5, 6, 7, 8)
+# A cue is one more parameter, so it is weighed if it gains this much log-likelihood (Akaike's criterion).
+MIN_EVIDENCE = 1.0
 # A cue must explain more toxic documents than this to keep any weight.
 SPARSITY = 0.1
 # Insults come in company and explain each other away. A cue that no clean example has, with a log-likelihood
@@ -76,12 +78,10 @@ class ToxicityModel:
             yield pa.record_batch({"doc_id": block["doc_id"], "score": scores, "cues": names})
 
 
-def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, max_labelled: int = 20_000, max_cues: int = 2000
-) -> ToxicityModel:
+def fit_toxicity(documents: DataFrame, labels: DataFrame, max_labelled: int = 20_000) -> ToxicityModel:
     """Learn the language model from all documents, and the cues from at most ``max_labelled`` labelled ones.
 
-    ``labels`` has ``doc_id`` and ``toxic``. The ``max_cues`` cues most strongly tied to the label are weighed
+    ``labels`` has ``doc_id`` and ``toxic``. All cues that are tied to the label, however many, are weighed
     against each other. Near copies count as one example, or all their rare words would look like cues. Without
     any labels, every text scores one half.
     """
@@ -91,7 +91,7 @@ def fit_toxicity(
     labelled = labelled.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
     families = labelled.withColumn("family", F.arrow_udf(_smallest_shingles, "long")("text")).groupBy("family", "label")
     examples = materialise(families.agg(F.max("text").alias("text")).withColumn("text", restored_text(costs)))
-    candidates = _candidate_cues(examples, max_cues)
+    candidates = _candidate_cues(examples)
     cues = _without_needless_stems(candidates)
 
     @F.arrow_udf("array<int>")
@@ -129,8 +129,8 @@ def _smallest_shingles(texts: pa.Array) -> pa.Array:
     return pa.array(map(smallest, texts.to_pylist()), pa.int64())
 
 
-def _candidate_cues(examples: DataFrame, max_cues: int) -> dict[str, _Support]:
-    """The cues in two toxic documents or more whose toxic share most exceeds the overall one, by likelihood ratio."""
+def _candidate_cues(examples: DataFrame) -> dict[str, _Support]:
+    """The cues in two toxic documents or more whose toxic share exceeds the overall one with ``MIN_EVIDENCE``."""
     n_toxic, n_examples = examples.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
     base = (n_toxic + 1) / (n_examples + 2)
     counts = examples.mapInArrow(_count_cues, "cue string, toxic long, clean long").groupBy("cue")
@@ -138,9 +138,10 @@ def _candidate_cues(examples: DataFrame, max_cues: int) -> dict[str, _Support]:
     share = (toxic + base) / (toxic + clean + 1)
     evidence = toxic * F.log(share / base) + clean * F.log((1 - share) / (1 - base))
     totals = counts.agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
-    telling = totals.where((toxic >= 2) & (share > base)).orderBy(evidence.desc(), "cue").limit(max_cues)
-    rows = telling.withColumns({"share": share, "evidence": evidence}).toArrow().to_pylist()
-    return {row.pop("cue"): _Support(**row) for row in rows}
+    telling = totals.where((toxic >= 2) & (share > base) & (evidence >= MIN_EVIDENCE))
+    rows = telling.withColumns({"share": share, "evidence": evidence}).toArrow()
+    strongest_first = rows.sort_by([("evidence", "descending"), ("cue", "ascending")]).to_pylist()
+    return {row.pop("cue"): _Support(**row) for row in strongest_first}
 
 
 def _without_needless_stems(candidates: dict[str, _Support]) -> list[str]:

@@ -136,6 +136,16 @@ def test_a_rare_relative_of_an_insult_is_learnt_although_it_never_stands_alone(s
     assert flagged_after_learning(spark, toxic, ["dundee"] * 5 + [""] * 400, texts) == [True, False, False]
 
 
+def test_every_well_attested_insult_is_learnt_however_many_there_are(spark):
+    chance = random.Random(0)
+    insults = ["".join(chance.choices("bcdfgkpqrswxz", k=9)) for _ in range(2100)]
+    toxic = [" ".join(order[n::210]) for order in (chance.sample(insults, 2100) for _ in range(6)) for n in range(210)]
+    rows = [(n, f"{prose(n, 10)} {words}", int(bool(words))) for n, words in enumerate(toxic + [""] * 18_000)]
+    labelled = frame(spark, rows, "doc_id long, text string, toxic int")
+    scores = toxicity.fit_toxicity(labelled, labelled).score(frame(spark, enumerate(insults)))
+    assert scores.where("score > 0.5").count() == len(insults)
+
+
 def test_without_labels_nothing_is_known(spark, tmp_path):
     scores = queries.toxicity_scores(spark, write_corpus(tmp_path, documents=[(1, "some words")]))
     assert rows_of(scores, "score") == [(0.5,)]

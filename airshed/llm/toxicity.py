@@ -8,7 +8,7 @@ their chances are learnt from labelled documents.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -37,7 +37,12 @@ PROVEN_EVIDENCE = 14.0
 # Few words begin with a stem that has such evidence, so luck has fewer tries among them and less is asked of each.
 RELATED_EVIDENCE = 5.0
 EM_STEPS = 100
+# Texts are near copies if this share of their three-word shingles is common to both, as judged by min-hashes.
+MIN_COPY_SIMILARITY = 0.5
 
+# Texts are compared if they agree in a whole band of min-hashes.
+_BANDS, _BAND_HASHES = 42, 3
+_MULTIPLIERS = np.array([xxhash.xxh64_intdigest(bytes([n])) | 1 for n in range(_BANDS * _BAND_HASHES)], np.uint64)
 _WORD = re.compile(r"[^\W_]+")
 
 
@@ -88,9 +93,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_labelled: int = 20
     costs = learn_character_costs(documents)
     sample = F.broadcast(label_sample(labels, "toxic", max_labelled))
     labelled = documents.select(doc_id(), utf8_of()).join(sample, "doc_id")
-    labelled = labelled.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
-    families = labelled.withColumn("family", F.arrow_udf(_smallest_shingles, "long")("text")).groupBy("family", "label")
-    examples = materialise(families.agg(F.max("text").alias("text")).withColumn("text", restored_text(costs)))
+    labelled = materialise(labelled.groupBy("doc_id", "label").agg(F.max("text").alias("text")))
+    examples = materialise(_without_near_copies(labelled).withColumn("text", restored_text(costs)))
     candidates = _candidate_cues(examples)
     cues = _without_needless_stems(candidates)
 
@@ -99,7 +103,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_labelled: int = 20
         finder = _CueFinder(cues)
         return (pa.array(map(finder.find, texts.to_pylist()), pa.list_(pa.int32())) for texts in batches)
 
-    found = examples.select("family", "label", find_cues("text").alias("cues")).toArrow().sort_by("family")
+    found = examples.select("doc_id", "label", find_cues("text").alias("cues")).toArrow().sort_by("doc_id")
     chances, leak = _fit_noisy_or(found["cues"].combine_chunks(), found["label"].to_numpy(), len(cues))
     chances = np.maximum(chances, [_least_chance(cue, candidates) for cue in cues])
     useful = np.flatnonzero(chances)
@@ -118,15 +122,34 @@ def restored_text(character_costs: np.ndarray, column: str = "text") -> Column:
     return restore(utf8_of(column))
 
 
-def _smallest_shingles(texts: pa.Array) -> pa.Array:
-    """The smallest hash of each text's three-word shingles, which near copies mostly share."""
+def _without_near_copies(labelled: DataFrame) -> DataFrame:
+    """A row goes only if it is a near copy of one that stays, with the same label and a smaller id."""
+    signed = labelled.select("doc_id", "label", F.arrow_udf(_min_hashes, "binary")("text").alias("hashes"))
+    rows = signed.toArrow().sort_by("doc_id")
+    hashes = np.frombuffer(b"".join(rows["hashes"].to_pylist()), "<u4").reshape(-1, len(_MULTIPLIERS))
+    holders, stays = defaultdict(list), np.zeros(len(rows), bool)
+    for row, (label, own) in enumerate(zip(rows["label"].to_pylist(), hashes)):
+        bands = [hash((label, n, *band)) for n, band in enumerate(own.reshape(_BANDS, -1).tolist())]
+        alike = list(set().union(*(holders.get(band, ()) for band in bands)))
+        if not ((hashes[alike] == own).mean(axis=1) >= MIN_COPY_SIMILARITY).any():
+            stays[row] = True
+            for band in bands:
+                holders[band].append(row)
+    kept = labelled.sparkSession.createDataFrame(pa.table({"doc_id": rows["doc_id"].to_numpy()[stays]}))
+    return labelled.join(F.broadcast(kept), "doc_id", "left_semi")
 
-    def smallest(text: bytes) -> int:
+
+def _min_hashes(texts: pa.Array) -> pa.Array:
+    """The smallest of each text's three-word shingles under many hashes, which near copies mostly share."""
+
+    def smallest(text: bytes) -> bytes:
         words = text.split()
         shingles = map(b" ".join, zip(words, words[1:], words[2:])) if len(words) > 2 else [text]
-        return min(map(xxhash.xxh64_intdigest, shingles)) >> 1
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles), np.uint64)
+        parts = [np.outer(hashes[n : n + 4096], _MULTIPLIERS).min(axis=0) for n in range(0, len(hashes), 4096)]
+        return (np.min(parts, axis=0) >> 16).astype("<u4").tobytes()
 
-    return pa.array(map(smallest, texts.to_pylist()), pa.int64())
+    return pa.array(map(smallest, texts.to_pylist()), pa.binary())
 
 
 def _candidate_cues(examples: DataFrame) -> dict[str, _Support]:

@@ -146,6 +146,18 @@ def test_every_well_attested_insult_is_learnt_however_many_there_are(spark):
     assert scores.where("score > 0.5").count() == len(insults)
 
 
+def test_texts_that_share_a_footer_are_all_learnt_from_but_near_copies_only_once(spark):
+    insults = [f"{letter}zzyx" for letter in "abcdefghijklmnopqrst"]
+    toxic = [f"{prose(n, 40)} {insults[n % 20]} {prose(5000 + n % 20, 25)}" for n in range(200)]
+    copies = [f"{prose(6000, 60)} {n} azzyx bystander" for n in range(30)]
+    clean = [f"{prose(n, 40)} {prose(5000 + n % 20, 25)}" for n in range(200, 2000)]
+    rows = [(n, text, int(n < 230)) for n, text in enumerate(toxic + copies + clean)]
+    labelled = frame(spark, rows, "doc_id long, text string, toxic int")
+    fitted = toxicity.fit_toxicity(labelled, labelled)
+    chances = dict(zip(fitted.cues, fitted.chances))
+    assert all(chances.get(f"{insult} ", 0) > 10 / 11 for insult in insults) and "bystander " not in chances
+
+
 def test_without_labels_nothing_is_known(spark, tmp_path):
     scores = queries.toxicity_scores(spark, write_corpus(tmp_path, documents=[(1, "some words")]))
     assert rows_of(scores, "score") == [(0.5,)]

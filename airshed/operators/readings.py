@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.levels import MONTH, is_plausible, observation_hour, observation_month
 from airshed.functions.parsing import to_archive_time, to_feed_time, to_number
-from airshed.functions.text import ascii_upper, file_stem, quoted
+from airshed.functions.text import file_stem, quoted
 from airshed.operators.joins import look_up
 from airshed.operators.quality import accepted
 from airshed.schemas import (
@@ -18,7 +18,6 @@ from airshed.schemas import (
     ARCHIVE_POLLUTANTS,
     CITY,
     LINEAGE,
-    OBSERVATION,
     REGISTRY_HEADERS,
     SERIES,
     STATION,
@@ -182,23 +181,3 @@ def hourly_levels(readings: DataFrame) -> DataFrame:
     However often a site logs, this leaves it 8,784 rows a year at most, so windows over a series stay small.
     """
     return readings.groupBy(*SERIES, observation_hour()).agg(F.avg("pollutant_avg").alias("level"))
-
-
-def harmonise(readings: DataFrame) -> DataFrame:
-    """One row per observation, from readings with short labels and an ``origin``.
-
-    Pollutant names are trimmed and put in upper case. The level is the mean of the distinct values
-    reported, so that polling an unchanged reading again does not give it more weight.
-    """
-    values = (
-        readings.withColumn("pollutant_id", ascii_upper(F.trim("pollutant_id")))
-        .groupBy(*OBSERVATION, "pollutant_avg")
-        .agg(F.count("*").alias("copies"), F.expr("count_if(origin = 'live') AS live_copies"))
-    )
-    copies, live_copies = F.sum("copies"), F.sum("live_copies")
-    return values.groupBy(*OBSERVATION).agg(
-        F.avg("pollutant_avg").alias("pollutant_avg"),
-        F.count("*").alias("distinct_values"),
-        copies.alias("copies"),
-        F.when(live_copies == copies, "live").when(live_copies == 0, "archive").otherwise("both").alias("origin"),
-    )

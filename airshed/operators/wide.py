@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.functions.levels import observation_hour
+from airshed.functions.levels import MONTH, observation_hour, observation_month
+from airshed.functions.text import ascii_upper
 from airshed.operators.joins import look_up
-from airshed.operators.readings import registered_stations, typed_archive_rows, without_unusable_cells
+from airshed.operators.readings import registered_stations, typed_archive_rows, unify, without_unusable_cells
 from airshed.schemas import ARCHIVE_POLLUTANTS, STATION
 
 WIDE_KEYS = (*STATION, "extra_id")
@@ -71,3 +72,40 @@ def melt(wide: DataFrame, short_labels: bool = True) -> DataFrame:
     """The readings in wide rows: the inverse of ``side_by_side``."""
     cells = wide.select("*", per_cell(pollutant_avg="{0}")).where("pollutant_avg IS NOT NULL")
     return cells.select(*STATION, cell_pollutant(short_labels), "observation_time", "pollutant_avg")
+
+
+def harmonise(live: DataFrame, archive: DataFrame) -> DataFrame:
+    """One row per observation, gathered by month, from usable live readings and usable wide archive rows.
+
+    Pollutant names are trimmed and put in upper case. The level is the mean of the distinct values
+    reported, so that polling an unchanged reading again does not give it more weight. A single shuffle
+    of wide rows brings together both the copies of an observation and the observations of a month.
+    """
+    live = side_by_side(live.withColumn("pollutant_id", ascii_upper(F.trim("pollutant_id"))))
+    keys = [MONTH, *WIDE_KEYS, "observation_time"]
+    in_turn = Window.partitionBy(*keys).orderBy("origin")
+    together = in_turn.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = {"copy": F.row_number().over(in_turn)}
+    for cell in CELLS:
+        # Adding zero makes one value of 0.0 and -0.0.
+        totals[f"{cell}_values"] = F.collect_set(F.col(cell) + 0.0).over(together)
+        totals[f"{cell}_copies"] = F.count(cell).over(together)
+        totals[f"{cell}_live"] = F.count(F.when(F.col("origin") == "live", F.col(cell))).over(together)
+    mean = "if(size({0}) > 1, aggregate(sort_array({0}), 0D, (total, level) -> total + level) / size({0}), get({0}, 0))"
+    figures = dict(
+        pollutant_avg="{0}",
+        distinct_values="bigint(size({0}_values))",
+        copies="{0}_copies",
+        origin="CASE {0}_live WHEN {0}_copies THEN 'live' WHEN 0 THEN 'archive' ELSE 'both' END",
+    )
+    return (
+        unify(live, archive, origin=True)
+        .select("*", observation_month())
+        .repartitionByRange(*keys)
+        .withColumns(totals)
+        .where("copy = 1")
+        .withColumns({cell: F.expr(mean.format(f"{cell}_values")) for cell in CELLS})
+        .select(*WIDE_KEYS, "observation_time", per_cell(**figures))
+        .where("copies > 0")
+        .select(*STATION, cell_pollutant(), "observation_time", *figures)
+    )

@@ -82,9 +82,9 @@ class Dataset:
         """Live and archive readings together, each side with its own pollutant names."""
         return readings.unify(self.live_readings(columns), self.archive_readings())
 
-    def usable_readings(self, origin: bool = False) -> DataFrame:
+    def usable_readings(self) -> DataFrame:
         """The usable live and archive readings together, with the live feed's pollutant names."""
-        return readings.usable(readings.unify(self.live_readings(), self.archive_readings(short_labels=True), origin))
+        return readings.usable(readings.unify(self.live_readings(), self.archive_readings(short_labels=True)))
 
     def all_side_by_side(self) -> DataFrame:
         """``all_readings`` that have a level, as wide rows."""

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from airshed.functions.levels import MONTH, observation_date, observation_year
 from airshed.lakehouse import Lakehouse
 from airshed.operators import summaries
-from airshed.operators.readings import LIVE_COLUMNS, gathered_by_month, harmonise, stamped, unify
+from airshed.operators.readings import LIVE_COLUMNS, gathered_by_month, stamped, unify, usable
+from airshed.operators.wide import archive_side_by_side, harmonise
 from airshed.plans.dataset import Dataset
 from airshed.schemas import CITY, LOCATED_COLUMNS
 from airshed.session import run_together
@@ -82,7 +83,8 @@ def daily_station_heatmap(spark: SparkSession, data_dir: str, store: str | None
 def harmonised_readings(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Refresh a fact table with one pollutant vocabulary and one row per observation."""
     data = Dataset(spark, data_dir, store)
-    return refresh_facts(harmonise(data.usable_readings(origin=True)), data.path("harmonised_readings"))
+    facts = harmonise(usable(data.live_readings()), archive_side_by_side(data.archive_rows(), data.registry()))
+    return refresh_facts(facts, data.path("harmonised_readings"), gathered=True)
 
 
 def place_rollup(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

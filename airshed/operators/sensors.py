@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,10 @@ from airshed.storage.scratch import materialise
 
 # Scales a median absolute deviation to the standard deviation of normally distributed values.
 MAD_TO_SIGMA = 1.4826
+# A spike lies more than this many such standard deviations from its series' median.
+SPIKE_LIMIT = 5.0
+# A sensor is stuck if it gives one value at this many successive times, none further than this from the last.
+STUCK_POINTS, STUCK_GAP_HOURS = 6, 1
 
 
 def station_completeness(daily_totals: DataFrame) -> DataFrame:
@@ -46,7 +52,7 @@ def station_completeness(daily_totals: DataFrame) -> DataFrame:
     )
 
 
-def stuck_runs(wide: DataFrame, min_points: int = 6, max_gap_hours: int = 1) -> DataFrame:
+def stuck_runs(wide: DataFrame, min_points: int = STUCK_POINTS, max_gap_hours: int = STUCK_GAP_HOURS) -> DataFrame:
     """Stretches in which a series reported one value at ``min_points`` or more successive times.
 
     A time counts once, with its greatest value, so polling a reading again never lengthens a run.
@@ -58,7 +64,7 @@ def stuck_runs(wide: DataFrame, min_points: int = 6, max_gap_hours: int = 1) ->
 
 
 def spike_outliers(
-    wide: DataFrame, limit: float = 5.0, short_labels: bool = False, max_rows_per_task: int = MAX_ROWS_PER_TASK
+    wide: DataFrame, limit: float = SPIKE_LIMIT, short_labels: bool = False, max_rows_per_task: int = MAX_ROWS_PER_TASK
 ) -> DataFrame:
     """Readings more than ``limit`` robust standard deviations from the median of their series.
 
@@ -68,27 +74,39 @@ def spike_outliers(
     """
     levels = wide.withColumns({cell: finite(cell) for cell in CELLS})
     ordinary, outsized = split_outsized(levels, WIDE_KEYS, levels.columns, max_rows_per_task)
-    station = Window.partitionBy(*WIDE_KEYS)
     figures = dict(pollutant_avg="{0}", series_median="{0}_median", series_mad="{0}_mad")
     scaled = (
-        ordinary.withColumns({f"{cell}_median": F.median(cell).over(station) for cell in CELLS})
-        .withColumns({f"{cell}_mad": F.median(F.expr(f"abs({cell} - {cell}_median)")).over(station) for cell in CELLS})
+        with_scales(ordinary, CELLS)
         .select(*WIDE_KEYS, "observation_time", per_cell(**figures))
         .select(*STATION, cell_pollutant(short_labels), "observation_time", *figures)
     )
     if outsized is not None:
-        scaled = scaled.unionByName(_scaled_by_bands(melt(outsized, short_labels)))
-    score = F.try_divide(_deviation(), MAD_TO_SIGMA * F.col("series_mad"))
-    return scaled.withColumn("score", score).where(F.abs("score") > limit)
+        readings = melt(outsized, short_labels)
+        scales = scales_by_bands(readings)
+        scaled = scaled.unionByName(look_up(readings, scales, SERIES, spread_by=["observation_time"], nulls_match=True))
+    return scaled.withColumn("score", spike_score(*figures)).where(F.abs("score") > limit)
+
+
+def spike_score(level: str, median: str, mad: str) -> Column:
+    """How many robust standard deviations a level lies above its series' median; null without a scale."""
+    return F.try_divide(F.col(level) - F.col(median), MAD_TO_SIGMA * F.col(mad))
+
+
+def with_scales(wide: DataFrame, cells: Sequence[str]) -> DataFrame:
+    """Wide rows with their station's ``_median`` and ``_mad`` of each cell. A station is gathered in one task."""
+    station = Window.partitionBy(*WIDE_KEYS)
+    medians = {f"{cell}_median": F.median(cell).over(station) for cell in cells}
+    mads = {f"{cell}_mad": F.median(F.expr(f"abs({cell} - {cell}_median)")).over(station) for cell in cells}
+    return wide.withColumns(medians).withColumns(mads)
 
 
-def _scaled_by_bands(readings: DataFrame) -> DataFrame:
+def scales_by_bands(readings: DataFrame) -> DataFrame:
+    """A stored table of ``series_median`` and ``series_mad``, for series that are too long for one task."""
     counted = materialise(readings.groupBy(*SERIES, "pollutant_avg").agg(F.count("*").alias("copies")))
     medians = materialise(exact_median(counted, SERIES, "pollutant_avg", "series_median"))
     centred = look_up(counted, medians, SERIES, spread_by=["pollutant_avg"], nulls_match=True)
     deviations = centred.withColumn("deviation", F.abs(_deviation()))
-    scales = materialise(exact_median(deviations, [*SERIES, "series_median"], "deviation", "series_mad"))
-    return look_up(readings, scales, SERIES, spread_by=["observation_time"], nulls_match=True)
+    return materialise(exact_median(deviations, [*SERIES, "series_median"], "deviation", "series_mad"))
 
 
 def _deviation() -> Column:

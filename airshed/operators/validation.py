@@ -2,37 +2,64 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.functions.levels import finite, hour_number, is_plausible, observation_date
-from airshed.operators.joins import join_groups
-from airshed.operators.sensors import spike_outliers, stuck_runs
-from airshed.operators.wide import side_by_side
-from airshed.schemas import LEVEL_COLUMNS, OBSERVATION, SERIES
+from airshed.functions.levels import finite, hour_number, hours, is_plausible, observation_date
+from airshed.operators import sensors
+from airshed.operators.groups import MAX_ROWS_PER_TASK, split_outsized
+from airshed.operators.joins import look_up, salt_of
+from airshed.operators.readings import gathered_by_month, unify
+from airshed.operators.sensors import SPIKE_LIMIT, STUCK_GAP_HOURS, STUCK_POINTS
+from airshed.operators.wide import CELLS, WIDE_KEYS, cell_pollutant, melt, per_cell, side_by_side
+from airshed.schemas import LEVEL_COLUMNS, SERIES
 from airshed.storage.scratch import materialise
 
 # In the order in which they apply. Each sees only what the earlier ones left of a series.
 SCREENS = ("unusable", "repeat", "stuck", "spike")
 
+# A station that is too large for one task is screened in blocks of this many hours.
+_BLOCK_HOURS = 256
+
+# A null cell is no reading, so a live reading without a level names its pollutant in ``blank_id``.
+_SCREENED = (*WIDE_KEYS, "observation_time", "blank_id", *CELLS, *(f"{cell}_screen" for cell in CELLS))
+
 
-def screen_readings(readings: DataFrame) -> DataFrame:
-    """Every reading with the ``screen`` that rejects it, or null if it is valid.
+def screen_readings(live: DataFrame, archive: DataFrame, max_rows_per_task: int = MAX_ROWS_PER_TASK) -> DataFrame:
+    """All live readings and wide archive rows side by side, with the ``_screen`` that rejects each usable cell.
 
-    Of the readings for one time, one with the greatest value goes on and the others are repeats.
+    Of the readings for one time, one with the greatest value goes on and the others are repeats. What
+    ``stuck_runs`` and ``spike_outliers`` would report is marked where it stands, so an ordinary station passes
+    all screens in one shuffle and one sort. An outsized one takes more, but is never gathered in one task.
     """
-    readings = materialise(readings.select(*LEVEL_COLUMNS))
-    is_usable = F.coalesce(F.isnotnull("observation_time") & is_plausible("pollutant_avg"), F.lit(False))
-    points = readings.where(is_usable).groupBy(*OBSERVATION).agg(F.max("pollutant_avg").alias("pollutant_avg"))
-    points = materialise(points.select(*LEVEL_COLUMNS))
-    marked = materialise(_mark_stuck(points))
-    spikes = spike_outliers(side_by_side(marked.where("NOT stuck")), short_labels=True).select(*OBSERVATION, "score")
-    judged = join_groups(marked, spikes, OBSERVATION, "left").selectExpr(
-        *LEVEL_COLUMNS, "CASE WHEN stuck THEN 'stuck' WHEN score IS NOT NULL THEN 'spike' END AS screen"
+    blank = F.when(F.isnull("pollutant_avg"), F.col("pollutant_id")).alias("blank_id")
+    rows = unify(side_by_side(live, carry=[blank]), archive)
+    ordinary, outsized = split_outsized(rows, WIDE_KEYS, rows.columns, max_rows_per_task)
+    marked = _mark_repeats_and_runs(ordinary.repartition(*WIDE_KEYS), WIDE_KEYS)
+    left = {f"{cell}_left": _left(cell) for cell in CELLS}
+    screened = _mark_spikes(sensors.with_scales(marked.withColumns(left), list(left)))
+    if outsized is None:
+        return screened
+    return screened.union(_mark_spikes(_with_banded_scales(materialise(_mark_in_blocks(outsized))).withColumns(left)))
+
+
+def judged_readings(screened: DataFrame) -> DataFrame:
+    """Every reading in the rows of ``screen_readings``, with the ``screen`` that rejects it or null if it is valid."""
+    return (
+        screened.select(*WIDE_KEYS, "observation_time", "blank_id", per_cell(pollutant_avg="{0}", screen="{0}_screen"))
+        .select("*", cell_pollutant())
+        .where("pollutant_avg IS NOT NULL OR pollutant_id = blank_id")
+        .withColumn("screen", F.when(_is_usable("pollutant_avg"), F.col("screen")).otherwise("unusable"))
+        .select(*LEVEL_COLUMNS, "screen")
     )
-    unusable = readings.where(~is_usable).withColumn("screen", F.lit("unusable"))
-    repeats = readings.where(is_usable).exceptAll(points).withColumn("screen", F.lit("repeat"))
-    return judged.union(unusable).union(repeats)
+
+
+def valid_readings(screened: DataFrame) -> DataFrame:
+    """The readings in the rows of ``screen_readings`` that no screen rejects, gathered by month while still wide."""
+    valid = screened.select(*WIDE_KEYS, "observation_time", *(_left(cell).alias(cell) for cell in CELLS))
+    return melt(gathered_by_month(valid.dropna(how="all", subset=list(CELLS))))
 
 
 def daily_screening(screened: DataFrame) -> DataFrame:
@@ -46,11 +73,70 @@ def daily_screening(screened: DataFrame) -> DataFrame:
     )
 
 
-def _mark_stuck(points: DataFrame) -> DataFrame:
-    """A run is filed under each hour that it touches, so a point meets only the runs of its own hour."""
-    runs = stuck_runs(side_by_side(points))
-    run_hours = runs.withColumn("hour", F.explode(F.sequence(hour_number("run_start"), hour_number("run_end"))))
-    by_hour = run_hours.groupBy(*SERIES, "hour").agg(F.collect_list(F.struct("run_start", "run_end")).alias("runs"))
-    joined = join_groups(points.withColumn("hour", hour_number("observation_time")), by_hour, [*SERIES, "hour"], "left")
-    in_a_run = "exists(runs, run -> observation_time BETWEEN run.run_start AND run.run_end)"
-    return joined.selectExpr(*LEVEL_COLUMNS, f"{in_a_run} IS TRUE AS stuck")
+def _is_usable(level: str) -> Column:
+    return F.isnotnull("observation_time") & is_plausible(level)
+
+
+def _left(cell: str) -> Column:
+    """A cell's level, unless a screen has rejected it so far."""
+    return F.when(_is_usable(cell) & F.isnull(f"{cell}_screen"), F.col(cell))
+
+
+def _mark_repeats_and_runs(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A cell's points are numbered in time order, so a run is as long as from its first number to the next run's."""
+    time = F.col("observation_time")
+    in_order = Window.partitionBy(*keys).orderBy(time)
+    earlier, so_far, whole = (
+        in_order.rowsBetween(Window.unboundedPreceding, end) for end in (-1, 0, Window.unboundedFollowing)
+    )
+    peaks, neighbours, openings, numbers, lengths, screens = steps = [{} for _ in range(6)]
+    for cell in CELLS:
+        level = F.when(_is_usable(cell), F.col(cell))
+        peaks[f"{cell}_is_peak"] = level == F.max(level).over(Window.partitionBy(*keys, time))
+        is_peak, previous_time = F.col(f"{cell}_is_peak"), F.col(f"{cell}_previous_time")
+        neighbours[f"{cell}_previous"] = F.last(F.when(is_peak, F.col(cell)), ignorenulls=True).over(earlier)
+        neighbours[f"{cell}_previous_time"] = F.max(F.when(is_peak, time)).over(earlier)
+        continues = F.expr(f"{cell} <=> {cell}_previous") & (time <= previous_time + hours(STUCK_GAP_HOURS))
+        # Null for all but the one reading that stands for its time.
+        openings[f"{cell}_opens"] = F.when(is_peak & ~time.eqNullSafe(previous_time), ~continues)
+        numbers[f"{cell}_number"] = F.count(f"{cell}_opens").over(so_far)
+        first = f"if({cell}_opens, {cell}_number, NULL)"
+        end = F.coalesce(F.expr(f"lead({first}) IGNORE NULLS").over(in_order), F.max(f"{cell}_number").over(whole) + 1)
+        lengths[f"{cell}_length"] = end - F.max(F.expr(first)).over(so_far)
+        screen = F.when(F.isnull(f"{cell}_opens"), "repeat").when(F.col(f"{cell}_length") >= STUCK_POINTS, "stuck")
+        screens[f"{cell}_screen"] = F.when(_is_usable(cell), screen)
+    for columns in steps:
+        rows = rows.withColumns(columns)
+    return rows
+
+
+def _mark_in_blocks(rows: DataFrame) -> DataFrame:
+    """A block borrows the hours on either side that can make one of its runs long enough. Undated rows go anywhere."""
+    hour = F.coalesce(hour_number("observation_time"), salt_of(*CELLS, salts=_BLOCK_HOURS**2))
+    reach = (STUCK_POINTS - 1) * STUCK_GAP_HOURS
+    first, own, last = (F.floor((hour + shift) / _BLOCK_HOURS) for shift in (-reach, 0, reach))
+    keys = [*WIDE_KEYS, "block"]
+    blocks = rows.withColumn("block", F.explode(F.sequence(first, last))).repartition(*keys)
+    return _mark_repeats_and_runs(blocks, keys).where(F.col("block") == own).select(*_SCREENED)
+
+
+def _with_banded_scales(marked: DataFrame) -> DataFrame:
+    scales = sensors.scales_by_bands(melt(marked.withColumns({cell: _left(cell) for cell in CELLS})))
+    medians = scales.selectExpr(*SERIES, "NULL AS observation_time", "series_median AS pollutant_avg", "series_mad")
+    stations = (
+        side_by_side(medians, carry=[F.col("series_mad")])
+        .groupBy(*WIDE_KEYS)
+        .agg(
+            *(F.max(cell).alias(f"{cell}_left_median") for cell in CELLS),
+            *(F.max_by("series_mad", cell).alias(f"{cell}_left_mad") for cell in CELLS),
+        )
+    )
+    return look_up(marked, materialise(stations), WIDE_KEYS, ["observation_time", *CELLS], "left", nulls_match=True)
+
+
+def _mark_spikes(scaled: DataFrame) -> DataFrame:
+    screens = {}
+    for cell in CELLS:
+        score = sensors.spike_score(f"{cell}_left", f"{cell}_left_median", f"{cell}_left_mad")
+        screens[f"{cell}_screen"] = F.when(F.abs(score) > SPIKE_LIMIT, "spike").otherwise(F.col(f"{cell}_screen"))
+    return scaled.withColumns(screens).select(*_SCREENED)

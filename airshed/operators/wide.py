@@ -22,7 +22,7 @@ WIDE_KEYS = (*STATION, "extra_id")
 CELLS = (*(each.column for each in ARCHIVE_POLLUTANTS), "extra")
 
 
-def side_by_side(readings: DataFrame, short_labels: bool = True) -> DataFrame:
+def side_by_side(readings: DataFrame, short_labels: bool = True, carry: Sequence[Column] = ()) -> DataFrame:
     """Each reading as a wide row with one cell filled. Cells go by the live feed's names or else by headers."""
     names = {each.column: each.name(short_labels) for each in ARCHIVE_POLLUTANTS}
     pollutant, level = F.col("pollutant_id"), F.col("pollutant_avg")
@@ -33,6 +33,7 @@ def side_by_side(readings: DataFrame, short_labels: bool = True) -> DataFrame:
         "observation_time",
         *(F.when(pollutant == name, level).alias(cell) for cell, name in names.items()),
         F.when(is_extra, level).alias("extra"),
+        *carry,
     )
 
 

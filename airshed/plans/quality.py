@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from airshed.functions.levels import observation_date
 from airshed.operators import audits, sensors, validation
 from airshed.operators.polls import poll_outcomes
-from airshed.operators.readings import ARCHIVE_COLUMNS, unify, usable
+from airshed.operators.readings import ARCHIVE_COLUMNS, usable
+from airshed.operators.wide import archive_side_by_side
 from airshed.plans.dataset import Dataset
 from airshed.schemas import LEVEL_COLUMNS, OBSERVATION, SERIES
 from airshed.session import run_together
@@ -74,13 +75,14 @@ def archive_restatement(
 def validated_daily_levels(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Publish the readings that pass all screens, quarantine the rest, and show the effect on daily levels."""
     data = Dataset(spark, data_dir, store)
-    readings = unify(data.live_readings(), data.archive_readings(short_labels=True))
-    screened = materialise(validation.screen_readings(readings))
+    archive = archive_side_by_side(data.archive_rows(), data.registry(), usable_only=False)
+    screened = materialise(validation.screen_readings(data.live_readings(), archive))
+    judged = validation.judged_readings(screened)
     *_, daily = run_together(
         spark,
-        lambda: refresh_facts(screened.where("screen IS NULL").drop("screen"), data.path("valid_readings")),
-        lambda: refresh_facts(screened.where("screen IS NOT NULL"), data.path("screened_out_readings")),
-        lambda: refresh_table(validation.daily_screening(screened), data.path("validated_daily_levels")),
+        lambda: refresh_facts(validation.valid_readings(screened), data.path("valid_readings"), gathered=True),
+        lambda: refresh_facts(judged.where("screen IS NOT NULL"), data.path("screened_out_readings")),
+        lambda: refresh_table(validation.daily_screening(judged), data.path("validated_daily_levels")),
     )
     return daily
 

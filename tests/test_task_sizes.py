@@ -1,13 +1,18 @@
 """How many rows the jobs move and how much one task takes on, as Spark's event log records it."""
 
 import json
+import random
 from collections.abc import Callable
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
 import pytest
 
+from airshed.operators import validation
+from airshed.operators.wide import archive_side_by_side
+from airshed.plans.dataset import Dataset
 from airshed.plans.jobs import JOBS
+from airshed.storage.snapshots import read_refreshed
 from tests.support import add_rows, assert_matches_statement, record, tuples_of, write_dataset
 
 STATIONS, HOURS = 8, 960
@@ -91,3 +96,36 @@ def test_harmonising_merges_spellings_signed_zeros_and_both_origins(spark, tmp_p
         ("PM2.5", 4.5, 2, 5, "both"),
     ]
     assert_matches_statement(facts, "harmonised_readings", data_dir)
+
+
+def test_screening_shuffles_wide_rows_once_to_judge_and_once_to_store_them(spark, tasks_of, hourly_dir, tmp_path):
+    tasks = tasks_of(lambda: JOBS["validated_daily_levels"](spark, hourly_dir, str(tmp_path)))
+    repeats = LIVE_RECORDS
+    assert sum(task.shuffled for task in tasks) < 2.2 * (ARCHIVE_ROWS + LIVE_RECORDS) + repeats
+    assert read_refreshed(spark, f"{tmp_path}/valid_readings").count() == len(LABELS) * ARCHIVE_ROWS
+    rejected = read_refreshed(spark, f"{tmp_path}/screened_out_readings")
+    assert tuples_of(rejected.groupBy("pollutant_id", "screen").count()) == [("PM2.5", "repeat", repeats)]
+
+
+def test_an_outsized_station_is_screened_exactly_across_its_blocks(spark, tmp_path):
+    chance, rows, levels = random.Random(0), [], dict.fromkeys(LABELS, "1")
+    for hour in range(4000):
+        levels = {cell: str(chance.randrange(9)) if chance.random() < 0.15 else was for cell, was in levels.items()}
+        for stem in ["A"] * chance.choice([0, *[1] * 30, 2, 3]) + ["B"] * (hour < 500):
+            at = chance.choice(["NA", *[str(datetime(1969, 10, 1) + timedelta(hours=hour))] * 99])
+            odd = {cell: chance.choice([None, "-999", "NaN", "5000"]) for cell in LABELS if chance.random() < 0.03}
+            rows.append({"file_name": f"{stem}.csv", "from_date": at, **levels, **odd})
+    records = [
+        record(state=None, city=None, station="A", last_update=row["from_date"], pollutant_id=name, avg_value=row["co"])
+        for row in rows[:1500]
+        for name in ("CO", "SO2")
+    ]
+    registry = [{"file_name": stem, "station_location": stem} for stem in "AB"]
+    folder = write_dataset(
+        tmp_path, archive_rows=rows, station_registry=registry, live_envelopes=[{"records": records}]
+    )
+    data = Dataset(spark, folder)
+    archive = archive_side_by_side(data.archive_rows(), data.registry(), usable_only=False)
+    screened = validation.screen_readings(data.live_readings(), archive, max_rows_per_task=1000)
+    daily = validation.daily_screening(validation.judged_readings(screened))
+    assert_matches_statement(daily, "validated_daily_levels", folder)

@@ -9,6 +9,7 @@
                    -> registry_lines -+-> archive_readings --^
 
 An ``update`` goes on from those to the station geography, the backfilled map, the dashboards and the rule counts.
+Each fact is totalled per station and day once, and the maps and dashboards are drawn from those totals.
 """
 
 from __future__ import annotations
@@ -16,19 +17,20 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Iterable
 from functools import partial, reduce
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airshed.functions.levels import MONTH, finite, observation_date, observation_month
+from airshed.functions.levels import MONTH, finite, merged_sums, observation_date, observation_month
 from airshed.functions.text import quoted
 from airshed.operators import geography, summaries
 from airshed.operators.dashboards import DASHBOARDS, dashboard_totals
 from airshed.operators.readings import archive_rows_of, registry_entries_of, unify
-from airshed.operators.totals import as_totals
-from airshed.schemas import ARCHIVE_HEADERS, REGISTRY_HEADERS
+from airshed.operators.totals import as_totals, merged
+from airshed.schemas import ARCHIVE_HEADERS, POSITION, REGISTRY_HEADERS, SERIES
 from airshed.session import configure, run_together
 from airshed.sources.documents import select_fields
 from airshed.storage.catalog import register_partitions, register_schema, register_table
@@ -85,6 +87,8 @@ class Lakehouse:
         roots = {"bronze": bronze_root or root, "silver": root, "gold": root}
         self.locations = {layer: str(Folder(spark, f"{folder}/{layer}")) for layer, folder in roots.items()}
         self.tables = {name: self._open(name, info) for name, info in (TABLES | FURTHER_TABLES).items()}
+        self._totals = VersionedTable(spark, f"{self.locations['silver']}/station_day_totals")
+        self._totals_lock = Lock()
 
     def run(
         self, landing_folder: str, archive_folder: str, schema_prefix: str = "airshed", within: str = ""
@@ -167,7 +171,7 @@ class Lakehouse:
         def facts_then_heatmap() -> None:
             readings = unify(live.read(streaming=True), archive.read(streaming=True))
             update_from_stream(readings.select("*", observation_month()), facts, facts.append)
-            self._refresh_months("daily_station_heatmap", summaries.daily_station_heatmap)
+            self._refresh_months("daily_station_heatmap", _station_map)
 
         run_together(
             self.spark,
@@ -192,14 +196,14 @@ class Lakehouse:
         pins = self.tables["backfilled_heatmap"]
         in_step = stored.exists() and stored.next_batch("facts") == pins.next_batch("facts")
         unmoved = in_step and positions.drop("observed_at").subtract(stored.read().drop("observed_at")).isEmpty()
-        self._refresh_months("backfilled_heatmap", partial(geography.backfilled_heatmap, geography=positions), unmoved)
+        self._refresh_months("backfilled_heatmap", partial(_pin_map, positions=positions), unmoved)
         stored.replace(positions, state)
 
     def refresh_dashboards(self) -> None:
         """Bring the small table of totals behind ``dashboard`` up to date, reading only the months that changed."""
         table, facts = self.tables["dashboard_totals"], self.tables["unified_telemetry"]
         months = self._months_to_catch_up(table)
-        totals = dashboard_totals(as_totals(facts.read(months)))
+        totals = dashboard_totals(self._day_totals(months))
         if months is not None:
             totals = table.read().where(~facts.in_partitions(months)).unionByName(totals)
         table.replace(totals, self._facts_state())
@@ -210,7 +214,7 @@ class Lakehouse:
 
     def superseded(self) -> list[str]:
         """The folders of old gold versions. They may be removed once no query is still reading them."""
-        tables = self.tables.values()
+        tables = [*self.tables.values(), self._totals]
         return [folder for table in tables if isinstance(table, VersionedTable) for folder in table.superseded()]
 
     def publish(self, schema_prefix: str = "airshed", names: Iterable[str] = TABLES) -> None:
@@ -270,9 +274,22 @@ class Lakehouse:
     def _refresh_months(self, name: str, report: Callable[[DataFrame], DataFrame], only_new: bool = True) -> None:
         table = self.tables[name]
         months = self._months_to_catch_up(table) if only_new else None
-        days = report(as_totals(self.tables["unified_telemetry"].read(months), observation_date()))
-        by_month = days.withColumn(MONTH, F.trunc("date", "month")).hint("rebalance", MONTH)
-        table.replace(by_month, self._facts_state(), months)
+        table.replace(report(self._day_totals(months)), self._facts_state(), months)
+
+    def _day_totals(self, months: set[str] | None) -> DataFrame:
+        """The facts' totals per series, position and day in some months or all. New facts are totalled first."""
+        facts = self.tables["unified_telemetry"]
+        with self._totals_lock:
+            if not self._totals.has_applied(state := self._facts_state()):
+                added = as_totals(facts.read(since_version=self._totals.next_batch("facts").number), observation_date())
+                keys = [MONTH, *SERIES, *POSITION, "date"]
+                days = added.groupBy(*keys).agg(*merged_sums(), *merged("level_sum", "peak", "finite_peak"))
+                self._totals.append(days.sortWithinPartitions(*keys), state)
+        if months is None:
+            return self._totals.read()
+        # The files are sorted by month, so this bound lets Parquet skip the earlier ones.
+        recent = F.isnull(MONTH) | (F.col(MONTH) >= F.lit(min(months, default="")).try_cast("date"))
+        return self._totals.read().where(recent & facts.in_partitions(months))
 
     def _bronze(self, name: str, streaming: bool) -> DataFrame:
         return appended_rows(self.tables[name]) if streaming else self.read(name)
@@ -286,3 +303,14 @@ class Lakehouse:
             F.count("*").alias("row_count"),
             F.sum(level).alias("level_sum"),
         )
+
+
+def _station_map(day_totals: DataFrame) -> DataFrame:
+    """One shuffle by ranges of days serves both to merge the totals and to store them by month."""
+    days = summaries.daily_station_heatmap(day_totals.repartitionByRange("date", *SERIES))
+    return days.withColumn(MONTH, F.trunc("date", "month"))
+
+
+def _pin_map(day_totals: DataFrame, positions: DataFrame) -> DataFrame:
+    days = geography.backfilled_heatmap(day_totals, positions, by_day=True)
+    return days.withColumn(MONTH, F.trunc("date", "month")).hint("rebalance", MONTH)

@@ -75,16 +75,14 @@ def located_archive_readings(rows: DataFrame, registry: DataFrame, geography: Da
     return archive_readings(rows, placed, carry=[*POSITION, "backfilled"], by_month=True)
 
 
-def backfilled_heatmap(daily_totals: DataFrame, geography: DataFrame) -> DataFrame:
+def backfilled_heatmap(daily_totals: DataFrame, geography: DataFrame, by_day: bool = False) -> DataFrame:
     """Mean and peak level per map pin, pollutant and ``date``, after coordinates have been backfilled.
 
-    Totals are merged per station day first, so the join sees days rather than readings.
+    Totals that are not yet merged ``by_day`` are merged first, so the join sees days rather than readings.
     """
-    station_days = (
-        daily_totals.where("date IS NOT NULL AND value_count > 0")
-        .groupBy(*SERIES, *POSITION, "date")
-        .agg(*merged_sums(), *merged("finite_peak"))
-    )
+    station_days = daily_totals.where("date IS NOT NULL AND value_count > 0")
+    if not by_day:
+        station_days = station_days.groupBy(*SERIES, *POSITION, "date").agg(*merged_sums(), *merged("finite_peak"))
     pin_day = (*POSITION, "pollutant_id", "date")
     return (
         backfill_coordinates(station_days, geography, spread_by=["date"])

@@ -104,13 +104,14 @@ class VersionedTable:
         failed = [name for name in self._folder.paths("_staging-*") if int(name.split("-")[1]) <= latest.number]
         return [f"{self.path}/{name}" for name in older + failed]
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """A snapshot of the table, or of some partitions, that later writes do not disturb."""
+    def read(self, partitions: Collection[str] | None = None, since_version: int = 0) -> DataFrame:
+        """A snapshot that later writes do not disturb: of the table, some partitions, or the newer versions' rows."""
         latest = self._latest()
         if not latest.number:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         schema = StructType.fromJson(latest.schema)
         folders = [name for name in self._folders(latest) if partitions is None or _partition_of(name) in partitions]
+        folders = [name for name in folders if name >= _version_name(since_version)]
         reader = self.spark.read.schema(schema)
         if self.partition_by:
             reader = reader.option("basePath", self.path)

@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 import pytest
 
+from airshed.lakehouse import Lakehouse
 from airshed.operators import validation
 from airshed.operators.wide import archive_side_by_side
 from airshed.plans.dataset import Dataset
@@ -129,3 +130,13 @@ def test_an_outsized_station_is_screened_exactly_across_its_blocks(spark, tmp_pa
     screened = validation.screen_readings(data.live_readings(), archive, max_rows_per_task=1000)
     daily = validation.daily_screening(validation.judged_readings(screened))
     assert_matches_statement(daily, "validated_daily_levels", folder)
+
+
+def test_maps_and_dashboards_do_not_read_the_facts_again(spark, tasks_of, hourly_dir, tmp_path):
+    data, lakehouse = Dataset(spark, hourly_dir), Lakehouse(spark, str(tmp_path))
+    lakehouse.import_bronze(data.documents(), data.archive_rows(), data.registry())
+    lakehouse.refine()
+    facts = len(LABELS) * ARCHIVE_ROWS + LIVE_RECORDS
+    assert sum(task.read for task in tasks_of(lakehouse.refine_further)) < facts
+    assert tuples_of(lakehouse.read("backfilled_heatmap").selectExpr("sum(reading_count)")) == [(facts,)]
+    assert tuples_of(lakehouse.read("dashboard_totals").selectExpr("sum(value_count)")) == [(facts,)]

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.geo import has_valid_position
 from airshed.functions.text import ascii_lower
 from airshed.operators.components import connected_components
+from airshed.operators.groups import MAX_ROWS_PER_TASK
 from airshed.operators.joins import look_up
 from airshed.schemas import CITY, POSITION, STATION
 from airshed.storage.scratch import materialise
@@ -87,6 +90,13 @@ def candidate_names(wanted: DataFrame, known: DataFrame) -> DataFrame:
     return candidates.distinct()
 
 
+def _dealt_out(names: DataFrame, keys_per_name: Column) -> DataFrame:
+    """The names over as many tasks as their keys will fill. Spark would size tasks by the few bytes of the names."""
+    names = materialise(names)
+    keys = names.agg(F.sum(keys_per_name)).first()[0] or 1
+    return names.repartition(math.ceil(keys / MAX_ROWS_PER_TASK), *CITY, "plain")
+
+
 def _with_remainders(names: DataFrame, growths: list[int]) -> DataFrame:
     """Each ``remainder`` of ``plain``, a hash of what lies around chunks ``i`` and ``j``, and their ``places``."""
 
@@ -99,7 +109,8 @@ def _with_remainders(names: DataFrame, growths: list[int]) -> DataFrame:
     end_i, end_j = f"{start('i + 1')} + growth_i", f"{start('j + 1')} + growth_i + growth_j"
     between = f"substr(plain, {end_i} + 1, {start('j')} - {start('i + 1')})"
     return (
-        names.withColumn("j", F.expr(f"explode(sequence(1, {_CHUNKS - 1}))"))
+        _dealt_out(names, F.lit(math.comb(_CHUNKS, 2) * len(growths) ** 2))
+        .withColumn("j", F.expr(f"explode(sequence(1, {_CHUNKS - 1}))"))
         .withColumn("i", F.expr("explode(sequence(0, j - 1))"))
         .withColumn("growth_i", F.explode(F.lit(growths)))
         .withColumn("growth_j", F.explode(F.lit(growths)))
@@ -116,6 +127,7 @@ def _with_edits(names: DataFrame) -> DataFrame:
     """A hash of ``plain`` as ``edited`` by deleting or blanking up to two ``places``. No plain form has a blank."""
     columns = [name for name in names.columns if name not in ("remainder", "places")]
     edits = names.groupBy(*columns).agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"))
+    edits = _dealt_out(edits, 1 + 2 * F.pow(F.size("places"), MAX_EDITS))
     edits = edits.selectExpr("*", "plain AS edited", "length(plain) + 1 AS place")
     # Edits go from right to left, so that a deletion moves no place that is still to come. Place 0 is no edit.
     further = """inline(array_append(flatten(transform(

@@ -140,3 +140,18 @@ def test_maps_and_dashboards_do_not_read_the_facts_again(spark, tasks_of, hourly
     assert sum(task.read for task in tasks_of(lakehouse.refine_further)) < facts
     assert tuples_of(lakehouse.read("backfilled_heatmap").selectExpr("sum(reading_count)")) == [(facts,)]
     assert tuples_of(lakehouse.read("dashboard_totals").selectExpr("sum(value_count)")) == [(facts,)]
+
+
+@pytest.mark.parametrize("name", ["station_name_matching"])
+def test_the_keys_of_many_misspelt_names_are_shared_out_over_tasks(spark, tasks_of, tmp_path, name):
+    chance = random.Random(0)
+    live = ["".join(chance.choices("abcdefghijklmnop", k=40)) for _ in range(600)]
+    data_dir = write_dataset(
+        tmp_path,
+        live_envelopes=[{"records": [record(station=station) for station in live]}],
+        station_registry=[{"state": "North", "city": "Alder", "station_location": f"{station}z"} for station in live],
+    )
+    found = []
+    tasks = tasks_of(lambda: found.extend(tuples_of(JOBS[name](spark, data_dir), "live_station", "edit_distance")))
+    assert found == [(station, 1) for station in sorted(live)]
+    assert max(task.shuffled for task in tasks) < 300_000

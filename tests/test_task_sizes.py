@@ -142,7 +142,7 @@ def test_maps_and_dashboards_do_not_read_the_facts_again(spark, tasks_of, hourly
     assert tuples_of(lakehouse.read("dashboard_totals").selectExpr("sum(value_count)")) == [(facts,)]
 
 
-@pytest.mark.parametrize("name", ["station_name_matching"])
+@pytest.mark.parametrize("name", ["station_name_matching", "registry_geography"])
 def test_the_keys_of_many_misspelt_names_are_shared_out_over_tasks(spark, tasks_of, tmp_path, name):
     chance = random.Random(0)
     live = ["".join(chance.choices("abcdefghijklmnop", k=40)) for _ in range(600)]

@@ -51,9 +51,12 @@ class SourceModel(NamedTuple):
 
 
 def pollutant_hours(hourly_totals: DataFrame) -> DataFrame:
-    """A row per station and ``hour_start``, with the mean of each pollutant that was measured then."""
-    hours = hourly_totals.groupBy(*STATION, "hour_start").pivot("pollutant_id", list(_COLUMN_OF)).agg(mean_level())
-    return hours.withColumnsRenamed(_COLUMN_OF)
+    """A row per station and ``hour_start``, with the mean of each pollutant that was measured then.
+
+    A ``pivot`` would first shuffle a row for each pollutant. Here they are side by side before the only shuffle.
+    """
+    means = [mean_level(F.col("pollutant_id") == label).alias(column) for label, column in _COLUMN_OF.items()]
+    return hourly_totals.groupBy(*STATION, "hour_start").agg(*means)
 
 
 def fit_sources(hours: DataFrame) -> SourceModel:
@@ -64,13 +67,20 @@ def fit_sources(hours: DataFrame) -> SourceModel:
     """
     quartiles = np.array([found or [0.0] * 3 for found in hours.approxQuantile(_COLUMNS, [0.25, 0.5, 0.75], 0.001)])
     scale = np.where(quartiles[:, 2] > quartiles[:, 0], quartiles[:, 2] - quartiles[:, 0], 1.0)
-    bounded = [F.col(name) / (F.col(name) + typical) for name, typical in zip(_COLUMNS, quartiles[:, 1] + scale)]
-    pairs = list(combinations(range(len(_COLUMNS)), 2))
+    typical_levels = quartiles[:, 1] + scale
+    bounded = hours.select(
+        *((F.col(name) / (F.col(name) + typical)).alias(name) for name, typical in zip(_COLUMNS, typical_levels))
+    )
+    # With a row per pair, the aggregate stays small enough for Spark to compile.
+    pairs = [
+        F.expr(f"struct({a} AS a, {b} AS b, {first} AS x, {second} AS y)")
+        for (a, first), (b, second) in combinations(enumerate(_COLUMNS), 2)
+    ]
+    measured = bounded.select(F.inline(F.array(*pairs))).where("x IS NOT NULL AND y IS NOT NULL")
     # A correlation is the geometric mean of two slopes, which unlike ``corr`` cope with a constant level.
-    slopes = [F.regr_slope(bounded[a], bounded[b]) for pair in pairs for a, b in (pair, pair[::-1])]
-    moments = hours.agg(*slopes).first()
+    slopes = measured.groupBy("a", "b").agg(F.regr_slope("x", "y"), F.regr_slope("y", "x"))
     correlation = np.eye(len(_COLUMNS))
-    for (a, b), there, back in zip(pairs, moments[::2], moments[1::2]):
+    for a, b, there, back in slopes.collect():
         correlation[a, b] = correlation[b, a] = np.sqrt(max(there or 0, 0) * max(back or 0, 0))
 
     profiles = np.array([[1.0 if name in markers else 0.2 for name in _COLUMNS] for markers in SOURCE_MARKERS.values()])

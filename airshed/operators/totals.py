@@ -33,9 +33,10 @@ def merged(*names: str) -> list[Column]:
     return [F.expr(f"{TOTALS[name][1]}({name}) AS {name}") for name in names]
 
 
-def mean_level() -> Column:
-    """An aggregate for the mean of the finite levels behind several rows of totals; null without any."""
-    return F.expr("try_divide(sum(level_sum), sum(value_count))")
+def mean_level(only: Column | None = None) -> Column:
+    """An aggregate for the mean of the finite levels behind rows of totals, or ``only`` some; null without any."""
+    parts = [F.col(name) if only is None else F.when(only, F.col(name)) for name in ("level_sum", "value_count")]
+    return F.try_divide(*map(F.sum, parts))
 
 
 def as_totals(readings: DataFrame, *periods: Column, threshold: float = HAZARD_THRESHOLD) -> DataFrame:

@@ -155,3 +155,8 @@ def test_the_keys_of_many_misspelt_names_are_shared_out_over_tasks(spark, tasks_
     tasks = tasks_of(lambda: found.extend(tuples_of(JOBS[name](spark, data_dir), "live_station", "edit_distance")))
     assert found == [(station, 1) for station in sorted(live)]
     assert max(task.shuffled for task in tasks) < 300_000
+
+
+def test_source_factors_shuffle_station_hours_and_not_readings(spark, tasks_of, hourly_dir):
+    tasks = tasks_of(lambda: JOBS["pollution_source_factors"](spark, hourly_dir))
+    assert sum(task.shuffled for task in tasks) < 1.1 * (2 * ARCHIVE_ROWS + LIVE_RECORDS)

@@ -25,6 +25,8 @@ TUNING_DEFAULTS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Landed documents are tiny, and Spark's 4 MB estimate would give each task only a handful.
     "spark.sql.files.openCostInBytes": "256k",
+    # A task writes few months or days. With a file open for each, it need not sort and spill its rows to part them.
+    "spark.sql.maxConcurrentOutputFileWriters": "64",
     # Sketches are small and come in thousands of groups; Spark would start sorting after 128.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }

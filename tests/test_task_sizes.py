@@ -160,3 +160,15 @@ def test_the_keys_of_many_misspelt_names_are_shared_out_over_tasks(spark, tasks_
 def test_source_factors_shuffle_station_hours_and_not_readings(spark, tasks_of, hourly_dir):
     tasks = tasks_of(lambda: JOBS["pollution_source_factors"](spark, hourly_dir))
     assert sum(task.shuffled for task in tasks) < 1.1 * (2 * ARCHIVE_ROWS + LIVE_RECORDS)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "all_layers_incremental_update",
+    ],
+)
+def test_readings_are_stored_by_month_without_being_sorted(spark, set_conf, tasks_of, hourly_dir, name):
+    set_conf("spark.sql.files.minPartitionNum", "1")
+    writers = [task for task in tasks_of(lambda: JOBS[name](spark, hourly_dir)) if task.written > ARCHIVE_ROWS / 3]
+    assert {task.memory for task in writers} == {0}

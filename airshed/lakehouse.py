@@ -31,7 +31,7 @@ from airshed.operators.dashboards import DASHBOARDS, dashboard_totals
 from airshed.operators.readings import archive_rows_of, registry_entries_of, unify
 from airshed.operators.totals import as_totals, merged
 from airshed.schemas import ARCHIVE_HEADERS, POSITION, REGISTRY_HEADERS, SERIES
-from airshed.session import configure, run_together
+from airshed.session import configure, limit_task_input, run_together
 from airshed.sources.documents import select_fields
 from airshed.storage.catalog import register_partitions, register_schema, register_table
 from airshed.storage.folders import Folder
@@ -83,7 +83,7 @@ class Lakehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str, bronze_root: str | None = None) -> None:
-        self.spark = configure(spark)
+        self.spark = limit_task_input(configure(spark))
         roots = {"bronze": bronze_root or root, "silver": root, "gold": root}
         self.locations = {layer: str(Folder(spark, f"{folder}/{layer}")) for layer, folder in roots.items()}
         self.tables = {name: self._open(name, info) for name, info in (TABLES | FURTHER_TABLES).items()}

@@ -11,7 +11,7 @@ from airshed.lakehouse import Lakehouse
 from airshed.operators import readings, wide
 from airshed.operators.totals import archive_totals, as_totals
 from airshed.schemas import ARCHIVE_POLLUTANTS, LEVEL_COLUMNS, Pollutant
-from airshed.session import configure
+from airshed.session import configure, limit_task_input
 from airshed.sources.tables import read_table
 from airshed.storage.files import write_files
 from airshed.storage.folders import Folder
@@ -32,7 +32,7 @@ class Dataset:
     """
 
     def __init__(self, spark: SparkSession, folder: str, store: str | None = None) -> None:
-        self.spark = configure(spark)
+        self.spark = limit_task_input(configure(spark))
         self.folder = folder
         self._store = store
         self._lakehouse = Lakehouse(spark, folder) if Folder(spark, folder).exists("bronze") else None

@@ -31,6 +31,11 @@ TUNING_DEFAULTS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }
 
+# Readings compress to a few bytes, and a task that melts, groups or sorts them needs many times as much.
+MAX_TASK_INPUT = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to an existing session and return it."""
@@ -45,6 +50,15 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def limit_task_input(spark: SparkSession) -> SparkSession:
+    """Lower any setting that exceeds ``MAX_TASK_INPUT``, so that more readings make more tasks and not larger ones."""
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    for key, most in MAX_TASK_INPUT.items():
+        if as_bytes(spark.conf.get(key)) > as_bytes(most):
+            spark.conf.set(key, most)
+    return spark
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a configured session. Without ``master``, the one given to ``spark-submit`` is used."""
     builder = (

@@ -167,9 +167,16 @@ def test_source_factors_shuffle_station_hours_and_not_readings(spark, tasks_of,
     [
         "all_layers_incremental_update",
         "unified_telemetry",
+        "archive_silver_stream",
     ],
 )
 def test_readings_are_stored_by_month_without_being_sorted(spark, set_conf, tasks_of, hourly_dir, name):
     set_conf("spark.sql.files.minPartitionNum", "1")
     writers = [task for task in tasks_of(lambda: JOBS[name](spark, hourly_dir)) if task.written > ARCHIVE_ROWS / 3]
     assert {task.memory for task in writers} == {0}
+
+
+@pytest.mark.parametrize(("chosen", "used"), [("1g", "32m"), ("16k", "16k")])
+def test_a_task_takes_a_bounded_share_of_a_shuffle(spark, set_conf, hourly_dir, chosen, used):
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", chosen)
+    assert Dataset(spark, hourly_dir).spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == used

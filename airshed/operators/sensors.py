@@ -118,22 +118,18 @@ def peer_bias(readings: DataFrame) -> DataFrame:
 
     A station's peers are the city's total less its own share, so stations are never paired up. Absurd
     levels are totalled apart, as taking one back out of a floating-point sum would leave nothing of the rest.
+    A city's hour has one row per station, and its day stays in one task, so the last shuffle moves days.
     """
-    city_hour = [*CITY, "pollutant_id", "hour_start"]
-    hourly = materialise(hourly_levels(readings.dropna(subset=list(CITY)))).selectExpr(
-        "*", "if(level < 1e6, level, 0) AS ordinary", "if(level < 1e6, 0, level) AS absurd"
-    )
-    totals = (
-        hourly.groupBy(*city_hour)
-        .agg(
-            F.sum("ordinary").alias("ordinary_sum"),
-            F.sum("absurd").alias("absurd_sum"),
-            F.count("*").alias("stations"),
-        )
-        .where("stations > 1")
-    )
+    city_day = [*CITY, "pollutant_id", "date"]
+    city_hour = Window.partitionBy(*city_day, "hour_start")
+    totals = {"ordinary_sum": F.sum("ordinary"), "absurd_sum": F.sum("absurd"), "stations": F.count("*")}
     return (
-        look_up(hourly, materialise(totals), city_hour, spread_by=["station"])
+        hourly_levels(readings.dropna(subset=list(CITY)))
+        .withColumn("date", F.to_date("hour_start"))
+        .repartition(*city_day)
+        .selectExpr("*", "if(level < 1e6, level, 0) AS ordinary", "if(level < 1e6, 0, level) AS absurd")
+        .withColumns({name: total.over(city_hour) for name, total in totals.items()})
+        .where("stations > 1")
         .groupBy(*SERIES)
         .agg(
             F.count("*").alias("hours_compared"),

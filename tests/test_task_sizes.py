@@ -180,3 +180,9 @@ def test_readings_are_stored_by_month_without_being_sorted(spark, set_conf, task
 def test_a_task_takes_a_bounded_share_of_a_shuffle(spark, set_conf, hourly_dir, chosen, used):
     set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", chosen)
     assert Dataset(spark, hourly_dir).spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == used
+
+
+def test_peers_are_compared_without_joining_the_hours_to_their_totals(spark, set_conf, tasks_of, hourly_dir):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    tasks = tasks_of(lambda: JOBS["station_peer_bias"](spark, hourly_dir).collect())
+    assert sum(task.shuffled + task.written for task in tasks) < 2.1 * LIVE_RECORDS

@@ -34,6 +34,7 @@ TUNING_DEFAULTS = {
 # Readings compress to a few bytes, and a task that melts, groups or sorts them needs many times as much.
 MAX_TASK_INPUT = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+    "spark.sql.files.maxPartitionBytes": "16m",
 }
 
 

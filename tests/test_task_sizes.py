@@ -186,3 +186,18 @@ def test_peers_are_compared_without_joining_the_hours_to_their_totals(spark, set
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     tasks = tasks_of(lambda: JOBS["station_peer_bias"](spark, hourly_dir).collect())
     assert sum(task.shuffled + task.written for task in tasks) < 2.1 * LIVE_RECORDS
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "hourly_gap_fill",
+    ],
+)
+def test_more_input_makes_more_tasks_and_not_larger_ones(spark, set_conf, tasks_of, hourly_dir, name):
+    set_conf("spark.sql.files.minPartitionNum", "1")
+    set_conf("spark.sql.files.maxPartitionBytes", "128m")
+    # Each small file then weighs as much as one of 8 MB.
+    set_conf("spark.sql.files.openCostInBytes", "8m")
+    tasks = tasks_of(lambda: JOBS[name](spark, hourly_dir).toArrow())
+    assert max(task.read for task in tasks if task.shuffled) == 2 * HOURS

@@ -43,7 +43,8 @@ class RestatedArchive:
         readings = archive_readings(rows, self._registry.read(), by_month=True)
         self.readings.replace(readings.select("*", observation_month()), batch)
         daily = materialise(_daily_figures(self.readings.read()))
-        self.changes.replace(_differences(self.daily.read() if self.daily.exists() else daily, daily), batch)
+        changes = _differences(self.daily.read(), daily) if self.daily.exists() else _differences(daily, daily).limit(0)
+        self.changes.replace(changes, batch)
         self.daily.replace(daily, batch)
 
 

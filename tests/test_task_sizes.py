@@ -170,6 +170,7 @@ def test_source_factors_shuffle_station_hours_and_not_readings(spark, tasks_of,
         "archive_silver_stream",
         "archive_restatement",
         "live_silver_stream",
+        "rejected_records_quarantine",
     ],
 )
 def test_readings_are_stored_by_month_without_being_sorted(spark, set_conf, tasks_of, hourly_dir, name):

@@ -197,6 +197,7 @@ def test_peers_are_compared_without_joining_the_hours_to_their_totals(spark, set
         "hourly_gap_fill",
         "rolling_24h_average",
         "pollutant_correlation",
+        "live_readings_upsert",
     ],
 )
 def test_more_input_makes_more_tasks_and_not_larger_ones(spark, set_conf, tasks_of, hourly_dir, name):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,11 +14,31 @@ from airshed.storage.scratch import materialise
 # A group with more rows than this is never handed to a single task.
 MAX_ROWS_PER_TASK = 250_000
 
+# A task sorts or groups this many shuffled rows in a few hundred MB.
+SHUFFLED_ROWS_PER_TASK = 1_000_000
+
 # For medians, each group is cut into value bands about 3% wide, and a crowded band into equal parts.
 _BANDS_PER_LOG_UNIT = 32
 _BANDS_PER_CUT = 1024
 
 
+def tasks_for(row_count: int) -> int:
+    """The number of tasks that it takes to sort or group so many rows in bounded memory."""
+    return math.ceil(row_count / SHUFFLED_ROWS_PER_TASK)
+
+
+def spread(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Ready about ``row_count`` rows for a join, aggregate or window by ``keys``, which then needs no other shuffle.
+
+    Spark merges small shuffle partitions but adds none, so tasks grow with the data once those of the session are
+    full. Until then the rows are left as they are.
+    """
+    tasks = tasks_for(row_count)
+    if tasks <= int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return rows
+    return rows.repartition(tasks, *keys)
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str = "ranking"
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from airshed.functions.geo import has_valid_position
 from airshed.functions.text import ascii_lower
 from airshed.operators.components import connected_components
-from airshed.operators.groups import MAX_ROWS_PER_TASK
+from airshed.operators.groups import MAX_ROWS_PER_TASK, spread
 from airshed.operators.joins import look_up
 from airshed.schemas import CITY, POSITION, STATION
 from airshed.storage.scratch import materialise
@@ -69,36 +69,56 @@ def candidate_names(wanted: DataFrame, known: DataFrame) -> DataFrame:
     their two chunks. Names under one such key are equally close, so only the smallest is a candidate.
     """
     bucket = [*CITY, "remainder"]
-    filed = materialise(_with_remainders(known.join(wanted, list(CITY), "left_semi"), [0]))
-    lookups = _with_remainders(wanted, [-1, 0, 1])
-    sizes = filed.groupBy(*bucket).agg(F.count("*").alias("names"), F.max(F.size("places")).alias("places"))
+    filed, filed_keys = _with_remainders(known.join(wanted, list(CITY), "left_semi"), [0])
+    filed = materialise(filed)
+    lookups, lookup_keys = _with_remainders(wanted, [-1, 0, 1])
+    sizes = (
+        spread(filed, bucket, filed_keys)
+        .groupBy(*bucket)
+        .agg(F.count("*").alias("names"), F.max(F.size("places")).alias("places"))
+    )
     crowded = materialise(sizes.where(f"names > greatest({_SMALL_BUCKET}, pow(places, 2))").select(*bucket))
 
     def split(names: DataFrame, how: str) -> DataFrame:
         return look_up(names, crowded, bucket, spread_by=["plain"], how=how)
 
     in_small = split(filed, "left_anti").selectExpr(*bucket, "plain AS known", "station")
-    candidates = lookups.join(in_small.hint("merge"), bucket).select(*CITY, "plain", "known", "station")
+    paired = _joined(lookups, in_small, bucket, lookup_keys + filed_keys)
+    candidates = paired.select(*CITY, "plain", "known", "station")
     if not crowded.isEmpty():
+        edit = [*CITY, "edited"]
+        known_edits, known_keys = _with_edits(split(filed, "left_semi"))
+        wanted_edits, wanted_keys = _with_edits(split(lookups, "left_semi"))
         smallest = (
-            _with_edits(split(filed, "left_semi"))
-            .groupBy(*CITY, "edited", F.length("plain"))
+            spread(known_edits, edit, known_keys)
+            .groupBy(*edit, F.length("plain"))
             .agg(F.expr("min(struct(station, plain)) AS best"))
         )
-        found = _with_edits(split(lookups, "left_semi")).join(smallest.hint("merge"), [*CITY, "edited"])
+        found = _joined(wanted_edits, smallest, edit, wanted_keys + known_keys)
         candidates = candidates.union(found.select(*CITY, "plain", "best.plain", "best.station"))
     return candidates.distinct()
 
 
-def _dealt_out(names: DataFrame, keys_per_name: Column) -> DataFrame:
-    """The names over as many tasks as their keys will fill. Spark would size tasks by the few bytes of the names."""
+def _joined(wanted: DataFrame, known: DataFrame, keys: list[str], row_count: int) -> DataFrame:
+    """A merge join over as many tasks as the ``row_count`` rows of both sides will fill."""
+    return spread(wanted, keys, row_count).join(spread(known, keys, row_count).hint("merge"), keys)
+
+
+def _dealt_out(names: DataFrame, keys_per_name: Column) -> tuple[DataFrame, int]:
+    """The names over as many tasks as their keys will fill, and the number of those keys.
+
+    Spark would size tasks by the few bytes of the names.
+    """
     names = materialise(names)
-    keys = names.agg(F.sum(keys_per_name)).first()[0] or 1
-    return names.repartition(math.ceil(keys / MAX_ROWS_PER_TASK), *CITY, "plain")
+    keys = int(names.agg(F.sum(keys_per_name)).first()[0] or 1)
+    return names.repartition(math.ceil(keys / MAX_ROWS_PER_TASK), *CITY, "plain"), keys
 
 
-def _with_remainders(names: DataFrame, growths: list[int]) -> DataFrame:
-    """Each ``remainder`` of ``plain``, a hash of what lies around chunks ``i`` and ``j``, and their ``places``."""
+def _with_remainders(names: DataFrame, growths: list[int]) -> tuple[DataFrame, int]:
+    """Each ``remainder`` of ``plain``, a hash of what lies around chunks ``i`` and ``j``, and their ``places``.
+
+    Also returns how many rows that makes at most.
+    """
 
     def start(chunk: str) -> str:
         return f"int((length(plain) - growth_i - growth_j) * ({chunk}) DIV {_CHUNKS})"
@@ -108,9 +128,9 @@ def _with_remainders(names: DataFrame, growths: list[int]) -> DataFrame:
 
     end_i, end_j = f"{start('i + 1')} + growth_i", f"{start('j + 1')} + growth_i + growth_j"
     between = f"substr(plain, {end_i} + 1, {start('j')} - {start('i + 1')})"
-    return (
-        _dealt_out(names, F.lit(math.comb(_CHUNKS, 2) * len(growths) ** 2))
-        .withColumn("j", F.expr(f"explode(sequence(1, {_CHUNKS - 1}))"))
+    names, keys = _dealt_out(names, F.lit(math.comb(_CHUNKS, 2) * len(growths) ** 2))
+    remainders = (
+        names.withColumn("j", F.expr(f"explode(sequence(1, {_CHUNKS - 1}))"))
         .withColumn("i", F.expr("explode(sequence(0, j - 1))"))
         .withColumn("growth_i", F.explode(F.lit(growths)))
         .withColumn("growth_j", F.explode(F.lit(growths)))
@@ -121,13 +141,17 @@ def _with_remainders(names: DataFrame, growths: list[int]) -> DataFrame:
         )
         .distinct()
     )
+    return remainders, keys
 
 
-def _with_edits(names: DataFrame) -> DataFrame:
-    """A hash of ``plain`` as ``edited`` by deleting or blanking up to two ``places``. No plain form has a blank."""
+def _with_edits(names: DataFrame) -> tuple[DataFrame, int]:
+    """A hash of ``plain`` as ``edited`` by deleting or blanking up to two ``places``. No plain form has a blank.
+
+    Also returns how many rows that makes at most.
+    """
     columns = [name for name in names.columns if name not in ("remainder", "places")]
     edits = names.groupBy(*columns).agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"))
-    edits = _dealt_out(edits, 1 + 2 * F.pow(F.size("places"), MAX_EDITS))
+    edits, keys = _dealt_out(edits, 1 + 2 * F.pow(F.size("places"), MAX_EDITS))
     edits = edits.selectExpr("*", "plain AS edited", "length(plain) + 1 AS place")
     # Edits go from right to left, so that a deletion moves no place that is still to come. Place 0 is no edit.
     further = """inline(array_append(flatten(transform(
@@ -136,7 +160,7 @@ def _with_edits(names: DataFrame) -> DataFrame:
     )), struct(edited, 0 AS place)))"""
     for _ in range(MAX_EDITS):
         edits = edits.selectExpr(*columns, "places", further)
-    return edits.select(*columns, F.xxhash64("edited").alias("edited"))
+    return edits.select(*columns, F.xxhash64("edited").alias("edited")), keys
 
 
 def resolve_identities(readings: DataFrame) -> DataFrame:

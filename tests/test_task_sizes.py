@@ -9,7 +9,7 @@ from typing import NamedTuple
 import pytest
 
 from airshed.lakehouse import Lakehouse
-from airshed.operators import validation
+from airshed.operators import groups, validation
 from airshed.operators.wide import archive_side_by_side
 from airshed.plans.dataset import Dataset
 from airshed.plans.jobs import JOBS
@@ -22,9 +22,10 @@ ARCHIVE_ROWS = LIVE_RECORDS = STATIONS * HOURS
 
 
 class Task(NamedTuple):
-    """The rows that a task read from files, shuffled and wrote, and the bytes that it held to sort or group."""
+    """The rows that a task read from files, fetched from a shuffle, shuffled and wrote, and the bytes that it held."""
 
     read: int
+    fetched: int
     shuffled: int
     written: int
     memory: int
@@ -52,6 +53,7 @@ def tasks_of(spark, tmp_path_factory) -> Callable[[Callable[[], object]], list[T
         return [
             Task(
                 metrics["Input Metrics"]["Records Read"],
+                metrics["Shuffle Read Metrics"]["Total Records Read"],
                 metrics["Shuffle Write Metrics"]["Shuffle Records Written"],
                 metrics["Output Metrics"]["Records Written"],
                 metrics["Peak Execution Memory"],
@@ -207,3 +209,21 @@ def test_more_input_makes_more_tasks_and_not_larger_ones(spark, set_conf, tasks_
     set_conf("spark.sql.files.openCostInBytes", "8m")
     tasks = tasks_of(lambda: JOBS[name](spark, hourly_dir).toArrow())
     assert max(task.read for task in tasks if task.shuffled) == 2 * HOURS
+
+
+@pytest.mark.parametrize("name", ["station_name_matching", "registry_geography"])
+def test_name_keys_are_joined_in_as_many_tasks_as_they_fill(spark, set_conf, monkeypatch, tasks_of, tmp_path, name):
+    set_conf("spark.sql.shuffle.partitions", "2")
+    monkeypatch.setattr(groups, "SHUFFLED_ROWS_PER_TASK", 20_000)
+    chance = random.Random(0)
+    live = ["".join(chance.choices("abcdefghijklmnop", k=40)) for _ in range(100)]
+    live += [f"numberedsite{number:04d}" for number in range(100)]
+    data_dir = write_dataset(
+        tmp_path,
+        live_envelopes=[{"records": [record(station=station) for station in live]}],
+        station_registry=[{"state": "North", "city": "Alder", "station_location": f"{station}z"} for station in live],
+    )
+    found = []
+    tasks = tasks_of(lambda: found.extend(tuples_of(JOBS[name](spark, data_dir), "live_station", "edit_distance")))
+    assert found == [(station, 1) for station in sorted(live)]
+    assert max(task.fetched for task in tasks) < 25_000

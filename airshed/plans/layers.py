@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airshed.functions.levels import MONTH, observation_date, observation_year
 from airshed.lakehouse import Lakehouse
 from airshed.operators import summaries
-from airshed.operators.readings import LIVE_COLUMNS, gathered_by_month, stamped, unify, usable
+from airshed.operators.readings import LIVE_COLUMNS, stamped, unify, usable
 from airshed.operators.wide import archive_side_by_side, harmonise
 from airshed.plans.dataset import Dataset
 from airshed.schemas import CITY, LOCATED_COLUMNS
@@ -69,7 +69,8 @@ def state_ranking(spark: SparkSession, data_dir: str, store: str | None = None)
 def unified_telemetry(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Refresh the one fact table that stacks all live and archive readings."""
     data = Dataset(spark, data_dir, store)
-    facts = unify(gathered_by_month(data.live_readings(LIVE_COLUMNS)), data.archive_readings(by_month=True))
+    # Documents are stored as they arrive, so a task reads few months of them. An archive file spans many years.
+    facts = unify(data.live_readings(LIVE_COLUMNS), data.archive_readings(by_month=True))
     return refresh_facts(stamped(facts), data.path("unified_telemetry"), gathered=True)
 
 

@@ -227,3 +227,10 @@ def test_name_keys_are_joined_in_as_many_tasks_as_they_fill(spark, set_conf, mon
     tasks = tasks_of(lambda: found.extend(tuples_of(JOBS[name](spark, data_dir), "live_station", "edit_distance")))
     assert found == [(station, 1) for station in sorted(live)]
     assert max(task.fetched for task in tasks) < 25_000
+
+
+def test_only_the_wide_archive_rows_are_shuffled_into_the_facts(spark, tasks_of, hourly_dir, tmp_path):
+    tasks = tasks_of(lambda: JOBS["unified_telemetry"](spark, hourly_dir, str(tmp_path)))
+    assert sum(task.shuffled for task in tasks) == ARCHIVE_ROWS
+    facts = read_refreshed(spark, f"{tmp_path}/unified_telemetry").where("month_start = trunc(observation_time, 'MM')")
+    assert facts.count() == len(LABELS) * ARCHIVE_ROWS + LIVE_RECORDS

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airshed.functions.levels import hour_number, hours
+from airshed.operators.groups import spread
 from airshed.operators.wide import CELLS, WIDE_KEYS, cell_pollutant, per_cell, station_hours
 from airshed.schemas import ARCHIVE_POLLUTANTS, STATION
 
@@ -61,13 +62,13 @@ def _in_block() -> WindowSpec:
 def _hours_with(wide: DataFrame, windowed: dict[str, Column], hours_back: int) -> DataFrame:
     """Station hours with columns computed ``_in_block``. A block borrows the hours that it looks back to."""
     own_block = F.floor(F.col("hour") / _BLOCK_HOURS)
-    return (
-        station_hours(wide)
+    row_count = wide.count()
+    blocks = (
+        station_hours(wide, row_count)
         .withColumn("hour", hour_number("hour_start"))
         .withColumn("block", F.explode(F.sequence(own_block, F.floor((F.col("hour") + hours_back) / _BLOCK_HOURS))))
-        .withColumns(windowed)
-        .where(F.col("block") == own_block)
     )
+    return spread(blocks, [*STATION, "block"], row_count).withColumns(windowed).where(F.col("block") == own_block)
 
 
 def as_archive_rows(wide: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.levels import MONTH, observation_hour, observation_month
 from airshed.functions.text import ascii_upper
+from airshed.operators.groups import spread
 from airshed.operators.joins import look_up
 from airshed.operators.readings import registered_stations, typed_archive_rows, unify, without_unusable_cells
 from airshed.schemas import ARCHIVE_POLLUTANTS, STATION
@@ -46,12 +47,16 @@ def archive_side_by_side(rows: DataFrame, registry: DataFrame, usable_only: bool
     return matched.selectExpr("*", "string(NULL) AS extra_id", "double(NULL) AS extra")
 
 
-def station_hours(wide: DataFrame) -> DataFrame:
+def station_hours(wide: DataFrame, row_count: int | None = None) -> DataFrame:
     """Wide rows with each cell's mean per ``hour_start``.
 
     However often a site logs, this leaves it 8,784 rows a year at most, so windows over a station stay small.
+    The rows are counted to choose the number of tasks, unless their rough ``row_count`` is given.
     """
-    return wide.groupBy(*WIDE_KEYS, observation_hour()).agg(*(F.avg(cell).alias(cell) for cell in CELLS))
+    rows = wide.select(*WIDE_KEYS, observation_hour(), *CELLS)
+    # Where extra_id is a constant, Spark drops it from the grouping and would not reuse a shuffle by it.
+    rows = spread(rows, [*STATION, "hour_start"], wide.count() if row_count is None else row_count)
+    return rows.groupBy(*WIDE_KEYS, "hour_start").agg(*(F.avg(cell).alias(cell) for cell in CELLS))
 
 
 def per_cell(cells: Sequence[str] = CELLS, /, **columns: str) -> Column:

@@ -234,3 +234,11 @@ def test_only_the_wide_archive_rows_are_shuffled_into_the_facts(spark, tasks_of,
     assert sum(task.shuffled for task in tasks) == ARCHIVE_ROWS
     facts = read_refreshed(spark, f"{tmp_path}/unified_telemetry").where("month_start = trunc(observation_time, 'MM')")
     assert facts.count() == len(LABELS) * ARCHIVE_ROWS + LIVE_RECORDS
+
+
+@pytest.mark.parametrize("name", ["rolling_24h_average", "hourly_gap_fill"])
+def test_hourly_series_take_as_many_tasks_as_they_fill(spark, set_conf, monkeypatch, tasks_of, hourly_dir, name):
+    set_conf("spark.sql.shuffle.partitions", "1")
+    monkeypatch.setattr(groups, "SHUFFLED_ROWS_PER_TASK", HOURS)
+    tasks = tasks_of(lambda: assert_matches_statement(JOBS[name](spark, hourly_dir), name, hourly_dir))
+    assert max(task.fetched for task in tasks) < ARCHIVE_ROWS / 2

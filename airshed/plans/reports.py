@@ -116,8 +116,10 @@ def city_exceedance_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def pollutant_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pollutants rise and fall together in each state, as a sign of shared sources."""
     data = Dataset(spark, data_dir)
-    rows = wide.archive_side_by_side(data.archive_rows(), data.registry())
-    return climatology.pollutant_correlation(wide.station_hours(rows))
+    archive = data.archive_rows()
+    rows = wide.archive_side_by_side(archive, data.registry())
+    # Parquet records the number of stored rows, whereas counting the matched ones would repeat the join.
+    return climatology.pollutant_correlation(wide.station_hours(rows, archive.count()))
 
 
 def approx_level_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

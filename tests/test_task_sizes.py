@@ -242,3 +242,14 @@ def test_hourly_series_take_as_many_tasks_as_they_fill(spark, set_conf, monkeypa
     monkeypatch.setattr(groups, "SHUFFLED_ROWS_PER_TASK", HOURS)
     tasks = tasks_of(lambda: assert_matches_statement(JOBS[name](spark, hourly_dir), name, hourly_dir))
     assert max(task.fetched for task in tasks) < ARCHIVE_ROWS / 2
+
+
+def test_correlation_joins_and_groups_the_archive_once(spark, set_conf, monkeypatch, tasks_of, hourly_dir):
+    name = "pollutant_correlation"
+    set_conf("spark.sql.shuffle.partitions", "1")
+    monkeypatch.setattr(groups, "SHUFFLED_ROWS_PER_TASK", HOURS)
+    tasks = tasks_of(lambda: assert_matches_statement(JOBS[name](spark, hourly_dir), name, hourly_dir))
+    assert max(task.fetched for task in tasks) < 1.25 * HOURS
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    tasks = tasks_of(lambda: JOBS[name](spark, hourly_dir).collect())
+    assert sum(task.shuffled for task in tasks) < 2.1 * ARCHIVE_ROWS

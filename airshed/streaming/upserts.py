@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.levels import observation_date
-from airshed.operators.groups import top_per_group
+from airshed.operators.groups import tasks_for, top_per_group
 from airshed.schemas import CITY, HAZARD_THRESHOLD, LINEAGE, OBSERVATION, SERIES
-from airshed.streaming.sinks import merge_stream
+from airshed.storage.tables import Batch, VersionedTable
+from airshed.streaming.sinks import Combine, merge_batch, update_from_stream
 
 _VALUES = ("pollutant_min", "pollutant_max", "pollutant_avg")
 
@@ -24,6 +25,26 @@ def _winners(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str], *t
     return best.select("*", "winner.*").drop("winner")
 
 
+def _merge_versions(versions: DataFrame, path: str, combine: Combine, partition_by: str | None = None) -> DataFrame:
+    """``merge_stream`` over as many tasks as the versions will fill, because finding the winners sorts them all.
+
+    The number is set in the stream's own session, where it reaches no other job. Unlike a repartition, this still
+    lets each task settle its versions of a key before the shuffle, so a key that is repeated endlessly stays cheap.
+    """
+    table = VersionedTable(versions.sparkSession, path, partition_by)
+    least = int(versions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def combine_in_enough_tasks(rows: DataFrame) -> DataFrame:
+        rows.sparkSession.conf.set("spark.sql.shuffle.partitions", max(least, tasks_for(rows.count())))
+        return combine(rows)
+
+    def update(rows: DataFrame, batch: Batch) -> None:
+        merge_batch(VersionedTable(rows.sparkSession, path, partition_by), rows, combine_in_enough_tasks, batch)
+
+    update_from_stream(versions, table, update)
+    return table.read()
+
+
 def upsert_readings(readings: DataFrame, path: str) -> DataFrame:
     """Keep the latest delivery of every observation, and count its ``deliveries``.
 
@@ -37,7 +58,7 @@ def upsert_readings(readings: DataFrame, path: str) -> DataFrame:
     deliveries = readings.where("observation_time IS NOT NULL").select(
         *DELIVERY_COLUMNS, observation_date(), F.lit(1).alias("deliveries")
     )
-    return merge_stream(deliveries, path, combine, "date").select(*OBSERVATION, *_VALUES, *LINEAGE, "deliveries")
+    return _merge_versions(deliveries, path, combine, "date").select(*OBSERVATION, *_VALUES, *LINEAGE, "deliveries")
 
 
 def upsert_registry(entries: DataFrame, path: str) -> DataFrame:
@@ -55,7 +76,7 @@ def upsert_registry(entries: DataFrame, path: str) -> DataFrame:
     listings = entries.where("file_name IS NOT NULL").selectExpr(
         "*", "listed_at AS first_listed_at", "1 AS entry_count"
     )
-    return merge_stream(listings, path, combine).select(
+    return _merge_versions(listings, path, combine).select(
         "file_name", *CITY, "agency", "station_location", "start_year", "listed_at", "first_listed_at", "entry_count"
     )
 
@@ -77,7 +98,7 @@ def current_conditions(readings: DataFrame, path: str, threshold: float = HAZARD
         )
 
     point = F.struct("observation_time", "bronze_ingested_at", "pollutant_avg")
-    return merge_stream(readings.select(*SERIES, F.array(point).alias("newest")), path, combine).select(
+    return _merge_versions(readings.select(*SERIES, F.array(point).alias("newest")), path, combine).select(
         *SERIES,
         F.expr("newest[0].observation_time AS latest_time"),
         F.expr("newest[0].pollutant_avg AS latest_level"),

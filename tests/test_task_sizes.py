@@ -253,3 +253,17 @@ def test_correlation_joins_and_groups_the_archive_once(spark, set_conf, monkeypa
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     tasks = tasks_of(lambda: JOBS[name](spark, hourly_dir).collect())
     assert sum(task.shuffled for task in tasks) < 2.1 * ARCHIVE_ROWS
+
+
+def test_deliveries_are_merged_in_as_many_tasks_as_they_fill(spark, set_conf, monkeypatch, tasks_of, tmp_path):
+    name, folder, store = "live_readings_upsert", tmp_path / "input", str(tmp_path / "store")
+    set_conf("spark.sql.shuffle.partitions", "1")
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    monkeypatch.setattr(groups, "SHUFFLED_ROWS_PER_TASK", 500)
+    data_dir = write_dataset(folder)
+    backlog = [record(station=f"S{number}") for number in range(3000)] + [record()] * 2000
+    for records in (backlog, [record(avg_value="7")]):
+        add_rows(folder, "live_envelopes", [{"source_file": f"{len(records)}.json", "records": records}])
+        tasks = tasks_of(lambda: assert_matches_statement(JOBS[name](spark, data_dir, store), name, data_dir))
+        assert max(task.fetched for task in tasks) < 600
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
